@@ -1,0 +1,47 @@
+"""The few file-system calls that Spark's Python API lacks. They work on every file system Spark can reach."""
+
+from __future__ import annotations
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute address with its scheme."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def literal(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size of everything in a folder that matches a glob pattern, by its path relative to the folder."""
+    file_system, hadoop_path = locate(spark, f"{literal(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
+        for status in file_system.globStatus(hadoop_path) or ()
+    }
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
+def exists(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches a glob pattern."""
+    file_system, hadoop_path = locate(spark, f"{literal(folder)}/{pattern}")
+    return bool(file_system.globStatus(hadoop_path))

@@ -1,0 +1,37 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokehouse.sources import files
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``. That folder alone is removed when the application ends."""
+    file_system, folder = files.locate(spark, f"{_shared_root(spark)}/spokehouse-{uuid.uuid4().hex}")
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return file_system.makeQualified(folder).toString()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to a scratch table and read them back: this cuts their lineage and tells Spark their true size."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
