@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import is_valid_city_code, name_key, network_of
 from spokehouse.functions.times import week_start
 from spokehouse.operators.keyed import latest_per_key, top_per_key, union_all
 from spokehouse.plans.history import with_city_code
+from spokehouse.schemas import CITY_DIM, STATION_DIM, STATION_FACTS, STATION_HISTORY
+from spokehouse.sources.warehouse import Warehouse
 
 # The cities that the free-docks report covers unless others are asked for.
 DEFAULT_CITY_NAMES = ("paris", "nantes", "vincennes")
@@ -40,6 +42,16 @@ def avg_bikes_per_station(facts: DataFrame, station_dim: DataFrame) -> DataFrame
     return means.select("name", "code", "address", "avg_dock_available")
 
 
+def standard_reports(warehouse: Warehouse, city_names: Sequence[str] = DEFAULT_CITY_NAMES) -> dict[str, DataFrame]:
+    """The two everyday reports from a stored warehouse. Free docks are those of the newest station snapshot's day."""
+    facts = warehouse.table(STATION_FACTS)
+    day_facts = facts.read(warehouse.table(STATION_HISTORY).days()[-1:])
+    return {
+        "docks_available_by_city": docks_available_by_city(day_facts, warehouse.table(CITY_DIM).read(), city_names),
+        "avg_bikes_per_station": avg_bikes_per_station(facts.read(), warehouse.table(STATION_DIM).read()),
+    }
+
+
 def newest_poll(records: DataFrame) -> DataFrame:
     """The last record of each code in a feed's newest poll."""
     polled_last = F.col("fetched_at") == records.agg(F.max("fetched_at")).scalar()
@@ -56,7 +68,7 @@ def live_docks_by_city(station_feeds: Sequence[DataFrame], city_records: DataFra
     return city_board(stations, register)
 
 
-def city_board(stations: DataFrame, cities: DataFrame, *more_totals) -> DataFrame:
+def city_board(stations: DataFrame, cities: DataFrame, *more_totals: Column) -> DataFrame:
     """Totals over one row per station, for each city of a snapshot that a station's ``city_code`` names."""
     totals = stations.groupBy(F.col("city_code").alias("city_id")).agg(
         F.count("*").alias("n_stations"),

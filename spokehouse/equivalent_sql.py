@@ -14,12 +14,14 @@ from importlib.resources import files
 def equivalent_sql(query: Callable) -> str | None:
     """The SQL for a query function, or ``None`` if its result cannot be stated exactly."""
     statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return _expanded(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+    return with_shared_subqueries(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
-def _expanded(text: str) -> str:
+def with_shared_subqueries(text: str) -> str:
+    """SQL text with every ``$name`` written out."""
+
     def subquery(mention: re.Match) -> str:
         shared = files("spokehouse.sources") / "sql" / "shared" / f"{mention[1]}.sql"
-        return f"(\n{_expanded(shared.read_text(encoding='utf-8'))})"
+        return f"(\n{with_shared_subqueries(shared.read_text(encoding='utf-8'))})"
 
     return re.sub(r"\$([a-z_]+)", subquery, text)

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.times import today
 from spokehouse.operators.keyed import lookup
 from spokehouse.schemas import TableSpec
 
@@ -31,7 +32,7 @@ def conform(rows: DataFrame, spec: TableSpec, run_date: dt.date | None = None) -
     def value(name: str, data_type: str) -> Column:
         if name not in given_types:
             if name in spec.defaults_to_run_date:
-                return F.lit(run_date or dt.datetime.now(dt.timezone.utc).date())
+                return F.lit(run_date or today())
             raise BatchRejected(spec.name, f"column {name} is missing")
         if (given_types[name], data_type) == ("string", "int"):
             # Text such as '12.0' does not cast to int directly.

@@ -57,10 +57,9 @@ class StoredTable:
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition}) "
             f"LOCATION {_quoted(self.location)}"
         )
-        folders = set(files.sizes(self.spark, self.location, f"{self._partition}=*"))
-        marks = files.sizes(self.spark, self.location, f"{self._partition}=*/{_DROPPED_MARK}")
-        if live := folders - {mark.partition("/")[0] for mark in marks}:
-            clauses = " ".join(self._partition_clause(folder.partition("=")[2]) for folder in sorted(live))
+        folders = files.sizes(self.spark, self.location, f"{self._partition}=*")
+        if live := {folder.partition("=")[2] for folder in folders} - self._dropped():
+            clauses = " ".join(map(self._partition_clause, sorted(live)))
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {clauses}")
 
     def days(self) -> list[dt.date]:
@@ -98,10 +97,15 @@ class StoredTable:
         return batch.days
 
     def insert_missing(self, rows: DataFrame) -> list[dt.date]:
-        """Append the rows whose key is not stored yet, without rewriting any file; return the batch's days."""
+        """Append the rows whose key is not stored yet, and return the batch's days."""
         with self.validated(rows) as batch:
-            if batch.n_rows:
-                self.append(batch.rows.join(self.read(batch.days), list(self.spec.key), "left_anti"))
+            stored = self.read(batch.days)
+            missing = batch.rows.join(stored, list(self.spec.key), "left_anti")
+            if self._dropped() & {day.isoformat() for day in batch.days}:
+                # Appending to the folder of a dropped day would bring its old rows back.
+                self.replace_partitions(stored.unionByName(missing))
+            elif batch.n_rows:
+                self.append(missing)
         return batch.days
 
     @contextmanager
@@ -150,6 +154,10 @@ class StoredTable:
         clauses = ", ".join(self._partition_clause(day.isoformat()) for day in days)
         self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clauses}")
 
+    def _dropped(self) -> set[str]:
+        marks = files.sizes(self.spark, self.location, f"{self._partition}=*/{_DROPPED_MARK}")
+        return {mark.partition("/")[0].partition("=")[2] for mark in marks}
+
     def _partition_clause(self, value: str) -> str:
         return f"PARTITION ({self._partition} = {_quoted(value)})"
 

@@ -1,0 +1,15 @@
+"""Every query whose result can be stated exactly must agree with its SQL."""
+
+import pytest
+
+from spokehouse.equivalent_sql import equivalent_sql
+from tests.helpers import all_queries, assert_matches_sql
+
+STATED_QUERIES = [query for query in all_queries() if equivalent_sql(query)]
+
+
+@pytest.mark.parametrize("dataset", ["odd_dir", "sample_dir"])
+@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(spark, request, query, dataset):
+    folder = request.getfixturevalue(dataset)
+    assert_matches_sql(query(spark, folder), query, folder)
