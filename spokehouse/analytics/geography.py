@@ -13,7 +13,7 @@ from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.keyed import lookup
 from spokehouse.operators.nearest import located, nearest
 from spokehouse.plans.history import with_station_of_the_day
-from spokehouse.sources.scratch import materialize
+from spokehouse.scratch import materialize
 
 
 def nearest_stations(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFrame:

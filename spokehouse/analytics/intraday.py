@@ -5,26 +5,30 @@ A *reading* is a station's last record in one poll. All functions take normalise
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import SECONDS_PER_DAY, day_of, hour_start, hours, is_weekend, second_of_day
-from spokehouse.operators.keyed import latest_per_key
-from spokehouse.operators.timelines import runs, with_adjacent
+from spokehouse.operators.timelines import Timelines
 
 
-def readings(records: DataFrame, *values: str) -> DataFrame:
-    """One row per station and poll, with the chosen ``values`` of its last record.
+def readings(records: DataFrame, *values: str) -> Timelines:
+    """Each station's timeline of one row per poll, with the chosen ``values`` of its last record.
 
     The counts go by the short names ``bikes``, ``docks`` and ``capacity`` here.
     """
     short_names = {"bicycle_available": "bikes", "bicycle_docks_available": "docks", "capacitty": "capacity"}
     known = records.where(F.isnotnull("station_id")).withColumnsRenamed(short_names)
-    key = ["station_id", "fetched_at"]
-    return latest_per_key(known.select(*key, "record_id", *values), key, ["record_id"]).drop("record_id")
+    chosen = known.select("station_id", "fetched_at", "record_id", *values)
+    return Timelines.of(chosen, key=["station_id"], order=["fetched_at"]).last_by("record_id")
 
 
-def has_plausible_occupancy():
+def bike_counts(records: DataFrame, *values: str) -> Timelines:
+    """The readings that have a usable number of ``bikes``."""
+    return readings(records, "bikes", *values).where(F.col("bikes") >= 0)
+
+
+def has_plausible_occupancy() -> Column:
     """Whether a reading's bikes lie between 0 and a positive capacity."""
     return (F.col("capacity") > 0) & F.col("bikes").between(0, F.col("capacity"))
 
@@ -34,6 +38,7 @@ def hourly_occupancy_profile(records: DataFrame) -> DataFrame:
     return (
         readings(records, "bikes", "capacity")
         .where(has_plausible_occupancy())
+        .rows()
         .groupBy("station_id", is_weekend("fetched_at").alias("is_weekend"), F.hour("fetched_at").alias("hour_of_day"))
         .agg(
             F.count("*").alias("n_readings"),
@@ -47,8 +52,8 @@ def empty_full_episodes(records: DataFrame) -> DataFrame:
     """Every spell in which a station was 'empty' (no bike), 'full' (no free dock) or 'out' (neither)."""
     no_bike, no_dock = F.col("bikes") == 0, F.col("docks") == 0
     state = F.when(no_bike & no_dock, "out").when(no_bike, "empty").when(no_dock, "full").otherwise("normal")
-    states = readings(records, "bikes", "docks").dropna().select("station_id", "fetched_at", state.alias("state"))
-    spells = runs(states, key=["station_id"], order=["fetched_at"], state="state")
+    counted = readings(records, "bikes", "docks").where(F.isnotnull("bikes") & F.isnotnull("docks"))
+    spells = counted.runs(state)
     return spells.where(F.col("state") != "normal").select(
         "station_id",
         F.col("head")[0]["fetched_at"].alias("started_at"),
@@ -60,10 +65,9 @@ def empty_full_episodes(records: DataFrame) -> DataFrame:
 
 def station_flows(records: DataFrame, max_gap_hours: int = 2) -> DataFrame:
     """Daily pick-ups and returns, estimated from the falls and rises in bikes between readings close in time."""
-    counted = readings(records, "bikes").where(F.col("bikes") >= 0)
-    steps = with_adjacent(counted, ["station_id"], "fetched_at", max_gap_hours, ["bikes"]).dropna()
-    rise = F.col("next_bikes") - F.col("bikes")
-    return steps.groupBy("station_id", day_of("next_fetched_at").alias("flow_date")).agg(
+    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours).where(F.isnotnull("next"))
+    rise = F.col("next.bikes") - F.col("bikes")
+    return steps.groupBy("station_id", day_of("next.fetched_at").alias("flow_date")).agg(
         F.count("*").alias("n_steps"),
         F.sum(F.greatest(-rise, F.lit(0))).alias("pickups"),
         F.sum(F.greatest(rise, F.lit(0))).alias("dropoffs"),
@@ -72,9 +76,8 @@ def station_flows(records: DataFrame, max_gap_hours: int = 2) -> DataFrame:
 
 def time_weighted_availability(records: DataFrame, max_hold_hours: int = 2) -> DataFrame:
     """Each station's daily service level, with every reading weighted by the seconds until the next one."""
-    counted = readings(records, "bikes").where(F.col("bikes") >= 0)
-    held = with_adjacent(counted, ["station_id"], "fetched_at", max_hold_hours)
-    until = F.coalesce("next_fetched_at", F.col("fetched_at") + hours(max_hold_hours))
+    held = bike_counts(records).with_adjacent(max_hours=max_hold_hours)
+    until = F.coalesce("next.fetched_at", F.col("fetched_at") + hours(max_hold_hours))
     # Both ends are in seconds from the midnight before the reading; what lies past the next midnight is split off.
     periods = held.select(
         "station_id",
@@ -108,8 +111,8 @@ def city_bikes_as_of(records: DataFrame, max_age_hours: int = 3) -> DataFrame:
     city codes.
     """
     states = readings(records, "city_code", "bikes", "docks")
-    held = with_adjacent(states, ["station_id"], "fetched_at", max_age_hours).where(F.isnotnull("city_code"))
-    until = F.coalesce("next_fetched_at", F.col("fetched_at") + hours(max_age_hours))
+    held = states.with_adjacent(max_hours=max_age_hours).where(F.isnotnull("city_code"))
+    until = F.coalesce("next.fetched_at", F.col("fetched_at") + hours(max_age_hours))
     full_hours = F.array(*(F.col("hour") + hours(step) for step in range(max_age_hours + 1)))
     return (
         held.withColumn("hour", hour_start("fetched_at"))

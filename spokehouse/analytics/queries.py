@@ -11,10 +11,10 @@ from spokehouse.operators.keyed import merge_rows
 from spokehouse.operators.snapshots import newest_day, newest_snapshot
 from spokehouse.plans import star
 from spokehouse.schemas import CITY_DIM
+from spokehouse.scratch import scratch_folder
 from spokehouse.sources import geojson
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, PARIS
-from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.tables import Database
 
 

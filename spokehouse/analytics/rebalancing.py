@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
-from spokehouse.functions.json_values import evaluated_once
+from spokehouse.functions.arrays import evaluated_once
 from spokehouse.functions.text import is_valid_city_code
 from spokehouse.operators.keyed import lookup
 from spokehouse.operators.nearest import located

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus, one to nine digits and an optional fraction, as in '12' or '12.0'.
-PLAIN_DECIMAL = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
+
+def is_plain_decimal(text: Column) -> Column:
+    """Whether text is an optional minus, one to nine digits and an optional fraction, as in '12' or '12.0'."""
+    return text.rlike(r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z")
 
 
 def nearest_int(number_text: Column) -> Column:
@@ -16,4 +18,4 @@ def nearest_int(number_text: Column) -> Column:
 
 def count_from_text(text: Column) -> Column:
     """A count written as a plain decimal; null for any other text, such as '' or 'n/a'."""
-    return F.when(text.rlike(rf"\A{PLAIN_DECIMAL}\z"), nearest_int(text))
+    return F.when(is_plain_decimal(text), nearest_int(text))

@@ -50,7 +50,8 @@ def folded_name(name: Column | str) -> Column:
 
 def to_folder_name(value: Column | str) -> Column:
     """Any text as a partition value that every file system can hold."""
-    return F.url_encode(value)
+    # Double underscores are escaped as well, so that no text looks like Spark's name for the null partition.
+    return F.replace(F.url_encode(value), F.lit("__"), F.lit("_%5F"))
 
 
 def from_folder_name(value: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.times import is_weekend
 from spokehouse.models.evaluation import Backtest, backtest
 from spokehouse.operators.snapshots import newest_day
-from spokehouse.sources.scratch import materialize
+from spokehouse.scratch import materialize
 
 _FEATURES = ["to_day_before", "to_recent_median", "to_week_mean", "to_overall_mean", "weekend_step"]
 _REWEIGHTING_PASSES = 2

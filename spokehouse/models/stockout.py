@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.intraday import readings
+from spokehouse.analytics.intraday import bike_counts
 from spokehouse.functions.times import day_of
 from spokehouse.models.evaluation import Backtest, backtest
 from spokehouse.operators.keyed import lookup
-from spokehouse.operators.timelines import with_adjacent
-from spokehouse.sources.scratch import materialize
+from spokehouse.scratch import materialize
 
 _LEVELS = (["stock"], ["stock", "previous_stock"], ["stock", "previous_stock", "station_id"])
 # The number of examples that the level above is worth.
@@ -51,13 +50,12 @@ def stockout_risk(records: DataFrame, max_gap_hours: int = 2) -> Backtest:
 
 
 def _examples(records: DataFrame, max_gap_hours: int) -> DataFrame:
-    counted = readings(records, "bikes").where(F.col("bikes") >= 0)
-    steps = with_adjacent(counted, ["station_id"], "fetched_at", max_gap_hours, ["bikes"], look_back=True)
-    return steps.where(F.isnotnull("next_fetched_at")).select(
+    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours, look_back=True)
+    return steps.where(F.isnotnull("next")).select(
         "station_id",
         "fetched_at",
         F.least("bikes", F.lit(_AMPLE_STOCK)).alias("stock"),
-        F.least(F.coalesce("previous_bikes", F.lit(-1)), F.lit(_AMPLE_PREVIOUS_STOCK)).alias("previous_stock"),
-        (F.col("next_bikes") == 0).alias("next_empty"),
-        day_of("next_fetched_at").alias("known_on"),
+        F.least(F.coalesce("previous.bikes", F.lit(-1)), F.lit(_AMPLE_PREVIOUS_STOCK)).alias("previous_stock"),
+        (F.col("next.bikes") == 0).alias("next_empty"),
+        day_of("next.fetched_at").alias("known_on"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.intraday import has_plausible_occupancy, readings
 from spokehouse.functions.times import is_weekend
-from spokehouse.sources.scratch import materialize
+from spokehouse.scratch import materialize
 
 _HOURS = [f"hour_{hour}" for hour in range(24)]
 _SETTLED_SHARE = 0.002
@@ -25,7 +25,8 @@ def occupancy_shapes(records: DataFrame, min_hours: int = 12) -> DataFrame:
     """Each station's mean weekday occupancy per hour, less the mean of those. Hours without readings get 0."""
     weekdays = readings(records, "bikes", "capacity").where(~is_weekend("fetched_at") & has_plausible_occupancy())
     hourly = (
-        weekdays.withColumn("hour", F.hour("fetched_at"))
+        weekdays.rows()
+        .withColumn("hour", F.hour("fetched_at"))
         .groupBy("station_id")
         .pivot("hour", list(range(len(_HOURS))))
         .agg(F.avg(F.col("bikes") / F.col("capacity")))

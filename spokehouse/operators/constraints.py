@@ -27,6 +27,8 @@ def conform(rows: DataFrame, spec: TableSpec, run_date: dt.date | None = None) -
 
     A column that defaults to the run date may be omitted. An explicit null gets no default.
     """
+    if rows.dtypes == list(spec.columns.items()):
+        return rows
     given_types = {name.lower(): data_type for name, data_type in rows.dtypes}
 
     def value(name: str, data_type: str) -> Column:
@@ -48,26 +50,30 @@ def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, flag: str) ->
     return lookup(rows, known, [column]).withColumn(flag, F.isnull("_known")).drop("_known")
 
 
-def validate(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> dict[dt.date | None, int]:
-    """Check all rules in one job, and return the number of rows per day (under ``None`` for an undated table).
+def validate(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], allow_repeats: bool = False
+) -> dict[dt.date | None, int]:
+    """Check all rules in one query, and return the number of rows per day (under ``None`` for an undated table).
 
-    ``parents`` holds the parent table of each foreign-key column that is to be checked.
+    ``parents`` holds the parent table of each foreign-key column that is to be checked. ``allow_repeats`` is for
+    callers that go on to keep one row per key; it spares the check its shuffle.
     """
-    has_null = {f"_null_{name}": name for name in spec.required}
-    keys = rows.groupBy(*spec.key).agg(
-        F.count("*").alias("_rows"), *(F.bool_or(F.isnull(name)).alias(flag) for flag, name in has_null.items())
-    )
-    faults = {f"null {name}": F.col(flag) for flag, name in has_null.items()}
-    faults["more than one row"] = F.col("_rows") > 1
+    null_flags = {f"_null_{name}": name for name in spec.required}
+    faults = {f"null {name}": F.col(flag) for flag, name in null_flags.items()}
+    keys = rows.withColumns({"_rows": F.lit(1), **{flag: F.isnull(name) for flag, name in null_flags.items()}})
+    if not allow_repeats:
+        any_null = (F.bool_or(flag).alias(flag) for flag in null_flags)
+        keys = keys.groupBy(*spec.key).agg(F.count("*").alias("_rows"), *any_null)
+        faults["more than one row"] = F.col("_rows") > 1
     for column, parent in parents.items():
         keys = flag_orphans(keys, column, parent, f"_orphan_{column}")
         faults[f"unknown {column}"] = F.col(f"_orphan_{column}")
 
     day = F.col(spec.day_column) if spec.day_column else F.lit(None).cast("date")
     counts = [F.count_if(fault).alias(label) for label, fault in faults.items()]
-    per_day = keys.groupBy(day.alias("day")).agg(F.sum("_rows").alias("n_rows"), *counts).collect()
+    per_day = keys.groupBy(day.alias("_day")).agg(F.sum("_rows").alias("n_rows"), *counts).collect()
 
     totals = {label: sum(summary[label] for summary in per_day) for label in faults}
     if any(totals.values()):
         raise BatchRejected(spec.name, "; ".join(f"{n} key(s) with {label}" for label, n in totals.items() if n))
-    return {summary.day: summary.n_rows for summary in per_day}
+    return {summary["_day"]: summary.n_rows for summary in per_day}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -17,13 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` of each key; rows that tie must be copies.
 
-    This is an aggregate, so each task reduces its share of a hot key to one row before the shuffle. It also works
-    on streams.
+    Each task reduces its share of a hot key to one row before the shuffle.
     """
+    if not rows.isStreaming:
+        return top_per_key(rows, key, [F.desc(name) for name in order], 1).drop("place")
+    # Streams have no window functions. The aggregate is slower, and keeps one row per key in the state store.
     values = [name for name in rows.columns if name not in key]
-    if len(order) == 1:
-        # Separate aggregates keep numeric columns in Spark's hash aggregation, which needs no sort.
-        return rows.groupBy(*key).agg(*(F.max_by(name, order[0]).alias(name) for name in values))
     latest = F.max_by(F.struct(*values), F.struct(*order))
     return rows.groupBy(*key).agg(latest.alias("_latest")).select(*key, "_latest.*")
 

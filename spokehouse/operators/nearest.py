@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
 from spokehouse.operators.keyed import lookup, top_per_key
-from spokehouse.sources.scratch import materialize
+from spokehouse.scratch import materialize
 
 CELL_CAPACITY = 64
 _SUBDIVISION = 4

@@ -1,7 +1,7 @@
-"""Running totals, maxima and ranks over groups too large for one task.
+"""Running totals, maxima and ranks over groups of any size.
 
-A group is cut into *slices*: numbered, consecutive stretches of its order. Each slice is scanned on its own, and
-only one summary row per slice passes through a window over the whole group.
+An ordinary group is one window partition. A hot group is cut into *slices*: numbered, consecutive stretches of its
+order. Each slice is scanned on its own, and only one summary row per slice passes through a window over the group.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import materialize
+from spokehouse.operators.keyed import union_all
+from spokehouse.operators.skew import Part, split_hot_keys
+from spokehouse.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
 def with_total_before(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 for its first. ``order`` must be unique."""
-    # Range boundaries come from a sample, so the slices are written down before they are read twice.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    scanned = _scan_slices(sliced, group, order, F.sum, value)
+    scanned = _scan(rows, group, order, F.sum, value)
     return scanned.withColumn(name, F.zeroifnull("_inside") + F.zeroifnull("_carried")).drop("_inside", "_carried")
 
 
@@ -29,28 +29,36 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) ->
     return with_total_before(rows, group, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
 
 
-def with_max_before(
-    rows: DataFrame, group: Sequence[str], sequence: str, value: Column, name: str, slice_bits: int = 22
-) -> DataFrame:
+def with_max_before(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the group's earlier rows, null for its first.
 
-    ``sequence`` is an integer that is unique in the group, so a slice has at most ``2 ** slice_bits`` rows.
+    Rows that tie in ``order`` must be copies. They may come back as one row.
     """
-    sliced = rows.withColumn("_slice", F.shiftright(sequence, slice_bits))
-    scanned = _scan_slices(sliced, group, [sequence], F.max, value)
+    scanned = _scan(rows, group, order, F.max, value)
     return scanned.withColumn(name, F.greatest("_inside", "_carried")).drop("_inside", "_carried")
 
 
-def _scan_slices(
-    sliced: DataFrame, group: Sequence[str], order: Order, aggregate: Callable[[Column], Column], value: Column
+def _scan(
+    rows: DataFrame, group: Sequence[str], order: Order, aggregate: Callable[[Column], Column], value: Column
 ) -> DataFrame:
     """Aggregate the earlier rows of each row's slice as ``_inside``, and the earlier slices as ``_carried``."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*group, "_slice")
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate(F.col("_carried")).over(earlier.partitionBy(*group).orderBy("_slice")))
-        .where(F.isnotnull("_carried"))
-    )
-    inside = aggregate(value).over(earlier.partitionBy(*group, "_slice").orderBy(*order))
-    return sliced.withColumn("_inside", inside).join(carried, [*group, "_slice"], "left").drop("_slice")
+
+    def inside(*slices: str) -> Column:
+        return aggregate(value).over(earlier.partitionBy(*group, *slices).orderBy(*order))
+
+    def of_part(part: Part) -> DataFrame:
+        if not part.is_hot:
+            return part.rows.withColumns({"_inside": inside(), "_carried": F.lit(None)})
+        # Range boundaries come from a sample, so the slices are written down before they are read twice.
+        in_ranges = part.rows.distinct().repartitionByRange(*group, *order)
+        sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+        carried = (
+            sliced.groupBy(*group, "_slice")
+            .agg(aggregate(value).alias("_carried"))
+            .withColumn("_carried", aggregate(F.col("_carried")).over(earlier.partitionBy(*group).orderBy("_slice")))
+        )
+        return sliced.withColumn("_inside", inside("_slice")).join(carried, [*group, "_slice"], "left").drop("_slice")
+
+    scanned = union_all(map(of_part, split_hot_keys(rows, group)))
+    return scanned.select(*rows.columns, "_inside", "_carried")

@@ -1,116 +1,151 @@
-"""Operators along one key's timeline.
+"""Operators along each key's timeline: the last row per instant, adjacent rows, and runs of one state.
 
-A window over a key alone would sort a hot key's whole history in one task. Here windows span one key and day, and
-the days are joined up through the few rows at their edges.
+The timeline of an ordinary key is one window partition, and a chain of operators shares one shuffle and one sort.
+That of a hot key is cut into minutes, which are joined up through the few rows at their edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import day_of, hours
-
-
-def with_adjacent(
-    rows: DataFrame, key: Sequence[str], time: str, max_hours: int, values: Sequence[str] = (), look_back: bool = False
-) -> DataFrame:
-    """Add ``next_<time>`` and ``next_<value>`` from the key's next row; null unless it follows within ``max_hours``.
-
-    ``look_back`` adds ``previous_`` columns likewise. Times must be unique per key. Rows near midnight are lent to
-    the neighbouring day, so one shuffle is enough.
-    """
-    if not 0 < max_hours <= 24:
-        raise ValueError("max_hours must be between 1 and 24")
-    directions = {"next": 1, "previous": -1} if look_back else {"next": 1}
-    own_day = day_of(time)
-    borrowers = (day_of(F.col(time) - hours(step * max_hours)) for step in directions.values())
-    in_day = Window.partitionBy(*key, "_day").orderBy(time)
-
-    def adjacent(name: str, step: int) -> Column:
-        is_near = F.abs(F.lead(time, step).over(in_day) - F.col(time)) <= hours(max_hours)
-        return F.when(is_near, F.lead(name, step).over(in_day))
-
-    added = {f"{side}_{name}": adjacent(name, step) for side, step in directions.items() for name in (time, *values)}
-    return (
-        rows.withColumn("_day", F.explode(F.array_distinct(F.array(own_day, *borrowers))))
-        .withColumns(added)
-        .where(F.col("_day") == own_day)
-        .drop("_day")
-    )
-
-
-def with_next_time(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Add ``next_<time>`` from the key's next row, however much later. Times must be unique per key."""
-    following = f"next_{time}"
-    in_day = Window.partitionBy(*key, day_of(time)).orderBy(time)
-    linked = rows.withColumns({following: F.lead(time).over(in_day), "_previous": F.lag(time).over(in_day)})
-    at_edge = F.isnull(following) | F.isnull("_previous")
-    across_days = Window.partitionBy(*key).orderBy(time)
-    edges = linked.where(at_edge).withColumn(following, F.coalesce(following, F.lead(time).over(across_days)))
-    return linked.where(~at_edge).unionByName(edges).drop("_previous")
-
-
-def runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], state: str, head_size: int = 1) -> DataFrame:
-    """One row per maximal run of a key's consecutive rows with the same non-null ``state``.
-
-    ``order`` starts with a timestamp and is unique per key. The result holds the key, the state, ``n_rows``,
-    ``head`` (the ``order`` columns of the run's first ``head_size`` rows) and ``ended_at`` (the timestamp of the
-    row after the run, null if there is none).
-    """
-    pieces = _runs_within_days(rows, key, order, state, head_size)
-    at_edge = (F.col("_position") == 1) | F.isnull("ended_at")
-
-    across_days = Window.partitionBy(*key).orderBy("_day", "_position")
-    continues = F.lag("ended_at").over(across_days).isNull() & F.lag(state).over(across_days).eqNullSafe(F.col(state))
-    next_start = F.lead(F.col("head")[0][order[0]]).over(across_days)
-    joined_up = (
-        pieces.where(at_edge)
-        .withColumns({"_opens": ~continues, "ended_at": F.coalesce("ended_at", next_start)})
-        .withColumn("_run", F.count_if("_opens").over(across_days))
-        .groupBy(*key, "_run", state)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, head_size).alias("head"),
-            F.max_by("ended_at", "_day").alias("ended_at"),
+from spokehouse.functions.times import hours, minute_number
+from spokehouse.operators.keyed import latest_per_key, union_all
+from spokehouse.operators.skew import Part, split_hot_keys
+
+
+@dataclass(frozen=True)
+class Timelines:
+    """Rows in ``order`` per ``key``. The order starts with a timestamp and, after :meth:`last_by`, has no ties."""
+
+    parts: Sequence[Part]
+    key: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
+        return cls(split_hot_keys(rows, key), key, order)
+
+    def rows(self) -> DataFrame:
+        return union_all(part.rows for part in self.parts)
+
+    def where(self, condition: Column) -> Timelines:
+        return self._changed(lambda part: part.rows.where(condition))
+
+    def last_by(self, arrival: str) -> Timelines:
+        """Of the rows that tie in the order, keep the one with the greatest ``arrival``, and drop that column."""
+
+        def of_part(part: Part) -> DataFrame:
+            if part.is_hot:
+                return latest_per_key(part.rows, [*self.key, *self.order], [arrival]).drop(arrival)
+            by_arrival = Window.partitionBy(*self.key).orderBy(*self.order, arrival)
+            is_last = F.lit(False)
+            for name in self.order:
+                is_last |= ~F.lead(name).over(by_arrival).eqNullSafe(F.col(name))
+            return part.rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", arrival)
+
+        return self._changed(of_part)
+
+    def with_adjacent(self, *values: str, max_hours: int | None = None, look_back: bool = False) -> DataFrame:
+        """The rows with ``next``, a struct of the following row's time and ``values``.
+
+        It is null if there is no such row within ``max_hours``. ``look_back`` adds ``previous`` likewise.
+        """
+        time = self.order[0]
+        steps = {"next": 1, "previous": -1} if look_back else {"next": 1}
+
+        def adjacent(window: WindowSpec) -> dict[str, Column]:
+            return {side: F.lead(F.struct(time, *values), step).over(window) for side, step in steps.items()}
+
+        def of_part(part: Part) -> DataFrame:
+            whole, in_slice = self._window(), self._window("_slice")
+            if not part.is_hot:
+                return part.rows.withColumns(adjacent(whole))
+            at_edge = F.lag(time).over(in_slice).isNull() | F.lead(time).over(in_slice).isNull()
+            linked = self._sliced(part).withColumns({**adjacent(in_slice), "_at_edge": at_edge})
+            filled = {side: F.coalesce(side, beyond) for side, beyond in adjacent(whole).items()}
+            edges = linked.where("_at_edge").withColumns(filled)
+            return linked.where(~F.col("_at_edge")).unionByName(edges).drop("_slice", "_at_edge")
+
+        linked = union_all(map(of_part, self.parts))
+        if max_hours is None:
+            return linked
+        gaps = {side: F.abs(F.col(side)[time] - F.col(time)) for side in steps}
+        return linked.withColumns({side: F.when(gap <= hours(max_hours), F.col(side)) for side, gap in gaps.items()})
+
+    def runs(self, state: Column, head_size: int = 1) -> DataFrame:
+        """One row per maximal run of a key's consecutive rows with the same ``state``, which must not be null.
+
+        The result holds the key, ``state``, ``n_rows``, ``head`` (the order columns of the run's first ``head_size``
+        rows), ``last_at`` (the time of its last row) and ``ended_at`` (that of the row after it, if there is one).
+        """
+
+        def of_part(part: Part) -> DataFrame:
+            if not part.is_hot:
+                return self._runs_within(part.rows.withColumn("state", state), head_size)
+            pieces = self._runs_within(self._sliced(part).withColumn("state", state), head_size, "_slice")
+            at_edge = (F.col("_position") == 1) | F.isnull("ended_at")
+            joined_up = self._joined_up(pieces.where(at_edge), head_size)
+            return pieces.where(~at_edge).select(*joined_up.columns).unionByName(joined_up)
+
+        columns = [*self.key, "state", "n_rows", "head", "last_at", "ended_at"]
+        return union_all(of_part(part).select(*columns) for part in self.parts)
+
+    def _changed(self, change: Callable[[Part], DataFrame]) -> Timelines:
+        return replace(self, parts=[replace(part, rows=change(part)) for part in self.parts])
+
+    def _window(self, *slices: str) -> WindowSpec:
+        return Window.partitionBy(*self.key, *slices).orderBy(*self.order)
+
+    def _sliced(self, part: Part) -> DataFrame:
+        return part.rows.withColumn("_slice", minute_number(self.order[0]))
+
+    def _runs_within(self, rows: DataFrame, head_size: int, *slices: str) -> DataFrame:
+        """Runs cut at the ends of slices. ``_position`` is where each starts; a slice's last has no ``ended_at``."""
+        window, time, place = self._window(*slices), self.order[0], F.struct(*self.order)
+        marked = rows.withColumns(
+            {
+                "_position": F.row_number().over(window),
+                "_opens": ~F.lag("state").over(window).eqNullSafe(F.col("state")),
+                "_closes": ~F.lead("state").over(window).eqNullSafe(F.col("state")),
+                "_ahead": F.array(place, *(F.lead(place, step).over(window) for step in range(1, head_size))),
+            }
         )
-    )
-    columns = [*key, state, "n_rows", "head", "ended_at"]
-    return pieces.where(~at_edge).select(*columns).unionByName(joined_up.select(*columns))
-
-
-def _runs_within_days(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], state: str, head_size: int
-) -> DataFrame:
-    """Runs cut at midnight. ``_position`` is where each starts in its day; a day's last has no ``ended_at``."""
-    in_day = Window.partitionBy(*key, "_day").orderBy(*order)
-    place = F.struct(*order)
-    marked = rows.withColumn("_day", day_of(order[0])).withColumns(
-        {
-            "_position": F.row_number().over(in_day),
-            "_opens": ~F.lag(state).over(in_day).eqNullSafe(F.col(state)),
-            "_closes": ~F.lead(state).over(in_day).eqNullSafe(F.col(state)),
-            "_next_time": F.lead(order[0]).over(in_day),
-            "_ahead": F.array(place, *(F.lead(place, step).over(in_day) for step in range(1, head_size))),
+
+        # Only the two ends of each run remain, so a first row is either the last as well or followed by it.
+        def from_last_row(name: str, step: int = 0) -> Column:
+            own, following = (F.lead(name, offset).over(window) for offset in (step, step + 1))
+            return F.when(F.col("_closes"), own).otherwise(following)
+
+        extent = {
+            "n_rows": (from_last_row("_position") - F.col("_position") + 1).cast("bigint"),
+            "last_at": from_last_row(time),
+            "ended_at": from_last_row(time, step=1),
         }
-    )
-    # Only the two ends of each run remain, so a first row is either the last as well or followed by it.
-    own_end = F.struct("_position", "_next_time")
-    end = F.when(F.col("_closes"), own_end).otherwise(F.lead(own_end).over(in_day))
-    length = F.col("_end._position") - F.col("_position") + 1
-    return (
-        marked.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("_end", end)
-        .where("_opens")
-        .select(
-            *key,
-            "_day",
-            "_position",
-            state,
-            length.cast("long").alias("n_rows"),
-            F.slice("_ahead", 1, length).alias("head"),
-            F.col("_end._next_time").alias("ended_at"),
+        first_rows = marked.where(F.col("_opens") | F.col("_closes")).withColumns(extent).where("_opens")
+        return first_rows.withColumn("head", F.slice("_ahead", 1, F.col("n_rows").cast("int")))
+
+    def _joined_up(self, pieces: DataFrame, head_size: int) -> DataFrame:
+        """Whole runs from the first and last pieces of all slices."""
+        across = Window.partitionBy(*self.key).orderBy("_slice", "_position")
+        same_state = F.lag("state").over(across).eqNullSafe(F.col("state"))
+        continues = F.lag("ended_at").over(across).isNull() & same_state
+        next_start = F.lead(self.order[0]).over(across)
+        is_among_first_pieces = ~F.lag("_run", head_size).over(across).eqNullSafe(F.col("_run"))
+        heads = F.flatten(F.collect_list("head"))
+        return (
+            pieces.withColumns({"_opens": ~continues, "ended_at": F.coalesce("ended_at", next_start)})
+            .withColumn("_run", F.count_if("_opens").over(across))
+            .withColumn("head", F.when(is_among_first_pieces, F.col("head")))
+            .groupBy(*self.key, "_run", "state")
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.slice(F.sort_array(heads), 1, head_size).alias("head"),
+                F.max("last_at").alias("last_at"),
+                F.max_by("ended_at", "_slice").alias("ended_at"),
+            )
+            .drop("_run")
         )
-    )

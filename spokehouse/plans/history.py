@@ -12,6 +12,7 @@ from spokehouse.functions.text import name_key
 from spokehouse.functions.times import written_day
 from spokehouse.operators.keyed import latest_per_key, lookup, union_all
 from spokehouse.schemas import CITY_HISTORY, STATEMENT_HISTORY, STATION_HISTORY, TableSpec
+from spokehouse.scratch import cached
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,8 @@ def refuse_incomplete_polls(warehouse: Warehouse, feeds: Sequence[DataFrame]) ->
     without_code = union_all(feed.where(F.isnull("code")).select(*REFUSED_POLLS.key, "record_id") for feed in feeds)
     report = warehouse.table(REFUSED_POLLS)
     polls = without_code.distinct().groupBy(*REFUSED_POLLS.key).agg(F.count("*").alias("n_null_codes"))
-    with report.validated(polls) as refused:
+    with cached(polls):
+        refused = report.checked(polls)
         report.merge(refused)
     if not refused.n_rows:
         return list(feeds)

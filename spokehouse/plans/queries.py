@@ -20,11 +20,11 @@ from spokehouse.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
+from spokehouse.scratch import scratch_folder
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, NANTES, NANTES_LAYOUT, PARIS, REGISTER_FEED
 from spokehouse.sources.raw import LandingZone
-from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.warehouse import Warehouse
 
 

@@ -14,6 +14,7 @@ from spokehouse.functions.times import midnight
 from spokehouse.operators.constraints import BatchRejected
 from spokehouse.operators.keyed import latest_per_key, lookup
 from spokehouse.operators.snapshots import with_snapshot_in_force
+from spokehouse.operators.timelines import Timelines
 from spokehouse.plans.history import refuse_incomplete_polls, statement_rows
 from spokehouse.schemas import CITY_DIM, HISTORY_TABLES, STATION_DIM, STATION_FACTS
 from spokehouse.session import side_by_side
@@ -96,7 +97,9 @@ def refresh_star(warehouse: Warehouse, run_date: dt.date) -> None:
     cities, stations, statements = (warehouse.table(spec).newest_snapshot() for spec in HISTORY_TABLES)
     city_dim, station_dim = warehouse.table(CITY_DIM), warehouse.table(STATION_DIM)
     side_by_side(
-        warehouse.spark, lambda: refresh_dimension(city_dim, cities), lambda: refresh_dimension(station_dim, stations)
+        warehouse.spark,
+        lambda: city_dim.merge(city_dim.checked(cities)),
+        lambda: station_dim.merge(station_dim.checked(stations)),
     )
     parents = warehouse.parents_of(STATION_FACTS)
     load_facts(warehouse.table(STATION_FACTS), statements, stations, cities, run_date, parents)
@@ -168,6 +171,6 @@ def load_polls_as_reruns(warehouse: Warehouse, records: DataFrame, cities: DataF
     (accepted,) = refuse_incomplete_polls(warehouse, [records])
     values = ["bicycle_docks_available", "bicycle_available", "report_time", "fetched_at"]
     candidates = accepted.withColumnRenamed("city_code", "city_id").select(*STATION_FACTS.key, *values, "record_id")
-    per_poll = latest_per_key(candidates, ["station_id", "fetched_at"], ["record_id"]).drop("record_id")
+    per_poll = Timelines.of(candidates, key=["station_id"], order=["fetched_at"]).last_by("record_id").rows()
     per_day = in_listed_city(latest_per_key(per_poll, STATION_FACTS.key, ["fetched_at"]), cities)
     warehouse.table(STATION_FACTS).upsert(fact_rows(statement_rows(per_day, keep=["city_id"])))

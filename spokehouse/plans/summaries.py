@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import week_start
 from spokehouse.schemas import STATION_FACTS, TableSpec
+from spokehouse.scratch import cached
 from spokehouse.sources.warehouse import Warehouse
 
 STATION_TOTALS = TableSpec(
@@ -53,7 +54,8 @@ class StationMeans:
         The totals are written first, each stamped with a fingerprint of the station's new facts. If the job stops
         before the facts are written, its rerun recognises the stamp and does not count them twice.
         """
-        with self.facts.validated(new_facts) as batch:
+        with cached(new_facts):
+            batch = self.facts.checked(new_facts)
             replaced = self.facts.read(batch.days).join(batch.rows, list(STATION_FACTS.key), "left_semi")
             fingerprint = F.xxhash64(*STATION_FACTS.key, "bicycle_available")
             changes = self._summed(

@@ -5,9 +5,10 @@ The history has one row per station and day, so a window over a station is bound
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.arrays import array_median
 from spokehouse.plans.history import with_station_of_the_day
 
 
@@ -46,19 +47,14 @@ def availability_anomalies(statement_history: DataFrame, threshold: float = 5, m
     deviations = F.transform(counts, lambda count: F.abs(count - F.col("median_bikes")))
     score = (bikes - F.col("median_bikes")) / F.greatest("spread", F.lit(1.0))
     return (
-        series.withColumn("median_bikes", _median(counts))
-        .withColumn("spread", _median(deviations))
+        series.withColumn("median_bikes", array_median(counts))
+        .withColumn("spread", array_median(deviations))
         .select("station_id", F.inline("days"), "median_bikes", "spread")
         .withColumn("score", score)
         .where(F.abs("score") > threshold)
     )
 
 
-def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
-
-
 def fill_missing_statements(statement_history: DataFrame) -> DataFrame:
     """Each station's gapless daily series, with the last known counts carried over missing days and nulls."""
     series = Window.partitionBy("station_id").orderBy("created_date")

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import json_values
-from spokehouse.functions.times import day_of
 from spokehouse.operators.running import with_max_before
-from spokehouse.operators.timelines import runs
-from spokehouse.sources.responses import gate_responses, is_accepted
+from spokehouse.operators.timelines import Timelines
+from spokehouse.scratch import materialize
+from spokehouse.sources.responses import gate_responses, is_accepted, with_verdict
 
 
 def feed_outages(responses: DataFrame) -> DataFrame:
     """Every spell of consecutive unusable responses of a feed zone, and when the next good one came."""
-    outcomes = gate_responses(responses).withColumn("failed", ~is_accepted())
-    spells = runs(outcomes, key=["feed", "zone_id"], order=["fetched_at", "response_id"], state="failed")
+    verdicts = materialize(gate_responses(responses))
+    spells = Timelines.of(verdicts, key=["feed", "zone_id"], order=["fetched_at", "response_id"]).runs(is_accepted())
     first = F.col("head")[0]
-    return spells.where("failed").select(
+    return spells.where(~F.col("state")).select(
         first["response_id"].alias("first_response_id"),
         "feed",
         "zone_id",
@@ -30,47 +30,29 @@ def feed_outages(responses: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each feed really sent per day, and when each first appeared.
 
-    Fields are counted per response before redeliveries are removed, so no body is shuffled.
+    A feed's records come in a handful of shapes. Only those are shuffled and taken apart, and no body is.
     """
-
-    def typed_fields(element):
-        entries = F.coalesce(json_values.object_entries(element), F.array())
-        return F.transform(entries, lambda entry: F.concat_ws(" ", json_values.json_type(entry["value"]), entry["key"]))
-
-    def tally(fields):
-        # In the sorted list, the distance between the starts of two stretches of equal entries is a count.
-        size = F.size(fields)
-        starts = F.filter(F.sequence(F.lit(0), size), lambda at: ~F.get(fields, at).eqNullSafe(F.get(fields, at - 1)))
-        return json_values.evaluated_once(
-            starts,
-            lambda bounds: F.transform(
-                bounds, lambda at, n: F.struct(F.get(fields, at).alias("field"), (F.get(bounds, n + 1) - at).alias("n"))
-            ),
-        )
-
-    fields = F.sort_array(F.flatten(F.transform(json_values.tagged_elements(F.col("body")), typed_fields)))
-    per_response = responses.where(F.col("status") == 200).select(
-        "response_id", "feed", day_of("fetched_at").alias("run_date"), F.inline(json_values.evaluated_once(fields, tally))
-    )
-    per_day = per_response.dropna(subset="field").distinct().groupBy("feed", "run_date", "field").agg(
-        F.sum("n").alias("n_records")
-    )
-    type_and_name = F.split("field", " ", 2)
-    return per_day.select(
-        "feed",
-        "run_date",
-        json_values.as_text(type_and_name[1]).alias("field_name"),
-        type_and_name[0].alias("json_type"),
-        "n_records",
-        F.min("run_date").over(Window.partitionBy("feed", "field")).alias("first_seen"),
+    shapes = with_verdict(responses).where(is_accepted())
+    shapes = shapes.withColumn("shape", F.explode(json_values.element_shapes(F.col("body"))))
+    deliveries = responses.groupBy("response_id").agg(F.count("*").alias("n_deliveries"))
+    return (
+        shapes.groupBy("response_id", "feed", "run_date", "shape")
+        .agg(F.count("*").alias("n_delivered"))
+        .join(deliveries, "response_id")
+        .groupBy("feed", "run_date", "shape")
+        .agg(F.sum(F.expr("n_delivered div n_deliveries")).alias("n_records"))
+        .select("feed", "run_date", F.inline(json_values.field_types(F.col("shape"))), "n_records")
+        .groupBy("feed", "run_date", "field_name", "json_type")
+        .agg(F.sum("n_records").alias("n_records"))
+        .withColumn("first_seen", F.min("run_date").over(Window.partitionBy("feed", "field_name", "json_type")))
     )
 
 
 def late_readings(records: DataFrame) -> DataFrame:
     """The records that arrived after a newer poll of their station, and by how many seconds they were overtaken."""
-    arrivals = records.where(F.isnotnull("station_id")).select("station_id", "record_id", "fetched_at").distinct()
-    compared = with_max_before(arrivals, ["station_id"], "record_id", F.col("fetched_at"), "newest_before")
-    late = compared.where(F.col("newest_before") > F.col("fetched_at"))
+    arrivals = records.where(F.isnotnull("station_id")).select("station_id", "record_id", "fetched_at")
+    compared = with_max_before(arrivals, ["station_id"], ["record_id"], F.col("fetched_at"), "newest_before")
+    late = compared.where(F.col("newest_before") > F.col("fetched_at")).distinct()
     return late.withColumn("late_seconds", (F.col("newest_before") - F.col("fetched_at")).cast("bigint"))
 
 

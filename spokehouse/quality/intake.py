@@ -8,14 +8,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import lookup, union_all
+from spokehouse.operators.skew import Part, split_hot_keys
 from spokehouse.schemas import TableSpec
+from spokehouse.scratch import materialize
 from spokehouse.session import side_by_side
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, REGISTER_FEED
-from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import Database, StoredTable
 
 # The fields that hold the code and the name in each feed.
@@ -36,9 +37,19 @@ def _identities(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(of_feed(feed, records) for feed, records in feeds.items())
 
 
-def _codes_per_poll(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def _irregular_codes(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and records of each poll's null code and of each code that it has more than once."""
+    key = ["code", *_POLL]
+
+    def without_sole_rows(part: Part) -> DataFrame:
+        # Nearly every code has one row. Dropping those first spares them the two shuffles of a distinct count.
+        if part.is_hot:
+            return part.rows
+        counted = part.rows.withColumn("_rows", F.count("*").over(Window.partitionBy(*key)))
+        return counted.where((F.col("_rows") > 1) | F.isnull("code")).drop("_rows")
+
     return (
-        _identities(feeds)
+        union_all(map(without_sole_rows, split_hot_keys(_identities(feeds), key)))
         .groupBy(*_POLL, "code")
         .agg(
             F.count("*").alias("n_rows"),
@@ -56,20 +67,21 @@ def missing_codes(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def repeated_codes(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The codes with several rows in one poll. ``n_records`` is 1 for a mere redelivery and more for a conflict."""
-    return _codes_per_poll(feeds).where(F.isnotnull("code") & (F.col("n_rows") > 1))
+    return _irregular_codes(feeds).where(F.isnotnull("code") & (F.col("n_rows") > 1))
 
 
 def poll_verdicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """For each poll, whether every code is present and unique. Redeliveries are no fault."""
-    polls = (
-        _codes_per_poll(feeds)
-        .groupBy(*_POLL)
-        .agg(
-            F.sum("n_records").alias("n_records"),
-            F.sum(F.when(F.isnull("code"), F.col("n_records")).otherwise(0)).alias("n_null_codes"),
-            F.count_if(F.isnotnull("code") & (F.col("n_records") > 1)).alias("n_repeated_codes"),
-        )
+    sizes = _identities(feeds).groupBy(*_POLL).agg(F.count("*").alias("n_records"))
+    # A poll has as many records as rows, less the redeliveries.
+    corrections = _irregular_codes(feeds).select(
+        *_POLL,
+        (F.col("n_records") - F.col("n_rows")).alias("n_records"),
+        F.when(F.isnull("code"), F.col("n_records")).alias("n_null_codes"),
+        F.when(F.isnotnull("code") & (F.col("n_records") > 1), 1).alias("n_repeated_codes"),
     )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_records", "n_null_codes", "n_repeated_codes"))
+    polls = sizes.unionByName(corrections, allowMissingColumns=True).groupBy(*_POLL).agg(*totals)
     return polls.withColumn("accepted", (F.col("n_null_codes") == 0) & (F.col("n_repeated_codes") == 0))
 
 
@@ -86,8 +98,8 @@ def strict_intake(feeds: Mapping[str, DataFrame], database: Database) -> DataFra
 
     accepted_tables, writes = [], []
     for feed, records in feeds.items():
-        passed = lookup(records, refusals, _POLL, "left_anti").distinct()
-        refused = lookup(records, refusals, _POLL, "inner").distinct()
+        passed = lookup(records, refusals, _POLL, "left_anti")
+        refused = lookup(records, refusals, _POLL, "inner")
         accepted_tables.append(_record_table(database, f"accepted_{feed}", passed))
         writes.append(partial(accepted_tables[-1].insert_missing, passed))
         writes.append(partial(_record_table(database, f"quarantined_{feed}", refused).insert_missing, refused))

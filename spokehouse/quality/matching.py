@@ -11,8 +11,8 @@ from spokehouse.operators.keyed import lookup, top_per_key
 from spokehouse.operators.nearest import located, nearest
 from spokehouse.operators.similarity import similar_names
 from spokehouse.plans.history import city_code_mapping
+from spokehouse.scratch import materialize
 from spokehouse.sources.feeds import NANTES, PARIS, Network
-from spokehouse.sources.scratch import materialize
 
 
 def suggest_city_matches(records: DataFrame, city_history: DataFrame) -> DataFrame:

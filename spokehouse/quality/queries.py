@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.quality import audits, counts, feed_health, intake, matching
 from spokehouse.schemas import HISTORY_TABLES
+from spokehouse.scratch import scratch_folder
 from spokehouse.sources.datasets import RECORD_TABLES, Dataset
 from spokehouse.sources.feeds import NANTES
-from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.tables import Database
 
 

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers and ``CREATE TABLE`` accept."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A frame without rows. The optimiser removes it from unions and joins."""
+    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).limit(0)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The columns of a stored table and the rules that its rows must meet."""

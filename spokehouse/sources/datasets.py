@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse import files
 from spokehouse.functions.times import day_of
 from spokehouse.operators.keyed import union_all
 from spokehouse.operators.snapshots import newest_snapshot
 from spokehouse.schemas import WAREHOUSE_TABLES, ddl
-from spokehouse.sources import files
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, REGISTER_FEED, Network, normalise_cities, normalise_stations
 
 _POSITION = "struct<lon: double, lat: double>"

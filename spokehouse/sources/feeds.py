@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import json_values
+from spokehouse.functions.arrays import evaluated_once
 from spokehouse.functions.numbers import count_from_text
 from spokehouse.functions.text import station_key
+from spokehouse.schemas import ddl
 
 Fields = Mapping[str, str]
 """The declared schema of a feed's records: the type ('string', 'int' or 'double') under each dotted field path."""
@@ -93,7 +95,7 @@ REGISTER_FEED = "communes"
 
 # Columns that tell where a record came from. They pass through every mapping, to decide which record is the newest.
 _PROVENANCE = ("feed", "fetched_at", "record_id", "response_id", "element_index")
-_CONVERSIONS = {"string": json_values.as_text, "int": json_values.as_int, "double": json_values.as_double}
+_NUMBER_READERS = {"int": json_values.as_int, "double": json_values.as_double}
 
 
 def by_layout(networks: Sequence[Network]) -> list[list[Network]]:
@@ -111,30 +113,39 @@ def parse_records(payloads: DataFrame, fields: Fields) -> DataFrame:
     well-formed, non-empty JSON array fails the job.
     """
     complaint = F.format_string("the %s payload of %s is malformed or empty", "feed", F.col("run_date").cast("string"))
-    elements = json_values.evaluated_once(
-        json_values.tagged_elements(F.col("body")),
+    text_fields = [path.rpartition(".")[2] for path, kind in fields.items() if kind == "string"]
+    records = evaluated_once(
+        json_values.parse_objects(json_values.quote_numbers(F.col("body"), text_fields), _parsed_type(fields)),
         lambda parsed: F.when(F.array_size(parsed) > 0, parsed).otherwise(F.raise_error(complaint)),
     )
-    records = F.transform(elements, lambda element: json_values.object_fields(element, _top_level(fields)))
     kept = [name for name in payloads.columns if name != "body"]
     exploded = payloads.select(*kept, F.posexplode(records).alias("element_index", "_record"))
     return exploded.select(*kept, "element_index", *_typed(F.col("_record"), fields))
 
 
-def _top_level(fields: Fields) -> list[str]:
-    return list(dict.fromkeys(path.partition(".")[0] for path in fields))
+def _members(fields: Fields) -> dict[str, str | Fields]:
+    """The top-level fields: the type of each plain one, and the fields inside each nested one."""
+    members: dict = {}
+    for path, kind in fields.items():
+        name, _, inner_path = path.partition(".")
+        members[name] = {**members.get(name, {}), inner_path: kind} if inner_path else kind
+    return members
+
+
+def _parsed_type(member: str | Fields) -> str:
+    """Feeds mix quoted and unquoted numbers. These are parsed as variants, which take both and tell them apart."""
+    if isinstance(member, str):
+        return "variant" if member in _NUMBER_READERS else member
+    return f"struct<{ddl({name: _parsed_type(inner) for name, inner in _members(member).items()})}>"
 
 
 def _typed(record: Column, fields: Fields) -> list[Column]:
-    def nested(name: str) -> Column:
-        inner = {path.removeprefix(f"{name}."): kind for path, kind in fields.items() if path.startswith(f"{name}.")}
-        parsed = json_values.object_fields(record[name], _top_level(inner))
-        return json_values.evaluated_once(parsed, lambda value: F.struct(*_typed(value, inner)))
-
-    return [
-        (_CONVERSIONS[fields[name]](record[name]) if name in fields else nested(name)).alias(name)
-        for name in _top_level(fields)
-    ]
+    def converted(value: Column, member: str | Fields) -> Column:
+        if not isinstance(member, str):
+            return F.struct(*_typed(value, member))
+        return _NUMBER_READERS[member](value) if member in _NUMBER_READERS else value
+
+    return [converted(record[name], member).alias(name) for name, member in _members(fields).items()]
 
 
 def flatten_records(records: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse import files
 from spokehouse.functions.json_values import STRICT_JSON
 from spokehouse.functions.text import from_folder_name, to_folder_name
 from spokehouse.operators.running import with_rank
-from spokehouse.sources import files
 
 _HEADER = '{"type":"FeatureCollection","features":['
 _FOOTER = "]}"

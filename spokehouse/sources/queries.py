@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.scratch import scratch_folder
 from spokehouse.sources import responses
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import NANTES, PARIS, REGISTER_FEED, REGISTER_FIELDS, Fields, flatten_records
 from spokehouse.sources.raw import LandingZone
-from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.warehouse import SqlConsole, Warehouse
 
 CITIES_TODAY = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.json_values import array_elements
+from spokehouse.functions.json_values import array_length
 from spokehouse.functions.times import day_of
 from spokehouse.schemas import TableSpec
 
@@ -44,7 +44,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
         )
         return F.struct(verdict.alias("verdict"), F.when(size > 0, size).alias("n_records"))
 
-    size = F.when(answered, F.array_size(array_elements(F.col("body"))))
+    size = F.when(answered, array_length(F.col("body")))
     # Filters are not pushed through a generator, so each body is parsed once whatever is done with the verdict.
     return responses.select("*", day_of("fetched_at").alias("run_date"), F.inline(F.transform(F.array(size), assess)))
 

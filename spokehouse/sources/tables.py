@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse import files
 from spokehouse.operators.constraints import conform, validate
 from spokehouse.operators.keyed import latest_per_key, merge_rows
-from spokehouse.schemas import TableSpec, ddl
-from spokehouse.sources import files
+from spokehouse.schemas import TableSpec, ddl, empty_frame
+from spokehouse.scratch import cached
 
 # Spark empties an unpartitioned table before it overwrites it, so an undated table gets one constant partition.
 _EDITION, _CURRENT = "edition", "current"
 _DROPPED_MARK = "_DROPPED"
+# A task writes one file for each day that it holds. Up to this many are cheaper than regrouping the rows by day.
+_FEW_DAYS = 7
 
 
 def _quoted(text: str) -> str:
@@ -64,74 +66,74 @@ class StoredTable:
 
     def days(self) -> list[dt.date]:
         """The stored days in ascending order, from the catalog alone."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return sorted(dt.date.fromisoformat(name.partition("=")[2]) for (name,) in partitions)
+        return sorted(map(dt.date.fromisoformat, self._partitions()))
 
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All rows, or only the partitions of some days. An undated table is always read whole."""
-        rows = self.spark.table(self.identifier)
-        if days is not None and self.spec.day_column:
-            rows = rows.where(F.col(self.spec.day_column).isin(list(days)))
-        return rows.select(*self.spec.columns)
+        partition = F.col(self._partition)
+        # Spark measures a table's files, and so can choose to broadcast it, only when it prunes partitions.
+        wanted = partition.isin(list(days)) if days is not None and self.spec.day_column else partition.isNotNull()
+        return self.spark.table(self.identifier).where(wanted).select(*self.spec.columns)
 
     def newest_snapshot(self) -> DataFrame:
         return self.read(self.days()[-1:])
 
     def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        run_date: dt.date | None = None,
-        parents: Mapping[str, DataFrame] | None = None,
-        newest_by: Sequence[str] | None = None,
+        self, rows: DataFrame, *, run_date: dt.date | None = None, parents: Mapping[str, DataFrame] | None = None
     ) -> list[dt.date]:
         """Insert rows, or replace the whole stored row of the same key; return the days touched.
 
-        A key that comes twice rejects the batch, unless ``newest_by`` names columns of the table that order the
-        rows. The newest row then wins, be it new or stored. See :meth:`validated` for the other arguments.
+        A batch that breaks a rule is rejected whole. See :meth:`checked` for the arguments.
         """
-        if newest_by:
-            rows = latest_per_key(conform(rows, self.spec, run_date), self.spec.key, newest_by)
-        with self.validated(rows, run_date=run_date, parents=parents) as batch:
-            self.merge(batch, newest_by)
+        with cached(conform(rows, self.spec, run_date)) as conformed:
+            batch = self.checked(conformed, parents=parents)
+            self.merge(batch)
+        return batch.days
+
+    def upsert_newest(self, rows: DataFrame, order: Sequence[str]) -> list[dt.date]:
+        """Keep the row with the greatest ``order`` of each key, be it new or stored; return the days touched."""
+        batch = self.checked(rows, allow_repeats=True)
+        if batch.n_rows:
+            newest = latest_per_key(self._rivals(batch).unionByName(batch.rows), self.spec.key, order)
+            self._write(newest, overwrite=True, regroup=len(batch.days) > _FEW_DAYS)
         return batch.days
 
     def insert_missing(self, rows: DataFrame) -> list[dt.date]:
-        """Append the rows whose key is not stored yet, and return the batch's days."""
-        with self.validated(rows) as batch:
-            stored = self.read(batch.days)
-            missing = batch.rows.join(stored, list(self.spec.key), "left_anti")
-            if self._dropped() & {day.isoformat() for day in batch.days}:
-                # Appending to the folder of a dropped day would bring its old rows back.
-                self.replace_partitions(stored.unionByName(missing))
-            elif batch.n_rows:
-                self.append(missing)
+        """Append, once each, the rows whose key is not stored yet; return the batch's days.
+
+        Rows with the same key must be copies.
+        """
+        batch = self.checked(rows, allow_repeats=True)
+        stored = self._rivals(batch)
+        missing = batch.rows.distinct().join(stored, list(self.spec.key), "left_anti")
+        if self._dropped() & {day.isoformat() for day in batch.days}:
+            # Appending to the folder of a dropped day would bring its old rows back.
+            self.replace_partitions(stored.unionByName(missing))
+        elif batch.n_rows:
+            self._write(missing, overwrite=False, regroup=len(batch.days) > _FEW_DAYS)
         return batch.days
 
-    @contextmanager
-    def validated(
-        self, rows: DataFrame, *, run_date: dt.date | None = None, parents: Mapping[str, DataFrame] | None = None
-    ) -> Iterator[Batch]:
-        """Conform and check rows, and keep them cached inside the block; raise ``BatchRejected`` if they fail.
+    def checked(
+        self,
+        rows: DataFrame,
+        *,
+        run_date: dt.date | None = None,
+        parents: Mapping[str, DataFrame] | None = None,
+        allow_repeats: bool = False,
+    ) -> Batch:
+        """Conform rows to the table and check its rules; raise ``BatchRejected`` if they fail.
 
-        ``run_date`` fills an omitted date column, and ``parents`` holds the tables that foreign keys point to.
+        ``run_date`` fills an omitted date column, and ``parents`` holds the tables that foreign keys point to. The
+        rows are computed again when they are written, so cache costly ones.
         """
-        conformed = conform(rows, self.spec, run_date).persist()
-        try:
-            per_day = validate(conformed, self.spec, parents or {})
-            yield Batch(conformed, sorted(filter(None, per_day)), sum(per_day.values()))
-        finally:
-            conformed.unpersist()
-
-    def merge(self, batch: Batch, newest_by: Sequence[str] | None = None) -> None:
+        conformed = conform(rows, self.spec, run_date)
+        per_day = validate(conformed, self.spec, parents or {}, allow_repeats)
+        return Batch(conformed, sorted(filter(None, per_day)), sum(per_day.values()))
+
+    def merge(self, batch: Batch) -> None:
         """The writing half of :meth:`upsert`."""
-        if not batch.n_rows:
-            return
-        stored = self.read(batch.days)
-        if newest_by:
-            self.replace_partitions(latest_per_key(stored.unionByName(batch.rows), self.spec.key, newest_by))
-        else:
-            self.replace_partitions(merge_rows(stored, batch.rows, self.spec.key))
+        if batch.n_rows:
+            self.replace_partitions(merge_rows(self._rivals(batch), batch.rows, self.spec.key))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be valid and new, such as a copy of another table."""
@@ -141,6 +143,10 @@ class StoredTable:
         """Make valid rows the whole content of the days they have, or of an undated table."""
         self._write(rows, overwrite=True)
 
+    def compact(self, days: Iterable[dt.date] | None = None) -> None:
+        """Rewrite some days, or all, as few well-sized files. Frequent appends leave many small ones."""
+        self.replace_partitions(self.read(days))
+
     def drop_days(self, days: Sequence[dt.date]) -> None:
         """Drop whole days from the table.
 
@@ -154,6 +160,14 @@ class StoredTable:
         clauses = ", ".join(self._partition_clause(day.isoformat()) for day in days)
         self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clauses}")
 
+    def _rivals(self, batch: Batch) -> DataFrame:
+        """The stored rows that can share a key with a batch. A new day has none, and its load needs no join."""
+        touched = {day.isoformat() for day in batch.days} if self.spec.day_column else {_CURRENT}
+        return self.read(batch.days) if touched & self._partitions() else empty_frame(self.spark, self.spec.columns)
+
+    def _partitions(self) -> set[str]:
+        return {name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+
     def _dropped(self) -> set[str]:
         marks = files.sizes(self.spark, self.location, f"{self._partition}=*/{_DROPPED_MARK}")
         return {mark.partition("/")[0].partition("=")[2] for mark in marks}
@@ -161,14 +175,13 @@ class StoredTable:
     def _partition_clause(self, value: str) -> str:
         return f"PARTITION ({self._partition} = {_quoted(value)})"
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _write(self, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
         # An insert matches columns by position, and the partition column comes last.
         values = [name for name in self.spec.columns if name != self._partition]
-        # Rebalancing gives few, well-sized files per day, yet spreads a large day over many tasks.
-        if self.spec.day_column:
-            laid_out = rows.select(*values, self._partition).hint("rebalance", self._partition)
-        else:
-            laid_out = rows.select(*values, F.lit(_CURRENT)).hint("rebalance", *self.spec.key)
+        laid_out = rows.select(*values, self.spec.day_column or F.lit(_CURRENT))
+        if regroup:
+            # Rebalancing gives few, well-sized files per day, yet spreads a large day over many tasks.
+            laid_out = laid_out.hint("rebalance", *([self.spec.day_column] if self.spec.day_column else self.spec.key))
         laid_out.write.insertInto(self.identifier, overwrite=overwrite)
 
 

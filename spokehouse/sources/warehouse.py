@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import union_all
 from spokehouse.schemas import WAREHOUSE_TABLES, TableSpec
+from spokehouse.scratch import scratch_folder
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Dataset
-from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.tables import Database
 
 

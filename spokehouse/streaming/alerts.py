@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import day_of, hours
-from spokehouse.operators.timelines import runs, with_next_time
+from spokehouse.operators.timelines import Timelines
 from spokehouse.schemas import TableSpec
+from spokehouse.scratch import cached
 from spokehouse.sources.tables import Database
 from spokehouse.streaming.job import StreamJob
 
@@ -48,7 +49,7 @@ class _TimelineAlerts(StreamJob):
         self.stretches = database.table(self.stretch_spec)
 
     @abstractmethod
-    def _detect(self, readings: DataFrame) -> DataFrame:
+    def _detect(self, readings: Timelines) -> DataFrame:
         """The stretches in some readings, with ``is_alert`` and ``ended_at``."""
 
     @abstractmethod
@@ -60,22 +61,23 @@ class _TimelineAlerts(StreamJob):
         return known.withColumn("day", day_of("fetched_at")).select(*self.timeline_spec.columns)
 
     def apply(self, batch: DataFrame) -> None:
-        days = self.timeline.upsert(batch, newest_by=["record_id"])
+        days = self.timeline.upsert_newest(batch, order=["record_id"])
         if not days:
             return
         since = days[0]
         outdated = self.stretches.read().where((F.col("closed_on") >= since) & (F.col("status") != WITHDRAWN))
         earlier = self._opening_readings(outdated).where(day_of("fetched_at") < since)
         recent = self.timeline.read().where(F.col("day") >= since).select(*earlier.columns)
-        current = self._detect(recent.unionByName(earlier)).withColumns(
+        readings = Timelines.of(recent.unionByName(earlier), key=["station_id"], order=["fetched_at"])
+        current = self._detect(readings).withColumns(
             {
                 "status": F.when(F.col("is_alert"), RAISED).otherwise(WATCHED),
                 "closed_on": F.coalesce(day_of("ended_at"), F.lit(STILL_OPEN)),
             }
         )
-        with self.stretches.validated(current) as found:
-            gone = outdated.join(found.rows, list(self.stretch_spec.key), "left_anti")
-            self.stretches.replace_partitions(found.rows.unionByName(gone.withColumn("status", F.lit(WITHDRAWN))))
+        with cached(current.select(*self.stretch_spec.columns)) as found:
+            gone = outdated.join(found, list(self.stretch_spec.key), "left_anti")
+            self.stretches.replace_partitions(found.unionByName(gone.withColumn("status", F.lit(WITHDRAWN))))
 
     def _raised(self) -> DataFrame:
         return self.stretches.read().where(F.col("status") == RAISED)
@@ -95,9 +97,8 @@ class EmptyAlerts(_TimelineAlerts):
         first_polls="array<timestamp_ntz>",
     )
 
-    def _detect(self, readings: DataFrame) -> DataFrame:
-        states = readings.dropna(subset="bikes").withColumn("is_empty", F.col("bikes") == 0).drop("bikes")
-        spells = runs(states, ["station_id"], ["fetched_at"], "is_empty", head_size=self.polls).where("is_empty")
+    def _detect(self, readings: Timelines) -> DataFrame:
+        spells = readings.where(F.isnotnull("bikes")).runs(F.col("bikes") == 0, head_size=self.polls).where("state")
         first_polls = F.col("head.fetched_at")
         return spells.withColumns(
             {
@@ -127,10 +128,10 @@ class SilentStations(_TimelineAlerts):
     timeline_spec = _timeline_table("sightings")
     stretch_spec = _stretch_table("silences", "last_seen_at", resumed_at="timestamp_ntz")
 
-    def _detect(self, readings: DataFrame) -> DataFrame:
-        seen_at, resumed_at = F.col("fetched_at"), F.col("next_fetched_at")
+    def _detect(self, readings: Timelines) -> DataFrame:
+        seen_at, resumed_at = F.col("fetched_at"), F.col("next.fetched_at")
         latest_sighting = self.timeline.newest_snapshot().agg(F.max("fetched_at")).scalar()
-        gaps = with_next_time(readings, ["station_id"], "fetched_at").withColumns(
+        gaps = readings.with_adjacent().withColumns(
             {
                 "last_seen_at": seen_at,
                 "resumed_at": resumed_at,

@@ -125,7 +125,7 @@ class CityWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        set_aside = batch.where(F.isnotnull("reason")).distinct().withColumn("day", day_of("fetched_at"))
+        set_aside = batch.where(F.isnotnull("reason")).withColumn("day", day_of("fetched_at"))
         side_by_side(self.spark, lambda: self._count(batch), lambda: self.untimely.insert_missing(set_aside))
 
     def result(self) -> DataFrame:
@@ -133,7 +133,7 @@ class CityWindows(StreamJob):
 
     def _count(self, batch: DataFrame) -> None:
         usable = with_city_code(batch.where(F.isnull("reason")), self.city_history)
-        usable = usable.withColumn("day", day_of("reported_at")).select(*TIMELY_REPORTS.columns).dropna().distinct()
+        usable = usable.withColumn("day", day_of("reported_at")).select(*TIMELY_REPORTS.columns).dropna()
         report_days = self.timely.insert_missing(usable)
         if not report_days:
             return

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from spokehouse.functions.times import day_of, utc_instant
 from spokehouse.operators.keyed import latest_per_key, union_all
 from spokehouse.plans import history, star
 from spokehouse.schemas import STATEMENT_HISTORY, STATION_DIM, STATION_FACTS, TableSpec
+from spokehouse.scratch import cached
 from spokehouse.session import side_by_side
 from spokehouse.sources import feeds
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, Network
@@ -68,17 +70,14 @@ class StatementLoad(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         groups = feeds.by_layout(self.networks)
-        parsed = [self._parse(batch, group).persist() for group in groups]
-        try:
+        with ExitStack() as caches:
+            parsed = [caches.enter_context(cached(self._parse(batch, group))) for group in groups]
             side_by_side(
                 self.spark,
                 lambda: self._load(list(map(feeds.normalise_stations, parsed, groups))),
-                lambda: self.refused.insert_missing(batch.where(~is_accepted()).distinct()),
-                lambda: self.without_code.insert_missing(union_all(map(self._lacking_code, parsed, groups)).distinct()),
+                lambda: self.refused.insert_missing(batch.where(~is_accepted())),
+                lambda: self.without_code.insert_missing(union_all(map(self._lacking_code, parsed, groups))),
             )
-        finally:
-            for records in parsed:
-                records.unpersist()
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -86,8 +85,8 @@ class StatementLoad(StreamJob):
     def _load(self, records: Sequence[DataFrame]) -> None:
         order = list(_ORIGIN)
         statements = union_all(history.statement_rows(feed.dropna(subset="code"), keep=order) for feed in records)
-        days = self.origins.upsert(statements, newest_by=order)
-        self.history.upsert(self.origins.read(days))
+        days = self.origins.upsert_newest(statements, order)
+        self.history.merge(self.history.checked(self.origins.read(days)))
 
     @staticmethod
     def _parse(batch: DataFrame, group: Sequence[Network]) -> DataFrame:
@@ -149,13 +148,13 @@ class FactJoin(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         key = list(UNPAIRED_ROWS.key)
         days = [day for (day,) in batch.select("created_date").distinct().collect()]
-        waiting = self.unpaired.read(days).join(batch, key, "left_semi")
-        # Each half leaves the other's columns null, so the maximum of a column is its one value.
-        values = (F.max(name).alias(name) for name in UNPAIRED_ROWS.columns if name not in key)
-        pairs = batch.unionByName(waiting).groupBy(*key).agg(*values)
+        halves = batch.unionByName(self.unpaired.read(days).join(batch, key, "left_semi"))
+        statements = halves.where("has_statement").drop("city_id")
+        stations = halves.where(F.isnotnull("city_id")).select(*key, "city_id")
         complete = F.isnotnull("has_statement") & F.isnotnull("city_id")
-        self.facts.insert_missing(star.fact_rows(star.in_listed_city(pairs.where(complete), self.cities)))
-        self.unpaired.insert_missing(pairs.where(~complete))
+        with cached(statements.join(stations, key, "full")) as pairs:
+            self.facts.insert_missing(star.fact_rows(star.in_listed_city(pairs.where(complete), self.cities)))
+            self.unpaired.insert_missing(pairs.where(~complete))
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -175,7 +174,7 @@ class DistinctReports(StreamJob):
         return records.select("station_id", reported_at, F.col("bicycle_available").alias("bikes"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.reports.insert_missing(batch.dropna().distinct().withColumn("report_date", day_of("reported_at")))
+        self.reports.insert_missing(batch.dropna().withColumn("report_date", day_of("reported_at")))
 
     def result(self) -> DataFrame:
         return self.reports.read().drop("report_date")

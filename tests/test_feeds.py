@@ -46,8 +46,9 @@ def strict_verdict(body):
     return ("accepted", len(value)) if value else ("empty_array", None)
 
 
-def test_gate_agrees_with_a_strict_parser(spark):
-    sound = ' [{"a": "x\\"]", "a": [1.50, -2e3, null]}, "\\u00e9", true,\n{}] '
+@pytest.mark.parametrize("middle", ['"\\u00e9", true', '{"\\u00e9": true}'], ids=["mixed", "objects only"])
+def test_gate_agrees_with_a_strict_parser(spark, middle):
+    sound = ' [{"a": "x\\"]", "a": [1.50, -2e3, null]}, ' + middle + ",\n{}] "
     generator = random.Random(3)
     damaged = [
         sound[:cut] + generator.choice(["", *"[]{},:\"'\\0e-. \tN"]) + sound[cut + generator.randint(0, 2) :]
@@ -55,7 +56,8 @@ def test_gate_agrees_with_a_strict_parser(spark):
     ]
     cut_off = [sound[:length] for length in range(len(sound))]
     special = [None, "[]", "null", '""', "[1]]", "[1],[2]", "[1],[2]]", "['a']", "[NaN]", "[1,]", "[01]", "/**/[1]"]
-    bodies = [sound, *damaged, *cut_off, *special]
+    trailed = [f"[{{}}]{tail}" for tail in ("}", "}}", ',"x":[{}]', '},"parts":{"x":[{}]', '},"x":{"y":1')]
+    bodies = [sound, *damaged, *cut_off, *special, *trailed]
     verdicts = gate_responses(responses(spark, bodies)).collect()
     assert {bodies[row.response_id]: (row.verdict, row.n_records) for row in verdicts} == {
         body: strict_verdict(body) for body in bodies
@@ -71,6 +73,7 @@ def test_a_good_body_under_another_status_is_refused(spark, status):
 def test_values_keep_their_text_and_numbers_are_typed_strictly(spark):
     cases = {
         "7": ("7", 7, 7.0),
+        "-0": ("-0", 0, 0.0),
         "7.10": ("7.10", 7, 7.1),
         "-2.5": ("-2.5", -3, -2.5),
         "1e2": ("1e2", 100, 100.0),
@@ -116,6 +119,13 @@ def test_schema_drift_counts_the_last_of_a_repeated_field(spark):
     assert_same_rows(drift.select("field_name", "json_type", "n_records"), [("a", "string", 2), ("b c", "null", 1)])
 
 
+def test_schema_drift_tells_types_by_their_json_and_not_by_their_text(spark):
+    record = {"1": "0", '2": 3': " 0", "n": -1.5e300, "o": '{"k": 1}', "p": {"k": [1]}, "q": ["x"], "t": "true", "u": True}
+    types = ["string", "string", "number", "string", "object", "array", "string", "boolean"]
+    drift = schema_drift(responses(spark, [json.dumps([record, 7, record], indent=1)]))
+    assert_same_rows(drift.select("field_name", "json_type", "n_records"), [(*pair, 2) for pair in zip(record, types)])
+
+
 def test_counts_from_text(spark):
     expected = {"12": 12, "12.5": 13, "-12.5": -13, "999999999.5": 10**9, "+1": None, "1.": None, "١": None, "": None}
     assert evaluate(spark, count_from_text, expected) == expected

@@ -9,55 +9,89 @@ from pyspark.sql import functions as F
 from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.running import with_max_before, with_total_before
 from spokehouse.operators.similarity import similar_names
-from spokehouse.operators.timelines import runs, with_adjacent, with_next_time
+from spokehouse.operators.skew import HOT_KEY_ROWS, split_hot_keys
+from spokehouse.operators.timelines import Timelines
 from tests.helpers import assert_same_rows, at, edit_distance, frame, settings
 
 TIMELINE = {"key": "string", "time": "timestamp_ntz", "state": "int"}
 
 
+@pytest.fixture(params=[0, 250, 10_000], ids=["all keys hot", "one key hot", "no key hot"])
+def any_skew(spark, request):
+    with settings(spark, {HOT_KEY_ROWS: str(request.param)}):
+        yield
+
+
 @pytest.fixture
 def timelines():
     """Per key, rows in time order: runs of all lengths, some over several days, and gaps of all sizes."""
     generator = random.Random(1)
 
     def timeline(key, size, change_rate):
-        minutes = accumulate(generator.choice([1, 60, 120, 121, 600, 4000]) for _ in range(size))
+        gaps = [1, 1, 1, 7, 7, 60, 3600, 7200, 7201, 36_000, 240_000]
+        seconds = accumulate(generator.choice(gaps) for _ in range(size))
         changes = accumulate(generator.random() < change_rate for _ in range(size))
-        return [(key, at(minutes=minute), change % 2) for minute, change in zip(minutes, changes, strict=True)]
+        return [(key, at(seconds=second), change % 2) for second, change in zip(seconds, changes, strict=True)]
+
+    shapes = [("hot", 600, 0.5), ("steady", 200, 0.05), ("flat", 30, 0), ("single", 1, 0)]
+    return [timeline(*shape) for shape in shapes]
+
+
+@pytest.fixture
+def in_spark(spark, any_skew, timelines):
+    return Timelines.of(frame(spark, TIMELINE, sum(timelines, [])), ["key"], ["time"])
+
+
+def test_only_keys_with_many_rows_are_hot(spark):
+    rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key"))
+    ordinary, hot = split_hot_keys(rows, ["key"])
+    assert (ordinary.is_hot, ordinary.rows.count()) == (False, 400_000)
+    assert (hot.is_hot, hot.rows.groupBy("key").count().collect()) == (True, [(None, 200_000)])
+    assert [part.is_hot for part in split_hot_keys(ordinary.rows, ["key"])] == [False]
+
+
+def test_with_too_many_hot_keys_to_list_all_rows_count_as_hot(spark):
+    with settings(spark, {HOT_KEY_ROWS: "0"}):
+        (part,) = split_hot_keys(spark.range(5000), ["id"])
+    assert part.is_hot and part.rows.count() == 5000
+
 
-    return [timeline("hot", 600, 0.5), timeline("steady", 200, 0.05), timeline("flat", 30, 0), timeline("single", 1, 0)]
+def test_the_last_arrival_of_each_instant_is_kept(spark, any_skew, timelines):
+    rows = sum(timelines, [])
+    arrivals = [(*row, 5) for row in rows] * 2 + [(key, time, None, 4) for key, time, _ in rows[::3]]
+    table = frame(spark, {**TIMELINE, "arrival": "int"}, arrivals)
+    assert_same_rows(Timelines.of(table, ["key"], ["time"]).last_by("arrival").rows(), rows)
 
 
-def test_runs_are_joined_up_across_days(spark, timelines):
+def test_runs_are_joined_up_across_slices(in_spark, timelines):
     expected = []
     for rows in timelines:
         spells = [list(spell) for _, spell in groupby(rows, key=lambda row: row[2])]
         for spell, following in zip(spells, [*spells[1:], None], strict=True):
-            key, _, state = spell[0]
-            expected.append((key, state, len(spell), [(row[1],) for row in spell[:3]], following and following[0][1]))
-    found = runs(frame(spark, TIMELINE, sum(timelines, [])), ["key"], ["time"], "state", head_size=3)
-    assert sorted(found.collect()) == sorted(expected)
+            key, last_at, state = spell[-1]
+            head = [(row[1],) for row in spell[:3]]
+            expected.append((key, state, len(spell), head, last_at, following and following[0][1]))
+    assert sorted(in_spark.runs(F.col("state"), head_size=3).collect()) == sorted(expected)
 
 
-def test_next_time_reaches_over_any_gap(spark, timelines):
-    expected = [(*row, after and after[1]) for rows in timelines for row, after in zip(rows, [*rows[1:], None])]
-    assert_same_rows(with_next_time(frame(spark, TIMELINE, sum(timelines, [])), ["key"], "time"), expected)
+def test_the_next_row_is_found_over_any_gap(in_spark, timelines):
+    expected = [(*row, after and after[1:2]) for rows in timelines for row, after in zip(rows, [*rows[1:], None])]
+    assert_same_rows(in_spark.with_adjacent(), expected)
 
 
-def test_adjacent_rows_are_seen_across_midnight_but_not_across_long_gaps(spark, timelines):
+def test_adjacent_rows_are_seen_across_midnight_but_not_across_long_gaps(in_spark, timelines):
     def near(row, other):
-        return other[1:] if other and abs((other[1] - row[1]).total_seconds()) <= 7200 else (None, None)
+        return other[1:] if other and abs((other[1] - row[1]).total_seconds()) <= 7200 else None
 
     expected = [
-        (*row, *near(row, after), *near(row, before))
+        (*row, near(row, after), near(row, before))
         for rows in timelines
         for before, row, after in zip([None, *rows], rows, [*rows[1:], None])
     ]
-    rows = frame(spark, TIMELINE, sum(timelines, []))
-    assert_same_rows(with_adjacent(rows, ["key"], "time", 2, ["state"], look_back=True), expected)
+    assert_same_rows(in_spark.with_adjacent("state", max_hours=2, look_back=True), expected)
 
 
-def test_running_aggregates_carry_over_slices(spark):
+def test_running_aggregates_carry_over_slices(spark, any_skew):
     generator = random.Random(2)
     rows = [(generator.choice("aaab"), n, generator.randint(0, 99)) for n in generator.sample(range(-500, 500), 400)]
     before = [[value for g, n, value in rows if g == group and n < number] for group, number, _ in rows]
@@ -65,8 +99,8 @@ def test_running_aggregates_carry_over_slices(spark):
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = with_total_before(table, ["group"], ["number"], F.col("value"), "result")
+        maxima = with_max_before(table, ["group"], ["number"], F.col("value"), "result")
     assert_same_rows(totals, [(*row, sum(values)) for row, values in zip(rows, before)])
-    maxima = with_max_before(table, ["group"], "number", F.col("value"), "result", slice_bits=4)
     assert_same_rows(maxima, [(*row, max(values, default=None)) for row, values in zip(rows, before)])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators.constraints import BatchRejected
 from spokehouse.plans.star import insert_fact_batches
 from spokehouse.schemas import CITY_DIM, CITY_HISTORY, STATION_DIM, STATION_FACTS, STATION_HISTORY
-from spokehouse.sources.scratch import scratch_folder
+from spokehouse.scratch import scratch_folder
 from spokehouse.sources.warehouse import Warehouse
 from tests.helpers import DAY, assert_same_rows, day, frame
 
@@ -64,10 +64,20 @@ def test_a_missing_column_is_not_silently_null(cities):
 
 def test_with_an_order_the_newest_row_wins_be_it_new_or_stored(cities):
     batch = rows_for(cities, ("1", "b", 13, DAY), ("1", "a", 12, DAY), ("2", "late", 19, DAY))
-    cities.upsert(batch, newest_by=["nb_inhabitants"])
+    cities.upsert_newest(batch, order=["nb_inhabitants"])
     assert_same_rows(cities.read([DAY]), [("1", "b", 13, DAY), STORED[2]])
 
 
+def test_appends_skip_stored_keys_and_copies_and_can_be_compacted(cities):
+    new = ("3", "Three", 3, DAY)
+    for _ in range(2):
+        cities.insert_missing(rows_for(cities, new, new, ("1", "ignored", 0, DAY)))
+    assert len(cities.read([DAY]).inputFiles()) > 1
+    cities.compact([DAY])
+    assert len(cities.read([DAY]).inputFiles()) == 1
+    assert_same_rows(cities.read(), [*STORED, new])
+
+
 def test_facts_must_point_to_dimension_rows(warehouse):
     for spec in (CITY_DIM, STATION_DIM):
         warehouse.table(spec).upsert(rows_for(warehouse.table(spec), {"id": "known"}))
