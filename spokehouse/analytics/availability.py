@@ -11,6 +11,7 @@ from spokehouse.functions.text import is_valid_city_code, name_key, network_of
 from spokehouse.functions.times import week_start
 from spokehouse.operators.keyed import latest_per_key, top_per_key, union_all
 from spokehouse.plans.history import with_city_code
+from spokehouse.plans.summaries import FactRetention
 from spokehouse.schemas import CITY_DIM, STATION_DIM, STATION_FACTS, STATION_HISTORY
 from spokehouse.sources.warehouse import Warehouse
 
@@ -38,17 +39,24 @@ def avg_bikes_by_station(facts: DataFrame) -> DataFrame:
 
 def avg_bikes_per_station(facts: DataFrame, station_dim: DataFrame) -> DataFrame:
     """The mean number of bikes over all facts, for every station of the dimension that has any."""
-    means = avg_bikes_by_station(facts).join(station_dim, F.col("station_id") == F.col("id"))
-    return means.select("name", "code", "address", "avg_dock_available")
+    return _with_station_details(avg_bikes_by_station(facts), station_dim)
+
+
+def _with_station_details(means: DataFrame, station_dim: DataFrame) -> DataFrame:
+    described = means.join(station_dim, F.col("station_id") == F.col("id"))
+    return described.select("name", "code", "address", "avg_dock_available")
 
 
 def standard_reports(warehouse: Warehouse, city_names: Sequence[str] = DEFAULT_CITY_NAMES) -> dict[str, DataFrame]:
-    """The two everyday reports from a stored warehouse. Free docks are those of the newest station snapshot's day."""
-    facts = warehouse.table(STATION_FACTS)
-    day_facts = facts.read(warehouse.table(STATION_HISTORY).days()[-1:])
+    """The two everyday reports from a stored warehouse.
+
+    Free docks are those of the newest station snapshot's day. Mean bikes also cover the facts that were rolled up.
+    """
+    day_facts = warehouse.table(STATION_FACTS).read(warehouse.table(STATION_HISTORY).days()[-1:])
+    means = FactRetention(warehouse).mean_bikes().withColumnRenamed("avg_bikes", "avg_dock_available")
     return {
         "docks_available_by_city": docks_available_by_city(day_facts, warehouse.table(CITY_DIM).read(), city_names),
-        "avg_bikes_per_station": avg_bikes_per_station(facts.read(), warehouse.table(STATION_DIM).read()),
+        "avg_bikes_per_station": _with_station_details(means, warehouse.table(STATION_DIM).read()),
     }
 
 
@@ -129,9 +137,9 @@ def availability_rollup(facts: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in totals),
         )
     )
-    return days.unionByName(subtotals, allowMissingColumns=True).select(
-        "rollup_level", "network", "city_id", "created_date", "n_facts", "n_stations", "n_empty", "sum_bikes", "sum_docks"
-    )
+    group = ["rollup_level", "network", "city_id", "created_date"]
+    levels = days.unionByName(subtotals, allowMissingColumns=True)
+    return levels.select(*group, "n_facts", "n_stations", "n_empty", "sum_bikes", "sum_docks")
 
 
 def city_week_over_week(facts: DataFrame, city_dim: DataFrame) -> DataFrame:

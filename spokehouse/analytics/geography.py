@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import geo
 from spokehouse.functions.text import is_valid_city_code
 from spokehouse.operators.graphs import connected_components, tree_roots
-from spokehouse.operators.keyed import lookup
+from spokehouse.operators.keyed import lookup, never_broadcast
 from spokehouse.operators.nearest import located, nearest
 from spokehouse.plans.history import with_station_of_the_day
 from spokehouse.scratch import materialize
@@ -108,7 +108,8 @@ def _linked_cells(points: DataFrame, cells: DataFrame, link_m: int) -> DataFrame
     first = cells.select(summary.alias("first"), F.explode(geo.cells_around(F.col("cell"), 4)).alias("block"))
     second = cells.select(summary.alias("second"), geo.cell_of(F.col("cell"), 4).alias("block"))
     candidates = materialize(
-        first.join(second, "block")
+        never_broadcast(first)
+        .join(second, "block")
         .where(F.col("first.node") < F.col("second.node"))
         .where(geo.box_gap_m(F.col("first.box"), F.col("second.box")) <= link_m)
         .select(

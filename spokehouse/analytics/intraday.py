@@ -65,7 +65,7 @@ def empty_full_episodes(records: DataFrame) -> DataFrame:
 
 def station_flows(records: DataFrame, max_gap_hours: int = 2) -> DataFrame:
     """Daily pick-ups and returns, estimated from the falls and rises in bikes between readings close in time."""
-    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours).where(F.isnotnull("next"))
+    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours).where(F.isnotnull("next")).rows()
     rise = F.col("next.bikes") - F.col("bikes")
     return steps.groupBy("station_id", day_of("next.fetched_at").alias("flow_date")).agg(
         F.count("*").alias("n_steps"),
@@ -76,7 +76,7 @@ def station_flows(records: DataFrame, max_gap_hours: int = 2) -> DataFrame:
 
 def time_weighted_availability(records: DataFrame, max_hold_hours: int = 2) -> DataFrame:
     """Each station's daily service level, with every reading weighted by the seconds until the next one."""
-    held = bike_counts(records).with_adjacent(max_hours=max_hold_hours)
+    held = bike_counts(records).with_adjacent(max_hours=max_hold_hours).rows()
     until = F.coalesce("next.fetched_at", F.col("fetched_at") + hours(max_hold_hours))
     # Both ends are in seconds from the midnight before the reading; what lies past the next midnight is split off.
     periods = held.select(
@@ -111,7 +111,7 @@ def city_bikes_as_of(records: DataFrame, max_age_hours: int = 3) -> DataFrame:
     city codes.
     """
     states = readings(records, "city_code", "bikes", "docks")
-    held = states.with_adjacent(max_hours=max_age_hours).where(F.isnotnull("city_code"))
+    held = states.with_adjacent(max_hours=max_age_hours).rows().where(F.isnotnull("city_code"))
     until = F.coalesce("next.fetched_at", F.col("fetched_at") + hours(max_age_hours))
     full_hours = F.array(*(F.col("hour") + hours(step) for step in range(max_age_hours + 1)))
     return (

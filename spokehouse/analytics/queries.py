@@ -6,15 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics import availability, changes, geography, intraday, rebalancing, sketches, trends
+from spokehouse.analytics import availability, changes, demand, geography, intraday, rebalancing, sketches, trends
 from spokehouse.operators.keyed import merge_rows
 from spokehouse.operators.snapshots import newest_day, newest_snapshot
-from spokehouse.plans import star
+from spokehouse.plans import history, star
 from spokehouse.schemas import CITY_DIM
 from spokehouse.scratch import scratch_folder
 from spokehouse.sources import geojson
 from spokehouse.sources.datasets import Dataset
-from spokehouse.sources.feeds import DEFAULT_NETWORKS, PARIS
+from spokehouse.sources.feeds import PARIS
 from spokehouse.sources.tables import Database
 
 
@@ -55,8 +55,7 @@ def avg_bikes_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_docks_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free docks and bikes in every served city, straight from the newest polls."""
     data = Dataset(spark, data_dir)
-    feeds = [data.network_records(network) for network in DEFAULT_NETWORKS]
-    return availability.live_docks_by_city(feeds, data.city_records())
+    return availability.live_docks_by_city(data.station_feeds(), data.city_records())
 
 
 def city_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +139,36 @@ def city_bikes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.city_bikes_as_of(Dataset(spark, data_dir).network_records(PARIS))
 
 
+def truck_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps in a station's bikes that are too large for riders: likely deliveries and collections by truck."""
+    return demand.truck_visits(Dataset(spark, data_dir).station_records())
+
+
+def lost_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pick-ups that each station lost per day by standing empty, at its own usual rate for those hours."""
+    return demand.lost_pickups(Dataset(spark, data_dir).station_records())
+
+
+def dock_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations need more docks, which fewer, and which merely need rebalancing."""
+    return demand.dock_sizing(Dataset(spark, data_dir).station_records())
+
+
+def _located_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return history.located_records(data.station_feeds(), data["city_history"])
+
+
+def city_rush_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's estimated pick-ups per day, and the hour in which they peaked."""
+    return demand.city_rush_hours(_located_records(spark, data_dir))
+
+
+def city_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day, how often a rider could both take and return a bike, and how many stations fell short."""
+    return demand.city_service_levels(_located_records(spark, data_dir))
+
+
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest alternatives within a kilometre of every current station."""
     return geography.nearest_stations(Dataset(spark, data_dir).newest("station_history"))

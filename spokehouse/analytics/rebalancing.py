@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spokehouse.functions import geo
 from spokehouse.functions.arrays import evaluated_once
 from spokehouse.functions.text import is_valid_city_code
-from spokehouse.operators.keyed import lookup
+from spokehouse.operators.keyed import lookup, spread
 from spokehouse.operators.nearest import located
 from spokehouse.operators.running import with_rank, with_total_before
+from spokehouse.scratch import materialize
 
 
 def station_stocks(stations: DataFrame, statements: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def with_needs(stocks: DataFrame) -> DataFrame:
     Shares are exact. The bikes left after rounding down go to the largest remainders, ties to the smaller id, so
     ``to_add`` sums to 0 in every city.
     """
+    stocks = materialize(stocks)
     totals = stocks.groupBy("city_code").agg(F.sum("bikes").alias("city_bikes"), F.sum("capacitty").alias("city_docks"))
     quotas = (
         lookup(stocks, totals, ["city_code"], "inner")
@@ -40,7 +42,7 @@ def with_needs(stocks: DataFrame) -> DataFrame:
         )
     )
     ranked = with_rank(quotas, ["city_code"], [F.desc("remainder"), "station_id"], "claim")
-    spare = ranked.groupBy("city_code").agg(F.sum(F.col("bikes") - F.col("whole")).alias("spare"))
+    spare = quotas.groupBy("city_code").agg(F.sum(F.col("bikes") - F.col("whole")).alias("spare"))
     target = F.col("whole") + (F.col("claim") <= F.col("spare")).cast("int")
     return lookup(ranked, spare, ["city_code"], "inner").select(
         *stocks.columns, target.alias("target_bikes"), (target - F.col("bikes")).alias("to_add")
@@ -64,7 +66,7 @@ def rebalancing_routes(stocks: DataFrame, truck_capacity: int = 20, city_radius_
     ``bikes_loaded`` is negative at a drop-off, ``on_board`` is the load on leaving the stop, and ``leg_m`` is the
     distance from the previous stop.
     """
-    points = located(stocks)
+    points = materialize(located(stocks))
     median = F.struct(*(F.percentile_approx(F.col("point")[axis], 0.5).alias(axis) for axis in geo.AXES))
     centres = points.groupBy("city_code").agg(median.alias("centre"))
     reachable = lookup(points, centres, ["city_code"], "inner").where(
@@ -72,7 +74,7 @@ def rebalancing_routes(stocks: DataFrame, truck_capacity: int = 20, city_radius_
     )
     needs = with_needs(reachable.drop("centre")).where(F.col("to_add") != 0)
     lined_up = with_total_before(
-        needs.withColumns({"is_pickup": F.col("to_add") < 0, "on_curve": geo.hilbert_index()}),
+        materialize(needs.withColumns({"is_pickup": F.col("to_add") < 0, "on_curve": geo.hilbert_index()})),
         group=["city_code", "is_pickup"],
         order=["on_curve", "station_id"],
         value=F.abs("to_add"),
@@ -84,7 +86,7 @@ def rebalancing_routes(stocks: DataFrame, truck_capacity: int = 20, city_radius_
     moved = F.least(end, tour * truck_capacity) - F.greatest(start, (tour - 1) * truck_capacity)
     loaded = F.when(F.col("is_pickup"), moved).otherwise(-moved).cast("int").alias("bikes_loaded")
     tours = (
-        lined_up.withColumn("tour", F.explode(tours_touched))
+        spread(lined_up.withColumn("tour", F.explode(tours_touched)), ["city_code", "tour"])
         .groupBy("city_code", "tour")
         .agg(F.collect_list(F.struct("station_id", "point", loaded)).alias("stops"))
     )

@@ -1,67 +1,149 @@
-"""The command line: run the daily load, print the standard reports, or ask any SQL."""
+"""Load, query and maintain a bike-share warehouse, or run any ready-made query on a dataset folder."""
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics.availability import standard_reports
+from spokehouse.analytics.availability import DEFAULT_CITY_NAMES, standard_reports
+from spokehouse.catalog import QUERIES, purpose
 from spokehouse.functions.times import today
+from spokehouse.operators.constraints import BatchRejected
 from spokehouse.plans.daily import run_daily_load
-from spokehouse.schemas import ddl
+from spokehouse.plans.star import backfill_star
+from spokehouse.plans.summaries import FactRetention
+from spokehouse.schemas import CITY_HISTORY, STATEMENT_HISTORY, STATION_HISTORY, WAREHOUSE_TABLES, ddl
 from spokehouse.session import build_session
-from spokehouse.sources.datasets import TABLE_COLUMNS
+from spokehouse.sources.fetch import REQUEST_COLUMNS, fetch_responses
+from spokehouse.sources.responses import RESPONSE_COLUMNS
 from spokehouse.sources.warehouse import Warehouse
 
+Options = argparse.Namespace
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    reader = spark.read.schema(ddl(TABLE_COLUMNS["feed_responses"]))
-    responses = reader.parquet(options.responses) if options.responses else None
-    run_date = None if options.all_days else options.date
-    reports = run_daily_load(spark, run_date, options.raw, options.tables, responses=responses)
+_TABLES = {name: spec for spec in WAREHOUSE_TABLES for name in (spec.name, spec.alias)}
+
+
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse(build_session(), options.tables)
+
+
+def _responses(spark: SparkSession, options: Options) -> DataFrame | None:
+    if options.responses:
+        return spark.read.schema(ddl(RESPONSE_COLUMNS)).parquet(options.responses)
+    if not options.fetch:
+        return None
+    requests, n_zones = [], Counter()
+    for feed, url in options.fetch:
+        requests.append((feed, n_zones[feed], url))
+        n_zones[feed] += 1
+    return fetch_responses(spark.createDataFrame(requests, ddl(REQUEST_COLUMNS)))
+
+
+def _load(options: Options) -> int:
+    """Load raw feeds into the warehouse. Exits with 1 if a day stopped."""
+    spark, run_date = build_session(), None if options.all_days else options.date
+    reports = run_daily_load(spark, run_date, options.raw, options.tables, responses=_responses(spark, options))
     for report in reports:
         print(report.run_date, f"stopped at {report.stopped_at}: {report.reason}" if report.stopped_at else "loaded")
     return int(any(report.stopped_at for report in reports))
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    for title, rows in standard_reports(Warehouse(spark, options.tables)).items():
+def _import(options: Options) -> int:
+    """Validate Parquet rows and upsert them into a table. Exits with 1 if they are rejected."""
+    warehouse, spec = _warehouse(options), _TABLES[options.table]
+    try:
+        warehouse.table(spec).upsert(warehouse.spark.read.parquet(options.source), parents=warehouse.parents_of(spec))
+    except BatchRejected as rejection:
+        print(rejection)
+        return 1
+    return 0
+
+
+def _backfill(options: Options) -> None:
+    """Catch the star schema up with every day of the stored history."""
+    warehouse = _warehouse(options)
+    history = (warehouse.table(spec).read() for spec in (STATEMENT_HISTORY, STATION_HISTORY, CITY_HISTORY))
+    backfill_star(warehouse, *history)
+
+
+def _roll_up(options: Options) -> None:
+    """Fold old facts into weekly totals."""
+    print(f"rolled up {len(FactRetention(_warehouse(options)).roll_up(options.keep_days))} day(s)")
+
+
+def _report(options: Options) -> None:
+    """Print free docks per city and mean bikes per station."""
+    for title, rows in standard_reports(_warehouse(options), options.cities).items():
         print(title)
         rows.show(options.rows, truncate=False)
-    return 0
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    Warehouse(spark, options.tables).sql.query(options.text).show(options.rows, truncate=False)
-    return 0
+def _sql(options: Options) -> None:
+    """Answer SQL text over the six tables."""
+    _deliver(_warehouse(options).sql.query(options.text), options)
+
+
+def _list(_: Options) -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:28}{purpose(query)}")
+
+
+def _run(options: Options) -> None:
+    """Run a ready-made query on a dataset folder."""
+    _deliver(QUERIES[options.query](build_session(), options.data), options)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    load = commands.add_parser("load", help="load raw feeds into the warehouse; exits with 1 if a day stopped")
-    report = commands.add_parser("report", help="print free docks per city and mean bikes per station")
-    sql = commands.add_parser("sql", help="print the result of SQL text over the six tables")
-    for command, run in ((load, _load), (report, _report), (sql, _sql)):
-        command.set_defaults(run=run)
-        command.add_argument("--tables", required=True, help="folder of the warehouse tables")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    tables, rows, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    tables.add_argument("--tables", required=True, help="folder of the warehouse tables")
+    rows.add_argument("--rows", type=int, default=50, help="number of rows to print")
+    output.add_argument("--output", help="write the whole result as Parquet to this new folder instead")
 
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    load = command("load", _load, tables)
     load.add_argument("--raw", required=True, help="folder of the raw payloads")
-    load.add_argument("--responses", help="Parquet table of fetched responses to land first")
+    source = load.add_mutually_exclusive_group()
+    source.add_argument("--responses", help="Parquet table of fetched responses to land first")
+    source.add_argument("--fetch", nargs=2, action="append", metavar=("FEED", "URL"), help="zone to download first")
     days = load.add_mutually_exclusive_group()
     days.add_argument("--date", type=dt.date.fromisoformat, default=today(), help="run date (default: today in UTC)")
     days.add_argument("--all-days", action="store_true", help="load every day of the raw folder")
-    sql.add_argument("text")
-    for command in (report, sql):
-        command.add_argument("--rows", type=int, default=50, help="number of rows to print")
+
+    importing = command("import", _import, tables)
+    importing.add_argument("table", type=str.lower, choices=_TABLES, metavar="table")
+    importing.add_argument("source", help="Parquet file or folder")
+    command("backfill", _backfill, tables)
+    command("roll-up", _roll_up, tables).add_argument("--keep-days", type=int, default=28)
+    command("report", _report, tables, rows).add_argument("--cities", nargs="+", default=DEFAULT_CITY_NAMES)
+    command("sql", _sql, tables, rows, output).add_argument("text")
+    command("list", _list)
+    run = command("run", _run, rows, output)
+    run.add_argument("query", choices=QUERIES, metavar="query")
+    run.add_argument("--data", required=True, help="dataset folder")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.run(build_session(), options)
+    logging.getLogger("spokehouse").setLevel(logging.INFO)
+    return options.action(options) or 0

@@ -1,13 +1,17 @@
-"""Helpers on array columns."""
+"""Helpers on array and map columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal_map(mapping: Mapping) -> Column:
+    return F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -20,15 +20,15 @@ def _per_axis(coordinate: Callable[[str], Column]) -> Column:
     return F.struct(*(coordinate(axis).alias(axis) for axis in AXES))
 
 
-def has_usable_position() -> Column:
-    """Whether ``longitude`` and ``latitude`` are in range and not the (0, 0) that feeds send for "unknown"."""
-    longitude, latitude = F.col("longitude"), F.col("latitude")
+def has_usable_position(longitude_column: str = "longitude", latitude_column: str = "latitude") -> Column:
+    """Whether a row's position is in range and not the (0, 0) that feeds send for "unknown"."""
+    longitude, latitude = F.col(longitude_column), F.col(latitude_column)
     return longitude.between(-180, 180) & latitude.between(-90, 90) & ((longitude != 0) | (latitude != 0))
 
 
-def point_on_earth() -> Column:
-    """The point of a row's ``longitude`` and ``latitude``."""
-    longitude, latitude = (F.radians(F.col(name).cast("double")) for name in ("longitude", "latitude"))
+def point_on_earth(longitude_column: str = "longitude", latitude_column: str = "latitude") -> Column:
+    """The point of a row's position."""
+    longitude, latitude = (F.radians(F.col(name).cast("double")) for name in (longitude_column, latitude_column))
     direction = {
         "x": F.cos(latitude) * F.cos(longitude),
         "y": F.cos(latitude) * F.sin(longitude),

@@ -53,6 +53,11 @@ def second_of_day(timestamp: Column | str) -> Column:
     return F.hour(timestamp) * 3600 + F.minute(timestamp) * 60 + F.second(timestamp)
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds from one timestamp to another; a fraction is cut off."""
+    return (_column(later) - _column(earlier)).cast("bigint")
+
+
 def minute_number(timestamp: Column | str) -> Column:
     """Whole minutes since the start of 1970."""
     return (F.unix_date(day_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)) * 60 + F.minute(timestamp)

@@ -50,7 +50,7 @@ def stockout_risk(records: DataFrame, max_gap_hours: int = 2) -> Backtest:
 
 
 def _examples(records: DataFrame, max_gap_hours: int) -> DataFrame:
-    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours, look_back=True)
+    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours, look_back=True).rows()
     return steps.where(F.isnotnull("next")).select(
         "station_id",
         "fetched_at",

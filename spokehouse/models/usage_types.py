@@ -14,7 +14,7 @@ from spokehouse.analytics.intraday import has_plausible_occupancy, readings
 from spokehouse.functions.times import is_weekend
 from spokehouse.scratch import materialize
 
-_HOURS = [f"hour_{hour}" for hour in range(24)]
+_HOURS_PER_DAY = 24
 _SETTLED_SHARE = 0.002
 _MAX_PASSES = 100
 
@@ -22,31 +22,27 @@ Means = dict[int, list[float]]
 
 
 def occupancy_shapes(records: DataFrame, min_hours: int = 12) -> DataFrame:
-    """Each station's mean weekday occupancy per hour, less the mean of those. Hours without readings get 0."""
-    weekdays = readings(records, "bikes", "capacity").where(~is_weekend("fetched_at") & has_plausible_occupancy())
-    hourly = (
+    """Each station's ``shape``: its mean weekday occupancy per hour, less the mean of those; 0 without readings."""
+    weekdays = readings(records.where(~is_weekend("fetched_at")), "bikes", "capacity").where(has_plausible_occupancy())
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "occupancy")))
+    hours = F.lit(list(range(_HOURS_PER_DAY)))
+    shape = F.transform(hours, lambda hour: F.zeroifnull(F.col("by_hour")[hour] - F.col("level")))
+    return (
         weekdays.rows()
-        .withColumn("hour", F.hour("fetched_at"))
+        .groupBy("station_id", F.hour("fetched_at").alias("hour"))
+        .agg(F.avg(F.col("bikes") / F.col("capacity")).alias("occupancy"))
         .groupBy("station_id")
-        .pivot("hour", list(range(len(_HOURS))))
-        .agg(F.avg(F.col("bikes") / F.col("capacity")))
-        .toDF("station_id", *_HOURS)
-    )
-    covered = F.array_compact(F.array(*_HOURS))
-    level = F.aggregate(covered, F.lit(0.0), lambda total, mean: total + mean) / F.size(covered)
-    return (
-        hourly.withColumns({"n_hours": F.size(covered), "level": level})
+        .agg(by_hour.alias("by_hour"), F.avg("occupancy").alias("level"))
+        .select("station_id", F.size("by_hour").alias("n_hours"), shape.alias("shape"))
         .where(F.col("n_hours") >= min_hours)
-        .selectExpr("station_id", "n_hours", *(f"zeroifnull({hour} - level) AS {hour}" for hour in _HOURS))
     )
 
 
 def usage_clusters(records: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each station's ``cluster_id`` and the Euclidean ``distance`` of its shape from the cluster's mean."""
     shapes = materialize(occupancy_shapes(records))
-    profile = F.array(*_HOURS)
-    peak_hour = F.array_position(profile, F.array_max(profile)) - 1
-    cluster = F.floor(peak_hour * n_clusters / len(_HOURS)).cast("int")
+    peak_hour = F.array_position("shape", F.array_max("shape")) - 1
+    cluster = F.floor(peak_hour * n_clusters / _HOURS_PER_DAY).cast("int")
     means, _ = _summarise(shapes, cluster, cluster)
 
     for _ in range(_MAX_PASSES if means else 0):
@@ -64,11 +60,12 @@ def usage_clusters(records: DataFrame, n_clusters: int = 4) -> DataFrame:
 
 def _summarise(shapes: DataFrame, cluster: Column, previous: Column) -> tuple[Means, float]:
     """The mean shape of each cluster, and the share of stations that were in another one before."""
+    hourly_means = ", ".join(f"avg(shape[{hour}])" for hour in range(_HOURS_PER_DAY))
     clusters = (
         shapes.withColumns({"cluster": cluster, "previous": previous})
         .groupBy("cluster")
         .agg(
-            F.expr(f"array({', '.join(f'avg({hour})' for hour in _HOURS)})").alias("mean"),
+            F.expr(f"array({hourly_means})").alias("mean"),
             F.count("*").alias("n_stations"),
             F.count_if(F.col("cluster") != F.col("previous")).alias("n_moved"),
         )
@@ -82,13 +79,13 @@ def _with_empty_clusters_seeded(shapes: DataFrame, means: Means, n_clusters: int
     """Start each cluster that has no station from the shape that the others describe worst."""
     means = dict(means)
     for number in sorted(set(range(n_clusters)) - set(means)):
-        outlier = shapes.orderBy(F.desc(_nearest(means)["distance"]), "station_id").select(*_HOURS).first()
-        means[number] = list(outlier)
+        means[number] = shapes.orderBy(F.desc(_nearest(means)["distance"]), "station_id").first()["shape"]
     return means
 
 
 def _squared_distance(mean: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow({hour} - ({value!r}D), 2)" for hour, value in zip(_HOURS, mean, strict=True)))
+    centre = ", ".join(f"{value!r}D" for value in mean)
+    return F.expr(f"aggregate(zip_with(shape, array({centre}), (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)")
 
 
 def _nearest(means: Means) -> Column:

@@ -47,8 +47,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Spark broadcasts the table if it measures small, and otherwise splits the hot partitions of ``rows``. It skips
     that split whenever the join shares its shuffle with an aggregate on the same key. The extra join column, which
-    changes no match, gives the join a shuffle of its own.
+    changes no match, gives the join a shuffle of its own, and is also quicker to sort by than text or a struct.
     """
     route = F.hash(*on)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*on, "_route"], how)
+    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *on], how)
     return joined.drop("_route")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of exploded rows a shuffled one. Spark's size estimate ignores that they have multiplied."""
+    return rows.hint("merge")
+
+
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Share rows out over all cores by key, for work that is heavy for its bytes. Spark would merge such tasks."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *key)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
-from spokehouse.operators.keyed import lookup, top_per_key
+from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key
 from spokehouse.scratch import materialize
 
 CELL_CAPACITY = 64
@@ -52,7 +52,7 @@ def nearest(
 
     def improved_by(met: DataFrame) -> DataFrame:
         found = (
-            lookup(probes, met, cell, "inner")
+            lookup(never_broadcast(probes), met, cell, "inner")
             .withColumn("distance_m", geo.distance_m(F.col("origin_point"), F.col("point")))
             .where((F.col("distance_m") <= radius_m) & (F.col("origin_id") != F.col("target_id")))
             .drop("cell", "origin_point", "point")
@@ -84,7 +84,9 @@ def _promising_subcells(
     gap = geo.box_gap_m(geo.point_box(F.col("origin_point")), F.col("box"))
     at_best = F.struct(gap.alias("distance_m"), "target_id")
     return (
-        lookup(probes.join(to_beat, [*within, "origin_id"], "left"), subcells, [*within, "cell"], "inner")
-        .where(F.when(F.isnull("to_beat"), gap <= radius_m).otherwise(at_best < F.col("to_beat")))
+        lookup(never_broadcast(probes), subcells, [*within, "cell"], "inner")
+        .where(gap <= radius_m)
+        .join(to_beat, [*within, "origin_id"], "left")
+        .where(F.isnull("to_beat") | (at_best < F.col("to_beat")))
         .select(*within, "origin_id", "origin_point", F.col("subcell").alias("cell"))
     )

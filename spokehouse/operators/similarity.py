@@ -8,7 +8,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.keyed import lookup
+from spokehouse.operators.keyed import lookup, never_broadcast, spread
 
 DIRECT_LIMIT = 32
 _SEGMENTS = {1: 16, 2: 8}
@@ -34,15 +34,18 @@ def similar_names(
     right_keys = _signatures(F.col("right_name"), max_edits, slack=0)
     if within:
         groups = right.groupBy(*within).agg((F.count("*") <= direct_limit).alias("_is_small"))
-        left, right = (lookup(names, groups, within, "inner") for names in (left, right))
+        left, right = (lookup(never_broadcast(names), groups, within, "inner") for names in (left, right))
         left_keys, right_keys = (
             F.when(F.col("_is_small"), F.array(F.lit(0))).otherwise(keys) for keys in (left_keys, right_keys)
         )
 
-    left = left.select(*within, "left_name", F.explode(left_keys).alias("_signature"))
-    right = right.select(*within, "right_name", F.explode(right_keys).alias("_signature"))
+    left, right = (
+        spread(names, [*within, name]).select(*within, name, F.explode(keys).alias("_signature"))
+        for names, name, keys in ((left, "left_name", left_keys), (right, "right_name", right_keys))
+    )
     return (
-        left.join(right, [*within, "_signature"])
+        never_broadcast(left)
+        .join(right, ["_signature", *within])
         .select(*within, "left_name", "right_name", F.levenshtein("left_name", "right_name", max_edits).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()

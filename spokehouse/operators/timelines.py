@@ -49,8 +49,8 @@ class Timelines:
 
         return self._changed(of_part)
 
-    def with_adjacent(self, *values: str, max_hours: int | None = None, look_back: bool = False) -> DataFrame:
-        """The rows with ``next``, a struct of the following row's time and ``values``.
+    def with_adjacent(self, *values: str, max_hours: int | None = None, look_back: bool = False) -> Timelines:
+        """Add ``next``, a struct of the following row's time and ``values``.
 
         It is null if there is no such row within ``max_hours``. ``look_back`` adds ``previous`` likewise.
         """
@@ -70,11 +70,11 @@ class Timelines:
             edges = linked.where("_at_edge").withColumns(filled)
             return linked.where(~F.col("_at_edge")).unionByName(edges).drop("_slice", "_at_edge")
 
-        linked = union_all(map(of_part, self.parts))
-        if max_hours is None:
-            return linked
-        gaps = {side: F.abs(F.col(side)[time] - F.col(time)) for side in steps}
-        return linked.withColumns({side: F.when(gap <= hours(max_hours), F.col(side)) for side, gap in gaps.items()})
+        def if_near(side: str) -> Column:
+            return F.when(F.abs(F.col(side)[time] - F.col(time)) <= hours(max_hours), F.col(side))
+
+        near_only = {} if max_hours is None else {side: if_near(side) for side in steps}
+        return self._changed(lambda part: of_part(part).withColumns(near_only))
 
     def runs(self, state: Column, head_size: int = 1) -> DataFrame:
         """One row per maximal run of a key's consecutive rows with the same ``state``, which must not be null.

@@ -54,6 +54,11 @@ def with_city_code(records: DataFrame, city_history: DataFrame) -> DataFrame:
     return lookup(records.withColumn("name_key", name_key("city_name")), index, ["name_key"]).drop("name_key")
 
 
+def located_records(feeds: Sequence[DataFrame], city_history: DataFrame) -> DataFrame:
+    """The records of several feeds together, each with its ``city_code``."""
+    return union_all(with_city_code(records, city_history) for records in feeds)
+
+
 def station_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Station records that have a city code, in the columns of the station history."""
     return records.withColumnRenamed("station_id", "id").select(*keep, *STATION_HISTORY.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from spokehouse.schemas import (
 from spokehouse.scratch import scratch_folder
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Dataset
-from spokehouse.sources.feeds import DEFAULT_NETWORKS, NANTES, NANTES_LAYOUT, PARIS, REGISTER_FEED
+from spokehouse.sources.feeds import NANTES, NANTES_LAYOUT, PARIS, REGISTER_FEED
 from spokehouse.sources.raw import LandingZone
 from spokehouse.sources.warehouse import Warehouse
 
@@ -82,8 +84,7 @@ def consolidate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station history after all polls of both networks are loaded."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch_copy(data, STATION_HISTORY)
-    feeds = [data.network_records(network) for network in DEFAULT_NETWORKS]
-    history.consolidate_stations(warehouse, feeds, data["city_history"])
+    history.consolidate_stations(warehouse, data.station_feeds(), data["city_history"])
     return warehouse.table(STATION_HISTORY).read()
 
 
@@ -91,7 +92,7 @@ def consolidate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement history after all polls of both networks are loaded."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch_copy(data, STATEMENT_HISTORY)
-    history.consolidate_statements(warehouse, [data.network_records(network) for network in DEFAULT_NETWORKS])
+    history.consolidate_statements(warehouse, data.station_feeds())
     return warehouse.table(STATEMENT_HISTORY).read()
 
 
@@ -111,12 +112,12 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_dimension(Dataset(spark, data_dir), STATION_DIM, STATION_HISTORY)
 
 
-def fact_station_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after a run on the day of the newest station snapshot."""
+def fact_station_statement(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The fact table after a run on ``run_date``, by default the day of the newest station snapshot."""
     data = Dataset(spark, data_dir)
     facts = Warehouse.scratch_copy(data, STATION_FACTS).table(STATION_FACTS)
     snapshots = map(data.newest, ("statement_history", "station_history", "city_history"))
-    star.load_facts(facts, *snapshots, run_date=newest_day(data["station_history"]))
+    star.load_facts(facts, *snapshots, run_date=run_date or newest_day(data["station_history"]))
     return facts.read()
 
 

@@ -136,6 +136,11 @@ class FactRetention:
         days = self._as_totals(self.facts.read(), F.col("created_date")).select(F.lit("day").alias("grain"), *columns)
         return weeks.unionByName(days)
 
+    def mean_bikes(self) -> DataFrame:
+        """Each station's ``avg_bikes`` over all its facts, rolled up or not."""
+        mean = F.try_divide(F.sum("sum_bikes"), F.sum("n_bike_values"))
+        return self.read().groupBy("station_id").agg(mean.alias("avg_bikes"))
+
     @staticmethod
     def _as_totals(facts: DataFrame, period_start: Column) -> DataFrame:
         return facts.select(

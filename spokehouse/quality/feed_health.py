@@ -1,12 +1,15 @@
-"""How well the feeds behave: outages, changing fields, late records and frozen stations."""
+"""How well the feeds behave: outages, partial polls, changing fields, late records and frozen stations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.analytics.intraday import bike_counts, readings
 from spokehouse.functions import json_values
-from spokehouse.operators.running import with_max_before
+from spokehouse.functions.text import network_of
+from spokehouse.functions.times import hours, seconds_between, utc_instant
+from spokehouse.operators.running import with_max_before, with_total_before
 from spokehouse.operators.timelines import Timelines
 from spokehouse.scratch import materialize
 from spokehouse.sources.responses import gate_responses, is_accepted, with_verdict
@@ -27,6 +30,49 @@ def feed_outages(responses: DataFrame) -> DataFrame:
     )
 
 
+def poll_coverage(records: DataFrame) -> DataFrame:
+    """For each poll, how many of its network's stations it lists. A partial poll passes every other check.
+
+    A station is expected in every poll from its first to its last. Counting openings and closures per poll gives
+    that number as a running total, without pairing stations with polls.
+    """
+    sightings = readings(records).with_adjacent(look_back=True).rows()
+    polls = sightings.groupBy(network_of("station_id").alias("network"), "fetched_at").agg(
+        F.count("*").alias("n_listed"),
+        F.count_if(F.isnull("previous")).alias("n_first_seen"),
+        F.count_if(F.isnull("next")).alias("n_last_seen"),
+    )
+    growth = F.col("n_first_seen") - F.col("n_last_seen")
+    return (
+        with_total_before(materialize(polls), ["network"], ["fetched_at"], growth, "n_expected")
+        .withColumn("n_expected", F.col("n_expected") + F.col("n_first_seen"))
+        .withColumn("coverage", F.col("n_listed") / F.col("n_expected"))
+    )
+
+
+def report_freshness(records: DataFrame) -> DataFrame:
+    """Per feed and day, the records by the age that their report had when it was fetched.
+
+    The ``age_band`` is 'unreadable', 'future', 'within_15_minutes', 'within_3_hours', 'within_a_day' or 'older'.
+    """
+    age = F.col("fetched_at") - F.col("reported_at")
+    band = (
+        F.when(age.isNull(), "unreadable")
+        .when(age < hours(0), "future")
+        .when(age <= F.make_dt_interval(mins=F.lit(15)), "within_15_minutes")
+        .when(age <= hours(3), "within_3_hours")
+        .when(age <= hours(24), "within_a_day")
+        .otherwise("older")
+    )
+    return (
+        records.withColumn("reported_at", utc_instant(F.col("report_time")))
+        .select("feed", "record_id", F.col("created_date").alias("poll_date"), band.alias("age_band"))
+        .groupBy("feed", "poll_date", "age_band")
+        .agg(F.count_distinct("record_id").alias("n_records"))
+        .withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy("feed", "poll_date")))
+    )
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each feed really sent per day, and when each first appeared.
 
@@ -53,7 +99,25 @@ def late_readings(records: DataFrame) -> DataFrame:
     arrivals = records.where(F.isnotnull("station_id")).select("station_id", "record_id", "fetched_at")
     compared = with_max_before(arrivals, ["station_id"], ["record_id"], F.col("fetched_at"), "newest_before")
     late = compared.where(F.col("newest_before") > F.col("fetched_at")).distinct()
-    return late.withColumn("late_seconds", (F.col("newest_before") - F.col("fetched_at")).cast("bigint"))
+    return late.withColumn("late_seconds", seconds_between("fetched_at", "newest_before"))
+
+
+def frozen_counters(records: DataFrame, min_hours: int = 12, min_readings: int = 6) -> DataFrame:
+    """The long spells in which a station's bikes and free docks never moved, whatever its report times claimed.
+
+    Such counts look healthy in every daily snapshot. ``thawed_at`` is the next reading that differs, if any.
+    """
+    spells = bike_counts(records, "docks").runs(F.struct("bikes", "docks"))
+    since = F.col("head")[0]["fetched_at"]
+    is_long = (F.col("last_at") >= since + hours(min_hours)) & (F.col("n_rows") >= min_readings)
+    return spells.where(is_long).select(
+        "station_id",
+        since.alias("frozen_since"),
+        F.col("last_at").alias("frozen_until"),
+        F.col("ended_at").alias("thawed_at"),
+        F.col("n_rows").alias("n_readings"),
+        "state.*",
+    )
 
 
 def stale_stations(statement_history: DataFrame, min_age_days: int = 2) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
 from spokehouse.functions.text import folded_name, is_valid_city_code, name_key
-from spokehouse.operators.keyed import lookup, top_per_key
+from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key
 from spokehouse.operators.nearest import located, nearest
 from spokehouse.operators.similarity import similar_names
 from spokehouse.plans.history import city_code_mapping
@@ -43,10 +43,12 @@ def infer_station_city(stations: DataFrame, cities: DataFrame, voters: int = 5,
     # An origin has at most ``voters`` rows, so its votes can be counted in an array.
     ballots = nearest(unknown, known, voters, radius_m).groupBy(F.col("origin_id").alias("id"))
     votes = F.coalesce("votes", F.array())
-    standings = F.transform(
-        votes, lambda code: F.struct((-F.size(F.filter(votes, lambda vote: vote == code))).alias("n"), code.alias("code"))
-    )
-    winner = F.array_min(standings)
+
+    def standing(code: Column) -> Column:
+        n_votes = F.size(F.filter(votes, lambda vote: vote == code))
+        return F.struct((-n_votes).alias("n"), code.alias("code"))
+
+    winner = F.array_min(F.transform(votes, standing))
     return unknown.join(ballots.agg(F.collect_list("city_code").alias("votes")), "id", "left").select(
         F.col("id").alias("station_id"),
         winner["code"].alias("inferred_code"),
@@ -72,7 +74,8 @@ def duplicate_stations(
 
     like_names = similar_names(left, right, max_edits, within=["cell"])
     left_id, right_id = f"{first.feed}_id", f"{second.feed}_id"
-    pairs = lookup(left.toDF(left_id, "left_point", "left_name", "cell"), like_names, ["cell", "left_name"], "inner")
+    left = never_broadcast(left).toDF(left_id, "left_point", "left_name", "cell")
+    pairs = lookup(left, like_names, ["cell", "left_name"], "inner")
     pairs = pairs.join(right.toDF(right_id, "right_point", "right_name", "cell"), ["cell", "right_name"])
     distance = geo.distance_m(F.col("left_point"), F.col("right_point")).alias("distance_m")
     measured = pairs.select(left_id, right_id, distance, F.col("edits").alias("name_edits"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.quality import audits, counts, feed_health, intake, matching
+from spokehouse.quality import audits, counts, feed_health, intake, matching, repairs
 from spokehouse.schemas import HISTORY_TABLES
 from spokehouse.scratch import scratch_folder
 from spokehouse.sources.datasets import RECORD_TABLES, Dataset
@@ -68,6 +68,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.feed_outages(Dataset(spark, data_dir)["feed_responses"])
 
 
+def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its network's stations each poll lists, to catch polls that came only in part."""
+    return feed_health.poll_coverage(Dataset(spark, data_dir).station_records())
+
+
+def report_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how old the stations' reports were when they were fetched."""
+    return feed_health.report_freshness(Dataset(spark, data_dir).station_records())
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each feed sent per day."""
     return feed_health.schema_drift(Dataset(spark, data_dir)["feed_responses"])
@@ -78,6 +88,11 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.late_readings(Dataset(spark, data_dir).station_records())
 
 
+def frozen_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of twelve hours or more in which a station's counts never moved."""
+    return feed_health.frozen_counters(Dataset(spark, data_dir).station_records())
+
+
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose feed keeps repeating a report that is two or more days old."""
     return feed_health.stale_stations(Dataset(spark, data_dir)["statement_history"])
@@ -111,6 +126,17 @@ def infer_station_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.infer_station_city(data.newest("station_history"), data.newest("city_history"))
 
 
+def repair_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A corrected code for each current station without a listed city, from its own code, history or city name."""
+    data = Dataset(spark, data_dir)
+    return repairs.repair_city_codes(data["station_history"], data.newest("city_history"))
+
+
+def repair_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current stations with a missing, swapped or stray position, and where they usually stand."""
+    return repairs.repair_positions(Dataset(spark, data_dir)["station_history"])
+
+
 def duplicate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that both networks list, which city totals would count twice."""
     return matching.duplicate_stations(Dataset(spark, data_dir).newest("station_history"))

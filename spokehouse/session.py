@@ -15,6 +15,14 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution broadcasts by measured size, and splits hot join keys and large days.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # It also replaces a sort-merge join by a hash join once it has measured that every partition fits in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load repeats the same few hundred plans for each day or micro-batch. Their generated code is kept, and is
+    # shared with the private sessions that Spark makes for caches and streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state holds one row per station, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

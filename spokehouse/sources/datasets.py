@@ -11,19 +11,13 @@ from spokehouse.operators.keyed import union_all
 from spokehouse.operators.snapshots import newest_snapshot
 from spokehouse.schemas import WAREHOUSE_TABLES, ddl
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, REGISTER_FEED, Network, normalise_cities, normalise_stations
+from spokehouse.sources.responses import RESPONSE_COLUMNS
 
 _POSITION = "struct<lon: double, lat: double>"
 _ARRIVAL = {"record_id": "bigint", "fetched_at": "timestamp_ntz"}
 
 TABLE_COLUMNS = {
-    "feed_responses": {
-        "response_id": "bigint",
-        "feed": "string",
-        "zone_id": "bigint",
-        "fetched_at": "timestamp_ntz",
-        "status": "int",
-        "body": "string",
-    },
+    "feed_responses": RESPONSE_COLUMNS,
     "paris_records": {
         **_ARRIVAL,
         "stationcode": "string",
@@ -60,20 +54,24 @@ RECORD_TABLES = {"paris": "paris_records", "nantes": "nantes_records", REGISTER_
 class Dataset:
     """Reads a dataset's tables with declared schemas, as batches or, with ``streaming``, as streams of their files.
 
+    A stream works off a backlog in micro-batches of about ``batch_bytes``.
+
     In the record tables a *poll* is all records of one feed with the same ``fetched_at``. Of one station's records a
     greater ``record_id`` arrived later, and rows with the same ``record_id`` are redeliveries.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, streaming: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, streaming: bool = False, batch_bytes: int = 2**36):
         self.spark = spark
         self.folder = str(folder)
         self.streaming = streaming
+        self.batch_bytes = batch_bytes
 
     def __getitem__(self, table: str) -> DataFrame:
         schema = ddl(TABLE_COLUMNS[table])
         if self.streaming:
+            reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
             # A file stream takes a folder or a pattern, and only a pattern also matches a table that is one file.
-            return self.spark.readStream.schema(schema).parquet(f"{files.literal(self.folder)}/{{{table}.parquet}}")
+            return reader.parquet(f"{files.literal(self.folder)}/{{{table}.parquet}}")
         return self.spark.read.schema(schema).parquet(f"{files.literal(self.folder)}/{table}.parquet")
 
     def newest(self, table: str) -> DataFrame:
@@ -90,6 +88,10 @@ class Dataset:
     def network_records(self, network: Network) -> DataFrame:
         return normalise_stations(self.records(network.feed), [network])
 
+    def station_feeds(self) -> list[DataFrame]:
+        """The normalised records of each network."""
+        return [self.network_records(network) for network in DEFAULT_NETWORKS]
+
     def station_records(self) -> DataFrame:
         """The normalised records of both networks, without the city code that only one of them has."""
-        return union_all(self.network_records(network).drop("city_code") for network in DEFAULT_NETWORKS)
+        return union_all(records.drop("city_code") for records in self.station_feeds())

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import json_values
-from spokehouse.functions.arrays import evaluated_once
+from spokehouse.functions.arrays import evaluated_once, literal_map
 from spokehouse.functions.numbers import count_from_text
 from spokehouse.functions.text import station_key
 from spokehouse.schemas import ddl
@@ -112,15 +113,22 @@ def parse_records(payloads: DataFrame, fields: Fields) -> DataFrame:
     Undeclared fields are ignored, and an element that is no object has null fields. A body that is not a
     well-formed, non-empty JSON array fails the job.
     """
+    elements, typed_fields = _parser(tuple(fields.items()))
+    kept = [name for name in payloads.columns if name != "body"]
+    return payloads.select(*kept, elements).select(*kept, "element_index", *typed_fields)
+
+
+@cache
+def _parser(declared: tuple[tuple[str, str], ...]) -> tuple[Column, list[Column]]:
+    """The expression that explodes a body, and those that type each element. They are slow to build, so are kept."""
+    fields = dict(declared)
+    text_fields = [path.rpartition(".")[2] for path, kind in declared if kind == "string"]
     complaint = F.format_string("the %s payload of %s is malformed or empty", "feed", F.col("run_date").cast("string"))
-    text_fields = [path.rpartition(".")[2] for path, kind in fields.items() if kind == "string"]
     records = evaluated_once(
         json_values.parse_objects(json_values.quote_numbers(F.col("body"), text_fields), _parsed_type(fields)),
         lambda parsed: F.when(F.array_size(parsed) > 0, parsed).otherwise(F.raise_error(complaint)),
     )
-    kept = [name for name in payloads.columns if name != "body"]
-    exploded = payloads.select(*kept, F.posexplode(records).alias("element_index", "_record"))
-    return exploded.select(*kept, "element_index", *_typed(F.col("_record"), fields))
+    return F.posexplode(records).alias("element_index", "_record"), _typed(F.col("_record"), fields)
 
 
 def _members(fields: Fields) -> dict[str, str | Fields]:
@@ -159,7 +167,7 @@ def normalise_stations(records: DataFrame, networks: Sequence[Network]) -> DataF
     ``records`` needs ``feed`` and ``run_date``. The result has no ``city_code`` column if the layout has none.
     """
     (layout,) = {network.layout for network in networks}
-    prefixes = F.create_map(*(F.lit(text) for network in networks for text in (network.feed, network.id_prefix)))
+    prefixes = literal_map({network.feed: network.id_prefix for network in networks})
     text_fields = {name for name, data_type in records.dtypes if data_type == "string"}
 
     def count(path: str) -> Column:

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import files
+from spokehouse.functions.arrays import literal_map
 from spokehouse.functions.json_values import STRICT_JSON
 from spokehouse.functions.text import from_folder_name, to_folder_name
+from spokehouse.operators.keyed import spread
 from spokehouse.operators.running import with_rank
+from spokehouse.schemas import empty_frame
+from spokehouse.scratch import materialize
 
 _HEADER = '{"type":"FeatureCollection","features":['
 _FOOTER = "]}"
@@ -28,6 +32,7 @@ def write_city_maps(stations: DataFrame, folder: str) -> None:
     Sorting and rendering are spread over many tasks even for the largest city. A single file has a single writer,
     but that one only appends finished blocks of text.
     """
+    spark, stations = stations.sparkSession, materialize(stations)
     numbered = with_rank(stations, ["city_code"], ["station_id"], "number")
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -40,15 +45,12 @@ def write_city_maps(stations: DataFrame, folder: str) -> None:
         F.array_join(in_order["line"], "\n").alias("text")
     )
 
-    exported_before = _lines(stations.sparkSession, folder).where(F.col("value") == _HEADER)
-    cities = numbered.select("city_code").union(exported_before.select("city_code")).distinct()
-    headers = cities.select("city_code", F.lit(0), F.lit(_HEADER))
-    footers = cities.select("city_code", F.lit(2**62), F.lit(_FOOTER))
+    exported_before = _lines(spark, folder).where(F.col("value") == _HEADER)
+    cities = stations.select("city_code").union(exported_before.select("city_code")).distinct()
+    first_and_last = literal_map({0: _HEADER, 2**62: _FOOTER})
+    pieces = blocks.union(cities.select("city_code", F.explode(first_and_last)))
     (
-        blocks.union(headers)
-        .union(footers)
-        .select(to_folder_name("city_code").alias("city"), "block", "text")
-        .repartition("city")
+        spread(pieces.select(to_folder_name("city_code").alias("city"), "block", "text"), ["city"])
         .sortWithinPartitions("city", "block")
         .drop("block")
         .write.partitionBy("city")
@@ -68,7 +70,7 @@ def read_city_maps(spark: SparkSession, folder: str) -> DataFrame:
         F.from_json(F.substr("value", F.lit(2)), _FEATURE, {**STRICT_JSON, "mode": "FAILFAST"}).alias("feature"),
     )
     coordinates = F.col("feature.geometry.coordinates")
-    return with_rank(features, ["city_code"], ["split_start", "line"], "feature_number").select(
+    return with_rank(materialize(features), ["city_code"], ["split_start", "line"], "feature_number").select(
         "city_code",
         F.col("feature_number").cast("int"),
         "feature.properties.*",
@@ -80,7 +82,7 @@ def read_city_maps(spark: SparkSession, folder: str) -> DataFrame:
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all documents, each with the offset of the file split that holds it."""
     if not files.exists(spark, folder, "city=*"):
-        return spark.range(0).select(F.lit("").alias("city_code"), F.lit("").alias("value"), F.col("id").alias("split_start"))
+        return empty_frame(spark, {"city_code": "string", "value": "string", "split_start": "bigint"})
     lines = spark.read.schema("value string, city string").text(files.literal(folder))
     return lines.select(
         from_folder_name("city").alias("city_code"), "value", F.col("_metadata.file_block_start").alias("split_start")

@@ -40,10 +40,9 @@ LEFT JOIN cities_today t ON t.city_code = c.id
 """
 
 
-def land_dataset(data: Dataset) -> LandingZone:
-    """A new landing zone in scratch space that holds a dataset's responses."""
-    zone = LandingZone(data.spark, scratch_folder(data.spark))
-    zone.land(data["feed_responses"])
+def _landed(fetched: DataFrame) -> LandingZone:
+    zone = LandingZone(fetched.sparkSession, scratch_folder(fetched.sparkSession))
+    zone.land(fetched)
     return zone
 
 
@@ -54,7 +53,7 @@ def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's last good payload per feed and zone, and fingerprint what is read back from storage."""
-    payloads = land_dataset(Dataset(spark, data_dir)).payloads()
+    payloads = _landed(Dataset(spark, data_dir)["feed_responses"]).payloads()
     return payloads.select(
         "run_date",
         "feed",
@@ -66,8 +65,7 @@ def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_and_scan(spark: SparkSession, data_dir: str, feed: str, fields: Fields) -> DataFrame:
-    zone = LandingZone(spark, scratch_folder(spark))
-    zone.land(Dataset(spark, data_dir)["feed_responses"].where(F.col("feed") == feed))
+    zone = _landed(Dataset(spark, data_dir)["feed_responses"].where(F.col("feed") == feed))
     return flatten_records(zone.records([feed], fields), fields, keep=["run_date", "zone_id"])
 
 

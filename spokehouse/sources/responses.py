@@ -11,18 +11,19 @@ from spokehouse.schemas import TableSpec
 
 ACCEPTED = "accepted"
 
+RESPONSE_COLUMNS = {
+    "response_id": "bigint",
+    "feed": "string",
+    "zone_id": "bigint",
+    "fetched_at": "timestamp_ntz",
+    "status": "int",
+    "body": "string",
+}
+"""One HTTP response. A feed is fetched zone by zone, and rows with the same ``response_id`` are redeliveries."""
+
 REFUSED_RESPONSES = TableSpec(
     "refused_responses",
-    {
-        "response_id": "bigint",
-        "feed": "string",
-        "zone_id": "bigint",
-        "fetched_at": "timestamp_ntz",
-        "status": "int",
-        "body": "string",
-        "verdict": "string",
-        "run_date": "date",
-    },
+    {**RESPONSE_COLUMNS, "verdict": "string", "run_date": "date"},
     key=("response_id", "run_date"),
     day_column="run_date",
 )

@@ -40,6 +40,7 @@ class _TimelineAlerts(StreamJob):
     A stretch that no longer exists under its day stays as 'withdrawn' until that day is next recomputed.
     """
 
+    cache_batches = False
     timeline_spec: TableSpec
     stretch_spec: TableSpec
 
@@ -131,7 +132,8 @@ class SilentStations(_TimelineAlerts):
     def _detect(self, readings: Timelines) -> DataFrame:
         seen_at, resumed_at = F.col("fetched_at"), F.col("next.fetched_at")
         latest_sighting = self.timeline.newest_snapshot().agg(F.max("fetched_at")).scalar()
-        gaps = readings.with_adjacent().withColumns(
+        sightings = readings.with_adjacent().rows()
+        gaps = sightings.withColumns(
             {
                 "last_seen_at": seen_at,
                 "resumed_at": resumed_at,

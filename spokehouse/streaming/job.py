@@ -25,6 +25,8 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    cache_batches = True
+    """``apply`` reads a micro-batch several times. One that is a mere projection is cheaper to scan again."""
 
     def __init__(self, database: Database):
         self.database = database
@@ -61,7 +63,7 @@ class StreamJob(ABC):
         # A micro-batch belongs to a private copy of the session, with its own table cache and possibly without
         # adaptive execution. A global view hands it over to the session that owns the tables.
         view = f"{self.name}_{uuid.uuid4().hex}"
-        batch.persist().createGlobalTempView(view)
+        (batch.persist() if self.cache_batches else batch).createGlobalTempView(view)
         try:
             self.apply(self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
         finally:

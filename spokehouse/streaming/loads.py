@@ -134,6 +134,7 @@ class FactJoin(StreamJob):
     """
 
     name = "fact_join"
+    cache_batches = False
 
     def __init__(self, database: Database, cities: DataFrame):
         super().__init__(database)
@@ -147,7 +148,7 @@ class FactJoin(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         key = list(UNPAIRED_ROWS.key)
-        days = [day for (day,) in batch.select("created_date").distinct().collect()]
+        days = {day for (day,) in batch.select("created_date").distinct().collect()} & set(self.unpaired.days())
         halves = batch.unionByName(self.unpaired.read(days).join(batch, key, "left_semi"))
         statements = halves.where("has_statement").drop("city_id")
         stations = halves.where(F.isnotnull("city_id")).select(*key, "city_id")

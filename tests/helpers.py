@@ -1,12 +1,10 @@
 """Building small inputs, and comparing results."""
 
 import datetime as dt
-import inspect
 import math
 import struct
 from collections import Counter
 from contextlib import contextmanager
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -31,17 +29,6 @@ _ARROW_TYPES = {
 }
 
 
-def all_queries():
-    """Every function of a session and a dataset folder that the library offers."""
-    packages = ("sources", "plans", "quality", "analytics", "models", "streaming")
-    return [
-        function
-        for package in packages
-        for name, function in vars(import_module(f"spokehouse.{package}.queries")).items()
-        if inspect.isfunction(function) and name[0] != "_" and "data_dir" in inspect.signature(function).parameters
-    ]
-
-
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -34,7 +34,8 @@ POSITIONS = [
     (float("nan"), 48.0),
     (None, 48.0),
 ]
-BAD_BODIES = [None, "", "[]", " [\n] ", "{}", "null", "<html>", '[{"a":1}', "[{'a':1}]", "[1] x", "[1],[2]", "[1,]", "[NaN]"]
+MALFORMED_BODIES = ["<html>", '[{"a":1}', "[{'a':1}]", "[1] x", "[1],[2]", "[1,]", "[NaN]"]
+BAD_BODIES = [None, "", "[]", " [\n] ", "{}", "null", *MALFORMED_BODIES]
 
 
 class _Builder:
@@ -158,6 +159,10 @@ def odd_tables(seed=1):
         for name in (index, f"{index}b")
     ]
     ages = [dt.timedelta(days=age) for age in (0, 0, 1, 2, 20_000, -1)]
+
+    def report_day(stated):
+        return build.pick([None, stated - build.pick(ages), station_days[5]])
+
     return {
         "feed_responses": build.responses(),
         "paris_records": build.polled(120, STATION_CODES, build.paris_values),
@@ -166,7 +171,7 @@ def odd_tables(seed=1):
         "station_history": build.history(ids, station_days, build.station_values) + renumbered,
         "city_history": build.history(CITY_CODES, build.days(-37, -1), build.city_values),
         "statement_history": [
-            (station, build.count(), build.count(), build.pick([None, stated - build.pick(ages), station_days[5]]), stated)
+            (station, build.count(), build.count(), report_day(stated), stated)
             for stated in build.days(-43, 0)
             for station in [*ids, "GHOST-1"]
             if build.sometimes(0.5 if stated.day == 10 else 0.9)

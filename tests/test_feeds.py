@@ -114,15 +114,19 @@ def test_a_new_network_is_only_configuration(spark):
     assert station.select("station_id", "longitude", "latitude", "bicycle_available").first() == ("NEW-4", 1.5, 47, 3)
 
 
-def test_schema_drift_counts_the_last_of_a_repeated_field(spark):
-    drift = schema_drift(responses(spark, ['[{"a": 1, "b c": null, "a": "1"}, {"a": {}, "a": "x"}, "{\\"a\\": 1}"]']))
+@pytest.mark.parametrize(("nested", "stray"), [("{}", "{}"), ("{}", '"{\\"a\\": 1}"'), ('{"k": 1, "k": 2}', "{}")])
+def test_schema_drift_counts_the_last_of_a_repeated_field(spark, nested, stray):
+    body = f'[{{"a": 1, "b c": null, "a": "1"}}, {{"a": {nested}, "a": "x"}}, {stray}]'
+    drift = schema_drift(responses(spark, [body]))
     assert_same_rows(drift.select("field_name", "json_type", "n_records"), [("a", "string", 2), ("b c", "null", 1)])
 
 
-def test_schema_drift_tells_types_by_their_json_and_not_by_their_text(spark):
-    record = {"1": "0", '2": 3': " 0", "n": -1.5e300, "o": '{"k": 1}', "p": {"k": [1]}, "q": ["x"], "t": "true", "u": True}
+@pytest.mark.parametrize("stray", [{}, 7])
+def test_schema_drift_tells_types_by_their_json_and_not_by_their_text(spark, stray):
+    record = {"1": "0", '2": 3': " 0", "n": -1.5e300, "o": '{"k": 1}'}
+    record |= {"p": {"k": [1]}, "q": ["x"], "t": "true", "u": True}
     types = ["string", "string", "number", "string", "object", "array", "string", "boolean"]
-    drift = schema_drift(responses(spark, [json.dumps([record, 7, record], indent=1)]))
+    drift = schema_drift(responses(spark, [json.dumps([record, stray, record], indent=1)]))
     assert_same_rows(drift.select("field_name", "json_type", "n_records"), [(*pair, 2) for pair in zip(record, types)])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.analytics import geography
 from spokehouse.functions import geo
 from spokehouse.operators.nearest import located, nearest
+from spokehouse.operators.skew import HOT_KEY_ROWS
 from spokehouse.quality import matching
 from spokehouse.schemas import CITY_HISTORY
 from spokehouse.sources.geojson import read_city_maps, write_city_maps
@@ -93,8 +94,8 @@ def test_duplicate_stations_are_close_and_alike(spark, stations, neighbours):
         (first, second, distance, edits)
         for first, others in neighbours.items()
         for distance, second in others
-        if distance <= 50 and first.startswith("PARIS-") and second.startswith("NANTES-") and name[first] and name[second]
-        if (edits := edit_distance(name[first], name[second])) <= 2
+        if distance <= 50 and first.startswith("PARIS-") and second.startswith("NANTES-")
+        if name[first] and name[second] and (edits := edit_distance(name[first], name[second])) <= 2
     ]
     assert expected
     assert_same_rows(matching.duplicate_stations(station_frame(spark, stations + UNUSABLE)), expected)
@@ -107,7 +108,8 @@ def test_city_suggestions(spark):
     long_name = "Saint-" + "abcdefg" * 60
     names = ["Rezé", "Reze", "Rezo", "Saint-Denis", "SAINT DENIS", "Œuf", "Y", "---", "", None, long_name, "서울"]
     cities = [(f"{index % 7}", name, 1, day(index // 7 + index % 2 * 2)) for index, name in enumerate(names)]
-    spellings = ["rezé", "Rezé", "rez", "Rezéé", "St-Denis", "saintdenis ", "oeuf", "Z", "?", "서우", long_name + "x", "Lyon"]
+    spellings = ["rezé", "Rezé", "rez", "Rezéé", "St-Denis", "saintdenis ", "oeuf", "Z", "?", "서우"]
+    spellings += [long_name + "x", "Lyon"]
     expected = []
     for spelling in spellings:
         if spelling.lower() not in {name.lower() for name in names if name is not None}:
@@ -140,12 +142,18 @@ def test_city_maps_are_valid_ordered_geojson_and_a_second_export_replaces_them(s
     odd = ("odd", "S-x", '"quoted"\n\\ \U0001f6b2', None, -1.5, 47.0)
     features = frame(spark, columns, [*reversed(big), odd])
 
-    small_splits = {"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "50000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HOT_KEY_ROWS: "500",
+    }
     with settings(spark, small_splits):
         write_city_maps(features, str(tmp_path))
         read_back = read_city_maps(spark, str(tmp_path)).collect()
-    assert_same_rows(read_back, [(row[0], number, *row[1:]) for rows in (big, [odd]) for number, row in enumerate(rows, 1)])
-    assert [feature["properties"]["station_id"] for feature in documents()["city=big"]["features"]] == [row[1] for row in big]
+    numbered = [(row[0], number, *row[1:]) for rows in (big, [odd]) for number, row in enumerate(rows, 1)]
+    assert_same_rows(read_back, numbered)
+    written_ids = [feature["properties"]["station_id"] for feature in documents()["city=big"]["features"]]
+    assert written_ids == [row[1] for row in big]
 
     write_city_maps(features.where(F.col("city_code") == "odd"), str(tmp_path))
     point = {"type": "Point", "coordinates": [-1.5, 47.0]}

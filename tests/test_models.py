@@ -1,6 +1,7 @@
 """The models: accuracy on held-out days, no use of the future, and sound answers on odd or scant input."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -89,7 +90,8 @@ def test_risk_covers_the_last_day_and_beats_the_overall_rate(data):
 
 def test_risk_uses_nothing_fetched_after_the_reading(spark):
     def risks_until_hour_60(late_bikes):
-        rows = [(h, str(s), at(hours=h), late_bikes if h > 60 else (s + h // 4) % 3, 9) for s in range(5) for h in range(70)]
+        polls = product(range(5), range(70))
+        rows = [(h, str(s), at(hours=h), late_bikes if h > 60 else (s + h // 4) % 3, 9) for s, h in polls]
         scored = stockout_risk(frame(spark, RECORDS, rows)).predictions.collect()
         return {row[:2]: row.risk for row in scored if row.fetched_at <= at(hours=60)}
 
@@ -125,6 +127,7 @@ def test_four_types_are_found_even_if_all_peak_in_the_same_part_of_the_day(spark
     def bikes(kind, hour):
         return 10 if hour == 0 else 9 * (hour // 6 == kind)
 
-    rows = [(h, f"{kind}-{n}", at(hours=h), bikes(kind, h), 10) for kind in range(4) for n in range(3) for h in range(24)]
+    polls = product(range(4), range(3), range(24))
+    rows = [(h, f"{kind}-{n}", at(hours=h), bikes(kind, h), 10) for kind, n, h in polls]
     found = {(row.station_id[0], row.cluster_id) for row in usage_clusters(frame(spark, RECORDS, rows)).collect()}
     assert len(found) == len({cluster for _, cluster in found}) == 4

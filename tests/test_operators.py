@@ -76,7 +76,7 @@ def test_runs_are_joined_up_across_slices(in_spark, timelines):
 
 def test_the_next_row_is_found_over_any_gap(in_spark, timelines):
     expected = [(*row, after and after[1:2]) for rows in timelines for row, after in zip(rows, [*rows[1:], None])]
-    assert_same_rows(in_spark.with_adjacent(), expected)
+    assert_same_rows(in_spark.with_adjacent().rows(), expected)
 
 
 def test_adjacent_rows_are_seen_across_midnight_but_not_across_long_gaps(in_spark, timelines):
@@ -88,7 +88,7 @@ def test_adjacent_rows_are_seen_across_midnight_but_not_across_long_gaps(in_spar
         for rows in timelines
         for before, row, after in zip([None, *rows], rows, [*rows[1:], None])
     ]
-    assert_same_rows(in_spark.with_adjacent("state", max_hours=2, look_back=True), expected)
+    assert_same_rows(in_spark.with_adjacent("state", max_hours=2, look_back=True).rows(), expected)
 
 
 def test_running_aggregates_carry_over_slices(spark, any_skew):
@@ -128,7 +128,8 @@ def test_similar_names_misses_no_pair(spark, max_edits, direct_limit):
 
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     path = random.Random(5).sample(range(300), 300)
-    edges = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (2000, 2001), (2001, 2000), (7777, 7777)]
+    edges = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(1001, 1100))]
+    edges += [(2000, 2001), (2001, 2000), (7777, 7777)]
     members = {}
     for node, component in connected_components(frame(spark, {"a": "int", "b": "int"}, edges)).collect():
         members.setdefault(component, []).append(node)

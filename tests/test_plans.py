@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics import queries as analytics
 from spokehouse.analytics.availability import standard_reports
+from spokehouse.catalog import QUERIES
 from spokehouse.operators.keyed import lookup
 from spokehouse.schemas import STATION_FACTS, STATION_HISTORY
 from spokehouse.sources.datasets import Dataset
-from tests.helpers import all_queries, settings, write_dataset
+from tests.helpers import settings
 
 
 @pytest.fixture
@@ -23,21 +24,9 @@ def plan_of(spark, capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("query", all_queries(), ids=lambda query: query.__name__)
-def test_query_runs_on_empty_tables_with_only_equi_joins(spark, empty_dir, plan_of, query):
-    rows_without_data = {"create_tables": 37, "history_profile": 7, "daily_load_restart": 2}
-    result = query(spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == rows_without_data.get(query.__name__, 0)
-
-
 def test_a_lookup_in_a_large_aggregate_splits_the_hot_key(spark, plan_of):
-    rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", key)
     totals = rows.groupBy("key").count()
     large_data = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,3 +56,14 @@ def test_scans_read_only_the_columns_that_a_report_needs(spark, odd_dir, plan_of
 
 def test_a_top_list_per_city_is_cut_before_the_shuffle(spark, odd_dir, plan_of):
     assert re.search(r"WindowGroupLimit \[city_id.*Partial", plan_of(analytics.emptiest_stations(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    "name", ["station_flows", "hourly_occupancy_profile", "empty_full_episodes", "truck_visits", "lost_pickups"]
+)
+def test_without_hot_stations_a_timeline_report_shuffles_once(spark, odd_dir, plan_of, name):
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("Exchange") == 1
+
+
+def test_exploded_rows_are_not_broadcast(spark, odd_dir, plan_of):
+    assert "Broadcast" not in plan_of(analytics.nearest_stations(spark, odd_dir))

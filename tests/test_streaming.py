@@ -103,7 +103,8 @@ def deliver(spark, tmp_path):
 
 
 def paris_record(record_id, hours, bikes, **fields):
-    return {"record_id": record_id, "fetched_at": at(hours=hours), "stationcode": "1", "numbikesavailable": bikes, **fields}
+    arrival = {"record_id": record_id, "fetched_at": at(hours=hours)}
+    return {**arrival, "stationcode": "1", "numbikesavailable": bikes, **fields}
 
 
 def test_an_alert_spans_days_and_late_records_shift_and_cancel_it(warehouse, deliver):
@@ -132,7 +133,8 @@ def test_a_silence_is_raised_by_other_stations_and_filled_by_a_late_record(wareh
 
 
 def test_a_city_leaves_the_board_with_its_last_station(spark, warehouse, deliver):
-    streams = deliver(paris_records=[paris_record(1, 1, 4, code_insee_commune="7")], city_history=[("7", "Sept", 1, DAY)])
+    cities = [("7", "Sept", 1, DAY)]
+    streams = deliver(paris_records=[paris_record(1, 1, 4, code_insee_commune="7")], city_history=cities)
     job = CityBoard(warehouse, Dataset(spark, streams.folder).newest("city_history"))
     assert job.catch_up(streams.network_records(PARIS)).collect() == [("7", "Sept", 1, None, 4, at(hours=1))]
     streams = deliver(paris_records=[paris_record(2, 2, 4, code_insee_commune="0")])
@@ -140,7 +142,9 @@ def test_a_city_leaves_the_board_with_its_last_station(spark, warehouse, deliver
 
 
 def test_refused_responses_and_records_without_code_are_quarantined(warehouse, deliver):
-    responses = [(1, "paris", 1, at(), 200, '[{"stationcode": "1"}, {"name": "Gare"}]'), (2, "nantes", 1, at(), 200, "[")]
+    body = '[{"stationcode": "1"}, {"name": "Gare"}]'
+    # The cut-off body is made up for the test.
+    responses = [(1, "paris", 1, at(), 200, body), (2, "nantes", 1, at(), 200, "[")]
     job = StatementLoad(warehouse)
     assert job.catch_up(deliver(feed_responses=responses * 2)["feed_responses"]).count() == 1
     assert job.refused.read().select("response_id", "body", "verdict").collect() == [(2, "[", "not_an_array")]
@@ -154,4 +158,5 @@ def test_untimely_reports_are_set_aside_with_their_reason(spark, warehouse, deli
     streams = deliver(nantes_records=records)
     job = CityWindows(warehouse, Dataset(spark, streams.folder)["city_history"])
     job.catch_up(streams.network_records(NANTES))
-    assert_same_rows(job.untimely.read().select("record_id", "reason"), [(0, "unreadable"), (1, "future"), (2, "overdue")])
+    reasons = job.untimely.read().select("record_id", "reason")
+    assert_same_rows(reasons, [(0, "unreadable"), (1, "future"), (2, "overdue")])

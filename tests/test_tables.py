@@ -43,7 +43,11 @@ def test_an_upsert_rewrites_no_file_of_another_day(cities):
 
 @pytest.mark.parametrize(
     ("faulty", "reason"),
-    [((None, "x", 1, DAY), "null id"), (("4", "x", 1, None), "null created_date"), (("3", "y", 2, DAY), "more than one")],
+    [
+        ((None, "x", 1, DAY), "null id"),
+        (("4", "x", 1, None), "null created_date"),
+        (("3", "y", 2, DAY), "more than one"),
+    ],
 )
 def test_a_rejected_batch_writes_nothing(cities, faulty, reason):
     with pytest.raises(BatchRejected, match=reason):
@@ -92,7 +96,8 @@ def test_facts_must_point_to_dimension_rows(warehouse):
 
 def test_batches_are_conformed_by_name_and_only_an_omitted_date_gets_the_default(spark, warehouse):
     facts = warehouse.table(STATION_FACTS)
-    columns = dict.fromkeys(["LAST_STATEMENT_DATE", "bicycle_available", "bicycle_docks_available", "City_Id"], "string")
+    texts = ["LAST_STATEMENT_DATE", "bicycle_available", "bicycle_docks_available", "City_Id"]
+    columns = dict.fromkeys(texts, "string")
     undated = frame(spark, {**columns, "station_id": "int"}, [(None, "12.0", None, "007", 5)])
     null_dated = undated.withColumn("created_date", F.lit(None))
     refused = insert_fact_batches(facts, [null_dated, undated], run_date=DAY)
@@ -104,8 +109,9 @@ def test_a_write_that_fails_halfway_leaves_a_dimension_intact(spark, warehouse):
     dimension = warehouse.table(CITY_DIM)
     dimension.upsert(rows_for(dimension, ("1", "One", 1)))
     name = F.when(F.col("id") == 999, F.raise_error("lost disk")).otherwise("x")
+    doomed = spark.range(1000).select("id", name.alias("name"), F.lit(1).alias("nb_inhabitants"))
     with pytest.raises(Exception, match="lost disk"):
-        dimension.replace_partitions(spark.range(1000).select("id", name.alias("name"), F.lit(1).alias("nb_inhabitants")))
+        dimension.replace_partitions(doomed)
     assert dimension.read().collect() == [("1", "One", 1)]
 
 
