@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Like :func:`qualified`, but percent-encoded, as libraries other than Hadoop expect."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def literal(path: str) -> str:
     """A path as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -41,7 +47,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def exists(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether anything in a folder matches a glob pattern."""
-    file_system, hadoop_path = locate(spark, f"{literal(folder)}/{pattern}")
-    return bool(file_system.globStatus(hadoop_path))
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHOLE_NUMBER = "decimal(10,0)"
+"""A cast to this type rounds halves away from zero. One to int would refuse '12.0' and cut 12.5 off."""
+
 
 def is_plain_decimal(text: Column) -> Column:
     """Whether text is an optional minus, one to nine digits and an optional fraction, as in '12' or '12.0'."""
     return text.rlike(r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z")
 
 
-def nearest_int(number_text: Column) -> Column:
-    """The int nearest to a number's text, halves away from zero; null if it does not fit."""
-    return number_text.try_cast("decimal(10,0)").try_cast("int")
-
-
 def count_from_text(text: Column) -> Column:
     """A count written as a plain decimal; null for any other text, such as '' or 'n/a'."""
-    return F.when(is_plain_decimal(text), nearest_int(text))
+    return F.when(is_plain_decimal(text), text.try_cast(WHOLE_NUMBER).try_cast("int"))

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.numbers import WHOLE_NUMBER
 from spokehouse.functions.times import today
 from spokehouse.operators.keyed import lookup
 from spokehouse.schemas import TableSpec
@@ -37,8 +38,7 @@ def conform(rows: DataFrame, spec: TableSpec, run_date: dt.date | None = None) -
                 return F.lit(run_date or today())
             raise BatchRejected(spec.name, f"column {name} is missing")
         if (given_types[name], data_type) == ("string", "int"):
-            # Text such as '12.0' does not cast to int directly.
-            return F.col(name).cast("decimal(10,0)").cast("int")
+            return F.col(name).cast(WHOLE_NUMBER).cast("int")
         return F.col(name).cast(data_type)
 
     return rows.select(*(value(name, data_type).alias(name) for name, data_type in spec.columns.items()))

@@ -55,12 +55,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Make the next join of exploded rows a shuffled one. Spark's size estimate ignores that they have multiplied."""
+    """Make the next join of these rows a shuffled one, where Spark's size estimate cannot be trusted.
+
+    The estimate ignores an explode, and goes by file size, which is tiny for a history that repeats itself daily.
+    """
     return rows.hint("merge")
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Share rows out over all cores by key, for work that is heavy for its bytes. Spark would merge such tasks."""
+def spread(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Share rows out over all cores, for work that is heavy for its bytes. Spark would merge such tasks."""
     spark = rows.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(n_tasks, *key)

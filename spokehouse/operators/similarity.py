@@ -40,7 +40,7 @@ def similar_names(
         )
 
     left, right = (
-        spread(names, [*within, name]).select(*within, name, F.explode(keys).alias("_signature"))
+        spread(names).select(*within, name, F.explode(keys).alias("_signature"))
         for names, name, keys in ((left, "left_name", left_keys), (right, "right_name", right_keys))
     )
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.text import name_key
 from spokehouse.functions.times import written_day
-from spokehouse.operators.keyed import latest_per_key, lookup, union_all
+from spokehouse.operators.keyed import latest_per_key, lookup, never_broadcast, union_all
 from spokehouse.schemas import CITY_HISTORY, STATEMENT_HISTORY, STATION_HISTORY, TableSpec
 from spokehouse.scratch import cached
 from spokehouse.sources.warehouse import Warehouse
@@ -128,7 +128,8 @@ def consolidate_statements(warehouse: Warehouse, feeds: Sequence[DataFrame]) ->
 
 def with_station_of_the_day(statement_history: DataFrame, station_history: DataFrame) -> DataFrame:
     """The statements that have a station row of the same day, with that row's attributes."""
-    return statement_history.join(station_history.withColumnRenamed("id", "station_id"), list(STATEMENT_HISTORY.key))
+    stations = never_broadcast(station_history.withColumnRenamed("id", "station_id"))
+    return statement_history.join(stations, list(STATEMENT_HISTORY.key))
 
 
 def preview_stations(station_history: DataFrame, count: int = 5) -> DataFrame:

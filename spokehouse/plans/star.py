@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from spokehouse.functions.text import is_placeholder_code, is_valid_city_code
 from spokehouse.functions.times import midnight
 from spokehouse.operators.constraints import BatchRejected
-from spokehouse.operators.keyed import latest_per_key, lookup
+from spokehouse.operators.keyed import latest_per_key, lookup, never_broadcast
 from spokehouse.operators.snapshots import with_snapshot_in_force
 from spokehouse.operators.timelines import Timelines
 from spokehouse.plans.history import refuse_incomplete_polls, statement_rows
 from spokehouse.schemas import CITY_DIM, HISTORY_TABLES, STATION_DIM, STATION_FACTS
+from spokehouse.scratch import materialize
 from spokehouse.session import side_by_side
 from spokehouse.sources.tables import StoredTable
 from spokehouse.sources.warehouse import Warehouse
@@ -57,7 +58,8 @@ def snapshot_facts(
 
 def same_day_facts(statement_history: DataFrame, station_history: DataFrame) -> DataFrame:
     """Each statement as a fact of the city that its station named that day, listed in the register or not."""
-    return fact_rows(statement_history.join(station_cities(station_history), ["station_id", "created_date"]))
+    located = never_broadcast(station_cities(station_history))
+    return fact_rows(statement_history.join(located, ["station_id", "created_date"]))
 
 
 def refresh_dimension(dimension: StoredTable, snapshot: DataFrame) -> None:
@@ -112,7 +114,7 @@ def statement_outcomes(statement_history: DataFrame, station_history: DataFrame,
     'null_city_code', 'zero_city_code', 'unknown_city' or 'loaded'.
     """
     statements = with_snapshot_in_force(statement_history, station_day=station_history, city_day=city_history)
-    stations = station_history.select(
+    stations = never_broadcast(station_history).select(
         F.col("id").alias("station_id"),
         F.col("created_date").alias("station_day"),
         F.col("city_code").alias("city_id"),
@@ -153,8 +155,10 @@ def backfill_star(
 
 def late_city_facts(statement_history: DataFrame, station_history: DataFrame, city_history: DataFrame) -> DataFrame:
     """The facts that their day's load dropped because their city entered the register only on ``city_known_on``."""
-    facts = lookup(same_day_facts(statement_history, station_history), city_debuts(city_history), ["city_id"], "inner")
-    return facts.where(F.col("city_known_on") > F.col("created_date")).select(*STATION_FACTS.columns, "city_known_on")
+    dated = lookup(station_cities(station_history), city_debuts(city_history), ["city_id"], "inner")
+    # These rows are few. Once Spark knows their size, it need not shuffle the statements.
+    too_early = materialize(dated.where(F.col("city_known_on") > F.col("created_date")))
+    return fact_rows(statement_history.join(too_early, ["station_id", "created_date"]), keep=["city_known_on"])
 
 
 def city_debuts(city_history: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ WEEKLY_TOTALS = TableSpec(
 )
 
 
+def _monday(day: dt.date) -> dt.date:
+    return day - dt.timedelta(days=day.weekday())
+
+
+def _weekday_bit() -> Column:
+    return F.expr("shiftleft(1, weekday(created_date))")
+
+
 class StationMeans:
     """Per-station totals that move with every load of facts, so that means never need the older facts."""
 
@@ -117,30 +126,38 @@ class FactRetention:
         days = self.facts.days()
         old_days = [day for day in days if (days[-1] - day).days >= keep_days]
         if old_days:
-            stored = self.weekly.read({day - dt.timedelta(days=day.weekday()) for day in old_days})
-            old = self._as_totals(self.facts.read(old_days), week_start("created_date"))
-            held = stored.select(*WEEKLY_TOTALS.key, F.col("weekdays").alias("held"))
-            unfolded = old.join(held, list(WEEKLY_TOTALS.key), "left").where(
-                F.zeroifnull("held").bitwiseAND(F.col("weekdays")) == 0
-            )
+            old = self._as_totals(self._unfolded(old_days), week_start("created_date"))
             sums = (F.sum(name).alias(name) for name in self._MEASURES)
-            weeks = stored.unionByName(unfolded.drop("held")).groupBy(*WEEKLY_TOTALS.key)
+            weeks = self.weekly.read(map(_monday, old_days)).unionByName(old).groupBy(*WEEKLY_TOTALS.key)
             self.weekly.replace_partitions(weeks.agg(*sums, F.bit_or("weekdays").alias("weekdays")))
             self.facts.drop_days(old_days)
         return old_days
 
     def read(self) -> DataFrame:
-        """Both stores in one shape, told apart by ``grain``: 'week' or 'day'."""
+        """Both stores in one shape, told apart by ``grain``: 'week' or 'day'. Every fact counts once."""
         columns = [*WEEKLY_TOTALS.key, *self._MEASURES]
         weeks = self.weekly.read().select(F.lit("week").alias("grain"), *columns)
-        days = self._as_totals(self.facts.read(), F.col("created_date")).select(F.lit("day").alias("grain"), *columns)
-        return weeks.unionByName(days)
+        days = self._as_totals(self._unfolded(self.facts.days()), F.col("created_date"))
+        return weeks.unionByName(days.select(F.lit("day").alias("grain"), *columns))
 
     def mean_bikes(self) -> DataFrame:
         """Each station's ``avg_bikes`` over all its facts, rolled up or not."""
         mean = F.try_divide(F.sum("sum_bikes"), F.sum("n_bike_values"))
         return self.read().groupBy("station_id").agg(mean.alias("avg_bikes"))
 
+    def _unfolded(self, days: Sequence[dt.date]) -> DataFrame:
+        """The facts of some days that no weekly total holds. Only the days of stored weeks need the join."""
+        stored_weeks = set(self.weekly.days())
+        overlapping = {day for day in days if _monday(day) in stored_weeks}
+        held = self.weekly.read(map(_monday, overlapping)).select(*WEEKLY_TOTALS.key, "weekdays")
+        checked = (
+            self.facts.read(overlapping)
+            .withColumn("period_start", week_start("created_date"))
+            .join(held, list(WEEKLY_TOTALS.key), "left")
+            .where(F.zeroifnull("weekdays").bitwiseAND(_weekday_bit()) == 0)
+        )
+        return self.facts.read(set(days) - overlapping).unionByName(checked.select(*STATION_FACTS.columns))
+
     @staticmethod
     def _as_totals(facts: DataFrame, period_start: Column) -> DataFrame:
         return facts.select(
@@ -151,5 +168,5 @@ class FactRetention:
             F.isnotnull("bicycle_available").cast("bigint").alias("n_bike_values"),
             F.col("bicycle_available").cast("bigint").alias("sum_bikes"),
             F.col("bicycle_docks_available").cast("bigint").alias("sum_docks"),
-            F.expr("shiftleft(1, weekday(created_date))").alias("weekdays"),
+            _weekday_bit().alias("weekdays"),
         )

@@ -35,9 +35,9 @@ def reconcile_star(
     """The facts that are 'missing', 'extra' or 'changed' against the history, on the days that all four tables hold."""
     tables = (statement_history, station_history, city_history, facts)
     day_counts = union_all(table.select("created_date").distinct() for table in tables).groupBy("created_date").count()
-    # At most one row per calendar day.
-    shared_days = F.broadcast(day_counts.where(F.col("count") == len(tables)))
-    statements, stations, cities, stored = (table.join(shared_days, "created_date", "left_semi") for table in tables)
+    # There is at most one value per calendar day. As literals they let every scan skip the other days.
+    shared_days = [row.created_date for row in day_counts.where(F.col("count") == len(tables)).collect()]
+    statements, stations, cities, stored = (table.where(F.col("created_date").isin(shared_days)) for table in tables)
 
     listed = cities.select(F.col("id").alias("city_id"), "created_date")
     expected = lookup(star.same_day_facts(statements, stations), listed, ["city_id", "created_date"], "left_semi")

@@ -62,4 +62,4 @@ def fetch_responses(requests: DataFrame, timeout_s: float = 30, attempts: int =
     numbered = with_rank(this_run, ["first_id"], ["feed", "zone_id"], "number").select(
         (F.col("first_id") + F.col("number")).alias("response_id"), *REQUEST_COLUMNS
     )
-    return materialize(spread(numbered, ["response_id"]).mapInPandas(fetch, ddl(RESPONSE_COLUMNS)))
+    return materialize(spread(numbered).mapInPandas(fetch, ddl(RESPONSE_COLUMNS)))

@@ -1,89 +1,128 @@
-"""City maps: one GeoJSON FeatureCollection per city, as the only file in ``<folder>/city=<code>/``."""
+"""City maps: one GeoJSON FeatureCollection per city, as ``<folder>/<city code>.geojson`` with a feature per line.
+
+Spark's own writers cannot name a file, and their commit would move a folder per city into place, one by one.
+Tasks therefore write the documents through Arrow's file systems (local, HDFS, S3, GCS or Azure).
+"""
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import files
-from spokehouse.functions.arrays import literal_map
 from spokehouse.functions.json_values import STRICT_JSON
-from spokehouse.functions.text import from_folder_name, to_folder_name
-from spokehouse.operators.keyed import spread
+from spokehouse.operators.keyed import lookup
 from spokehouse.operators.running import with_rank
 from spokehouse.schemas import empty_frame
 from spokehouse.scratch import materialize
 
-_HEADER = '{"type":"FeatureCollection","features":['
+_HEADER_START = '{"type":"FeatureCollection","name":'
+_HEADER_END = ',"features":['
 _FOOTER = "]}"
-_FEATURE = """
+_LINE = """
+    name string,
     geometry struct<coordinates: array<float>>,
     properties struct<station_id: string, name: string, bikes: int>
 """
-_FEATURES_PER_BLOCK = 1000
+_FEATURES_PER_BLOCK = 100
+
+Batches = Iterator[pa.RecordBatch]
 
 
-def write_city_maps(stations: DataFrame, folder: str) -> None:
-    """Write each city's stations as Point features in the order of their ids, one per line.
+def write_city_maps(stations: DataFrame, folder: str) -> int:
+    """Write each city's stations as Point features in the order of their ids, and return the number of documents.
 
     ``stations`` has ``city_code``, ``station_id``, ``name``, ``bikes``, ``longitude`` and ``latitude``. The export
-    replaces any earlier one: a city that has lost all its stations keeps its address, with an empty collection.
+    replaces any earlier one: a city that has lost all its stations keeps its address, with an empty collection. A
+    document's ``name`` is its city's code; a code that cannot be a file name is filed under its hash.
 
     Sorting and rendering are spread over many tasks even for the largest city. A single file has a single writer,
     but that one only appends finished blocks of text.
     """
-    spark, stations = stations.sparkSession, materialize(stations)
-    numbered = with_rank(stations, ["city_code"], ["station_id"], "number")
+    spark = stations.sparkSession
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")).alias("geometry"),
         F.struct("station_id", "name", "bikes").alias("properties"),
     )
-    line = F.concat(F.when(F.col("number") > 1, ",").otherwise(" "), F.to_json(feature, {"ignoreNullFields": "false"}))
-    in_order = F.sort_array(F.collect_list(F.struct("number", line.alias("line"))))
-    blocks = numbered.groupBy("city_code", F.ceil(F.col("number") / _FEATURES_PER_BLOCK).alias("block")).agg(
-        F.array_join(in_order["line"], "\n").alias("text")
+    line = F.to_json(feature, {"ignoreNullFields": "false"}).alias("line")
+    blocks = (
+        with_rank(materialize(stations), ["city_code"], ["station_id"], "number")
+        .groupBy("city_code", F.ceil(F.col("number") / _FEATURES_PER_BLOCK).alias("block"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("number", line)))["line"], ",\n").alias("text"))
     )
-
-    exported_before = _lines(spark, folder).where(F.col("value") == _HEADER)
-    cities = stations.select("city_code").union(exported_before.select("city_code")).distinct()
-    first_and_last = literal_map({0: _HEADER, 2**62: _FOOTER})
-    pieces = blocks.union(cities.select("city_code", F.explode(first_and_last)))
-    (
-        spread(pieces.select(to_folder_name("city_code").alias("city"), "block", "text"), ["city"])
-        .sortWithinPartitions("city", "block")
-        .drop("block")
-        .write.partitionBy("city")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(folder)
+    exported_before = _headers(_lines(spark, folder)).select("city_code")
+    code = F.col("city_code")
+    stem = F.when(code.rlike(r"\A[0-9A-Za-z]{1,32}\z"), code).otherwise(F.sha2(code, 256))
+    return (
+        blocks.unionByName(exported_before, allowMissingColumns=True)
+        .repartition(code)
+        .sortWithinPartitions(code, "block")
+        .select(stem.alias("stem"), code, "text")
+        .mapInArrow(_document_writer(files.uri(spark, folder)), "city_code string")
+        .count()
     )
 
 
+def _document_writer(folder_uri: str) -> Callable[[Batches], Batches]:
+    """A task that streams sorted blocks into their documents. Each appears whole, so the task can be repeated."""
+
+    def write(batches: Batches) -> Batches:
+        file_system, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+        file_system.create_dir(folder)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (stem, city_code), blocks in groupby(rows, key=lambda row: (row["stem"], row["city_code"])):
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as document:
+                document.write(f"{_HEADER_START}{json.dumps(city_code)}{_HEADER_END}".encode())
+                for index, text in enumerate(block["text"] for block in blocks if block["text"]):
+                    document.write(((",\n" if index else "\n") + text).encode())
+                document.write(f"\n{_FOOTER}\n".encode())
+            file_system.move(draft, f"{folder}/{stem}.geojson")
+            yield pa.record_batch({"city_code": [city_code]})
+
+    return write
+
+
 def read_city_maps(spark: SparkSession, folder: str) -> DataFrame:
     """One row per exported feature, with its place in its document as ``feature_number``."""
-    lines = _lines(spark, folder).withColumn("line", F.monotonically_increasing_id())
-    features = lines.where(~F.col("value").isin(_HEADER, _FOOTER)).select(
-        "city_code",
-        "split_start",
-        "line",
-        F.from_json(F.substr("value", F.lit(2)), _FEATURE, {**STRICT_JSON, "mode": "FAILFAST"}).alias("feature"),
-    )
-    coordinates = F.col("feature.geometry.coordinates")
-    return with_rank(materialize(features), ["city_code"], ["split_start", "line"], "feature_number").select(
+    lines = materialize(_lines(spark, folder))
+    features = with_rank(lines.where(F.isnotnull("parsed.geometry")), ["file"], ["split_start", "line"], "number")
+    coordinates = F.col("parsed.geometry.coordinates")
+    return lookup(features, _headers(lines), ["file"], "inner").select(
         "city_code",
-        F.col("feature_number").cast("int"),
-        "feature.properties.*",
+        F.col("number").cast("int").alias("feature_number"),
+        "parsed.properties.*",
         coordinates[0].alias("longitude"),
         coordinates[1].alias("latitude"),
     )
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.select("file", F.col("parsed.name").alias("city_code")).dropna()
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all documents, each with the offset of the file split that holds it."""
-    if not files.exists(spark, folder, "city=*"):
-        return empty_frame(spark, {"city_code": "string", "value": "string", "split_start": "bigint"})
-    lines = spark.read.schema("value string, city string").text(files.literal(folder))
-    return lines.select(
-        from_folder_name("city").alias("city_code"), "value", F.col("_metadata.file_block_start").alias("split_start")
+    """The ``parsed`` headers and features of all documents. A large document is read by many tasks."""
+    if files.exists(spark, folder):
+        text = spark.read.text(files.literal(folder), pathGlobFilter="*.geojson")
+        text = text.select("value", "_metadata.file_name", "_metadata.file_block_start")
+    else:
+        text = empty_frame(spark, {"value": "string", "file_name": "string", "file_block_start": "bigint"})
+    value = F.col("value")
+    is_header = value.startswith(_HEADER_START)
+    closed = F.when(is_header, F.concat(value, F.lit(_FOOTER))).otherwise(F.rtrim(value, F.lit(",")))
+    return text.where(value != _FOOTER).select(
+        F.col("file_name").alias("file"),
+        F.col("file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line"),
+        F.from_json(closed, _LINE, {**STRICT_JSON, "mode": "FAILFAST"}).alias("parsed"),
     )

@@ -77,6 +77,10 @@ def test_values_keep_their_text_and_numbers_are_typed_strictly(spark):
         "7.10": ("7.10", 7, 7.1),
         "-2.5": ("-2.5", -3, -2.5),
         "1e2": ("1e2", 100, 100.0),
+        "25e-1": ("25e-1", 3, 2.5),
+        "0.000123": ("0.000123", 0, 0.000123),
+        "48.865983000000004": ("48.865983000000004", 49, 48.865983000000004),
+        "99999999999999999999": ("99999999999999999999", None, 1e20),
         "1e999": ("1e999", None, None),
         "2147483647": ("2147483647", 2147483647, 2147483647.0),
         "2147483647.5": ("2147483647.5", None, 2147483647.5),

@@ -133,8 +133,10 @@ def test_the_hilbert_curve_visits_every_cell_in_single_steps(spark):
 
 
 def test_city_maps_are_valid_ordered_geojson_and_a_second_export_replaces_them(spark, tmp_path):
+    folder = tmp_path / "maps 100% [é]"
+
     def documents():
-        return {path.parent.name: json.loads(path.read_bytes()) for path in tmp_path.glob("city=*/part-*")}
+        return {path.name: json.loads(path.read_bytes()) for path in folder.iterdir()}
 
     columns = dict.fromkeys(["city_code", "station_id", "name"], "string")
     columns |= {"bikes": "int", "longitude": "float", "latitude": "float"}
@@ -148,18 +150,17 @@ def test_city_maps_are_valid_ordered_geojson_and_a_second_export_replaces_them(s
         HOT_KEY_ROWS: "500",
     }
     with settings(spark, small_splits):
-        write_city_maps(features, str(tmp_path))
-        read_back = read_city_maps(spark, str(tmp_path)).collect()
+        write_city_maps(features, str(folder))
+        read_back = read_city_maps(spark, str(folder)).collect()
     numbered = [(row[0], number, *row[1:]) for rows in (big, [odd]) for number, row in enumerate(rows, 1)]
     assert_same_rows(read_back, numbered)
-    written_ids = [feature["properties"]["station_id"] for feature in documents()["city=big"]["features"]]
+    written_ids = [feature["properties"]["station_id"] for feature in documents()["big.geojson"]["features"]]
     assert written_ids == [row[1] for row in big]
 
-    write_city_maps(features.where(F.col("city_code") == "odd"), str(tmp_path))
+    write_city_maps(features.where(F.col("city_code") == "odd"), str(folder))
     point = {"type": "Point", "coordinates": [-1.5, 47.0]}
     feature = {"type": "Feature", "geometry": point, "properties": {"station_id": "S-x", "name": odd[2], "bikes": None}}
-    assert len(list(tmp_path.glob("city=*/part-*"))) == 2
     assert documents() == {
-        "city=big": {"type": "FeatureCollection", "features": []},
-        "city=odd": {"type": "FeatureCollection", "features": [feature]},
+        "big.geojson": {"type": "FeatureCollection", "name": "big", "features": []},
+        "odd.geojson": {"type": "FeatureCollection", "name": "odd", "features": [feature]},
     }

@@ -44,6 +44,7 @@ def test_rolling_up_counts_each_fact_once(spark, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(retention.facts, "drop_days", stop)
         retention.roll_up()
+    assert_same_rows(retention.mean_bikes(), [("a", 13 / 3)])
     assert retention.roll_up() == [day(0), day(1)]
     assert retention.roll_up() == []
     assert retention.facts.days() == [day(3), day(30)]
