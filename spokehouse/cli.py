@@ -44,6 +44,11 @@ def _responses(spark: SparkSession, options: Options) -> DataFrame | None:
     return fetch_responses(spark.createDataFrame(requests, ddl(REQUEST_COLUMNS)))
 
 
+def _create(options: Options) -> None:
+    """Create the tables that are absent. The other commands do so too, but cannot choose buckets."""
+    Warehouse(build_session(), options.tables, buckets=options.buckets).create_tables()
+
+
 def _load(options: Options) -> int:
     """Load raw feeds into the warehouse. Exits with 1 if a day stopped."""
     spark, run_date = build_session(), None if options.all_days else options.date
@@ -119,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    command("create", _create, tables).add_argument("--buckets", type=int, help="bucket the tables by station id")
     load = command("load", _load, tables)
     load.add_argument("--raw", required=True, help="folder of the raw payloads")
     source = load.add_mutually_exclusive_group()

@@ -52,8 +52,8 @@ def snapshot_facts(
 
     The snapshots are matched by id alone, so today's statements can use yesterday's register.
     """
-    located = in_listed_city(station_cities(stations).drop("created_date"), cities)
-    return fact_rows(statements.join(located, "station_id").withColumn("created_date", F.lit(run_date).cast("date")))
+    located = in_listed_city(statements.join(station_cities(stations).drop("created_date"), "station_id"), cities)
+    return fact_rows(located.withColumn("created_date", F.lit(run_date).cast("date")))
 
 
 def same_day_facts(statement_history: DataFrame, station_history: DataFrame) -> DataFrame:

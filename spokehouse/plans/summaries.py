@@ -136,7 +136,7 @@ class FactRetention:
     def read(self) -> DataFrame:
         """Both stores in one shape, told apart by ``grain``: 'week' or 'day'. Every fact counts once."""
         columns = [*WEEKLY_TOTALS.key, *self._MEASURES]
-        weeks = self.weekly.read().select(F.lit("week").alias("grain"), *columns)
+        weeks = self.weekly.read(self.weekly.days()).select(F.lit("week").alias("grain"), *columns)
         days = self._as_totals(self._unfolded(self.facts.days()), F.col("created_date"))
         return weeks.unionByName(days.select(F.lit("day").alias("grain"), *columns))
 

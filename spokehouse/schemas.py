@@ -28,6 +28,8 @@ class TableSpec:
     key: tuple[str, ...]
     day_column: str | None = None
     """The date column that partitions the table. It is part of the key."""
+    station_column: str | None = None
+    """The station id, by which the table is bucketed if its database has buckets."""
     not_null: tuple[str, ...] = ()
     """Required columns besides the key."""
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)
@@ -68,6 +70,7 @@ STATION_HISTORY = TableSpec(
     },
     key=("id", "created_date"),
     day_column="created_date",
+    station_column="id",
     not_null=("code",),
     alias="consolidate_station",
 )
@@ -83,6 +86,7 @@ STATEMENT_HISTORY = TableSpec(
     },
     key=("station_id", "created_date"),
     day_column="created_date",
+    station_column="station_id",
     alias="consolidate_station_statement",
 )
 
@@ -106,6 +110,7 @@ STATION_DIM = TableSpec(
         "capacitty": "int",
     },
     key=("id",),
+    station_column="id",
     alias="dim_station",
 )
 
@@ -121,6 +126,7 @@ STATION_FACTS = TableSpec(
     },
     key=("station_id", "city_id", "created_date"),
     day_column="created_date",
+    station_column="station_id",
     foreign_keys={"station_id": STATION_DIM, "city_id": CITY_DIM},
     defaults_to_run_date=("created_date",),
     alias="fact_station_statement",

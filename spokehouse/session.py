@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution broadcasts by measured size, and splits hot join keys and large days.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # It also replaces a sort-merge join by a hash join once it has measured that every partition fits in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load repeats the same few hundred plans for each day or micro-batch. Their generated code is kept, and is

@@ -67,12 +67,12 @@ class Dataset:
         self.batch_bytes = batch_bytes
 
     def __getitem__(self, table: str) -> DataFrame:
-        schema = ddl(TABLE_COLUMNS[table])
+        columns, folder = TABLE_COLUMNS[table], files.literal(self.folder)
         if self.streaming:
-            reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
+            reader = self.spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", self.batch_bytes)
             # A file stream takes a folder or a pattern, and only a pattern also matches a table that is one file.
-            return reader.parquet(f"{files.literal(self.folder)}/{{{table}.parquet}}")
-        return self.spark.read.schema(schema).parquet(f"{files.literal(self.folder)}/{table}.parquet")
+            return reader.parquet(f"{folder}/{{{table}.parquet}}")
+        return self.spark.read.schema(ddl(columns)).parquet(f"{folder}/{table}.parquet").select(*columns)
 
     def newest(self, table: str) -> DataFrame:
         """The newest snapshot of a dated table."""

@@ -23,7 +23,7 @@ from spokehouse.scratch import cached
 
 # Spark empties an unpartitioned table before it overwrites it, so an undated table gets one constant partition.
 _EDITION, _CURRENT = "edition", "current"
-_DROPPED_MARK = "_DROPPED"
+_DROPPED_MARK, _BUCKETS_MARK = "_DROPPED", "_BUCKETS_"
 # A task writes one file for each day that it holds. Up to this many are cheaper than regrouping the rows by day.
 _FEW_DAYS = 7
 
@@ -44,20 +44,22 @@ class Batch:
 class StoredTable:
     """An external table, partitioned by day if it has one. Get it from :meth:`Database.table`."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, identifier: str, location: str):
+    def __init__(self, spark: SparkSession, spec: TableSpec, identifier: str, location: str, buckets: int | None):
         self.spark = spark
         self.spec = spec
         self.identifier = identifier
         self.location = location
         self._partition = spec.day_column or _EDITION
+        self._buckets = buckets if spec.station_column else None
 
     def create(self) -> None:
         """Create the table if absent, and make the partitions in its folder known to the catalog."""
         columns = {self._partition: "string", **self.spec.columns}
+        bucketing = f"CLUSTERED BY ({self.spec.station_column}) INTO {self._buckets} BUCKETS" if self._buckets else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(columns)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition}) "
-            f"LOCATION {_quoted(self.location)}"
+            f"{bucketing} LOCATION {_quoted(self.location)}"
         )
         folders = files.sizes(self.spark, self.location, f"{self._partition}=*")
         if live := {folder.partition("=")[2] for folder in folders} - self._dropped():
@@ -179,26 +181,49 @@ class StoredTable:
         # An insert matches columns by position, and the partition column comes last.
         values = [name for name in self.spec.columns if name != self._partition]
         laid_out = rows.select(*values, self.spec.day_column or F.lit(_CURRENT))
-        if regroup:
+        if self._buckets:
+            # One task per bucket writes one file per bucket and day.
+            laid_out = laid_out.repartition(self._buckets, self.spec.station_column)
+        elif regroup:
             # Rebalancing gives few, well-sized files per day, yet spreads a large day over many tasks.
             laid_out = laid_out.hint("rebalance", *([self.spec.day_column] if self.spec.day_column else self.spec.key))
         laid_out.write.insertInto(self.identifier, overwrite=overwrite)
 
 
 class Database:
-    """The tables under one folder. Without a ``name``, their catalog database is named after the folder."""
+    """The tables under one folder. Without a ``name``, their catalog database is named after the folder.
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+    ``buckets`` divides each table that is keyed by station into that many buckets by station id. Joins, aggregates
+    and windows by station then need no shuffle. The number can only be chosen while the folder has no tables, and is
+    remembered there.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name or f"spokehouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._tables: dict[str, StoredTable] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.location)}")
+        self.buckets = self._settle_buckets(buckets)
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table, creating it empty if it is absent."""
         if spec.name not in self._tables:
-            table = StoredTable(self.spark, spec, f"`{self.name}`.`{spec.name}`", f"{self.location}/{spec.name}")
+            identifier = f"`{self.name}`.`{spec.name}`"
+            table = StoredTable(self.spark, spec, identifier, f"{self.location}/{spec.name}", self.buckets)
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
+
+    def _settle_buckets(self, wanted: int | None) -> int | None:
+        marks = files.sizes(self.spark, self.location, f"{_BUCKETS_MARK}*")
+        remembered = next((int(mark.removeprefix(_BUCKETS_MARK)) for mark in marks), None)
+        if wanted in (None, remembered):
+            return remembered
+        if wanted < 1:
+            raise ValueError("the number of buckets must be positive")
+        has_tables = any(not table.isTemporary for table in self.spark.catalog.listTables(self.name))
+        if has_tables or files.sizes(self.spark, self.location, "*"):
+            raise ValueError(f"{self.location} is in use, so its number of buckets cannot be changed")
+        files.touch(self.spark, f"{self.location}/{_BUCKETS_MARK}{wanted}")
+        return wanted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import replace
@@ -72,9 +73,10 @@ class StatementLoad(StreamJob):
         groups = feeds.by_layout(self.networks)
         with ExitStack() as caches:
             parsed = [caches.enter_context(cached(self._parse(batch, group))) for group in groups]
+            days = self._note_winners(list(map(feeds.normalise_stations, parsed, groups)))
             side_by_side(
                 self.spark,
-                lambda: self._load(list(map(feeds.normalise_stations, parsed, groups))),
+                lambda: self.history.merge(self.history.checked(self.origins.read(days))),
                 lambda: self.refused.insert_missing(batch.where(~is_accepted())),
                 lambda: self.without_code.insert_missing(union_all(map(self._lacking_code, parsed, groups))),
             )
@@ -82,11 +84,10 @@ class StatementLoad(StreamJob):
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _load(self, records: Sequence[DataFrame]) -> None:
+    def _note_winners(self, records: Sequence[DataFrame]) -> list[dt.date]:
         order = list(_ORIGIN)
         statements = union_all(history.statement_rows(feed.dropna(subset="code"), keep=order) for feed in records)
-        days = self.origins.upsert_newest(statements, order)
-        self.history.merge(self.history.checked(self.origins.read(days)))
+        return self.origins.upsert_newest(statements, order)
 
     @staticmethod
     def _parse(batch: DataFrame, group: Sequence[Network]) -> DataFrame:

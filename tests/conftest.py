@@ -47,5 +47,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "tables"))
+def warehouse(spark, tmp_path, request):
+    """An empty warehouse. An indirect parameter gives it that many buckets."""
+    return Warehouse(spark, str(tmp_path / "tables"), buckets=getattr(request, "param", None))

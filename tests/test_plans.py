@@ -9,9 +9,10 @@ from spokehouse.analytics import queries as analytics
 from spokehouse.analytics.availability import standard_reports
 from spokehouse.catalog import QUERIES
 from spokehouse.operators.keyed import lookup
-from spokehouse.schemas import STATION_FACTS, STATION_HISTORY
+from spokehouse.schemas import STATION_DIM, STATION_FACTS, STATION_HISTORY
 from spokehouse.sources.datasets import Dataset
-from tests.helpers import settings
+from spokehouse.sources.warehouse import Warehouse
+from tests.helpers import assert_matches_sql, settings
 
 
 @pytest.fixture
@@ -67,3 +68,13 @@ def test_without_hot_stations_a_timeline_report_shuffles_once(spark, odd_dir, pl
 
 def test_exploded_rows_are_not_broadcast(spark, odd_dir, plan_of):
     assert "Broadcast" not in plan_of(analytics.nearest_stations(spark, odd_dir))
+
+
+def test_a_bucketed_warehouse_joins_and_aggregates_by_station_without_a_shuffle(spark, tmp_path, odd_dir, plan_of):
+    data, warehouse = Dataset(spark, odd_dir), Warehouse(spark, str(tmp_path), buckets=3)
+    warehouse.copy_from(data, [STATION_DIM, STATION_FACTS])
+    reopened = Warehouse(spark, str(tmp_path), name="bucketed")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        means = standard_reports(reopened)["avg_bikes_per_station"]
+        assert "Exchange" not in plan_of(means)
+    assert_matches_sql(means, analytics.avg_bikes_per_station, odd_dir)

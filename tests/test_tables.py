@@ -135,6 +135,12 @@ def test_a_location_may_hold_awkward_characters(spark, tmp_path):
     assert_same_rows(Warehouse(spark, location, name="awkward").table(CITY_HISTORY).read(), STORED)
 
 
+def test_the_buckets_of_a_folder_in_use_cannot_be_changed(spark, warehouse, cities):
+    for name in (warehouse.name, "another_catalog"):
+        with pytest.raises(ValueError, match="in use"):
+            Warehouse(spark, warehouse.location, name, buckets=4)
+
+
 def test_sql_sees_tables_under_both_names_and_staged_results_can_be_replaced(warehouse, cities):
     warehouse.sql.stage("picked", "SELECT ID FROM CONSOLIDATE_CITY")
     warehouse.sql.stage("picked", "SELECT id FROM City_History WHERE NB_INHABITANTS = 20")
