@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def is_one_of(day_column: str, days: Iterable[dt.date]) -> Column:
+    """A filter on listed days, which lets a scan skip the partitions and row groups of all others."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
+    return F.expr(f"`{day_column}` IN ({literals})") if literals else F.lit(False)
+
+
 def is_weekend(timestamp: Column | str) -> Column:
     return F.weekday(day_of(timestamp)) >= 5
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.times import is_one_of
 from spokehouse.operators.constraints import flag_orphans
 from spokehouse.operators.keyed import lookup, union_all
 from spokehouse.plans import star
@@ -35,9 +36,9 @@ def reconcile_star(
     """The facts that are 'missing', 'extra' or 'changed' against the history, on the days that all four tables hold."""
     tables = (statement_history, station_history, city_history, facts)
     day_counts = union_all(table.select("created_date").distinct() for table in tables).groupBy("created_date").count()
-    # There is at most one value per calendar day. As literals they let every scan skip the other days.
+    # There is at most one value per calendar day.
     shared_days = [row.created_date for row in day_counts.where(F.col("count") == len(tables)).collect()]
-    statements, stations, cities, stored = (table.where(F.col("created_date").isin(shared_days)) for table in tables)
+    statements, stations, cities, stored = (table.where(is_one_of("created_date", shared_days)) for table in tables)
 
     listed = cities.select(F.col("id").alias("city_id"), "created_date")
     expected = lookup(star.same_day_facts(statements, stations), listed, ["city_id", "created_date"], "left_semi")

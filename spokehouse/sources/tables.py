@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import files
+from spokehouse.functions.times import is_one_of
 from spokehouse.operators.constraints import conform, validate
 from spokehouse.operators.keyed import latest_per_key, merge_rows
 from spokehouse.schemas import TableSpec, ddl, empty_frame
@@ -72,9 +73,10 @@ class StoredTable:
 
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All rows, or only the partitions of some days. An undated table is always read whole."""
-        partition = F.col(self._partition)
         # Spark measures a table's files, and so can choose to broadcast it, only when it prunes partitions.
-        wanted = partition.isin(list(days)) if days is not None and self.spec.day_column else partition.isNotNull()
+        wanted = F.isnotnull(self._partition)
+        if days is not None and self.spec.day_column:
+            wanted = is_one_of(self.spec.day_column, days)
         return self.spark.table(self.identifier).where(wanted).select(*self.spec.columns)
 
     def newest_snapshot(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.availability import city_board
-from spokehouse.functions.times import day_of, hour_start, hours, utc_instant
+from spokehouse.functions.times import day_of, hour_start, hours, is_one_of, utc_instant
 from spokehouse.operators.keyed import latest_per_key
 from spokehouse.plans.history import POLL_ORDER, with_city_code
 from spokehouse.schemas import TableSpec
@@ -153,7 +153,7 @@ class CityWindows(StreamJob):
             )
             .withColumns({"window_start": F.col("window.start"), "day": day_of("window.start")})
         )
-        self.windows.replace_partitions(windows.where(F.col("day").isin(window_days)))
+        self.windows.replace_partitions(windows.where(is_one_of("day", window_days)))
 
 
 def _widened(days: Iterable[dt.date], step: int) -> list[dt.date]:

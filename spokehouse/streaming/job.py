@@ -26,7 +26,7 @@ class StreamJob(ABC):
     name: str
     output_mode = "append"
     cache_batches = True
-    """``apply`` reads a micro-batch several times. One that is a mere projection is cheaper to scan again."""
+    """Off for a job that reads a micro-batch only once, or whose few plain columns are cheaper to scan again."""
 
     def __init__(self, database: Database):
         self.database = database

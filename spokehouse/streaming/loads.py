@@ -34,7 +34,12 @@ RECORDS_WITHOUT_CODE = TableSpec(
     key=("response_id", "element_index", "run_date"),
     day_column="run_date",
 )
-LIVE_STATION_DIM = TableSpec("live_station_dim", {**STATION_DIM.columns, "updated_at": "timestamp_ntz"}, key=("id",))
+LIVE_STATION_DIM = replace(
+    STATION_DIM,
+    name="live_station_dim",
+    columns={**STATION_DIM.columns, "updated_at": "timestamp_ntz", "record_id": "bigint"},
+    alias=None,
+)
 UNPAIRED_ROWS = TableSpec(
     "unpaired_rows",
     {**STATEMENT_HISTORY.columns, "has_statement": "boolean", "city_id": "string"},
@@ -102,29 +107,33 @@ class StatementLoad(StreamJob):
 
 
 class StationDimLoad(StreamJob):
-    """Keeps the station dimension at each station's newest record, in whatever order the records arrive."""
+    """Keeps the station dimension at each station's newest record, in whatever order the records arrive.
+
+    Each row notes the record that it came from, so the dimension is all the state that the job needs.
+    """
 
     name = "station_dim_load"
-    output_mode = "update"
+    cache_batches = False
 
     def __init__(self, database: Database):
         super().__init__(database)
         self.dimension = database.table(LIVE_STATION_DIM)
 
     def start_from(self, station_dim: DataFrame) -> None:
-        """Take over the stations of a batch-loaded dimension that are not known yet."""
-        self.dimension.insert_missing(station_dim.withColumn("updated_at", F.lit(None)))
+        """Take over the stations of a batch-loaded dimension that are not known yet. Any record outranks them."""
+        self.dimension.insert_missing(station_dim.withColumns({"updated_at": F.lit(None), "record_id": F.lit(None)}))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        stations = records.dropna(subset="code").withColumnRenamed("station_id", "id")
-        newest = latest_per_key(stations.select(*STATION_DIM.columns, *history.POLL_ORDER), ["id"], history.POLL_ORDER)
-        return newest.withColumnRenamed("fetched_at", "updated_at")
+        stations = records.dropna(subset="code").withColumnsRenamed({"station_id": "id", "fetched_at": "updated_at"})
+        return stations.select(*LIVE_STATION_DIM.columns)
 
     def apply(self, batch: DataFrame) -> None:
-        self.dimension.upsert(batch)
+        order = ["updated_at", "record_id"]
+        with cached(latest_per_key(batch, LIVE_STATION_DIM.key, order)) as newest:
+            self.dimension.upsert_newest(newest, order)
 
     def result(self) -> DataFrame:
-        return self.dimension.read()
+        return self.dimension.read().drop("record_id")
 
 
 class FactJoin(StreamJob):

@@ -56,6 +56,7 @@ class _Builder:
         moment = fetched_at + dt.timedelta(minutes=self.pick([0, -5, -60, -180, -181, 60, 120]))
         valid = moment.strftime("%Y-%m-%dT%H:%M:%S") + self.pick(["Z", "+00:00", "+01:00", "-02:30"])
         odd = [None, "", "n/a", valid[:10], valid[:19], f"{valid}\n", "2025-02-30T10:00:00Z", "1970-01-01T00:00:00Z"]
+        odd.append("0001-01-01T00:00:00Z")
         return self.pick(odd) if self.sometimes(0.15) else valid
 
     def polled(self, n_polls, codes, make_values):
