@@ -26,6 +26,7 @@ STATION_VERSIONS = TableSpec(
         "valid_to": "date",
         "n_snapshots": "bigint",
         **{name: STATION_HISTORY.columns[name] for name in VERSIONED_ATTRIBUTES},
+        "last_seen": "date",
     },
     key=("id", "version_number"),
 )
@@ -39,21 +40,49 @@ def station_versions(station_history: DataFrame) -> DataFrame:
     """The history as a type-2 dimension: one row per stretch of unchanged attributes, ``valid_to`` exclusive."""
     by_day = _by_day()
     attributes = F.struct(*VERSIONED_ATTRIBUTES)
-    numbered = station_history.withColumns(
-        {
-            "opens": ~F.lag(attributes).over(by_day).eqNullSafe(attributes),
-            "position": F.row_number().over(by_day),
-            "n_rows": F.count("*").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    next_position = F.coalesce(F.lead("position").over(by_day), F.col("n_rows") + 1)
-    return numbered.where("opens").select(
+    place = F.struct(F.row_number().over(by_day).alias("position"), "created_date")
+    opens, closes = (~F.lead(attributes, step).over(by_day).eqNullSafe(attributes) for step in (-1, 1))
+    ends = station_history.withColumns({"place": place, "opens": opens, "closes": closes}).where("opens OR closes")
+    # Only the two ends of each version remain, so a first row is either the last as well or followed by it.
+    last = F.when(F.col("closes"), F.col("place")).otherwise(F.lead("place").over(by_day))
+    first_rows = ends.withColumn("last", last).where("opens")
+    return first_rows.select(
         "id",
         F.row_number().over(by_day).alias("version_number"),
         F.col("created_date").alias("valid_from"),
         F.lead("created_date").over(by_day).alias("valid_to"),
-        (next_position - F.col("position")).alias("n_snapshots"),
+        (F.col("last.position") - F.col("place.position") + 1).cast("bigint").alias("n_snapshots"),
         *VERSIONED_ATTRIBUTES,
+        F.col("last.created_date").alias("last_seen"),
+    )
+
+
+def version_updates(versions: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The rows to upsert into :func:`station_versions` for one further snapshot, without reading the history again.
+
+    A station's current version is either prolonged, or closed and followed by a new one. A snapshot that is not
+    newer than a station's ``last_seen`` changes nothing.
+    """
+    current = versions.where(F.isnull("valid_to")).select("id", F.struct(*STATION_VERSIONS.columns).alias("current"))
+    day, version = F.col("created_date"), F.col("current")
+    unchanged = version.isNotNull() & (
+        F.struct(*(version[name].alias(name) for name in VERSIONED_ATTRIBUTES)) == F.struct(*VERSIONED_ATTRIBUTES)
+    )
+    prolonged = version.withField("n_snapshots", version["n_snapshots"] + 1).withField("last_seen", day)
+    successor = F.struct(
+        "id",
+        (F.zeroifnull(version["version_number"]) + 1).alias("version_number"),
+        day.alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(1).cast("bigint").alias("n_snapshots"),
+        *VERSIONED_ATTRIBUTES,
+        day.alias("last_seen"),
+    )
+    updates = F.when(unchanged, F.array(prolonged)).otherwise(F.array(version.withField("valid_to", day), successor))
+    return (
+        snapshot.join(current, "id", "left")
+        .where(version.isNull() | (day > version["last_seen"]))
+        .select(F.inline(F.array_compact(updates)))
     )
 
 

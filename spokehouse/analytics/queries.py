@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.analytics import availability, changes, demand, geography, intraday, rebalancing, sketches, trends
 from spokehouse.operators.keyed import merge_rows
@@ -15,7 +16,7 @@ from spokehouse.scratch import scratch_folder
 from spokehouse.sources import geojson
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import PARIS
-from spokehouse.sources.tables import Database
+from spokehouse.sources.tables import Database, StoredTable
 
 
 def docks_available_by_city(
@@ -81,10 +82,22 @@ def emptiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.emptiest_stations(data["station_facts"], data["station_dim"])
 
 
+def _stored_versions(station_history: DataFrame) -> StoredTable:
+    table = Database.in_scratch(station_history.sparkSession).table(changes.STATION_VERSIONS)
+    table.replace_partitions(changes.station_versions(station_history))
+    return table
+
+
 def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the station history as a versioned dimension with validity periods, and return that table."""
-    table = Database(spark, scratch_folder(spark)).table(changes.STATION_VERSIONS)
-    table.replace_partitions(changes.station_versions(Dataset(spark, data_dir)["station_history"]))
+    return _stored_versions(Dataset(spark, data_dir)["station_history"]).read().drop("last_seen")
+
+
+def incremental_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versioned dimension as of the day before, brought up to date from the newest snapshot alone."""
+    station_history = Dataset(spark, data_dir)["station_history"]
+    table = _stored_versions(station_history.where(F.col("created_date") < newest_day(station_history)))
+    table.upsert(changes.version_updates(table.read(), newest_snapshot(station_history)))
     return table.read()
 
 
@@ -222,7 +235,7 @@ def rebalancing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_empty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different stations ran empty per city, week and overall, from stored daily sketches."""
-    table = Database(spark, scratch_folder(spark)).table(sketches.EMPTY_STATION_SKETCHES)
+    table = Database.in_scratch(spark).table(sketches.EMPTY_STATION_SKETCHES)
     table.replace_partitions(sketches.empty_station_sketches(Dataset(spark, data_dir)["station_facts"]))
     return sketches.empty_stations_by_period(table.read())
 

@@ -17,7 +17,7 @@ from spokehouse.operators.constraints import BatchRejected
 from spokehouse.plans.daily import run_daily_load
 from spokehouse.plans.star import backfill_star
 from spokehouse.plans.summaries import FactRetention
-from spokehouse.schemas import CITY_HISTORY, STATEMENT_HISTORY, STATION_HISTORY, WAREHOUSE_TABLES, ddl
+from spokehouse.schemas import HISTORY_TABLES, WAREHOUSE_TABLES, ddl
 from spokehouse.session import build_session
 from spokehouse.sources.fetch import REQUEST_COLUMNS, fetch_responses
 from spokehouse.sources.responses import RESPONSE_COLUMNS
@@ -52,7 +52,10 @@ def _create(options: Options) -> None:
 def _load(options: Options) -> int:
     """Load raw feeds into the warehouse. Exits with 1 if a day stopped."""
     spark, run_date = build_session(), None if options.all_days else options.date
-    reports = run_daily_load(spark, run_date, options.raw, options.tables, responses=_responses(spark, options))
+    responses = _responses(spark, options)
+    reports = run_daily_load(
+        spark, run_date, options.raw, options.tables, responses=responses, history_only=options.history_only
+    )
     for report in reports:
         print(report.run_date, f"stopped at {report.stopped_at}: {report.reason}" if report.stopped_at else "loaded")
     return int(any(report.stopped_at for report in reports))
@@ -70,10 +73,11 @@ def _import(options: Options) -> int:
 
 
 def _backfill(options: Options) -> None:
-    """Catch the star schema up with every day of the stored history."""
+    """Catch the star schema up with the stored history, giving each day the facts of its own snapshots."""
     warehouse = _warehouse(options)
-    history = (warehouse.table(spec).read() for spec in (STATEMENT_HISTORY, STATION_HISTORY, CITY_HISTORY))
-    backfill_star(warehouse, *history)
+    cities, stations, statements = (warehouse.table(spec) for spec in HISTORY_TABLES)
+    days = [day for day in statements.days() if day >= options.since]
+    backfill_star(warehouse, statements.read(days), stations.read(), cities.read())
 
 
 def _roll_up(options: Options) -> None:
@@ -96,7 +100,7 @@ def _sql(options: Options) -> None:
 def _list(_: Options) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:28}{purpose(query)}")
+        print(f"{name:30}{purpose(query)}")
 
 
 def _run(options: Options) -> None:
@@ -133,11 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     days = load.add_mutually_exclusive_group()
     days.add_argument("--date", type=dt.date.fromisoformat, default=today(), help="run date (default: today in UTC)")
     days.add_argument("--all-days", action="store_true", help="load every day of the raw folder")
+    load.add_argument("--history-only", action="store_true", help="leave the star to a later backfill")
 
     importing = command("import", _import, tables)
     importing.add_argument("table", type=str.lower, choices=_TABLES, metavar="table")
     importing.add_argument("source", help="Parquet file or folder")
-    command("backfill", _backfill, tables)
+    backfill = command("backfill", _backfill, tables)
+    backfill.add_argument("--since", type=dt.date.fromisoformat, default=dt.date.min, help="first day (default: all)")
     command("roll-up", _roll_up, tables).add_argument("--keep-days", type=int, default=28)
     command("report", _report, tables, rows).add_argument("--cities", nargs="+", default=DEFAULT_CITY_NAMES)
     command("sql", _sql, tables, rows, output).add_argument("text")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import is_weekend
 from spokehouse.models.evaluation import Backtest, backtest
-from spokehouse.operators.snapshots import newest_day
+from spokehouse.operators.snapshots import newest_day, newest_snapshot
 from spokehouse.scratch import materialize
 
 _FEATURES = ["to_day_before", "to_recent_median", "to_week_mean", "to_overall_mean", "weekend_step"]
@@ -25,32 +25,47 @@ def forecast_bikes(statement_history: DataFrame, test_days: int = 7) -> Backtest
 
     The baseline is the station's mean over the training days.
     """
-    examples = materialize(_examples(statement_history, test_days))
-    change = _fit_change(examples.where(~F.col("is_test")))
-    predicted = F.greatest(F.col("last") + change, F.lit(0.0))
-    predictions = examples.where("is_test").select(
-        "station_id", "created_date", "actual", "baseline", predicted.alias("predicted")
-    )
+    is_held_out = F.datediff(newest_day(statement_history), "created_date") < test_days
+    predictions = _predict(_usable_counts(statement_history).withColumn("is_target", is_held_out))
     return backtest(predictions, "predicted", "mean absolute error", lambda guess: F.abs(guess - F.col("actual")))
 
 
-def _examples(statement_history: DataFrame, test_days: int) -> DataFrame:
-    """Each usable count with features from its station's earlier days. A station has one row per day at most."""
-    counts = statement_history.where(F.col("bicycle_available") >= 0).select(
-        "station_id",
-        "created_date",
-        F.col("bicycle_available").alias("actual"),
-        F.col("bicycle_available").cast("double").alias("bikes"),
-        is_weekend("created_date").cast("int").alias("weekend"),
-        (F.datediff(newest_day(statement_history), "created_date") < test_days).alias("is_test"),
+def forecast_next_day(statement_history: DataFrame) -> DataFrame:
+    """Fit on the whole history, and predict the day after its newest snapshot for that snapshot's stations.
+
+    A station that never had a usable count gets no forecast.
+    """
+    known = _usable_counts(statement_history).withColumn("is_target", F.lit(False))
+    wanted = newest_snapshot(statement_history).select(
+        "station_id", F.date_add("created_date", 1).alias("created_date"), F.lit(True).alias("is_target")
     )
+    predictions = _predict(known.unionByName(wanted, allowMissingColumns=True))
+    return predictions.select("station_id", F.col("created_date").alias("forecast_date"), "predicted")
+
+
+def _usable_counts(statement_history: DataFrame) -> DataFrame:
+    bikes = F.col("bicycle_available")
+    return statement_history.where(bikes >= 0).select("station_id", "created_date", bikes.alias("actual"))
+
+
+def _predict(counts: DataFrame) -> DataFrame:
+    """Predict the rows marked ``is_target`` with a model fitted on the others."""
+    examples = materialize(_examples(counts))
+    change = _fit_change(examples.where(~F.col("is_target")))
+    predicted = F.greatest(F.col("last") + change, F.lit(0.0)).alias("predicted")
+    return examples.where("is_target").select("station_id", "created_date", "actual", "baseline", predicted)
+
+
+def _examples(counts: DataFrame) -> DataFrame:
+    """Each count with features from its station's earlier days. A station has one row per day at most."""
     series = Window.partitionBy("station_id").orderBy("created_date")
     past = series.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bikes, weekend = F.col("bikes"), F.col("weekend")
-    history = counts.withColumns(
+    counts = counts.withColumn("bikes", F.col("actual").cast("double"))
+    history = counts.withColumn("weekend", is_weekend("created_date").cast("int")).withColumns(
         {
-            "baseline": F.avg(F.when(~F.col("is_test"), bikes)).over(whole),
+            "baseline": F.avg(F.when(~F.col("is_target"), bikes)).over(whole),
             "last": F.lag(bikes).over(series),
             "second_last": F.lag(bikes, 2).over(series),
             "third_last": F.lag(bikes, 3).over(series),
@@ -74,7 +89,7 @@ def _examples(statement_history: DataFrame, test_days: int) -> DataFrame:
         "created_date",
         "actual",
         "baseline",
-        "is_test",
+        "is_target",
         "last",
         (bikes - last).alias("change"),
         *(F.zeroifnull(feature).alias(name) for name, feature in zip(_FEATURES, features, strict=True)),
@@ -91,6 +106,7 @@ def _fit_change(training: DataFrame) -> Column:
     for _ in range(_REWEIGHTING_PASSES):
         weight = 1 / F.greatest(F.abs(F.col("change") - change), F.lit(1.0))
         model = regression.fit(vectors.withColumn("weight", weight))
-        terms = (F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients.toArray()))
+        slopes = model.coefficients.toArray().tolist()
+        terms = (F.col(name) * slope for name, slope in zip(_FEATURES, slopes, strict=True))
         change = sum(terms, F.lit(model.intercept))
     return change

@@ -19,6 +19,16 @@ def bike_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_bikes(Dataset(spark, data_dir)["statement_history"]).predictions
 
 
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes to expect at each current station on the day after the newest statements."""
+    return forecast.forecast_next_day(Dataset(spark, data_dir)["statement_history"])
+
+
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading of the last day, the probability that the station has no bike at its next poll."""
     return stockout.stockout_risk(Dataset(spark, data_dir).station_records()).predictions.drop("baseline")
+
+
+def current_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each station heard in the last two hours, the probability that it has no bike at the coming poll."""
+    return stockout.current_risk(Dataset(spark, data_dir).station_records())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.intraday import bike_counts
-from spokehouse.functions.times import day_of
+from spokehouse.functions.times import day_of, hours
 from spokehouse.models.evaluation import Backtest, backtest
 from spokehouse.operators.keyed import lookup
 from spokehouse.scratch import materialize
@@ -28,30 +28,41 @@ def stockout_risk(records: DataFrame, max_gap_hours: int = 2) -> Backtest:
 
     The baseline always predicts the overall training rate.
     """
-    examples = materialize(_examples(records, max_gap_hours))
+    examples = materialize(_situations(records, max_gap_hours).where(F.isnotnull("next_empty")))
     test_day = examples.agg(F.max(day_of("fetched_at"))).scalar()
-    tallies = materialize(
-        examples.where(F.col("known_on") < test_day)
-        .groupBy(*_LEVELS[-1])
-        .agg(F.count("*").alias("n"), F.count_if("next_empty").alias("n_empty"))
-    )
+    scored = _scored(examples.where(day_of("fetched_at") == test_day), examples.where(F.col("known_on") < test_day))
+    predictions = materialize(scored.select("station_id", "fetched_at", "next_empty", "risk", "baseline"))
+    outcome = F.col("next_empty").cast("double")
+    return backtest(predictions, "risk", "mean squared error", lambda guess: (guess - outcome) ** 2)
+
+
+def current_risk(records: DataFrame, max_gap_hours: int = 2) -> DataFrame:
+    """Learn from all known outcomes, and score each station's last reading if it is recent enough to have a sequel."""
+    situations = materialize(_situations(records, max_gap_hours))
+    is_recent = F.col("fetched_at") >= situations.agg(F.max("fetched_at") - hours(max_gap_hours)).scalar()
+    is_open = F.isnull("next_empty")
+    scored = _scored(situations.where(is_open & is_recent), situations.where(~is_open))
+    return scored.select("station_id", "fetched_at", "risk")
+
+
+def _scored(situations: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add to each situation the ``risk`` that the examples teach, and their overall rate as ``baseline``."""
+    tallies = examples.groupBy(*_LEVELS[-1]).agg(F.count("*").alias("n"), F.count_if("next_empty").alias("n_empty"))
+    tallies = materialize(tallies)
     overall_rate = F.zeroifnull(tallies.agg(F.try_divide(F.sum("n_empty"), F.sum("n"))).scalar())
 
-    scored = examples.where(day_of("fetched_at") == test_day)
-    scored = scored.withColumns({"baseline": overall_rate, "risk": overall_rate})
+    scored = situations.withColumns({"baseline": overall_rate, "risk": overall_rate})
     shrunk = (F.zeroifnull("n_empty") + F.col("risk") * _PRIOR_WEIGHT) / (F.zeroifnull("n") + _PRIOR_WEIGHT)
     for level in _LEVELS:
         observed = tallies.groupBy(*level).agg(F.sum("n").alias("n"), F.sum("n_empty").alias("n_empty"))
         scored = lookup(scored, observed, level).withColumn("risk", shrunk).drop("n", "n_empty")
-
-    predictions = materialize(scored.select("station_id", "fetched_at", "next_empty", "risk", "baseline"))
-    outcome = F.col("next_empty").cast("double")
-    return backtest(predictions, "risk", "mean squared error", lambda guess: (guess - outcome) ** 2)
+    return scored
 
 
-def _examples(records: DataFrame, max_gap_hours: int) -> DataFrame:
-    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours, look_back=True).rows()
-    return steps.where(F.isnotnull("next")).select(
+def _situations(records: DataFrame, max_gap_hours: int) -> DataFrame:
+    """Each reading's features, and its outcome if the next reading follows in time."""
+    steps = bike_counts(records).with_adjacent("bikes", max_hours=max_gap_hours, look_back=True)
+    return steps.rows().select(
         "station_id",
         "fetched_at",
         F.least("bikes", F.lit(_AMPLE_STOCK)).alias("stock"),

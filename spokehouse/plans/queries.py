@@ -22,7 +22,6 @@ from spokehouse.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from spokehouse.scratch import scratch_folder
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import NANTES, NANTES_LAYOUT, PARIS, REGISTER_FEED
@@ -132,7 +131,7 @@ def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_city_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, under their own days, the facts that were dropped because their city was registered only later."""
     data = Dataset(spark, data_dir)
-    facts = Warehouse.scratch_copy(data).table(STATION_FACTS)
+    facts = Warehouse.in_scratch(spark).table(STATION_FACTS)
     facts.upsert(star.late_city_facts(data["statement_history"], data["station_history"], data["city_history"]))
     recovered = lookup(facts.read(), star.city_debuts(data["city_history"]), ["city_id"], "inner")
     return recovered.select(*STATION_FACTS.columns, "city_known_on")
@@ -141,7 +140,7 @@ def late_city_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that remain when every Paris poll is loaded as a rerun of its day."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch_copy(data)
+    warehouse = Warehouse.in_scratch(spark)
     star.load_polls_as_reruns(warehouse, data.network_records(PARIS), data.newest("city_history"))
     return warehouse.table(STATION_FACTS).read()
 
@@ -166,8 +165,9 @@ def roll_up_old_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_beside_copies(data: Dataset, responses: DataFrame, *specs: TableSpec) -> tuple[LandingZone, Warehouse]:
-    zone = LandingZone(data.spark, scratch_folder(data.spark))
-    _, warehouse = side_by_side(data.spark, lambda: zone.land(responses), lambda: Warehouse.scratch_copy(data, *specs))
+    zone, warehouse = side_by_side(
+        data.spark, lambda: LandingZone.scratch_landing(responses), lambda: Warehouse.scratch_copy(data, *specs)
+    )
     return zone, warehouse
 
 

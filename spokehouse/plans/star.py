@@ -16,7 +16,7 @@ from spokehouse.operators.keyed import latest_per_key, lookup, never_broadcast
 from spokehouse.operators.snapshots import with_snapshot_in_force
 from spokehouse.operators.timelines import Timelines
 from spokehouse.plans.history import refuse_incomplete_polls, statement_rows
-from spokehouse.schemas import CITY_DIM, HISTORY_TABLES, STATION_DIM, STATION_FACTS
+from spokehouse.schemas import CITY_DIM, HISTORY_TABLES, STATEMENT_HISTORY, STATION_DIM, STATION_FACTS
 from spokehouse.scratch import materialize
 from spokehouse.session import side_by_side
 from spokehouse.sources.tables import StoredTable
@@ -95,7 +95,12 @@ def insert_fact_batches(facts: StoredTable, batches: Sequence[DataFrame], run_da
 
 
 def refresh_star(warehouse: Warehouse, run_date: dt.date) -> None:
-    """Bring the star up to the newest stored snapshots: the dimensions first, as the facts point to them."""
+    """Bring the star up to the newest stored snapshots: the dimensions first, as the facts point to them.
+
+    The facts are dated ``run_date`` whichever days those snapshots are of. For a past day use :func:`backfill_star`.
+    """
+    if any(day > run_date for day in warehouse.table(STATEMENT_HISTORY).days()):
+        log.warning("the facts of %s are made from later statements, as the history has moved on", run_date)
     cities, stations, statements = (warehouse.table(spec).newest_snapshot() for spec in HISTORY_TABLES)
     city_dim, station_dim = warehouse.table(CITY_DIM), warehouse.table(STATION_DIM)
     side_by_side(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.quality import audits, counts, feed_health, intake, matching, repairs
+from spokehouse.quality import audits, counts, feed_health, intake, matching, payloads, repairs
 from spokehouse.schemas import HISTORY_TABLES
-from spokehouse.scratch import scratch_folder
 from spokehouse.sources.datasets import RECORD_TABLES, Dataset
 from spokehouse.sources.feeds import NANTES
+from spokehouse.sources.raw import LandingZone
 from spokehouse.sources.tables import Database
 
 
@@ -29,7 +29,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound polls, quarantine the others whole, and account for each poll."""
-    return intake.strict_intake(_polled_feeds(spark, data_dir), Database(spark, scratch_folder(spark)))
+    return intake.strict_intake(_polled_feeds(spark, data_dir), Database.in_scratch(spark))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,16 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.schema_drift(Dataset(spark, data_dir)["feed_responses"])
 
 
+def payload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, day and field, the share of landed records with a readable value, to catch silent nulls."""
+    return payloads.field_completeness(LandingZone.scratch_landing(Dataset(spark, data_dir)["feed_responses"]))
+
+
+def payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that a day's landed payloads list with different values, and which record the daily job loads."""
+    return payloads.conflicting_records(LandingZone.scratch_landing(Dataset(spark, data_dir)["feed_responses"]))
+
+
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that arrived after a newer poll of their station."""
     return feed_health.late_readings(Dataset(spark, data_dir).station_records())

@@ -40,12 +40,6 @@ LEFT JOIN cities_today t ON t.city_code = c.id
 """
 
 
-def _landed(fetched: DataFrame) -> LandingZone:
-    zone = LandingZone(fetched.sparkSession, scratch_folder(fetched.sparkSession))
-    zone.land(fetched)
-    return zone
-
-
 def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetched response, whether it may be landed and, if not, why."""
     return responses.gate_responses(Dataset(spark, data_dir)["feed_responses"])
@@ -53,7 +47,7 @@ def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's last good payload per feed and zone, and fingerprint what is read back from storage."""
-    payloads = _landed(Dataset(spark, data_dir)["feed_responses"]).payloads()
+    payloads = LandingZone.scratch_landing(Dataset(spark, data_dir)["feed_responses"]).payloads()
     return payloads.select(
         "run_date",
         "feed",
@@ -65,7 +59,7 @@ def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_and_scan(spark: SparkSession, data_dir: str, feed: str, fields: Fields) -> DataFrame:
-    zone = _landed(Dataset(spark, data_dir)["feed_responses"].where(F.col("feed") == feed))
+    zone = LandingZone.scratch_landing(Dataset(spark, data_dir)["feed_responses"].where(F.col("feed") == feed))
     return flatten_records(zone.records([feed], fields), fields, keep=["run_date", "zone_id"])
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from spokehouse.functions.times import is_one_of
 from spokehouse.operators.constraints import conform, validate
 from spokehouse.operators.keyed import latest_per_key, merge_rows
 from spokehouse.schemas import TableSpec, ddl, empty_frame
-from spokehouse.scratch import cached
+from spokehouse.scratch import cached, scratch_folder
 
 # Spark empties an unpartitioned table before it overwrites it, so an undated table gets one constant partition.
 _EDITION, _CURRENT = "edition", "current"
@@ -208,6 +209,11 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.location)}")
         self.buckets = self._settle_buckets(buckets)
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty database that lasts as long as the application."""
+        return cls(spark, scratch_folder(spark))
+
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table, creating it empty if it is absent."""
         if spec.name not in self._tables:

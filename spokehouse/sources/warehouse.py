@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import union_all
 from spokehouse.schemas import WAREHOUSE_TABLES, TableSpec
-from spokehouse.scratch import scratch_folder
 from spokehouse.session import side_by_side
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.tables import Database
@@ -41,7 +40,7 @@ class Warehouse(Database):
     @classmethod
     def scratch_copy(cls, dataset: Dataset, *specs: TableSpec) -> Warehouse:
         """A new warehouse in scratch space, with copies of some of a dataset's tables. The others start empty."""
-        warehouse = cls(dataset.spark, scratch_folder(dataset.spark))
+        warehouse = cls.in_scratch(dataset.spark)
         warehouse.copy_from(dataset, specs)
         return warehouse
 

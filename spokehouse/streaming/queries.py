@@ -26,7 +26,7 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension kept current from both feeds, with late records never overwriting newer ones."""
     data, streams = _static_and_streamed(spark, data_dir)
-    job = StationDimLoad(Warehouse.scratch_copy(data))
+    job = StationDimLoad(Warehouse.in_scratch(spark))
     job.start_from(data["station_dim"])
     return job.catch_up(streams.station_records())
 
@@ -34,35 +34,35 @@ def stream_station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts produced from statement and station rows that arrive separately."""
     data, streams = _static_and_streamed(spark, data_dir)
-    job = FactJoin(Warehouse.scratch_copy(data), data.newest("city_history"))
+    job = FactJoin(Warehouse.in_scratch(spark), data.newest("city_history"))
     return job.catch_up(streams["statement_history"], streams["station_history"])
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct station reports in the repeated polls of both feeds."""
-    data, streams = _static_and_streamed(spark, data_dir)
-    return DistinctReports(Warehouse.scratch_copy(data)).catch_up(streams.station_records())
+    streams = Dataset(spark, data_dir, streaming=True)
+    return DistinctReports(Warehouse.in_scratch(spark)).catch_up(streams.station_records())
 
 
 def stream_city_docks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of free docks and bikes per city, from each Paris station's latest record."""
     data, streams = _static_and_streamed(spark, data_dir)
-    return CityBoard(Warehouse.scratch_copy(data), data.newest("city_history")).catch_up(streams.network_records(PARIS))
+    return CityBoard(Warehouse.in_scratch(spark), data.newest("city_history")).catch_up(streams.network_records(PARIS))
 
 
 def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding three-hour availability per city of the Nantes feed, by report time."""
     data, streams = _static_and_streamed(spark, data_dir)
-    return CityWindows(Warehouse.scratch_copy(data), data["city_history"]).catch_up(streams.network_records(NANTES))
+    return CityWindows(Warehouse.in_scratch(spark), data["city_history"]).catch_up(streams.network_records(NANTES))
 
 
 def stream_empty_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each station that stays without bikes for three polls, and when it was cleared."""
-    data, streams = _static_and_streamed(spark, data_dir)
-    return EmptyAlerts(Warehouse.scratch_copy(data)).catch_up(streams.station_records())
+    streams = Dataset(spark, data_dir, streaming=True)
+    return EmptyAlerts(Warehouse.in_scratch(spark)).catch_up(streams.station_records())
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a station dropped out of its feed for more than three hours, and when it came back."""
-    data, streams = _static_and_streamed(spark, data_dir)
-    return SilentStations(Warehouse.scratch_copy(data)).catch_up(streams.station_records())
+    streams = Dataset(spark, data_dir, streaming=True)
+    return SilentStations(Warehouse.in_scratch(spark)).catch_up(streams.station_records())

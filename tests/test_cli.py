@@ -61,6 +61,8 @@ def test_imported_history_is_backfilled_and_its_means_outlast_a_roll_up(spark, c
     orphan = ("PARIS-1", "75056", 1, 1, None, day(0))
     assert "unknown station_id" in imported("station_facts", STATION_FACTS.columns, [orphan], status=1)
 
+    command("backfill", *tables, "--since", day(2))
+    assert warehouse.table(STATION_FACTS).days() == [day(2), day(40)]
     command("backfill", *tables)
     assert "3 day(s)" in command("roll-up", *tables)
     assert "|10.75" in command("report", *tables)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.analytics import changes
 from spokehouse.plans import history, queries, star
 from spokehouse.plans.summaries import FactRetention, StationMeans
 from spokehouse.schemas import CITY_DIM, STATION_DIM, STATION_FACTS
@@ -80,3 +81,12 @@ def test_a_backfill_gives_each_dimension_member_its_newest_attributes(spark, war
     for spec, source in ((CITY_DIM, "city_history"), (STATION_DIM, "station_history")):
         _, expected = run_duckdb(odd_dir, f"SELECT id, last(name ORDER BY created_date) FROM {source} GROUP BY id")
         assert_same_rows(warehouse.table(spec).read().select("id", "name"), expected)
+
+
+def test_versions_kept_up_day_by_day_equal_those_of_the_whole_history(spark, warehouse, odd_dir):
+    stations, versions = Dataset(spark, odd_dir)["station_history"], warehouse.table(changes.STATION_VERSIONS)
+    last_days = sorted(listed for (listed,) in stations.select("created_date").distinct().collect())[-3:]
+    versions.replace_partitions(changes.station_versions(stations.where(F.col("created_date") < last_days[0])))
+    for listed in [*last_days, last_days[-1], last_days[0]]:
+        versions.upsert(changes.version_updates(versions.read(), stations.where(F.col("created_date") == listed)))
+    assert_same_rows(versions.read(), changes.station_versions(stations))

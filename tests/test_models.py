@@ -1,5 +1,6 @@
 """The models: accuracy on held-out days, no use of the future, and sound answers on odd or scant input."""
 
+import datetime as dt
 import math
 from itertools import product
 
@@ -7,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.models.forecast import forecast_bikes
-from spokehouse.models.stockout import stockout_risk
+from spokehouse.models.forecast import forecast_bikes, forecast_next_day
+from spokehouse.models.stockout import current_risk, stockout_risk
 from spokehouse.models.usage_types import usage_clusters
 from spokehouse.schemas import STATEMENT_HISTORY
 from spokehouse.sources.datasets import Dataset
@@ -79,6 +80,21 @@ def test_forecast_copes_with_degenerate_training_days(spark, counts):
     assert len(predicted) == 7 and all(0 <= value < math.inf for value in predicted)
 
 
+def test_the_forecast_for_a_withheld_day_is_that_of_the_backtest(data):
+    history = data["statement_history"]
+    (last_day,) = history.agg(F.max("created_date")).first()
+    until_eve = history.where(F.col("created_date") < last_day)
+    (eve,) = until_eve.agg(F.max("created_date")).first()
+    morrow = eve + dt.timedelta(days=1)
+    withheld = history.where(F.col("created_date") == last_day).withColumn("created_date", F.lit(morrow))
+
+    forecast = {row[:2]: row.predicted for row in forecast_next_day(until_eve).collect()}
+    tested = forecast_bikes(until_eve.union(withheld), test_days=1).predictions.collect()
+    shared = {row[:2]: row.predicted for row in tested if row[:2] in forecast}
+    assert len(shared) > 0.8 * len(tested)
+    assert {key: forecast[key] for key in shared} == pytest.approx(shared)
+
+
 def test_risk_covers_the_last_day_and_beats_the_overall_rate(data):
     result = stockout_risk(data.station_records())
     rows = result.predictions.collect()
@@ -98,6 +114,14 @@ def test_risk_uses_nothing_fetched_after_the_reading(spark):
     assert risks_until_hour_60(0) == risks_until_hour_60(7)
 
 
+def test_current_risk_scores_the_last_reading_of_recently_heard_stations(spark):
+    series = {"drains": [5, 1, 0] * 16 + [5, 1], "stocked": [8] * 49, "gone": [0] * 40}
+    rows = [(h, name, at(hours=h), bikes, 9) for name, counts in series.items() for h, bikes in enumerate(counts)]
+    drains, stocked = sorted(current_risk(frame(spark, RECORDS, rows * 2)).collect())
+    assert (drains[:2], stocked[:2]) == (("drains", at(hours=49)), ("stocked", at(hours=48)))
+    assert drains.risk > 0.8 and stocked.risk < 0.05
+
+
 def test_clusters_are_settled_and_tighter_than_grouping_by_peak(data):
     hourly = {}
     for station, hour, occupancy in run_duckdb(data.folder, HOURLY_OCCUPANCY)[1]:
