@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("create", _create, tables).add_argument("--buckets", type=int, help="bucket the tables by station id")
+    command("create", _create, tables).add_argument("--buckets", type=int, help="bucket the tables by id")
     load = command("load", _load, tables)
     load.add_argument("--raw", required=True, help="folder of the raw payloads")
     source = load.add_mutually_exclusive_group()

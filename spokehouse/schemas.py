@@ -28,8 +28,8 @@ class TableSpec:
     key: tuple[str, ...]
     day_column: str | None = None
     """The date column that partitions the table. It is part of the key."""
-    station_column: str | None = None
-    """The station id, by which the table is bucketed if its database has buckets."""
+    bucket_column: str | None = None
+    """The id by which the table is bucketed if its database has buckets. No id may have many rows in a day."""
     not_null: tuple[str, ...] = ()
     """Required columns besides the key."""
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)
@@ -49,6 +49,7 @@ CITY_HISTORY = TableSpec(
     {"id": "string", "name": "string", "nb_inhabitants": "int", "created_date": "date"},
     key=("id", "created_date"),
     day_column="created_date",
+    bucket_column="id",
     alias="consolidate_city",
 )
 
@@ -70,7 +71,7 @@ STATION_HISTORY = TableSpec(
     },
     key=("id", "created_date"),
     day_column="created_date",
-    station_column="id",
+    bucket_column="id",
     not_null=("code",),
     alias="consolidate_station",
 )
@@ -86,7 +87,7 @@ STATEMENT_HISTORY = TableSpec(
     },
     key=("station_id", "created_date"),
     day_column="created_date",
-    station_column="station_id",
+    bucket_column="station_id",
     alias="consolidate_station_statement",
 )
 
@@ -94,6 +95,7 @@ CITY_DIM = TableSpec(
     "city_dim",
     {"id": "string", "name": "string", "nb_inhabitants": "int"},
     key=("id",),
+    bucket_column="id",
     alias="dim_city",
 )
 
@@ -110,7 +112,7 @@ STATION_DIM = TableSpec(
         "capacitty": "int",
     },
     key=("id",),
-    station_column="id",
+    bucket_column="id",
     alias="dim_station",
 )
 
@@ -126,7 +128,7 @@ STATION_FACTS = TableSpec(
     },
     key=("station_id", "city_id", "created_date"),
     day_column="created_date",
-    station_column="station_id",
+    bucket_column="station_id",
     foreign_keys={"station_id": STATION_DIM, "city_id": CITY_DIM},
     defaults_to_run_date=("created_date",),
     alias="fact_station_statement",

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from http.client import HTTPException
+from time import sleep, time_ns
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -21,17 +21,39 @@ from spokehouse.sources.responses import RESPONSE_COLUMNS
 
 REQUEST_COLUMNS = {"feed": "string", "zone_id": "bigint", "url": "string"}
 
+Answer = tuple[int | None, str | None]
+
 
 def fetch_responses(requests: DataFrame, timeout_s: float = 30, attempts: int = 3, pause_s: float = 1) -> DataFrame:
     """Download each request's ``url``, and return one response per request, good or bad, for the gate to judge.
 
-    A request that gets no answer, status 429 or a server error is repeated after a pause that doubles. If the last
-    attempt gets no answer either, status and body are null. Response ids grow from run to run.
+    Response ids grow from run to run. The responses are stored in scratch space before they are returned, so that no
+    later step fetches them again.
+    """
+    download = downloader(timeout_s, attempts, pause_s)
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for request in batch.to_dict("records"):
+                status, body = download(request.pop("url"))
+                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                yield pd.DataFrame([{**request, "fetched_at": now, "status": status, "body": body}])
+
+    # Ids count on from the clock's nanoseconds, which no run can outpace.
+    this_run = requests.withColumn("first_id", F.lit(time_ns()))
+    numbered = with_rank(this_run, ["first_id"], ["feed", "zone_id"], "number").select(
+        (F.col("first_id") + F.col("number")).alias("response_id"), *REQUEST_COLUMNS
+    )
+    return materialize(spread(numbered).mapInPandas(fetch, ddl(RESPONSE_COLUMNS)))
 
-    The responses are stored in scratch space before they are returned, so that no later step fetches them again.
+
+def downloader(timeout_s: float, attempts: int, pause_s: float) -> Callable[[str], Answer]:
+    """A function from an address to its status and body, both ``None`` if no answer came.
+
+    A request that gets no answer, status 429 or a server error is repeated after a pause that doubles.
     """
 
-    def attempt(url: str) -> tuple[int | None, str | None]:
+    def attempt(url: str) -> Answer:
         try:
             try:
                 reply = urlopen(url, timeout=timeout_s)
@@ -43,23 +65,12 @@ def fetch_responses(requests: DataFrame, timeout_s: float = 30, attempts: int =
         except (OSError, HTTPException):
             return None, None
 
-    def download(url: str) -> dict:
-        for number in range(attempts):
-            time.sleep(pause_s * (2**number // 2))
+    def download(url: str) -> Answer:
+        for number in range(attempts - 1):
             status, body = attempt(url)
             if status is not None and status != 429 and status < 500:
-                break
-        return {"fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "status": status, "body": body}
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for request in batch.to_dict("records"):
-                answer = download(request.pop("url"))
-                yield pd.DataFrame([{**request, **answer}])
+                return status, body
+            sleep(pause_s * 2**number)
+        return attempt(url)
 
-    # Ids count on from the clock's nanoseconds, which no run can outpace.
-    this_run = requests.withColumn("first_id", F.lit(time.time_ns()))
-    numbered = with_rank(this_run, ["first_id"], ["feed", "zone_id"], "number").select(
-        (F.col("first_id") + F.col("number")).alias("response_id"), *REQUEST_COLUMNS
-    )
-    return materialize(spread(numbered).mapInPandas(fetch, ddl(RESPONSE_COLUMNS)))
+    return download

@@ -52,12 +52,12 @@ class StoredTable:
         self.identifier = identifier
         self.location = location
         self._partition = spec.day_column or _EDITION
-        self._buckets = buckets if spec.station_column else None
+        self._buckets = buckets if spec.bucket_column else None
 
     def create(self) -> None:
         """Create the table if absent, and make the partitions in its folder known to the catalog."""
         columns = {self._partition: "string", **self.spec.columns}
-        bucketing = f"CLUSTERED BY ({self.spec.station_column}) INTO {self._buckets} BUCKETS" if self._buckets else ""
+        bucketing = f"CLUSTERED BY ({self.spec.bucket_column}) INTO {self._buckets} BUCKETS" if self._buckets else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(columns)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition}) "
@@ -186,7 +186,7 @@ class StoredTable:
         laid_out = rows.select(*values, self.spec.day_column or F.lit(_CURRENT))
         if self._buckets:
             # One task per bucket writes one file per bucket and day.
-            laid_out = laid_out.repartition(self._buckets, self.spec.station_column)
+            laid_out = laid_out.repartition(self._buckets, self.spec.bucket_column)
         elif regroup:
             # Rebalancing gives few, well-sized files per day, yet spreads a large day over many tasks.
             laid_out = laid_out.hint("rebalance", *([self.spec.day_column] if self.spec.day_column else self.spec.key))
@@ -196,9 +196,9 @@ class StoredTable:
 class Database:
     """The tables under one folder. Without a ``name``, their catalog database is named after the folder.
 
-    ``buckets`` divides each table that is keyed by station into that many buckets by station id. Joins, aggregates
-    and windows by station then need no shuffle. The number can only be chosen while the folder has no tables, and is
-    remembered there.
+    ``buckets`` divides the station tables into that many buckets by station id, and the city tables by city id. Joins,
+    aggregates and windows by those ids then need no shuffle. The number can only be chosen while the folder has no
+    tables, and is remembered there.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int | None = None):

@@ -1,6 +1,11 @@
-"""Downloading, with local files in place of the feeds' servers. Their contents are made up for the tests."""
+"""Downloading, with local files and stand-ins in place of the feeds' servers. Their contents are made up for the tests."""
 
-from spokehouse.sources.fetch import REQUEST_COLUMNS, fetch_responses
+import io
+from urllib.error import HTTPError
+
+import pytest
+
+from spokehouse.sources.fetch import REQUEST_COLUMNS, downloader, fetch_responses
 from tests.helpers import frame
 
 
@@ -22,3 +27,30 @@ def test_every_request_gives_one_response_that_is_never_fetched_again(spark, tmp
         (2, None, None),
     ]
     assert responses[0].fetched_at < responses[2].fetched_at
+
+
+@pytest.mark.parametrize(
+    ("statuses", "expected", "pauses"),
+    [
+        ([404, 200], (404, "page 404"), []),
+        ([None, 429, 200], (200, "page 200"), [1, 2]),
+        ([500, 502, 503, 200], (503, "page 503"), [1, 2]),
+        ([503, None, None, 200], (None, None), [1, 2]),
+    ],
+)
+def test_only_passing_faults_are_tried_again(monkeypatch, statuses, expected, pauses):
+    remaining, paused = iter(statuses), []
+
+    def answer(url, timeout):
+        status = next(remaining)
+        if status is None:
+            raise TimeoutError(timeout)
+        reply = HTTPError(url, status, "", {}, io.BytesIO(f"page {status}".encode()))
+        if status != 200:
+            raise reply
+        return reply
+
+    monkeypatch.setattr("spokehouse.sources.fetch.urlopen", answer)
+    monkeypatch.setattr("spokehouse.sources.fetch.sleep", paused.append)
+    assert downloader(timeout_s=5, attempts=3, pause_s=1)("https://feed.invalid") == expected
+    assert paused == pauses

@@ -9,10 +9,11 @@ from spokehouse.analytics import queries as analytics
 from spokehouse.analytics.availability import standard_reports
 from spokehouse.catalog import QUERIES
 from spokehouse.operators.keyed import lookup
-from spokehouse.schemas import STATION_DIM, STATION_FACTS, STATION_HISTORY
+from spokehouse.plans.star import snapshot_facts
+from spokehouse.schemas import HISTORY_TABLES, STATION_DIM, STATION_FACTS, STATION_HISTORY
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import DAY, assert_matches_sql, settings
 
 
 @pytest.fixture
@@ -78,3 +79,12 @@ def test_a_bucketed_warehouse_joins_and_aggregates_by_station_without_a_shuffle(
         means = standard_reports(reopened)["avg_bikes_per_station"]
         assert "Exchange" not in plan_of(means)
     assert_matches_sql(means, analytics.avg_bikes_per_station, odd_dir)
+
+
+def test_the_daily_join_of_a_bucketed_warehouse_shuffles_by_city_alone(spark, tmp_path, odd_dir, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
+    warehouse.copy_from(Dataset(spark, odd_dir), HISTORY_TABLES)
+    cities, stations, statements = (warehouse.table(spec).newest_snapshot() for spec in HISTORY_TABLES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = re.findall(r"Exchange .*", plan_of(snapshot_facts(statements, stations, cities, DAY)))
+    assert shuffles and all("city_id" in shuffle for shuffle in shuffles)
