@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.text import is_valid_city_code, name_key, network_of
 from spokehouse.functions.times import week_start
 from spokehouse.operators.keyed import latest_per_key, top_per_key, union_all
-from spokehouse.plans.history import with_city_code
+from spokehouse.plans import history
 from spokehouse.plans.summaries import FactRetention
 from spokehouse.schemas import CITY_DIM, STATION_DIM, STATION_FACTS, STATION_HISTORY
 from spokehouse.sources.warehouse import Warehouse
@@ -69,10 +69,8 @@ def newest_poll(records: DataFrame) -> DataFrame:
 def live_docks_by_city(station_feeds: Sequence[DataFrame], city_records: DataFrame) -> DataFrame:
     """Stations, free docks and bikes in every served city, from each feed's newest poll and no stored table."""
     register = newest_poll(city_records).withColumnRenamed("code", "id")
-    stations = union_all(
-        with_city_code(newest_poll(feed), register).select("city_code", "bicycle_docks_available", "bicycle_available")
-        for feed in station_feeds
-    )
+    names = history.city_names(register)
+    stations = union_all(history.with_city_code(newest_poll(feed), names) for feed in station_feeds)
     return city_board(stations, register)
 
 

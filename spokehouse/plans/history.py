@@ -12,7 +12,7 @@ from spokehouse.functions.text import name_key
 from spokehouse.functions.times import written_day
 from spokehouse.operators.keyed import latest_per_key, lookup, never_broadcast, union_all
 from spokehouse.schemas import CITY_HISTORY, STATEMENT_HISTORY, STATION_HISTORY, TableSpec
-from spokehouse.scratch import cached
+from spokehouse.scratch import cached, materialize
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,17 +46,26 @@ def city_name_index(city_history: DataFrame) -> DataFrame:
     )
 
 
-def with_city_code(records: DataFrame, city_history: DataFrame) -> DataFrame:
+def city_names(city_history: DataFrame) -> DataFrame:
+    """The part of the name index that :func:`with_city_code` needs.
+
+    Spark takes it to be as large as the history. Where the records far outnumber the cities, materialize it first,
+    so that they are not shuffled before it turns out small.
+    """
+    return city_name_index(city_history).select("name_key", "city_code")
+
+
+def with_city_code(records: DataFrame, names: DataFrame) -> DataFrame:
     """Give records without a ``city_code`` column one, by their ``city_name``. No row is added or dropped."""
     if "city_code" in records.columns:
         return records
-    index = city_name_index(city_history).select("name_key", "city_code")
-    return lookup(records.withColumn("name_key", name_key("city_name")), index, ["name_key"]).drop("name_key")
+    return lookup(records.withColumn("name_key", name_key("city_name")), names, ["name_key"]).drop("name_key")
 
 
 def located_records(feeds: Sequence[DataFrame], city_history: DataFrame) -> DataFrame:
     """The records of several feeds together, each with its ``city_code``."""
-    return union_all(with_city_code(records, city_history) for records in feeds)
+    names = materialize(city_names(city_history))
+    return union_all(with_city_code(records, names) for records in feeds)
 
 
 def station_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -78,11 +87,12 @@ def daily_cities(records: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def daily_stations(feeds: Sequence[DataFrame], city_history: DataFrame, order: Sequence[str]) -> DataFrame:
     """Station history rows from the last record of each station and day. Only those records are looked up."""
+    names = city_names(city_history)
 
     def of_feed(records: DataFrame) -> DataFrame:
         attributes = [name for name in STATION_HISTORY.columns if name in records.columns]
         last = latest_per_key(records.select("station_id", *attributes, *order), ["station_id", "created_date"], order)
-        return station_rows(with_city_code(last, city_history))
+        return station_rows(with_city_code(last, names))
 
     return union_all(map(of_feed, feeds))
 

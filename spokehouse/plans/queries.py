@@ -47,7 +47,7 @@ def paris_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def nantes_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Nantes record in the common station schema, with its city found by name."""
     data = Dataset(spark, data_dir)
-    records = history.with_city_code(data.network_records(NANTES), data["city_history"])
+    records = history.located_records([data.network_records(NANTES)], data["city_history"])
     return history.station_rows(records, keep=["record_id"]).distinct()
 
 

@@ -112,11 +112,12 @@ def refresh_star(warehouse: Warehouse, run_date: dt.date) -> None:
     load_facts(warehouse.table(STATION_FACTS), statements, stations, cities, run_date, parents)
 
 
-def statement_outcomes(statement_history: DataFrame, station_history: DataFrame, city_history: DataFrame) -> DataFrame:
-    """Every statement with the ``city_id`` and ``outcome`` that a load on its own day would have given it.
+def with_station_in_force(
+    statement_history: DataFrame, station_history: DataFrame, city_history: DataFrame
+) -> DataFrame:
+    """Every statement as a load on its own day would have met it, with the last snapshots on or before that day.
 
-    Such a load sees the last station and city snapshots on or before that day. The outcome is 'no_station',
-    'null_city_code', 'zero_city_code', 'unknown_city' or 'loaded'.
+    Adds ``has_station``, the ``city_id`` that the station named, and ``city_day``, the date of the city snapshot.
     """
     statements = with_snapshot_in_force(statement_history, station_day=station_history, city_day=city_history)
     stations = never_broadcast(station_history).select(
@@ -125,7 +126,15 @@ def statement_outcomes(statement_history: DataFrame, station_history: DataFrame,
         F.col("city_code").alias("city_id"),
         F.lit(True).alias("has_station"),
     )
-    cities = city_history.select(
+    return statements.join(stations, ["station_id", "station_day"], "left").drop("station_day")
+
+
+def with_outcome(statements: DataFrame, city_history: DataFrame) -> DataFrame:
+    """Add the ``outcome`` to rows of :func:`with_station_in_force`, or to totals by the columns that it adds.
+
+    It is 'no_station', 'null_city_code', 'zero_city_code', 'unknown_city' or 'loaded'.
+    """
+    cities = never_broadcast(city_history).select(
         F.col("id").alias("city_id"), F.col("created_date").alias("city_day"), F.lit(True).alias("has_city")
     )
     outcome = (
@@ -135,8 +144,7 @@ def statement_outcomes(statement_history: DataFrame, station_history: DataFrame,
         .when(F.isnull("has_city"), "unknown_city")
         .otherwise(LOADED)
     )
-    placed = lookup(statements.join(stations, ["station_id", "station_day"], "left"), cities, ["city_id", "city_day"])
-    return placed.select(*statement_history.columns, "city_id", outcome.alias("outcome"))
+    return lookup(statements, cities, ["city_id", "city_day"]).withColumn("outcome", outcome)
 
 
 def backfill_star(
@@ -154,7 +162,8 @@ def backfill_star(
         lambda: refresh_from_all_days(city_dim, city_history),
         lambda: refresh_from_all_days(station_dim, station_history),
     )
-    loaded = statement_outcomes(statement_history, station_history, city_history).where(F.col("outcome") == LOADED)
+    statements = with_station_in_force(statement_history, station_history, city_history)
+    loaded = with_outcome(statements, city_history).where(F.col("outcome") == LOADED)
     warehouse.table(STATION_FACTS).upsert(fact_rows(loaded), parents=warehouse.parents_of(STATION_FACTS))
 
 

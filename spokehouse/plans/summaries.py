@@ -65,7 +65,7 @@ class StationMeans:
         """
         with cached(new_facts):
             batch = self.facts.checked(new_facts)
-            replaced = self.facts.read(batch.days).join(batch.rows, list(STATION_FACTS.key), "left_semi")
+            replaced = self.facts.rivals(batch).join(batch.rows, list(STATION_FACTS.key), "left_semi")
             fingerprint = F.xxhash64(*STATION_FACTS.key, "bicycle_available")
             changes = self._summed(
                 self._contributions(batch.rows, sign=1, stamp=fingerprint).unionByName(

@@ -24,10 +24,13 @@ def orphan_facts(facts: DataFrame, station_dim: DataFrame, city_dim: DataFrame)
 
 def fact_drops(statement_history: DataFrame, station_history: DataFrame, city_history: DataFrame) -> DataFrame:
     """Per day, how many statements and bikes reach the fact table and how many do not, by reason."""
-    outcomes = star.statement_outcomes(statement_history, station_history, city_history)
-    return outcomes.groupBy("created_date", "outcome").agg(
-        F.count("*").alias("n_statements"), F.sum("bicycle_available").alias("bikes")
+    per_city = (
+        star.with_station_in_force(statement_history, station_history, city_history)
+        .groupBy("created_date", "has_station", "city_id", "city_day")
+        .agg(F.count("*").alias("n_statements"), F.sum("bicycle_available").alias("bikes"))
     )
+    outcomes = star.with_outcome(per_city, city_history).groupBy("created_date", "outcome")
+    return outcomes.agg(F.sum("n_statements").alias("n_statements"), F.sum("bikes").alias("bikes"))
 
 
 def reconcile_star(

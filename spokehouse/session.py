@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     # shared with the private sessions that Spark makes for caches and streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time that it takes to build a plan.
+    # Recording the Python call site of every column expression takes many extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state holds one row per station, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,7 +33,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
+    """A session with the recommended settings, which ``settings`` can override.
+
+    Both take precedence over what ``spark-submit`` was given. Leave ``master`` out there.
+    """
     builder = SparkSession.builder.appName("spokehouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

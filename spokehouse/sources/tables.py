@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spokehouse import files
 from spokehouse.functions.times import is_one_of
 from spokehouse.operators.constraints import conform, validate
-from spokehouse.operators.keyed import latest_per_key, merge_rows
+from spokehouse.operators.keyed import latest_per_key, merge_rows, never_broadcast
 from spokehouse.schemas import TableSpec, ddl, empty_frame
 from spokehouse.scratch import cached, scratch_folder
 
@@ -99,7 +99,7 @@ class StoredTable:
         """Keep the row with the greatest ``order`` of each key, be it new or stored; return the days touched."""
         batch = self.checked(rows, allow_repeats=True)
         if batch.n_rows:
-            newest = latest_per_key(self._rivals(batch).unionByName(batch.rows), self.spec.key, order)
+            newest = latest_per_key(self.rivals(batch).unionByName(batch.rows), self.spec.key, order)
             self._write(newest, overwrite=True, regroup=len(batch.days) > _FEW_DAYS)
         return batch.days
 
@@ -109,8 +109,8 @@ class StoredTable:
         Rows with the same key must be copies.
         """
         batch = self.checked(rows, allow_repeats=True)
-        stored = self._rivals(batch)
-        missing = batch.rows.distinct().join(stored, list(self.spec.key), "left_anti")
+        stored = self.rivals(batch)
+        missing = batch.rows.distinct().join(never_broadcast(stored), list(self.spec.key), "left_anti")
         if self._dropped() & {day.isoformat() for day in batch.days}:
             # Appending to the folder of a dropped day would bring its old rows back.
             self.replace_partitions(stored.unionByName(missing))
@@ -135,10 +135,19 @@ class StoredTable:
         per_day = validate(conformed, self.spec, parents or {}, allow_repeats)
         return Batch(conformed, sorted(filter(None, per_day)), sum(per_day.values()))
 
+    def rivals(self, batch: Batch) -> DataFrame:
+        """The stored rows that can share a key with a batch.
+
+        Spark carries the filter on their days over to the batch, so its rows of new days take no part in a join.
+        """
+        if self.spec.day_column:
+            return self.read(set(batch.days) & set(self.days()))
+        return self.read() if self._partitions() else empty_frame(self.spark, self.spec.columns)
+
     def merge(self, batch: Batch) -> None:
         """The writing half of :meth:`upsert`."""
         if batch.n_rows:
-            self.replace_partitions(merge_rows(self._rivals(batch), batch.rows, self.spec.key))
+            self.replace_partitions(merge_rows(self.rivals(batch), batch.rows, self.spec.key))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be valid and new, such as a copy of another table."""
@@ -165,11 +174,6 @@ class StoredTable:
         clauses = ", ".join(self._partition_clause(day.isoformat()) for day in days)
         self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clauses}")
 
-    def _rivals(self, batch: Batch) -> DataFrame:
-        """The stored rows that can share a key with a batch. A new day has none, and its load needs no join."""
-        touched = {day.isoformat() for day in batch.days} if self.spec.day_column else {_CURRENT}
-        return self.read(batch.days) if touched & self._partitions() else empty_frame(self.spark, self.spec.columns)
-
     def _partitions(self) -> set[str]:
         return {name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
 

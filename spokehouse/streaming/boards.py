@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.availability import city_board
 from spokehouse.functions.times import day_of, hour_start, hours, is_one_of, utc_instant
 from spokehouse.operators.keyed import latest_per_key
-from spokehouse.plans.history import POLL_ORDER, with_city_code
+from spokehouse.plans.history import POLL_ORDER, city_names, with_city_code
 from spokehouse.schemas import TableSpec
+from spokehouse.scratch import materialize
 from spokehouse.session import side_by_side
 from spokehouse.sources.tables import Database
 from spokehouse.streaming.job import StreamJob
@@ -95,7 +96,8 @@ class CityWindows(StreamJob):
     """Availability per city in three-hour windows of report time that slide by the hour, for one feed.
 
     Each timely record is stored once, and the windows of the days that a micro-batch touches are recomputed from
-    those. Records whose report time is 'unreadable', in the 'future' or 'overdue' go to ``untimely_reports``.
+    those. Records whose report time is 'unreadable', in the 'future' or 'overdue' go to ``untimely_reports``. City
+    names resolve as they did when the job was set up.
     """
 
     name = "city_windows"
@@ -104,7 +106,7 @@ class CityWindows(StreamJob):
 
     def __init__(self, database: Database, city_history: DataFrame):
         super().__init__(database)
-        self.city_history = city_history
+        self.names = materialize(city_names(city_history))
         self.timely = database.table(TIMELY_REPORTS)
         self.untimely = database.table(UNTIMELY_REPORTS)
         self.windows = database.table(CITY_WINDOWS)
@@ -132,7 +134,7 @@ class CityWindows(StreamJob):
         return self.windows.read().drop("day")
 
     def _count(self, batch: DataFrame) -> None:
-        usable = with_city_code(batch.where(F.isnull("reason")), self.city_history)
+        usable = with_city_code(batch.where(F.isnull("reason")), self.names)
         usable = usable.withColumn("day", day_of("reported_at")).select(*TIMELY_REPORTS.columns).dropna()
         report_days = self.timely.insert_missing(usable)
         if not report_days:

@@ -81,7 +81,7 @@ class StatementLoad(StreamJob):
             days = self._note_winners(list(map(feeds.normalise_stations, parsed, groups)))
             side_by_side(
                 self.spark,
-                lambda: self.history.merge(self.history.checked(self.origins.read(days))),
+                lambda: self.history.upsert(self.origins.read(days)),
                 lambda: self.refused.insert_missing(batch.where(~is_accepted())),
                 lambda: self.without_code.insert_missing(union_all(map(self._lacking_code, parsed, groups))),
             )

@@ -1,4 +1,4 @@
-"""Downloading, with local files and stand-ins in place of the feeds' servers. Their contents are made up for the tests."""
+"""Downloading, with local files and stand-ins for the servers. Their contents are made up for the tests."""
 
 import io
 from urllib.error import HTTPError
