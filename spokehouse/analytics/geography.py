@@ -105,8 +105,8 @@ def _linked_cells(points: DataFrame, cells: DataFrame, link_m: int) -> DataFrame
     """The pairs ``(a, b)`` of cells, by their ``node``, that hold two stations at most ``link_m`` apart."""
     # A hop spans at most two cells per axis, so blocks of four cells bring all candidates together.
     summary = F.struct("node", "cell", "sample", "box")
-    first = cells.select(summary.alias("first"), F.explode(geo.cells_around(F.col("cell"), 4)).alias("block"))
-    second = cells.select(summary.alias("second"), geo.cell_of(F.col("cell"), 4).alias("block"))
+    first = cells.select(summary.alias("first"), F.explode(geo.cell_keys_around(F.col("cell"), 4)).alias("block"))
+    second = cells.select(summary.alias("second"), geo.cell_key(F.col("cell"), 4).alias("block"))
     candidates = materialize(
         never_broadcast(first)
         .join(second, "block")

@@ -72,12 +72,15 @@ def cell_of(point: Column, side: float) -> Column:
     return _per_axis(lambda axis: F.floor(point[axis] / side))
 
 
-def cells_around(point: Column, side: float) -> Column:
-    """The eight cubes that together hold everything within half a side of a point."""
-    corners = F.lit([list(corner) for corner in product((0, 1), repeat=len(AXES))])
-    return F.transform(
-        corners, lambda corner: _per_axis(lambda axis: F.floor(point[axis] / side - 0.5) + corner[AXES.index(axis)])
-    )
+def cell_key(point: Column, side: float) -> Column:
+    """A hash of :func:`cell_of`, which is cheaper to join on. A collision only adds candidates."""
+    return F.xxhash64(*(F.floor(point[axis] / side) for axis in AXES))
+
+
+def cell_keys_around(point: Column, side: float) -> Column:
+    """The keys of the eight cubes that together hold everything within half a side of a point."""
+    lowest = (F.floor(point[axis] / side - 0.5) for axis in AXES)
+    return F.array_distinct(F.array(*(F.xxhash64(*cell) for cell in product(*((low, low + 1) for low in lowest)))))
 
 
 def hilbert_index(bits: int = 24) -> Column:

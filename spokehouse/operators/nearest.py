@@ -41,12 +41,12 @@ def nearest(
     """
     cell, origin = [*within, "cell"], [*within, "origin_id"]
     side = 2.0 * (radius_m + 1)
-    waiting = targets.withColumnRenamed("id", "target_id").withColumn("cell", geo.cell_of(F.col("point"), side))
+    waiting = targets.withColumnRenamed("id", "target_id").withColumn("cell", geo.cell_key(F.col("point"), side))
     probes = origins.select(
         *within,
         F.col("id").alias("origin_id"),
         F.col("point").alias("origin_point"),
-        F.explode(geo.cells_around(F.col("point"), side)).alias("cell"),
+        F.explode(geo.cell_keys_around(F.col("point"), side)).alias("cell"),
     )
     best = None
 
@@ -60,19 +60,30 @@ def nearest(
         candidates = found if best is None else found.unionByName(best.drop("place"))
         return top_per_key(candidates, origin, ["distance_m", "target_id"], count)
 
-    while side > _FINEST_SIDE_M and not waiting.groupBy(*cell).count().where(F.col("count") > cell_capacity).isEmpty():
-        met = top_per_key(waiting, cell, ["target_id"], cell_capacity).drop("place")
-        best = materialize(improved_by(met))
+    while side > _FINEST_SIDE_M and (cut_offs := _cut_offs(waiting, cell, cell_capacity)) is not None:
+        divided = lookup(waiting, cut_offs, cell)
+        is_met = F.isnull("cut_off") | (F.col("target_id") <= F.col("cut_off"))
+        best = materialize(improved_by(divided.where(is_met).drop("cut_off")))
 
         side /= _SUBDIVISION
-        unmet = waiting.join(met, [*within, "target_id"], "left_anti")
-        unmet = materialize(unmet.withColumn("subcell", geo.cell_of(F.col("point"), side)))
-        probes = materialize(_promising_subcells(probes, unmet, best.where(F.col("place") == count), radius_m, within))
+        unmet = divided.where(~is_met).drop("cut_off").withColumn("subcell", geo.cell_key(F.col("point"), side))
+        unmet, last_places = materialize(unmet), best.where(F.col("place") == count)
+        in_crowds = lookup(probes, cut_offs, cell, "left_semi")
+        probes = materialize(_promising_subcells(in_crowds, unmet, last_places, radius_m, within))
         waiting = unmet.withColumn("cell", F.col("subcell")).drop("subcell")
         waiting = lookup(waiting, probes.select(*cell).distinct(), cell, "left_semi")
     return improved_by(waiting)
 
 
+def _cut_offs(targets: DataFrame, cell: Sequence[str], capacity: int) -> DataFrame | None:
+    """Each cell over capacity, with the greatest id that still fits as its ``cut_off``; ``None`` if there is none."""
+    crowded = materialize(targets.groupBy(*cell).count().where(F.col("count") > capacity))
+    if crowded.isEmpty():
+        return None
+    fitting = top_per_key(lookup(targets, crowded, cell, "left_semi"), cell, ["target_id"], capacity)
+    return materialize(fitting.where(F.col("place") == capacity).select(*cell, F.col("target_id").alias("cut_off")))
+
+
 def _promising_subcells(
     probes: DataFrame, unmet: DataFrame, last_places: DataFrame, radius_m: int, within: Sequence[str]
 ) -> DataFrame:

@@ -69,8 +69,8 @@ def duplicate_stations(
     named = located(stations).select("id", "point", F.trim(name_key("name")).alias("name")).where(F.col("name") != "")
     named = materialize(named)
     left, right = (named.where(F.col("id").startswith(f"{network.id_prefix}-")) for network in (first, second))
-    left = left.withColumn("cell", F.explode(geo.cells_around(F.col("point"), side)))
-    right = right.withColumn("cell", geo.cell_of(F.col("point"), side))
+    left = left.withColumn("cell", F.explode(geo.cell_keys_around(F.col("point"), side)))
+    right = right.withColumn("cell", geo.cell_key(F.col("point"), side))
 
     like_names = similar_names(left, right, max_edits, within=["cell"])
     left_id, right_id = f"{first.feed}_id", f"{second.feed}_id"
