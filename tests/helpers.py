@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import struct
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -45,6 +46,20 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def run_ahead(request, test, parameter, work):
+    """A future of ``work(value)`` for each selected value of a test's parameter.
+
+    Small Spark jobs mostly wait, so several run at once. None outlives the block.
+    """
+    selected = (item.callspec.params[parameter] for item in request.session.items if item.function is test)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {value: pool.submit(work, value) for value in dict.fromkeys(selected)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def day(offset):
     return DAY + dt.timedelta(days=offset)
 

@@ -1,14 +1,13 @@
 """Every query on hostile, ordinary and empty tables. Those whose result can be stated exactly must match their SQL."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spokehouse.catalog import QUERIES
 from spokehouse.equivalent_sql import equivalent_sql
 from spokehouse.operators.skew import HOT_KEY_ROWS
-from tests.helpers import assert_matches_sql, assert_same_rows, run_duckdb, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, run_ahead, run_duckdb, settings
 
 ROWS_WITHOUT_DATA = {"create_tables": 37, "history_profile": 7, "daily_load_restart": 2}
 
@@ -35,16 +34,14 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folder):
-    """Each selected query's frame and rows, as a future. Small jobs mostly wait, so several run at once."""
+    """Each selected query's frame and rows, as a future."""
 
     def run(name):
         result = QUERIES[name](spark, folder)
         return result, result.collect()
 
-    selected = (item.callspec.params["name"] for item in request.session.items if item.function is test_query)
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_query, "name", run) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES)

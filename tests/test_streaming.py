@@ -13,7 +13,7 @@ from spokehouse.streaming import queries
 from spokehouse.streaming.alerts import EmptyAlerts, SilentStations
 from spokehouse.streaming.boards import CityBoard, CityWindows
 from spokehouse.streaming.loads import DistinctReports, FactJoin, StatementLoad, StationDimLoad
-from tests.helpers import DAY, assert_matches_sql, assert_same_rows, at, write_dataset
+from tests.helpers import DAY, assert_matches_sql, assert_same_rows, at, run_ahead, write_dataset
 from tests.odd_tables import odd_tables
 
 
@@ -69,12 +69,12 @@ def deliveries(tables, count):
     return parts
 
 
-@pytest.mark.parametrize("query", SET_UPS, ids=lambda query: query.__name__)
-def test_late_deliveries_and_a_crash_change_nothing(spark, tmp_path, odd_dir, query):
-    inbox = tmp_path / "inbox"
+def result_after_a_rough_ride(spark, folder, odd_dir, query):
+    """Feed a job three disordered deliveries, restarting it for each and crashing it during the second."""
+    inbox = folder / "inbox"
 
     def restarted():
-        warehouse = Warehouse(spark, str(tmp_path / "tables"))
+        warehouse = Warehouse(spark, str(folder / "tables"))
         return SET_UPS[query](warehouse, Dataset(spark, odd_dir), Dataset(spark, inbox, streaming=True))
 
     for number, delivery in enumerate(deliveries(odd_tables(), count=3)):
@@ -92,7 +92,23 @@ def test_late_deliveries_and_a_crash_change_nothing(spark, tmp_path, odd_dir, qu
                 job.catch_up(*streams)
         job, streams = restarted()
         result = job.catch_up(*streams)
-    assert_matches_sql(result, query, odd_dir)
+    return result
+
+
+@pytest.fixture(scope="module")
+def rough_rides(request, spark, tmp_path_factory, odd_dir):
+    root = tmp_path_factory.mktemp("streams")
+
+    def ride(query):
+        return result_after_a_rough_ride(spark, root / query.__name__, odd_dir, query)
+
+    with run_ahead(request, test_late_deliveries_and_a_crash_change_nothing, "query", ride) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", SET_UPS, ids=lambda query: query.__name__)
+def test_late_deliveries_and_a_crash_change_nothing(rough_rides, odd_dir, query):
+    assert_matches_sql(rough_rides[query].result(), query, odd_dir)
 
 
 @pytest.fixture
@@ -132,6 +148,16 @@ def test_a_silence_is_raised_by_other_stations_and_filled_by_a_late_record(wareh
     assert silences_after(paris_record(4, 25, None)) == []
 
 
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, warehouse, deliver):
+    for poll in range(3):
+        inbox = deliver(paris_records=[paris_record(poll, poll, poll // 2, duedate=f"{DAY}T00:00:00Z")]).folder
+    job = DistinctReports(warehouse)
+    query = job.start(Dataset(spark, inbox, streaming=True, batch_bytes=1).network_records(PARIS), availableNow=True)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert_same_rows(job.result(), [("PARIS-1", at(), 0), ("PARIS-1", at(), 1)])
+
+
 def test_a_city_leaves_the_board_with_its_last_station(spark, warehouse, deliver):
     cities = [("7", "Sept", 1, DAY)]
     streams = deliver(paris_records=[paris_record(1, 1, 4, code_insee_commune="7")], city_history=cities)
