@@ -34,7 +34,8 @@ def capacity_mismatch(statement_history: DataFrame, station_history: DataFrame)
 def availability_anomalies(statement_history: DataFrame, threshold: float = 5, min_statements: int = 10) -> DataFrame:
     """The bike counts more than ``threshold`` median absolute deviations (of at least 1) from their station's median.
 
-    Medians are used because the outliers themselves would distort a mean.
+    Medians are used because the outliers themselves would distort a mean. They are exact: a station's array holds one
+    count per calendar day at most, however large the table is.
     """
     bikes = F.col("bicycle_available")
     series = (

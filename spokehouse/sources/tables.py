@@ -26,8 +26,6 @@ from spokehouse.scratch import cached, scratch_folder
 # Spark empties an unpartitioned table before it overwrites it, so an undated table gets one constant partition.
 _EDITION, _CURRENT = "edition", "current"
 _DROPPED_MARK, _BUCKETS_MARK = "_DROPPED", "_BUCKETS_"
-# A task writes one file for each day that it holds. Up to this many are cheaper than regrouping the rows by day.
-_FEW_DAYS = 7
 
 
 def _quoted(text: str) -> str:
@@ -42,6 +40,11 @@ class Batch:
     days: list[dt.date]
     n_rows: int
 
+    @property
+    def spans_many_days(self) -> bool:
+        """A task writes one file for each day that it holds. Up to a week's worth is cheaper than regrouping by day."""
+        return len(self.days) > 7
+
 
 class StoredTable:
     """An external table, partitioned by day if it has one. Get it from :meth:`Database.table`."""
@@ -100,7 +103,7 @@ class StoredTable:
         batch = self.checked(rows, allow_repeats=True)
         if batch.n_rows:
             newest = latest_per_key(self.rivals(batch).unionByName(batch.rows), self.spec.key, order)
-            self._write(newest, overwrite=True, regroup=len(batch.days) > _FEW_DAYS)
+            self._write(newest, overwrite=True, regroup=batch.spans_many_days)
         return batch.days
 
     def insert_missing(self, rows: DataFrame) -> list[dt.date]:
@@ -115,7 +118,7 @@ class StoredTable:
             # Appending to the folder of a dropped day would bring its old rows back.
             self.replace_partitions(stored.unionByName(missing))
         elif batch.n_rows:
-            self._write(missing, overwrite=False, regroup=len(batch.days) > _FEW_DAYS)
+            self._write(missing, overwrite=False, regroup=batch.spans_many_days)
         return batch.days
 
     def checked(
@@ -149,6 +152,10 @@ class StoredTable:
         if batch.n_rows:
             self.replace_partitions(merge_rows(self.rivals(batch), batch.rows, self.spec.key))
 
+    def log(self, batch: Batch) -> None:
+        """Append a batch without looking at the stored rows, to a table whose readers cope with copies."""
+        self._write(batch.rows, overwrite=False, regroup=batch.spans_many_days)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be valid and new, such as a copy of another table."""
         self._write(rows, overwrite=False)

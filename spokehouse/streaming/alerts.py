@@ -21,7 +21,7 @@ STILL_OPEN = dt.date(9999, 12, 31)
 
 def _timeline_table(name: str, **values: str) -> TableSpec:
     columns = {"station_id": "string", "fetched_at": "timestamp_ntz", "record_id": "bigint", **values, "day": "date"}
-    return TableSpec(name, columns, key=("station_id", "fetched_at", "day"), day_column="day")
+    return TableSpec(name, columns, key=("station_id", "record_id", "day"), day_column="day")
 
 
 def _stretch_table(name: str, start: str, **values: str) -> TableSpec:
@@ -30,7 +30,7 @@ def _stretch_table(name: str, start: str, **values: str) -> TableSpec:
 
 
 class _TimelineAlerts(StreamJob):
-    """Keeps a table of stretches in step with a table of readings.
+    """Keeps a table of stretches in step with a log of records, in which a repeated record does no harm.
 
     Stretches are filed under the day on which they ended. A micro-batch can only change those that end on or after
     its earliest day, so just these are recomputed. The stretches that reach back before that day stand in for all
@@ -62,14 +62,16 @@ class _TimelineAlerts(StreamJob):
         return known.withColumn("day", day_of("fetched_at")).select(*self.timeline_spec.columns)
 
     def apply(self, batch: DataFrame) -> None:
-        days = self.timeline.upsert_newest(batch, order=["record_id"])
-        if not days:
+        arrived = self.timeline.checked(batch, allow_repeats=True)
+        if not arrived.n_rows:
             return
-        since = days[0]
+        self.timeline.log(arrived)
+        since = arrived.days[0]
         outdated = self.stretches.read().where((F.col("closed_on") >= since) & (F.col("status") != WITHDRAWN))
         earlier = self._opening_readings(outdated).where(day_of("fetched_at") < since)
-        recent = self.timeline.read().where(F.col("day") >= since).select(*earlier.columns)
-        readings = Timelines.of(recent.unionByName(earlier), key=["station_id"], order=["fetched_at"])
+        recent = self.timeline.read().where(F.col("day") >= since).drop("day")
+        records = recent.unionByName(earlier, allowMissingColumns=True)
+        readings = Timelines.of(records, key=["station_id"], order=["fetched_at"]).last_by("record_id")
         current = self._detect(readings).withColumns(
             {
                 "status": F.when(F.col("is_alert"), RAISED).otherwise(WATCHED),
