@@ -1,11 +1,12 @@
 """The command line, from downloads to reports. The feeds are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from spokehouse import cli
-from spokehouse.catalog import QUERIES
+from spokehouse.catalog import QUERIES, purpose
 from spokehouse.schemas import STATION_FACTS, STATION_HISTORY
 from tests.helpers import assert_matches_sql, day, frame
 
@@ -72,3 +73,9 @@ def test_queries_can_be_listed_and_run(spark, command, odd_dir, tmp_path):
     assert [line.split()[0] for line in command("list").splitlines()] == list(QUERIES)
     command("run", "city_capacity", "--data", odd_dir, "--output", tmp_path / "result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), QUERIES["city_capacity"], odd_dir)
+
+
+def test_the_list_in_the_documentation_is_current():
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    rows = [line for line in documented.splitlines() if line.startswith("| `")]
+    assert rows == [f"| `{name}` | {purpose(query)} |" for name, query in QUERIES.items()]

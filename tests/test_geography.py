@@ -105,6 +105,7 @@ def test_city_suggestions(spark):
     def fold(name):
         return "".join(c for c in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(c)[0] in "LN")
 
+    # The names and their misspellings are made up for the test.
     long_name = "Saint-" + "abcdefg" * 60
     names = ["Rezé", "Reze", "Rezo", "Saint-Denis", "SAINT DENIS", "Œuf", "Y", "---", "", None, long_name, "서울"]
     cities = [(f"{index % 7}", name, 1, day(index // 7 + index % 2 * 2)) for index, name in enumerate(names)]

@@ -1,4 +1,4 @@
-"""Proposed city codes and positions, against results worked out by hand."""
+"""Proposed city codes and positions, against results worked out by hand. The faults are made up for the tests."""
 
 from spokehouse.quality.repairs import repair_city_codes, repair_positions
 from spokehouse.schemas import CITY_HISTORY
