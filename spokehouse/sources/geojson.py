@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import files
 from spokehouse.functions.json_values import STRICT_JSON
-from spokehouse.operators.keyed import lookup
+from spokehouse.operators.keyed import lookup, spread
 from spokehouse.operators.running import with_rank
 from spokehouse.schemas import empty_frame
 from spokehouse.scratch import materialize
@@ -63,10 +63,9 @@ def write_city_maps(stations: DataFrame, folder: str) -> int:
     code = F.col("city_code")
     stem = F.when(code.rlike(r"\A[0-9A-Za-z]{1,32}\z"), code).otherwise(F.sha2(code, 256))
     return (
-        blocks.unionByName(exported_before, allowMissingColumns=True)
-        .repartition(code)
+        spread(blocks.unionByName(exported_before, allowMissingColumns=True).withColumn("stem", stem), ["stem"])
         .sortWithinPartitions(code, "block")
-        .select(stem.alias("stem"), code, "text")
+        .select("stem", code, "text")
         .mapInArrow(_document_writer(files.uri(spark, folder)), "city_code string")
         .count()
     )
