@@ -50,3 +50,11 @@ def touch(spark: SparkSession, path: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that does not exist yet, on the same file system."""
+    file_system, target = locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(locate(spark, path)[1], target):
+        raise OSError(f"{path} could not be moved to {new_path}")

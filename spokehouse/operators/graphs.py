@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import lookup
-from spokehouse.scratch import materialize
+from spokehouse.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        edges = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        remaining = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        discard(edges)
+        edges = remaining
 
     labels = merges.pop()
     for leaders in reversed(merges):
@@ -55,12 +57,13 @@ def tree_roots(links: DataFrame) -> DataFrame:
     # A node that has gone fewer links than the stride has run out of them.
     while not reached.where(F.col("depth") == stride).isEmpty():
         onward = reached.toDF("root", "_further_root", "_further_depth")
-        reached = materialize(
+        further = materialize(
             lookup(reached, onward, ["root"]).select(
                 "node",
                 F.coalesce("_further_root", "root").alias("root"),
                 (F.col("depth") + F.zeroifnull("_further_depth")).alias("depth"),
             )
         )
-        stride *= 2
+        discard(reached)
+        reached, stride = further, stride * 2
     return reached

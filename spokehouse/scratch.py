@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import files
 
+# The scratch folders that this run has made, and the one behind each materialized frame.
+_own_folders: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,14 +33,29 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, folder = files.locate(spark, f"{_shared_root(spark)}/spokehouse-{uuid.uuid4().hex}")
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
-    return file_system.makeQualified(folder).toString()
+    path = file_system.makeQualified(folder).toString()
+    _own_folders.add(path)
+    return path
+
+
+def is_scratch(folder: str) -> bool:
+    """Whether this run made a folder with :func:`scratch_folder`. Nothing outside such folders is ever removed."""
+    return folder in _own_folders
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back: this cuts their lineage and tells Spark their true size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(f"{folder}/rows"))
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the scratch table behind a result of :func:`materialize`, once nothing will read it again."""
+    file_system, folder = files.locate(stored.sparkSession, _folder_of.pop(stored))
+    file_system.delete(folder, True)
 
 
 @contextmanager
@@ -45,3 +65,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark free each action's shuffle files as it ends, not at some later garbage collection.
+
+    This suits a chain of steps that each materialize their result: its disk use is then that of the largest step.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
