@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ from spokehouse.functions.times import today
 from spokehouse.operators.keyed import lookup
 from spokehouse.schemas import TableSpec
 
+UNREADABLE = "_unreadable"
+
+
+class Cell(NamedTuple):
+    """The least part of a table that is read or rewritten. The day or shard is ``None`` if the table has none."""
+
+    day: dt.date | None
+    shard: int | None = None
+
 
 class BatchRejected(ValueError):
     """A batch breaks a rule of its table. None of it has been written."""
@@ -26,54 +37,71 @@ class BatchRejected(ValueError):
 def conform(rows: DataFrame, spec: TableSpec, run_date: dt.date | None = None) -> DataFrame:
     """Match columns by name in any letter case, convert them to the table's types and put them in its order.
 
-    A column that defaults to the run date may be omitted. An explicit null gets no default.
+    A column that defaults to the run date may be omitted. An explicit null gets no default. A count with a fraction is
+    rounded, halves away from zero, and NaN is null. If any type differs, a last column ``UNREADABLE`` names the first
+    value of each row that could not be converted, for :func:`validate` to find.
     """
-    if rows.dtypes == list(spec.columns.items()):
+    if [column for column in rows.dtypes if column[0] != UNREADABLE] == list(spec.columns.items()):
         return rows
     given_types = {name.lower(): data_type for name, data_type in rows.dtypes}
-
-    def value(name: str, data_type: str) -> Column:
+    values, failures = [], []
+    for name, data_type in spec.columns.items():
+        given, given_type = F.col(name), given_types.get(name, data_type)
         if name not in given_types:
-            if name in spec.defaults_to_run_date:
-                return F.lit(run_date or today())
-            raise BatchRejected(spec.name, f"column {name} is missing")
-        if (given_types[name], data_type) == ("string", "int"):
-            return F.col(name).cast(WHOLE_NUMBER).cast("int")
-        return F.col(name).cast(data_type)
-
-    return rows.select(*(value(name, data_type).alias(name) for name, data_type in spec.columns.items()))
-
-
-def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` holds no ``id`` of the parent table."""
+            if name not in spec.defaults_to_run_date:
+                raise BatchRejected(spec.name, f"column {name} is missing")
+            given = F.lit(run_date or today())
+        if given_type == data_type:
+            values.append(given.alias(name))
+            continue
+        if data_type == "int" and given_type in ("float", "double"):
+            given = F.nanvl(given, F.lit(None))
+        value = (given.try_cast(WHOLE_NUMBER) if data_type == "int" else given).try_cast(data_type)
+        values.append(value.alias(name))
+        failures.append(F.when(given.isNotNull() & value.isNull(), name))
+    try:
+        return rows.select(*values, *([F.coalesce(*failures).alias(UNREADABLE)] if failures else []))
+    except AnalysisException as mismatch:
+        raise BatchRejected(spec.name, str(mismatch).splitlines()[0]) from mismatch
+
+
+def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, flag: str, may_be_hot: bool = True) -> DataFrame:
+    """Add ``flag``: whether ``column`` holds no ``id`` of the parent table.
+
+    Ids that cannot be hot get a plain join, which can use the buckets of both sides.
+    """
     known = parent.select(F.col("id").alias(column), F.lit(True).alias("_known"))
-    return lookup(rows, known, [column]).withColumn(flag, F.isnull("_known")).drop("_known")
+    matched = lookup(rows, known, [column]) if may_be_hot else rows.join(known, column, "left")
+    return matched.withColumn(flag, F.isnull("_known")).drop("_known")
 
 
 def validate(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], allow_repeats: bool = False
-) -> dict[dt.date | None, int]:
-    """Check all rules in one query, and return the number of rows per day (under ``None`` for an undated table).
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], shard: Column, allow_repeats: bool = False
+) -> dict[Cell, int]:
+    """Check conformed rows against all rules in one query, and return their number per day and ``shard``.
 
     ``parents`` holds the parent table of each foreign-key column that is to be checked. ``allow_repeats`` is for
     callers that go on to keep one row per key; it spares the check its shuffle.
     """
-    null_flags = {f"_null_{name}": name for name in spec.required}
-    faults = {f"null {name}": F.col(flag) for flag, name in null_flags.items()}
-    keys = rows.withColumns({"_rows": F.lit(1), **{flag: F.isnull(name) for flag, name in null_flags.items()}})
+    row_faults = {f"null {name}": F.isnull(name) for name in spec.required}
+    if UNREADABLE in rows.columns:
+        row_faults |= {f"unreadable {name}": F.col(UNREADABLE) == name for name in spec.columns}
+    faults = {label: F.col(label) for label in row_faults}
+    keys = rows.withColumns({"_rows": F.lit(1), **row_faults})
     if not allow_repeats:
-        any_null = (F.bool_or(flag).alias(flag) for flag in null_flags)
-        keys = keys.groupBy(*spec.key).agg(F.count("*").alias("_rows"), *any_null)
+        in_any_row = (F.bool_or(label).alias(label) for label in row_faults)
+        keys = keys.groupBy(*spec.key).agg(F.count("*").alias("_rows"), *in_any_row)
         faults["more than one row"] = F.col("_rows") > 1
     for column, parent in parents.items():
-        keys = flag_orphans(keys, column, parent, f"_orphan_{column}")
+        keys = flag_orphans(keys, column, parent, f"_orphan_{column}", may_be_hot=column != spec.bucket_column)
         faults[f"unknown {column}"] = F.col(f"_orphan_{column}")
 
     day = F.col(spec.day_column) if spec.day_column else F.lit(None).cast("date")
     counts = [F.count_if(fault).alias(label) for label, fault in faults.items()]
-    per_day = keys.groupBy(day.alias("_day")).agg(F.sum("_rows").alias("n_rows"), *counts).collect()
+    by_cell = keys.groupBy(day.alias("_day"), shard.alias("_shard"))
+    cells = by_cell.agg(F.sum("_rows").alias("n_rows"), *counts).collect()
 
-    totals = {label: sum(summary[label] for summary in per_day) for label in faults}
+    totals = {label: sum(summary[label] for summary in cells) for label in faults}
     if any(totals.values()):
         raise BatchRejected(spec.name, "; ".join(f"{n} key(s) with {label}" for label, n in totals.items() if n))
-    return {summary["_day"]: summary.n_rows for summary in per_day}
+    return {Cell(summary["_day"], summary["_shard"]): summary.n_rows for summary in cells}

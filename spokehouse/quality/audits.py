@@ -16,7 +16,7 @@ from spokehouse.schemas import STATION_FACTS
 
 def orphan_facts(facts: DataFrame, station_dim: DataFrame, city_dim: DataFrame) -> DataFrame:
     """The facts whose station or city is missing from its dimension."""
-    flagged = flag_orphans(facts, "station_id", station_dim, "missing_station")
+    flagged = flag_orphans(facts, "station_id", station_dim, "missing_station", may_be_hot=False)
     flagged = flag_orphans(flagged, "city_id", city_dim, "missing_city")
     orphans = flagged.where(F.col("missing_station") | F.col("missing_city"))
     return orphans.select(*STATION_FACTS.key, "missing_station", "missing_city")

@@ -29,7 +29,13 @@ class TableSpec:
     day_column: str | None = None
     """The date column that partitions the table. It is part of the key."""
     bucket_column: str | None = None
-    """The id by which the table is bucketed if its database has buckets. No id may have many rows in a day."""
+    """The id by which the table is bucketed or sharded, if it is."""
+    shards: int | None = None
+    """The number of partitions per day by a hash of that id, unless the database sets it. Batches touch only theirs."""
+    bucketed: bool = True
+    """Off for a table that is only ever sharded, because one id can have many rows in it."""
+    split_by: str | None = None
+    """A further partition column with a few plain words as values, for a table that is only appended to."""
     not_null: tuple[str, ...] = ()
     """Required columns besides the key."""
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)

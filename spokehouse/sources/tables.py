@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from spokehouse import files
 from spokehouse.functions.times import is_one_of
-from spokehouse.operators.constraints import conform, validate
+from spokehouse.operators.constraints import UNREADABLE, Cell, conform, validate
 from spokehouse.operators.keyed import latest_per_key, merge_rows, never_broadcast
 from spokehouse.schemas import TableSpec, ddl, empty_frame
-from spokehouse.scratch import cached, scratch_folder
+from spokehouse.scratch import cached, is_scratch, materialize, scratch_folder
 
 # Spark empties an unpartitioned table before it overwrites it, so an undated table gets one constant partition.
 _EDITION, _CURRENT = "edition", "current"
-_DROPPED_MARK, _BUCKETS_MARK = "_DROPPED", "_BUCKETS_"
+_SHARD = "shard"
 
 
 def _quoted(text: str) -> str:
@@ -37,43 +38,62 @@ class Batch:
     """Rows that have passed a table's rules."""
 
     rows: DataFrame
-    days: list[dt.date]
-    n_rows: int
+    sizes: Mapping[Cell, int]
 
     @property
-    def spans_many_days(self) -> bool:
-        """A task writes one file for each day that it holds. Up to a week's worth is cheaper than regrouping by day."""
-        return len(self.days) > 7
+    def days(self) -> list[dt.date]:
+        return sorted({cell.day for cell in self.sizes if cell.day})
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.sizes.values())
+
+    @property
+    def is_scattered(self) -> bool:
+        """A task writes one file for each partition that it holds. A few are cheaper than regrouping the rows."""
+        return len(self.sizes) > 7
 
 
 class StoredTable:
     """An external table, partitioned by day if it has one. Get it from :meth:`Database.table`."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, identifier: str, location: str, buckets: int | None):
-        self.spark = spark
+    def __init__(self, database: Database, spec: TableSpec):
+        self.database = database
+        self.spark = database.spark
         self.spec = spec
-        self.identifier = identifier
-        self.location = location
+        self.identifier = f"`{database.name}`.`{spec.name}`"
+        self.location = f"{database.location}/{spec.name}"
+        self.shards = (database.shards or spec.shards) if spec.bucket_column else None
+        self._buckets = database.buckets if spec.bucket_column and spec.bucketed else None
         self._partition = spec.day_column or _EDITION
-        self._buckets = buckets if spec.bucket_column else None
+        self._levels = list(filter(None, [self._partition, spec.split_by, self.shards and _SHARD]))
 
     def create(self) -> None:
         """Create the table if absent, and make the partitions in its folder known to the catalog."""
-        columns = {self._partition: "string", **self.spec.columns}
+        columns = {**dict.fromkeys(self._levels, "string"), **self.spec.columns}
         bucketing = f"CLUSTERED BY ({self.spec.bucket_column}) INTO {self._buckets} BUCKETS" if self._buckets else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition}) "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._levels)}) "
             f"{bucketing} LOCATION {_quoted(self.location)}"
         )
-        folders = files.sizes(self.spark, self.location, f"{self._partition}=*")
-        if live := {folder.partition("=")[2] for folder in folders} - self._dropped():
-            clauses = " ".join(map(self._partition_clause, sorted(live)))
+        if folders := files.sizes(self.spark, self.location, self._any_partition()):
+            clauses = " ".join(map(_partition_clause, folders))
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {clauses}")
 
     def days(self) -> list[dt.date]:
         """The stored days in ascending order, from the catalog alone."""
-        return sorted(map(dt.date.fromisoformat, self._partitions()))
+        return sorted({cell.day for cell in self._partitions().values()})
+
+    def data_files(self) -> dict[str, Cell]:
+        """Where each file lies, by its path within the table. Every write gives its files new names."""
+        paths = files.sizes(self.spark, self.location, f"{self._any_partition()}/[^_.]*")
+        return {path: self._cell(path) for path in paths}
+
+    def shard(self) -> Column:
+        """The shard of a row; null in a table without shards."""
+        number = F.pmod(F.xxhash64(self.spec.bucket_column), F.lit(self.shards)) if self.shards else F.lit(None)
+        return number.cast("int")
 
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All rows, or only the partitions of some days. An undated table is always read whole."""
@@ -98,13 +118,13 @@ class StoredTable:
             self.merge(batch)
         return batch.days
 
-    def upsert_newest(self, rows: DataFrame, order: Sequence[str]) -> list[dt.date]:
-        """Keep the row with the greatest ``order`` of each key, be it new or stored; return the days touched."""
+    def upsert_newest(self, rows: DataFrame, order: Sequence[str]) -> Batch:
+        """Keep the row with the greatest ``order`` of each key, be it new or stored; return the checked batch."""
         batch = self.checked(rows, allow_repeats=True)
         if batch.n_rows:
             newest = latest_per_key(self.rivals(batch).unionByName(batch.rows), self.spec.key, order)
-            self._write(newest, overwrite=True, regroup=batch.spans_many_days)
-        return batch.days
+            self._write(newest, overwrite=True, regroup=batch.is_scattered)
+        return batch
 
     def insert_missing(self, rows: DataFrame) -> list[dt.date]:
         """Append, once each, the rows whose key is not stored yet; return the batch's days.
@@ -112,13 +132,7 @@ class StoredTable:
         Rows with the same key must be copies.
         """
         batch = self.checked(rows, allow_repeats=True)
-        stored = self.rivals(batch)
-        missing = batch.rows.distinct().join(never_broadcast(stored), list(self.spec.key), "left_anti")
-        if self._dropped() & {day.isoformat() for day in batch.days}:
-            # Appending to the folder of a dropped day would bring its old rows back.
-            self.replace_partitions(stored.unionByName(missing))
-        elif batch.n_rows:
-            self._write(missing, overwrite=False, regroup=batch.spans_many_days)
+        self.add_missing(batch)
         return batch.days
 
     def checked(
@@ -135,26 +149,44 @@ class StoredTable:
         rows are computed again when they are written, so cache costly ones.
         """
         conformed = conform(rows, self.spec, run_date)
-        per_day = validate(conformed, self.spec, parents or {}, allow_repeats)
-        return Batch(conformed, sorted(filter(None, per_day)), sum(per_day.values()))
+        sizes = validate(conformed, self.spec, parents or {}, self.shard(), allow_repeats)
+        return Batch(conformed.drop(UNREADABLE), sizes)
 
     def rivals(self, batch: Batch) -> DataFrame:
         """The stored rows that can share a key with a batch.
 
         Spark carries the filter on their days over to the batch, so its rows of new days take no part in a join.
         """
+        return self.read_cells(lambda cell: cell in batch.sizes)
+
+    def read_cells(self, is_wanted: Callable[[Cell], bool]) -> DataFrame:
+        """The rows of some days and shards. No file of any other is opened."""
+        cells = set(filter(is_wanted, self._partitions().values()))
+        if not cells:
+            return empty_frame(self.spark, self.spec.columns)
+        days = {cell.day for cell in cells}
+        if not self.shards:
+            return self.read(days)
+        listed = ", ".join(f"'{cell.day or _CURRENT}/{cell.shard}'" for cell in cells)
+        rows = self.spark.table(self.identifier).where(f"concat({self._partition}, '/', {_SHARD}) IN ({listed})")
         if self.spec.day_column:
-            return self.read(set(batch.days) & set(self.days()))
-        return self.read() if self._partitions() else empty_frame(self.spark, self.spec.columns)
+            rows = rows.where(is_one_of(self.spec.day_column, days))
+        return rows.select(*self.spec.columns)
 
     def merge(self, batch: Batch) -> None:
         """The writing half of :meth:`upsert`."""
         if batch.n_rows:
             self.replace_partitions(merge_rows(self.rivals(batch), batch.rows, self.spec.key))
 
+    def add_missing(self, batch: Batch) -> None:
+        """The writing half of :meth:`insert_missing`."""
+        if batch.n_rows:
+            missing = batch.rows.distinct().join(never_broadcast(self.rivals(batch)), list(self.spec.key), "left_anti")
+            self._write(missing, overwrite=False, regroup=batch.is_scattered)
+
     def log(self, batch: Batch) -> None:
         """Append a batch without looking at the stored rows, to a table whose readers cope with copies."""
-        self._write(batch.rows, overwrite=False, regroup=batch.spans_many_days)
+        self._write(batch.rows, overwrite=False, regroup=batch.is_scattered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be valid and new, such as a copy of another table."""
@@ -168,81 +200,124 @@ class StoredTable:
         """Rewrite some days, or all, as few well-sized files. Frequent appends leave many small ones."""
         self.replace_partitions(self.read(days))
 
+    def rewrite(self, rows: DataFrame, days: Sequence[dt.date] | None = None) -> None:
+        """Make rows the whole content of some days, or of the table, even where that leaves a partition empty."""
+        kept = self.checked(materialize(rows), allow_repeats=True)
+        self.replace_partitions(kept.rows)
+        self._drop(lambda cell: (days is None or cell.day in days) and cell not in kept.sizes)
+
     def drop_days(self, days: Sequence[dt.date]) -> None:
-        """Drop whole days from the table.
+        """Take whole days out of the table and out of its folder. See :meth:`Database.retire` for their files."""
+        self._drop(lambda cell: cell.day in days)
 
-        As with any external table the files stay. Their folders are marked, so that they are not picked up again
-        and the owner of the storage can tell what to reclaim.
-        """
-        if not days:
-            return
-        for day in days:
-            files.touch(self.spark, f"{self.location}/{self._partition}={day}/{_DROPPED_MARK}")
-        clauses = ", ".join(self._partition_clause(day.isoformat()) for day in days)
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clauses}")
+    def marks(self) -> list[str]:
+        """What :meth:`mark` has noted since an undated table without shards was last replaced."""
+        found = files.sizes(self.spark, f"{self.location}/{_EDITION}={_CURRENT}", "_MARK_*")
+        return [name.removeprefix("_MARK_") for name in found]
+
+    def mark(self, note: str) -> None:
+        files.touch(self.spark, f"{self.location}/{_EDITION}={_CURRENT}/_MARK_{note}")
 
-    def _partitions(self) -> set[str]:
-        return {name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+    def _drop(self, is_dropped: Callable[[Cell], bool]) -> None:
+        if names := [name for name, cell in self._partitions().items() if is_dropped(cell)]:
+            self.database.retire([f"{self.spec.name}/{name}" for name in names])
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {', '.join(map(_partition_clause, names))}")
 
-    def _dropped(self) -> set[str]:
-        marks = files.sizes(self.spark, self.location, f"{self._partition}=*/{_DROPPED_MARK}")
-        return {mark.partition("/")[0].partition("=")[2] for mark in marks}
+    def _partitions(self) -> dict[str, Cell]:
+        return {name: self._cell(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
 
-    def _partition_clause(self, value: str) -> str:
-        return f"PARTITION ({self._partition} = {_quoted(value)})"
+    def _any_partition(self) -> str:
+        return "/".join(f"{level}=*" for level in self._levels)
+
+    def _cell(self, path: str) -> Cell:
+        values = _partition_values(path)
+        day = dt.date.fromisoformat(values[self.spec.day_column]) if self.spec.day_column else None
+        return Cell(day, int(values[_SHARD]) if self.shards else None)
 
     def _write(self, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
-        # An insert matches columns by position, and the partition column comes last.
-        values = [name for name in self.spec.columns if name != self._partition]
-        laid_out = rows.select(*values, self.spec.day_column or F.lit(_CURRENT))
+        # An insert matches columns by position, and the partition columns come last.
+        values = [name for name in self.spec.columns if name not in self._levels]
+        derived = {_EDITION: F.lit(_CURRENT), _SHARD: self.shard().cast("string")}
+        laid_out = rows.select(*values, *(derived.get(level, F.col(level)).alias(level) for level in self._levels))
         if self._buckets:
-            # One task per bucket writes one file per bucket and day.
+            # One task per bucket writes one file per bucket and partition.
             laid_out = laid_out.repartition(self._buckets, self.spec.bucket_column)
         elif regroup:
-            # Rebalancing gives few, well-sized files per day, yet spreads a large day over many tasks.
-            laid_out = laid_out.hint("rebalance", *([self.spec.day_column] if self.spec.day_column else self.spec.key))
+            # Rebalancing gives few, well-sized files per partition, yet spreads a large one over many tasks.
+            laid_out = laid_out.hint("rebalance", *(self.spec.key if self._levels == [_EDITION] else self._levels))
         laid_out.write.insertInto(self.identifier, overwrite=overwrite)
 
 
+def _partition_values(path: str) -> dict[str, str]:
+    return dict(level.split("=") for level in path.split("/") if "=" in level)
+
+
+def _partition_clause(name: str) -> str:
+    return f"PARTITION ({', '.join(f'{level} = {_quoted(value)}' for level, value in _partition_values(name).items())})"
+
+
 class Database:
     """The tables under one folder. Without a ``name``, their catalog database is named after the folder.
 
     ``buckets`` divides the station tables into that many buckets by station id, and the city tables by city id. Joins,
-    aggregates and windows by those ids then need no shuffle. The number can only be chosen while the folder has no
-    tables, and is remembered there.
+    aggregates and windows by those ids then need no shuffle. ``shards`` divides each of their days into that many
+    partitions by the same ids, so that a small batch rewrites only its own. Both numbers can only be chosen while the
+    folder has no tables, and are remembered there.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str | None = None,
+        buckets: int | None = None,
+        shards: int | None = None,
+    ):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name or f"spokehouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._tables: dict[str, StoredTable] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.location)}")
-        self.buckets = self._settle_buckets(buckets)
+        self.buckets = self._settle("buckets", buckets)
+        self.shards = self._settle("shards", shards)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Self:
+    def in_scratch(cls, spark: SparkSession, shards: int | None = None) -> Self:
         """A new, empty database that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), shards=shards)
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table, creating it empty if it is absent."""
         if spec.name not in self._tables:
-            identifier = f"`{self.name}`.`{spec.name}`"
-            table = StoredTable(self.spark, spec, identifier, f"{self.location}/{spec.name}", self.buckets)
+            table = StoredTable(self, spec)
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
-    def _settle_buckets(self, wanted: int | None) -> int | None:
-        marks = files.sizes(self.spark, self.location, f"{_BUCKETS_MARK}*")
-        remembered = next((int(mark.removeprefix(_BUCKETS_MARK)) for mark in marks), None)
+    def retire(self, folders: Iterable[str]) -> None:
+        """Take folders within the database out of use.
+
+        In a scratch database, which this run made itself, they are removed. Any other belongs to its owner: there they
+        move to ``_dropped``, from where they can be restored or reclaimed.
+        """
+        archive = f"{self.location}/_dropped/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        for folder in folders:
+            file_system, path = files.locate(self.spark, f"{self.location}/{folder}")
+            if is_scratch(self.location):
+                file_system.delete(path, True)
+            elif file_system.exists(path):
+                files.move(self.spark, f"{self.location}/{folder}", f"{archive}/{folder}")
+
+    def _settle(self, setting: str, wanted: int | None) -> int | None:
+        prefix = f"_{setting.upper()}_"
+        marks = files.sizes(self.spark, self.location, f"{prefix}*")
+        remembered = next((int(mark.removeprefix(prefix)) for mark in marks), None)
         if wanted in (None, remembered):
             return remembered
         if wanted < 1:
-            raise ValueError("the number of buckets must be positive")
+            raise ValueError(f"the number of {setting} must be positive")
         has_tables = any(not table.isTemporary for table in self.spark.catalog.listTables(self.name))
-        if has_tables or files.sizes(self.spark, self.location, "*"):
-            raise ValueError(f"{self.location} is in use, so its number of buckets cannot be changed")
-        files.touch(self.spark, f"{self.location}/{_BUCKETS_MARK}{wanted}")
+        if has_tables or files.sizes(self.spark, self.location, "[^_.]*"):
+            raise ValueError(f"{self.location} is in use, so its number of {setting} cannot be changed")
+        files.touch(self.spark, f"{self.location}/{prefix}{wanted}")
         return wanted
