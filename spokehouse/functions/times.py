@@ -65,11 +65,6 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("bigint")
 
 
-def minute_number(timestamp: Column | str) -> Column:
-    """Whole minutes since the start of 1970."""
-    return (F.unix_date(day_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)) * 60 + F.minute(timestamp)
-
-
 def snapshot_label(day: Column | str) -> Column:
     """A day as yyyy-MM-dd text."""
     return _column(day).cast("string")

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import union_all
-from spokehouse.operators.skew import Part, split_hot_keys
-from spokehouse.scratch import materialize
+from spokehouse.operators.skew import Part, in_slices, split_hot_keys
 
 Order = Sequence[Column | str]
 
@@ -32,7 +31,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) ->
 def with_max_before(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the group's earlier rows, null for its first.
 
-    Rows that tie in ``order`` must be copies. They may come back as one row.
+    Rows that tie in ``order`` must be copies. All come back, and each counts as earlier than the next.
     """
     scanned = _scan(rows, group, order, F.max, value)
     return scanned.withColumn(name, F.greatest("_inside", "_carried")).drop("_inside", "_carried")
@@ -50,9 +49,7 @@ def _scan(
     def of_part(part: Part) -> DataFrame:
         if not part.is_hot:
             return part.rows.withColumns({"_inside": inside(), "_carried": F.lit(None)})
-        # Range boundaries come from a sample, so the slices are written down before they are read twice.
-        in_ranges = part.rows.distinct().repartitionByRange(*group, *order)
-        sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+        sliced = in_slices(part.rows, group, order)
         carried = (
             sliced.groupBy(*group, "_slice")
             .agg(aggregate(value).alias("_carried"))

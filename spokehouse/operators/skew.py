@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.scratch import materialize
+
 HOT_KEY_ROWS = "spark.spokehouse.hotKeyRows"
 """The session setting for the number of rows above which a key is hot."""
 
@@ -46,3 +48,9 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[Part]:
         return [Part(rows, is_hot=True)]
     is_hot = fingerprint.isin([hot.fingerprint for hot in hot_keys])
     return [Part(rows.where(~is_hot), is_hot=False), Part(rows.where(is_hot), is_hot=True)]
+
+
+def in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_slice``, which cuts each key's rows into consecutive stretches of ``order`` with about as many rows."""
+    # Range boundaries come from a sample, so the slices are written down before they are read twice.
+    return materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))

@@ -1,7 +1,7 @@
 """Operators along each key's timeline: the last row per instant, adjacent rows, and runs of one state.
 
 The timeline of an ordinary key is one window partition, and a chain of operators shares one shuffle and one sort.
-That of a hot key is cut into minutes, which are joined up through the few rows at their edges.
+That of a hot key is cut into slices of about equally many rows, which are joined up through the rows at their edges.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import hours, minute_number
+from spokehouse.functions.times import hours
 from spokehouse.operators.keyed import latest_per_key, union_all
-from spokehouse.operators.skew import Part, split_hot_keys
+from spokehouse.operators.skew import Part, in_slices, split_hot_keys
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class Timelines:
         return Window.partitionBy(*self.key, *slices).orderBy(*self.order)
 
     def _sliced(self, part: Part) -> DataFrame:
-        return part.rows.withColumn("_slice", minute_number(self.order[0]))
+        return in_slices(part.rows, self.key, self.order)
 
     def _runs_within(self, rows: DataFrame, head_size: int, *slices: str) -> DataFrame:
         """Runs cut at the ends of slices. ``_position`` is where each starts; a slice's last has no ``ended_at``."""
