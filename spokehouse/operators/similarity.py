@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.keyed import lookup, never_broadcast, spread
+from spokehouse.operators.keyed import lookup, never_broadcast, spread, union_all
+from spokehouse.scratch import materialize
 
 DIRECT_LIMIT = 32
 _SEGMENTS = {1: 16, 2: 8}
+# Up to this length, a part has few enough ways of losing two characters to list them all.
+_SHORT_PART = 16
 
 
 def similar_names(
@@ -20,60 +23,101 @@ def similar_names(
     """Every distinct pair of a left and a right ``name`` at most ``max_edits`` (1 or 2) edits apart.
 
     The result has the ``within`` columns, which must be equal in a pair, ``left_name``, ``right_name`` and ``edits``.
+    """
+    candidates = candidate_pairs(left, right, max_edits, within, direct_limit)
+    measured = candidates.withColumn("edits", F.levenshtein("left_name", "right_name", max_edits))
+    return measured.where(F.col("edits") >= 0).distinct()
+
+
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, max_edits: int, within: Sequence[str] = (), direct_limit: int = DIRECT_LIMIT
+) -> DataFrame:
+    """The pairs that :func:`similar_names` compares. They include all that are close, some more than once.
 
-    Cut a right name into segments: k edits touch at most k of them, and the rest reappears unchanged in the left
-    name. Names are therefore joined on hashes of what remains when segments are blanked out. That misses no pair and
-    takes a fixed number of hashes per name, whatever its length. A ``within`` group with at most ``direct_limit``
-    right names skips the hashes, as comparing is cheaper there.
+    Names start in one bucket per ``within`` group. A bucket with more than ``direct_limit`` right names is split on
+    the *part* of its names in which they can still differ, at first all of it. Cut a right part into segments: k edits
+    touch at most k of them, and the rest reappears unchanged on the left. So each way of blanking out k segments gives
+    a smaller bucket, whose parts are the blanked text. Short parts are split a last time, by what remains when up to k
+    characters are deleted. Names that still share a bucket then are at most 2k edits apart.
     """
     if max_edits not in _SEGMENTS:
         raise ValueError("max_edits must be 1 or 2")
-    left = left.select(*within, F.col("name").alias("left_name")).distinct()
-    right = right.select(*within, F.col("name").alias("right_name")).distinct()
-    left_keys = _signatures(F.col("left_name"), max_edits, slack=max_edits)
-    right_keys = _signatures(F.col("right_name"), max_edits, slack=0)
-    if within:
-        groups = right.groupBy(*within).agg((F.count("*") <= direct_limit).alias("_is_small"))
-        left, right = (lookup(never_broadcast(names), groups, within, "inner") for names in (left, right))
-        left_keys, right_keys = (
-            F.when(F.col("_is_small"), F.array(F.lit(0))).otherwise(keys) for keys in (left_keys, right_keys)
+    bucket, part = [*within, "bucket"], F.col("part")
+    sides = [
+        names.select(*within, "name").distinct().withColumns({"bucket": F.lit(0).cast("bigint"), "part": F.col("name")})
+        for names in (left, right)
+    ]
+    pairs = []
+    while True:
+        sizes = sides[1].groupBy(*bucket).agg(F.count("*").alias("n_names"), F.max(F.length(part)).alias("longest"))
+        crowded = materialize(sizes.where((F.col("n_names") > direct_limit) & (F.col("longest") > 0)).drop("n_names"))
+        left_names, right_names = (
+            lookup(names, crowded, bucket, "left_anti").select(*bucket, F.col("name").alias(name))
+            for names, name in zip(sides, ("left_name", "right_name"))
         )
+        pairs.append(never_broadcast(left_names).join(right_names, bucket).drop("bucket"))
+        if crowded.isEmpty():
+            return union_all(pairs)
+        sides = [
+            _split(materialize(lookup(names, crowded, bucket, "inner")), within, max_edits, slack)
+            for names, slack in zip(sides, (max_edits, 0))
+        ]
+
+
+def _split(names: DataFrame, within: Sequence[str], max_edits: int, slack: int) -> DataFrame:
+    """Each name in the smaller buckets that its bucket is split into."""
 
-    left, right = (
-        spread(names).select(*within, name, F.explode(keys).alias("_signature"))
-        for names, name, keys in ((left, "left_name", left_keys), (right, "right_name", right_keys))
-    )
-    return (
-        never_broadcast(left)
-        .join(right, ["_signature", *within])
-        .select(*within, "left_name", "right_name", F.levenshtein("left_name", "right_name", max_edits).alias("edits"))
-        .where(F.col("edits") >= 0)
-        .distinct()
-    )
-
-
-def _signatures(name: Column, max_edits: int, slack: int) -> Column:
-    """A name's join keys, lined up with every right name that ``slack`` insertions or deletions could make of it."""
+    def entry(key: Sequence[Column], rest: Column) -> Column:
+        return F.struct(F.xxhash64("bucket", *key).alias("bucket"), rest.alias("part"))
+
+    part = F.col("part")
+    by_deletions = F.transform(_deletions(part, max_edits), lambda remains: entry([remains], F.lit("")))
+    entries = F.when(F.col("longest") <= _SHORT_PART, by_deletions).otherwise(_blankings(part, max_edits, slack, entry))
+    in_reach = names.where(F.length(part) <= F.col("longest") + max_edits)
+    return spread(in_reach).select(*within, "name", F.inline(entries))
+
+
+def _deletions(part: Column, max_edits: int) -> Column:
+    """The different texts that remain when up to ``max_edits`` characters are deleted."""
+
+    def with_one_less(text: Column) -> Column:
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.transform(places, lambda place: F.concat(F.left(text, place), F.substr(text, place + 2)))
+
+    remains = F.array(part)
+    for _ in range(max_edits):
+        remains = F.array_distinct(F.flatten(F.transform(remains, with_one_less)))
+    return remains
+
+
+def _blankings(part: Column, max_edits: int, slack: int, entry: Callable[[Sequence[Column], Column], Column]) -> Column:
+    """What is kept and blanked of a part, lined up with every right part that ``slack`` edits could make of it."""
     segments = _SEGMENTS[max_edits]
     offsets = range(-slack, slack + 1)
-    # A mask: the first and last blanked segment, by how much this name is longer, and how much of that lies in the
-    # first blank. With a single blank there is no text between the two, so that shift plays no part.
+    # A mask: the first and last blanked segment, by how much this part is longer, and how much of that lies in the
+    # first blank. Where no segment lies between the two, that shift plays no part.
     masks = [
         f"struct({blanks[0]} AS first, {blanks[-1]} AS last, {growth} AS growth, {shift} AS shift)"
         for blanks in combinations(range(segments), max_edits)
-        for growth, shift in product(offsets, offsets if max_edits > 1 else [0])
+        for growth, shift in product(offsets, offsets if blanks[-1] - blanks[0] > 1 else [0])
         if abs(shift) + abs(growth - shift) <= slack
     ]
 
-    def signature(mask: Column) -> Column:
-        length = F.length(name) - mask["growth"]
+    def blanking(mask: Column) -> Column:
+        first, last, shift, growth = (mask[name] for name in ("first", "last", "shift", "growth"))
+        length = F.length(part) - growth
+
+        def border(segment: Column, offset: Column | int) -> Column:
+            return F.floor(length * segment / segments).cast("int") + offset
 
-        def kept(from_segment: Column | int, to_segment: Column | int, shift: Column | int) -> Column:
-            start, end = (F.floor(length * segment / segments).cast("int") for segment in (from_segment, to_segment))
-            return F.substring(name, start + shift + 1, end - start)
+        def between(start: Column, end: Column) -> Column:
+            start = F.greatest(start, F.lit(0))
+            return F.substring(part, start + 1, end - start)
 
-        first, last = mask["first"], mask["last"]
-        parts = kept(0, first, 0), kept(first + 1, last, mask["shift"]), kept(last + 1, segments, mask["growth"])
-        return F.xxhash64(length, first, last, *parts)
+        inner = [border(first + 1, shift), border(last, shift)] if max_edits > 1 else []
+        cuts = [F.lit(0), border(first, 0), *inner, border(last + 1, growth), F.length(part)]
+        pieces = list(map(between, cuts, cuts[1:]))
+        blanked = F.when(last - first > 1, F.concat(*pieces[1::2])).otherwise(between(cuts[1], cuts[-2]))
+        return entry([length, first, last, *pieces[::2]], blanked)
 
-    return F.array_distinct(F.transform(F.expr(f"array({', '.join(masks)})"), signature))
+    return F.transform(F.expr(f"array({', '.join(masks)})"), blanking)

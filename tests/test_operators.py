@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.running import with_max_before, with_total_before
-from spokehouse.operators.similarity import similar_names
-from spokehouse.operators.skew import HOT_KEY_ROWS, split_hot_keys
+from spokehouse.operators.similarity import candidate_pairs, similar_names
+from spokehouse.operators.skew import HOT_KEY_ROWS, in_slices, split_hot_keys
 from spokehouse.operators.timelines import Timelines
 from tests.helpers import assert_same_rows, at, edit_distance, frame, settings
 
@@ -18,7 +18,7 @@ TIMELINE = {"key": "string", "time": "timestamp_ntz", "state": "int"}
 
 @pytest.fixture(params=[0, 250, 10_000], ids=["all keys hot", "one key hot", "no key hot"])
 def any_skew(spark, request):
-    with settings(spark, {HOT_KEY_ROWS: str(request.param)}):
+    with settings(spark, {HOT_KEY_ROWS: str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -104,6 +104,30 @@ def test_running_aggregates_carry_over_slices(spark, any_skew):
     assert_same_rows(maxima, [(*row, max(values, default=None)) for row, values in zip(rows, before)])
 
 
+def test_tied_rows_all_come_back_on_either_path(spark, any_skew):
+    table = frame(spark, {"group": "string", "number": "int"}, [("a", 1), ("a", 1), ("a", 2)])
+    maxima = with_max_before(table, ["group"], ["number"], F.col("number"), "result")
+    assert_same_rows(maxima, [("a", 1, None), ("a", 1, 1), ("a", 2, 1)])
+
+
+def test_a_burst_within_one_second_is_cut_into_even_slices(spark):
+    burst = frame(spark, TIMELINE, [("hot", at(microseconds=n), 0) for n in range(4000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = dict(in_slices(burst, ["key"], ["time"]).groupBy("_slice").count().collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 1000
+
+
+@pytest.mark.parametrize("prefix", ["station de la place de la ", "x" * 90], ids=["long", "very long"])
+def test_names_with_a_common_prefix_give_few_candidates(spark, prefix):
+    generator, n_names = random.Random(6), 150
+    left = ["".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n_names)]
+    right = [name[: number % 7] + name[number % 7 + number % 4 :] for number, name in enumerate(left)]
+    sides = [frame(spark, {"name": "string"}, [(prefix + name,) for name in side]) for side in (left, right)]
+    candidates = set(candidate_pairs(*sides, 2, direct_limit=8).distinct().collect())
+    assert {(prefix + a, prefix + b) for a in left for b in right if edit_distance(a, b) <= 2} <= candidates
+    assert len(candidates) < 8 * n_names
+
+
 @pytest.mark.parametrize(("max_edits", "direct_limit"), [(1, 0), (2, 0), (2, 1000)])
 def test_similar_names_misses_no_pair(spark, max_edits, direct_limit):
     generator, alphabet = random.Random(4), "abé\U0001f6b2"
