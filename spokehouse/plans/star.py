@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from spokehouse.functions.text import is_placeholder_code, is_valid_city_code
 from spokehouse.functions.times import midnight
 from spokehouse.operators.constraints import BatchRejected
-from spokehouse.operators.keyed import latest_per_key, lookup, never_broadcast
+from spokehouse.operators.keyed import latest_per_key, lookup, merge_rows, never_broadcast
 from spokehouse.operators.snapshots import with_snapshot_in_force
 from spokehouse.operators.timelines import Timelines
 from spokehouse.plans.history import refuse_incomplete_polls, statement_rows
+from spokehouse.plans.journal import Snapshots
 from spokehouse.schemas import CITY_DIM, HISTORY_TABLES, STATEMENT_HISTORY, STATION_DIM, STATION_FACTS
 from spokehouse.scratch import materialize
 from spokehouse.session import side_by_side
@@ -79,35 +80,47 @@ def load_facts(
     facts.upsert(snapshot_facts(statements, stations, cities, run_date), parents=parents)
 
 
-def insert_fact_batches(facts: StoredTable, batches: Sequence[DataFrame], run_date: dt.date) -> dict[int, str]:
+def insert_fact_batches(
+    facts: StoredTable, batches: Sequence[DataFrame], run_date: dt.date, parents: Mapping[str, DataFrame] | None = None
+) -> dict[int, str]:
     """Upsert facts from other producers, batch by batch, and return the reason for each refused one by its index.
 
-    Columns are matched by name and converted, and an omitted date is the run date.
+    Columns are matched by name and converted, and an omitted date is the run date. With the dimensions as ``parents``,
+    a batch that refers to an unknown station or city is refused too.
     """
     refused = {}
     for index, batch in enumerate(batches):
         try:
-            facts.upsert(batch, run_date=run_date)
+            facts.upsert(batch, run_date=run_date, parents=parents)
         except BatchRejected as rejection:
             log.warning("fact batch %d was not loaded: %s", index, rejection.reason)
             refused[index] = rejection.reason
     return refused
 
 
-def refresh_star(warehouse: Warehouse, run_date: dt.date) -> None:
-    """Bring the star up to the newest stored snapshots: the dimensions first, as the facts point to them.
+def refresh_star(
+    warehouse: Warehouse, run_date: dt.date, snapshots: Snapshots | None = None, is_overtaken: bool = False
+) -> None:
+    """Load the star from one snapshot of each history table, by default the newest: dimensions first, then facts.
 
-    The facts are dated ``run_date`` whichever days those snapshots are of. For a past day use :func:`backfill_star`.
+    The facts are dated ``run_date`` whichever days those snapshots are of. A run that ``is_overtaken`` by a later one
+    only adds the members that the dimensions lack, and leaves the newer attributes of the others.
     """
-    if any(day > run_date for day in warehouse.table(STATEMENT_HISTORY).days()):
+    snapshots = snapshots or Snapshots.newest(warehouse)
+    if snapshots.statements > run_date:
         log.warning("the facts of %s are made from later statements, as the history has moved on", run_date)
-    cities, stations, statements = (warehouse.table(spec).newest_snapshot() for spec in HISTORY_TABLES)
+    cities, stations, statements = (warehouse.table(spec).read([day]) for spec, day in zip(HISTORY_TABLES, snapshots))
+
+    def refresh(dimension: StoredTable, snapshot: DataFrame) -> None:
+        members = snapshot.select(*dimension.spec.columns)
+        if is_overtaken:
+            dimension.insert_missing(members)
+        else:
+            # A stored snapshot has passed the rules of its history table, which include those of the dimension.
+            dimension.replace_partitions(merge_rows(dimension.read(), members, dimension.spec.key))
+
     city_dim, station_dim = warehouse.table(CITY_DIM), warehouse.table(STATION_DIM)
-    side_by_side(
-        warehouse.spark,
-        lambda: city_dim.merge(city_dim.checked(cities)),
-        lambda: station_dim.merge(station_dim.checked(stations)),
-    )
+    side_by_side(warehouse.spark, lambda: refresh(city_dim, cities), lambda: refresh(station_dim, stations))
     parents = warehouse.parents_of(STATION_FACTS)
     load_facts(warehouse.table(STATION_FACTS), statements, stations, cities, run_date, parents)
 

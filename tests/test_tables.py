@@ -1,5 +1,6 @@
 """Stored tables: upserts, their rules, and what survives a failure."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators.constraints import BatchRejected
 from spokehouse.plans.star import insert_fact_batches
 from spokehouse.schemas import CITY_DIM, CITY_HISTORY, STATION_DIM, STATION_FACTS, STATION_HISTORY
-from spokehouse.scratch import scratch_folder
+from spokehouse.scratch import discard, materialize, scratch_folder
 from spokehouse.sources.warehouse import Warehouse
 from tests.helpers import DAY, assert_same_rows, day, frame
 
@@ -105,6 +106,37 @@ def test_batches_are_conformed_by_name_and_only_an_omitted_date_gets_the_default
     assert facts.read().collect() == [("5", "007", None, 12, None, DAY)]
 
 
+@pytest.mark.parametrize(
+    ("given_type", "values"),
+    [("double", [12.7, -0.5, float("nan"), 1e12]), ("string", ["12.7", "-0.5", None, "n/a"])],
+)
+def test_counts_are_rounded_and_an_unreadable_one_refuses_only_its_batch(spark, warehouse, given_type, values):
+    facts, columns = warehouse.table(STATION_FACTS), {**STATION_FACTS.columns, "bicycle_available": given_type}
+    rows = [(str(number), "c", 1, value, None, DAY) for number, value in enumerate(values)]
+    good, bad = frame(spark, columns, rows[:3]), frame(spark, columns, rows[2:])
+    refused = insert_fact_batches(facts, [bad, good.withColumn("created_date", F.array()), good], run_date=DAY)
+    assert list(refused) == [0, 1] and refused[0] == "1 key(s) with unreadable bicycle_available"
+    assert [row.bicycle_available for row in sorted(facts.read().collect())] == [13, -1, None]
+
+
+def test_fact_batches_can_be_checked_against_the_dimensions(warehouse):
+    facts = warehouse.table(STATION_FACTS)
+    orphans = rows_for(facts, {"station_id": "s", "city_id": "c", "created_date": DAY})
+    assert "unknown station_id" in insert_fact_batches(facts, [orphans], DAY, warehouse.parents_of(STATION_FACTS))[0]
+
+
+def test_a_sharded_table_rewrites_only_the_shard_and_day_of_a_batch(spark, tmp_path):
+    stored = [(str(number), "old", 1, day(offset)) for number in range(40) for offset in (0, 1)]
+    table = Warehouse(spark, str(tmp_path), buckets=2, shards=4).table(CITY_HISTORY)
+    table.upsert(rows_for(table, *stored))
+    before = table.data_files()
+    table = Warehouse(spark, str(tmp_path), name="sharded").table(CITY_HISTORY)
+    table.upsert(rows_for(table, ("0", "new", 1, DAY)))
+    rewritten = {cell for path, cell in before.items() if path not in table.data_files()}
+    assert (len(set(before.values())), len(rewritten)) == (8, 1)
+    assert_same_rows(table.read(), [("0", "new", 1, DAY), *stored[1:]])
+
+
 def test_a_write_that_fails_halfway_leaves_a_dimension_intact(spark, warehouse):
     dimension = warehouse.table(CITY_DIM)
     dimension.upsert(rows_for(dimension, ("1", "One", 1)))
@@ -121,6 +153,24 @@ def test_another_catalog_finds_the_stored_days_but_not_the_dropped_ones(spark, w
     assert_same_rows(reopened.read(), STORED[1:])
 
 
+def test_a_dropped_day_leaves_the_folder_of_its_table_but_stays_with_the_owner(spark, tmp_path, cities):
+    cities.drop_days([day(-1)])
+    assert_same_rows(spark.read.parquet(cities.location), STORED[1:])
+    (archive,) = tmp_path.glob("tables/_dropped/*/city_history")
+    assert_same_rows(spark.read.parquet(str(archive)), STORED[:1])
+
+
+def test_scratch_space_is_freed(spark):
+    table = Warehouse.in_scratch(spark).table(CITY_HISTORY)
+    stored = materialize(rows_for(table, *STORED))
+    table.upsert(stored)
+    paths = [Path(uri.removeprefix("file:")) for uri in stored.inputFiles()]
+    table.drop_days([DAY, day(-1)])
+    discard(stored)
+    assert paths and not any(path.exists() for path in paths)
+    assert not list(Path(table.database.location.removeprefix("file:")).rglob("*.parquet"))
+
+
 def test_a_dropped_day_can_be_loaded_afresh(cities):
     cities.drop_days([DAY, day(-1)])
     cities.upsert(rows_for(cities, ("3", "Three", 3, DAY)))
