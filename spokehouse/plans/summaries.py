@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import week_start
+from spokehouse.operators.keyed import union_all
 from spokehouse.schemas import STATION_FACTS, TableSpec
 from spokehouse.scratch import cached
 from spokehouse.sources.warehouse import Warehouse
 
 STATION_TOTALS = TableSpec(
     "station_totals",
-    {"station_id": "string", "n_facts": "bigint", "n_values": "bigint", "sum_bikes": "bigint", "last_load": "bigint"},
+    {
+        "station_id": "string",
+        "n_facts": "bigint",
+        "n_values": "bigint",
+        "sum_bikes": "bigint",
+        "open_days": "array<date>",
+    },
     key=("station_id",),
 )
 
@@ -45,7 +52,12 @@ def _weekday_bit() -> Column:
 
 
 class StationMeans:
-    """Per-station totals that move with every load of facts, so that means never need the older facts."""
+    """Per-station totals that move with every load of facts, so that means never need the older facts.
+
+    The totals cover all stored facts but those of their ``open_days``, which are written together with them. A load
+    opens its days, changes their facts and closes them again. So the means are right wherever it stops, and whatever
+    is loaded next.
+    """
 
     _MEASURES = ("n_facts", "n_values", "sum_bikes")
 
@@ -54,58 +66,50 @@ class StationMeans:
         self.totals = warehouse.table(STATION_TOTALS)
 
     def rebuild(self) -> None:
-        """Compute the totals from all stored facts. This is needed once, before the first load."""
-        self.totals.replace_partitions(self._summed(self._contributions(self.facts.read(), sign=1, stamp=F.lit(None))))
+        """Compute the totals from all stored facts: before the first load, and after facts were changed otherwise."""
+        self.totals.rewrite(self._summed([self._contributions(self.facts.read(), sign=1)], open_days=[]))
 
     def load(self, new_facts: DataFrame) -> None:
-        """Upsert facts and adjust the totals, reading only the totals and the stored facts of the same days.
-
-        The totals are written first, each stamped with a fingerprint of the station's new facts. If the job stops
-        before the facts are written, its rerun recognises the stamp and does not count them twice.
-        """
+        """Upsert facts and adjust the totals, reading only the totals and the stored facts of the same days."""
         with cached(new_facts):
             batch = self.facts.checked(new_facts)
-            replaced = self.facts.rivals(batch).join(batch.rows, list(STATION_FACTS.key), "left_semi")
-            fingerprint = F.xxhash64(*STATION_FACTS.key, "bicycle_available")
-            changes = self._summed(
-                self._contributions(batch.rows, sign=1, stamp=fingerprint).unionByName(
-                    self._contributions(replaced, sign=-1, stamp=F.lit(None))
-                )
-            )
-            stored, changes = self.totals.read().alias("stored"), changes.alias("change")
-            is_due = ~F.col("change.last_load").eqNullSafe(F.col("stored.last_load"))
-            adjusted = [
-                (F.zeroifnull(f"stored.{name}") + F.zeroifnull(F.when(is_due, F.col(f"change.{name}")))).alias(name)
-                for name in self._MEASURES
-            ]
-            last_load = F.coalesce("change.last_load", "stored.last_load").alias("last_load")
-            self.totals.replace_partitions(
-                stored.join(changes, "station_id", "full").select("station_id", *adjusted, last_load)
-            )
+            self.totals.replace_partitions(self._totals_without(batch.days, self._contributions(batch.rows, sign=0)))
             self.facts.merge(batch)
+        self.totals.replace_partitions(self._totals_without([]))
 
     def read(self) -> DataFrame:
         """Each station's number of facts and of known bike counts, and their sum and mean."""
         sum_bikes = F.when(F.col("n_values") > 0, F.col("sum_bikes"))
         avg_bikes = F.try_divide(sum_bikes, "n_values")
-        return self.totals.read().select(
+        totals = self._totals_without([]) if self._open_days() else self.totals.read()
+        return totals.where(F.col("n_facts") > 0).select(
             "station_id", "n_facts", "n_values", sum_bikes.alias("sum_bikes"), avg_bikes.alias("avg_bikes")
         )
 
+    def _open_days(self) -> set[dt.date]:
+        return {day for row in self.totals.read().select("open_days").take(1) for day in row.open_days}
+
+    def _totals_without(self, days: Collection[dt.date], *more: DataFrame) -> DataFrame:
+        """The totals with just these days open. Rows of zeros in ``more`` give even the first load a row to say so."""
+        open_before = self._open_days()
+        closed = self._contributions(self.facts.read(open_before - set(days)), sign=1)
+        opened = self._contributions(self.facts.read(set(days) - open_before), sign=-1)
+        return self._summed([self.totals.read().drop("open_days"), closed, opened, *more], days)
+
     @staticmethod
-    def _contributions(facts: DataFrame, sign: int, stamp: Column) -> DataFrame:
+    def _contributions(facts: DataFrame, sign: int) -> DataFrame:
         bikes = F.col("bicycle_available").cast("bigint")
         return facts.select(
             "station_id",
             F.lit(sign).alias("n_facts"),
             (bikes.isNotNull().cast("int") * sign).alias("n_values"),
             (F.zeroifnull(bikes) * sign).alias("sum_bikes"),
-            stamp.cast("bigint").alias("last_load"),
         )
 
-    def _summed(self, contributions: DataFrame) -> DataFrame:
+    def _summed(self, contributions: Sequence[DataFrame], open_days: Collection[dt.date]) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._MEASURES)
-        return contributions.groupBy("station_id").agg(*sums, F.bit_xor("last_load").alias("last_load"))
+        totals = union_all(contributions).groupBy("station_id").agg(*sums)
+        return totals.withColumn("open_days", F.lit(sorted(open_days)).cast("array<date>"))
 
 
 class FactRetention:
@@ -140,6 +144,13 @@ class FactRetention:
         days = self._as_totals(self._unfolded(self.facts.days()), F.col("created_date"))
         return weeks.unionByName(days.select(F.lit("day").alias("grain"), *columns))
 
+    def last_folded_day(self) -> dt.date | None:
+        """The day of the newest fact that a weekly total holds."""
+        if not (weeks := self.weekly.days()):
+            return None
+        (weekdays,) = self.weekly.read(weeks[-1:]).agg(F.bit_or("weekdays")).first()
+        return weeks[-1] + dt.timedelta(days=weekdays.bit_length() - 1)
+
     def mean_bikes(self) -> DataFrame:
         """Each station's ``avg_bikes`` over all its facts, rolled up or not."""
         mean = F.try_divide(F.sum("sum_bikes"), F.sum("n_bike_values"))
