@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
 from spokehouse.functions.arrays import evaluated_once
 from spokehouse.functions.text import is_valid_city_code
+from spokehouse.operators.graphs import connected_components
 from spokehouse.operators.keyed import lookup, spread
 from spokehouse.operators.nearest import located
 from spokehouse.operators.running import with_rank, with_total_before
 from spokehouse.scratch import materialize
 
+_VISIT = ("station_id", "bikes_loaded", "on_board", "leg_m")
+
 
 def station_stocks(stations: DataFrame, statements: DataFrame) -> DataFrame:
     """The stations of a snapshot that have a city, docks and a usable bike count."""
@@ -54,50 +59,78 @@ def rebalancing_needs(stocks: DataFrame) -> DataFrame:
     return with_needs(stocks.drop("longitude", "latitude")).drop("capacitty")
 
 
-def rebalancing_routes(stocks: DataFrame, truck_capacity: int = 20, city_radius_m: int = 50_000) -> DataFrame:
-    """Truck tours that leave the stations of every city equally full: one row per stop.
+def rebalancing_routes(
+    stocks: DataFrame, truck_capacity: int = 20, reach_m: int = 10_000, max_docks: int = 10_000
+) -> DataFrame:
+    """Truck tours that meet the :func:`rebalancing_needs` of every city: a row per stop, and per unserved station.
 
-    Stations without a usable position, or further than ``city_radius_m`` from their city's median one, cannot be
-    driven to; the others are balanced among themselves. Surplus bikes and missing bikes are each lined up along a
-    Hilbert curve, which keeps neighbours together, and tour n carries the n-th truckload of the one line to the n-th
-    of the other. So a tour is balanced, fits the truck and has at most twice ``truck_capacity`` stops, whatever the
-    size of the city.
+    A city falls into *areas*, each named by its smallest station id, which no hop of ``reach_m`` leaves. In each area,
+    surplus bikes and missing bikes are lined up along a Hilbert curve, which keeps neighbours together, and tour n
+    carries the n-th truckload of the one line to the n-th of the other. So a tour is balanced, fits the truck and has
+    at most twice ``truck_capacity`` stops, whatever the size of the city. ``bikes_loaded`` is negative at a drop-off,
+    ``on_board`` is the load on leaving the stop, and ``leg_m`` is the distance from the previous stop.
 
-    ``bikes_loaded`` is negative at a drop-off, ``on_board`` is the load on leaving the stop, and ``leg_m`` is the
-    distance from the previous stop.
+    A station that is not fully served has a row without a tour, with the ``bikes_unmet`` still to add and a ``reason``:
+    'no_position', or 'no_partner_in_reach' if its area has no more to give or take. 'implausible_counts' means over
+    ``max_docks`` docks, or over two bikes per dock; such counts are left out of their city's shares as well.
     """
-    points = materialize(located(stocks))
-    median = F.struct(*(F.percentile_approx(F.col("point")[axis], 0.5).alias(axis) for axis in geo.AXES))
-    centres = points.groupBy("city_code").agg(median.alias("centre"))
-    reachable = lookup(points, centres, ["city_code"], "inner").where(
-        geo.distance_m(F.col("point"), F.col("centre")) <= city_radius_m
-    )
-    needs = with_needs(reachable.drop("centre")).where(F.col("to_add") != 0)
-    lined_up = with_total_before(
-        materialize(needs.withColumns({"is_pickup": F.col("to_add") < 0, "on_curve": geo.hilbert_index()})),
-        group=["city_code", "is_pickup"],
-        order=["on_curve", "station_id"],
-        value=F.abs("to_add"),
-        name="start",
-    )
+    stocks = materialize(stocks)
+    is_plausible = (F.col("capacitty") <= max_docks) & (F.col("bikes") / 2 <= F.col("capacitty"))
+    needs = materialize(with_needs(stocks.where(is_plausible)))
+    to_serve = _with_area(located(needs), reach_m).where(F.col("to_add") != 0)
+    to_serve = materialize(to_serve.withColumns({"is_pickup": F.col("to_add") < 0, "on_curve": geo.hilbert_index()}))
+
+    need, start, end, tour = F.abs("to_add"), F.col("start"), F.col("end"), F.col("tour")
+    movable = F.least(*(F.sum(F.when(F.col("is_pickup") == side, need).otherwise(0)) for side in (True, False)))
+    lined_up = with_total_before(to_serve, ["area_id", "is_pickup"], ["on_curve", "station_id"], need, "start")
+    lined_up = lookup(lined_up, to_serve.groupBy("area_id").agg(movable.alias("movable")), ["area_id"])
+    lined_up = materialize(lined_up.withColumn("end", F.greatest(start, F.least(start + need, "movable"))))
 
-    start, end, tour = F.col("start"), F.col("start") + F.abs("to_add"), F.col("tour")
     tours_touched = F.sequence(F.floor(start / truck_capacity) + 1, F.ceil(end / truck_capacity))
     moved = F.least(end, tour * truck_capacity) - F.greatest(start, (tour - 1) * truck_capacity)
-    loaded = F.when(F.col("is_pickup"), moved).otherwise(-moved).cast("int").alias("bikes_loaded")
-    tours = (
-        spread(lined_up.withColumn("tour", F.explode(tours_touched)), ["city_code", "tour"])
-        .groupBy("city_code", "tour")
-        .agg(F.collect_list(F.struct("station_id", "point", loaded)).alias("stops"))
-    )
-    stops = tours.select("city_code", "tour", F.posexplode(_shortest_route(F.col("stops"))).alias("index", "visit"))
-    return stops.select(
-        "city_code",
-        "tour",
-        (F.col("index") + 1).alias("stop"),
-        *(F.col("visit")[name].alias(name) for name in ("station_id", "bikes_loaded", "on_board", "leg_m")),
+    direction = F.when(F.col("is_pickup"), 1).otherwise(-1)
+    stop = F.struct("station_id", "point", (moved * direction).cast("int").alias("bikes_loaded"))
+    stops = (
+        spread(lined_up.where(end > start).withColumn("tour", F.explode(tours_touched)), ["area_id", "tour"])
+        .groupBy("city_code", "area_id", "tour")
+        .agg(F.collect_list(stop).alias("stops"))
+        .select("*", F.posexplode(_shortest_route(F.col("stops"))).alias("stop", "visit"))
+        .withColumn("stop", F.col("stop") + 1)
+        .select("city_code", "area_id", "tour", "stop", *(f"visit.{name}" for name in _VISIT))
     )
 
+    def unserved(stations: DataFrame, unmet: Column, reason: str) -> DataFrame:
+        known = [name for name in ("city_code", "area_id", "station_id") if name in stations.columns]
+        rows = stations.select(*known, unmet.cast("bigint").alias("bikes_unmet"), F.lit(reason).alias("reason"))
+        return rows.where(~F.col("bikes_unmet").eqNullSafe(0))
+
+    for rows in (
+        unserved(lined_up, F.col("to_add") + (end - start) * direction, "no_partner_in_reach"),
+        unserved(needs.where(~geo.has_usable_position().eqNullSafe(True)), F.col("to_add"), "no_position"),
+        unserved(stocks.where(~is_plausible), F.lit(None), "implausible_counts"),
+    ):
+        stops = stops.unionByName(rows, allowMissingColumns=True)
+    return stops
+
+
+def _with_area(stations: DataFrame, reach_m: int) -> DataFrame:
+    """Add ``area_id``. An area is a city's stations in a chain of touching grid cubes with sides of ``reach_m``."""
+    placed = stations.withColumn("node", F.struct("city_code", geo.cell_of(F.col("point"), reach_m).alias("cell")))
+    cells = materialize(placed.groupBy("node").agg(F.min("station_id").alias("area_id")))
+    node = F.col("node")
+
+    def moved_by(step: Column) -> Column:
+        cell = F.struct(*((node["cell"][axis] + step[index]).alias(axis) for index, axis in enumerate(geo.AXES)))
+        return node.withField("cell", cell)
+
+    forward_steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)])
+    beside = cells.select(node.alias("a"), F.explode(F.transform(forward_steps, moved_by)).alias("b"))
+    touching = beside.join(cells.select(node.alias("b")), "b", "left_semi")
+    labelled = cells.join(connected_components(touching), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", node))
+    areas = labelled.groupBy("component").agg(F.min("area_id").alias("area_id"))
+    return lookup(placed, lookup(labelled.drop("area_id"), areas, ["component"]), ["node"]).drop("node", "component")
+
 
 def _shortest_route(stops: Column) -> Column:
     """Order a tour's stops: always on to the nearest one that the load allows, from the best of all first stops."""

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 
 from spokehouse.analytics.rebalancing import rebalancing_needs, rebalancing_routes
-from tests.helpers import frame, haversine_m
+from tests.helpers import assert_same_rows, frame, haversine_m
 
 STOCKS = {
     "station_id": "string",
@@ -29,15 +29,14 @@ def stocks():
         return f"{city}-{number}", city, generator.randint(0, 20), generator.randint(15, 30), *position
 
     sizes = {"big": 400, "small": 6, "lonely": 1}
-    overfull = ("big-overfull", "big", 255, 10, 2.35, 48.85)
+    overfull = ("big-overfull", "big", 255, 130, 2.35, 48.85)
     return [overfull] + [station(number, city) for city, size in sizes.items() for number in range(size)]
 
 
 @pytest.fixture(scope="module")
 def tours(spark, stocks):
-    unreachable = [("big-swapped", "big", 30, 10, 48.85, 2.35), ("big-nowhere", "big", 0, 10, None, None)]
-    stops = rebalancing_routes(frame(spark, STOCKS, stocks + unreachable), TRUCK_CAPACITY).collect()
-    return [list(tour) for _, tour in groupby(sorted(stops), key=lambda stop: stop[:2])]
+    stops = rebalancing_routes(frame(spark, STOCKS, stocks), TRUCK_CAPACITY).collect()
+    return [list(tour) for _, tour in groupby(sorted(stops), key=lambda stop: stop[:3])]
 
 
 def test_every_tour_is_drivable(stocks, tours):
@@ -52,7 +51,7 @@ def test_every_tour_is_drivable(stocks, tours):
         assert [stop.leg_m for stop in tour] == [0, *legs]
 
 
-def test_tours_meet_the_needs_of_all_reachable_stations(spark, stocks, tours):
+def test_tours_meet_the_needs_of_all_stations(spark, stocks, tours):
     delivered = Counter()
     for stop in sum(tours, []):
         delivered[stop.station_id] -= stop.bikes_loaded
@@ -65,3 +64,30 @@ def test_tours_are_far_shorter_than_trips_between_random_stations(stocks, tours)
     random_leg = sum(haversine_m(a, b) for a, b in zip(places, places[1:])) / len(places)
     legs = [stop.leg_m for tour in tours for stop in tour[1:] if stop.city_code == "big"]
     assert sum(legs) / len(legs) < random_leg / 4
+
+
+def test_every_need_is_met_or_explained_and_a_distant_pair_gets_its_own_tour(spark):
+    sound = [
+        ("centre-full", "c", 10, 10, 2.35, 48.85),
+        ("centre-empty", "c", 0, 20, 2.36, 48.85),
+        ("far-full", "c", 10, 10, 2.35, 49.37),
+        ("far-empty", "c", 0, 10, 2.351, 49.37),
+        ("swapped", "c", 12, 10, 48.85, 2.35),
+        ("nowhere", "c", 3, 10, None, None),
+    ]
+    absurd = [("199 bikes", "c", 199, 37, 2.35, 48.85), ("int limit", "c", 2**31 - 1, 2**31 - 1, 2.35, 48.85)]
+    routes = rebalancing_routes(frame(spark, STOCKS, sound + absurd))
+    assert_same_rows(
+        routes.select("area_id", "tour", "station_id", "bikes_loaded", "leg_m", "bikes_unmet", "reason"),
+        [
+            ("centre-empty", 1, "centre-full", 5, 0, None, None),
+            ("centre-empty", 1, "centre-empty", -5, 732, None, None),
+            ("centre-empty", None, "centre-empty", None, None, 5, "no_partner_in_reach"),
+            ("far-empty", 1, "far-full", 5, 0, None, None),
+            ("far-empty", 1, "far-empty", -5, 72, None, None),
+            ("swapped", None, "swapped", None, None, -7, "no_partner_in_reach"),
+            (None, None, "nowhere", None, None, 2, "no_position"),
+            (None, None, "199 bikes", None, None, None, "implausible_counts"),
+            (None, None, "int limit", None, None, None, "implausible_counts"),
+        ],
+    )
