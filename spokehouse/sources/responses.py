@@ -10,6 +10,7 @@ from spokehouse.functions.times import day_of
 from spokehouse.schemas import TableSpec
 
 ACCEPTED = "accepted"
+REFUSALS = BAD_STATUS, NOT_AN_ARRAY, EMPTY_ARRAY = "bad_status", "not_an_array", "empty_array"
 
 RESPONSE_COLUMNS = {
     "response_id": "bigint",
@@ -38,9 +39,9 @@ def with_verdict(responses: DataFrame) -> DataFrame:
 
     def assess(size: Column) -> Column:
         verdict = (
-            F.when(~answered, "bad_status")
-            .when(size.isNull(), "not_an_array")
-            .when(size == 0, "empty_array")
+            F.when(~answered, BAD_STATUS)
+            .when(size.isNull(), NOT_AN_ARRAY)
+            .when(size == 0, EMPTY_ARRAY)
             .otherwise(ACCEPTED)
         )
         return F.struct(verdict.alias("verdict"), F.when(size > 0, size).alias("n_records"))
