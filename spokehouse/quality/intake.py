@@ -11,19 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.times import day_of
+from spokehouse.operators.constraints import Cell
 from spokehouse.operators.keyed import lookup, union_all
 from spokehouse.operators.skew import Part, split_hot_keys
 from spokehouse.schemas import TableSpec
 from spokehouse.scratch import materialize
 from spokehouse.session import side_by_side
 from spokehouse.sources.feeds import DEFAULT_NETWORKS, REGISTER_FEED
-from spokehouse.sources.tables import Database, StoredTable
+from spokehouse.sources.tables import Batch, Database, StoredTable
 
 # The fields that hold the code and the name in each feed.
 IDENTITY_FIELDS = {
     **{network.feed: (network.layout.code, network.layout.name) for network in DEFAULT_NETWORKS},
     REGISTER_FEED: ("code", "nom"),
 }
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
 _POLL = ["feed", "fetched_at"]
 
 
@@ -72,42 +75,43 @@ def repeated_codes(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def poll_verdicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """For each poll, whether every code is present and unique. Redeliveries are no fault."""
-    sizes = _identities(feeds).groupBy(*_POLL).agg(F.count("*").alias("n_records"))
-    # A poll has as many records as rows, less the redeliveries.
-    corrections = _irregular_codes(feeds).select(
-        *_POLL,
-        (F.col("n_records") - F.col("n_rows")).alias("n_records"),
-        F.when(F.isnull("code"), F.col("n_records")).alias("n_null_codes"),
-        F.when(F.isnotnull("code") & (F.col("n_records") > 1), 1).alias("n_repeated_codes"),
+    # One scan, and three aggregates that each reduce before their shuffle.
+    codes = _identities(feeds).select(*_POLL, "code", "record_id").distinct().groupBy(*_POLL, "code").count()
+    polls = codes.groupBy(*_POLL).agg(
+        F.sum("count").alias("n_records"),
+        F.sum(F.when(F.isnull("code"), F.col("count")).otherwise(0)).alias("n_null_codes"),
+        F.count_if(F.isnotnull("code") & (F.col("count") > 1)).alias("n_repeated_codes"),
     )
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_records", "n_null_codes", "n_repeated_codes"))
-    polls = sizes.unionByName(corrections, allowMissingColumns=True).groupBy(*_POLL).agg(*totals)
     return polls.withColumn("accepted", (F.col("n_null_codes") == 0) & (F.col("n_repeated_codes") == 0))
 
 
 def strict_intake(feeds: Mapping[str, DataFrame], database: Database) -> DataFrame:
-    """Store sound polls in ``accepted_<feed>`` and the others, whole and with a reason, in ``quarantined_<feed>``.
+    """Store each feed's sound polls as 'accepted', and the others, whole and with a ``reason``, as 'quarantined'.
 
-    Returns the :func:`poll_verdicts` with ``n_written``, the poll's records as counted in the accepted table.
+    These are the two ``outcome`` partitions of a feed's :func:`intake_table`, so its records are read once to be
+    judged and once to be written. Returns the :func:`poll_verdicts` with ``n_written``, the poll's records as counted
+    among the accepted.
     """
     verdicts = materialize(poll_verdicts(feeds))
     reason = F.concat_ws(
         " and ", F.when(F.col("n_null_codes") > 0, "null code"), F.when(F.col("n_repeated_codes") > 0, "repeated code")
     )
     refusals = verdicts.where(~F.col("accepted")).select(*_POLL, reason.alias("reason"))
+    outcome = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
+    sizes = verdicts.groupBy("feed", day_of("fetched_at")).agg(F.sum("n_records")).collect()
 
-    accepted_tables, writes = [], []
-    for feed, records in feeds.items():
-        passed = lookup(records, refusals, _POLL, "left_anti")
-        refused = lookup(records, refusals, _POLL, "inner")
-        accepted_tables.append(_record_table(database, f"accepted_{feed}", passed))
-        writes.append(partial(accepted_tables[-1].insert_missing, passed))
-        writes.append(partial(_record_table(database, f"quarantined_{feed}", refused).insert_missing, refused))
-    side_by_side(database.spark, *writes)
+    def store(feed: str, table: StoredTable) -> DataFrame:
+        judged = lookup(feeds[feed], refusals, _POLL).withColumn("outcome", outcome)
+        table.add_missing(Batch(judged, {Cell(day): size for name, day, size in sizes if name == feed}))
+        return table.read().where(F.col("outcome") == ACCEPTED).select(*_POLL)
 
-    written = union_all(table.read().select(*_POLL) for table in accepted_tables).groupBy(*_POLL).count()
+    writes = [partial(store, feed, intake_table(database, feed, records)) for feed, records in feeds.items()]
+    written = union_all(side_by_side(database.spark, *writes)).groupBy(*_POLL).count()
     return verdicts.join(written, _POLL, "left").select(*verdicts.columns, F.zeroifnull("count").alias("n_written"))
 
 
-def _record_table(database: Database, name: str, records: DataFrame) -> StoredTable:
-    return database.table(TableSpec(name, dict(records.dtypes), key=("record_id", "run_date"), day_column="run_date"))
+def intake_table(database: Database, feed: str, records: DataFrame) -> StoredTable:
+    """The table ``intake_<feed>``, with the columns of a feed's records, a ``reason`` and an ``outcome``."""
+    columns = {**dict(records.dtypes), "reason": "string", "outcome": "string"}
+    spec = TableSpec(f"intake_{feed}", columns, ("record_id", "run_date"), day_column="run_date", split_by="outcome")
+    return database.table(spec)
