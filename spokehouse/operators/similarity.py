@@ -43,10 +43,8 @@ def candidate_pairs(
     if max_edits not in _SEGMENTS:
         raise ValueError("max_edits must be 1 or 2")
     bucket, part = [*within, "bucket"], F.col("part")
-    sides = [
-        names.select(*within, "name").distinct().withColumns({"bucket": F.lit(0).cast("bigint"), "part": F.col("name")})
-        for names in (left, right)
-    ]
+    whole = {"bucket": F.lit(0).cast("bigint"), "part": F.col("name")}
+    sides = [materialize(names.select(*within, "name").distinct().withColumns(whole)) for names in (left, right)]
     pairs = []
     while True:
         sizes = sides[1].groupBy(*bucket).agg(F.count("*").alias("n_names"), F.max(F.length(part)).alias("longest"))
