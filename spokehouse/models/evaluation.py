@@ -23,7 +23,10 @@ class Backtest:
 
 
 def backtest(predictions: DataFrame, predicted: str, metric: str, loss: Callable[[Column], Column]) -> Backtest:
-    """Measure and log the mean ``loss`` of the ``predicted`` column and of the ``baseline`` column."""
+    """Measure the mean ``loss`` of the ``predicted`` column and of the ``baseline`` column.
+
+    Both are logged at a level that shows without any set-up, as predictions should not be used without them.
+    """
     model_error, baseline_error = predictions.agg(F.avg(loss(F.col(predicted))), F.avg(loss(F.col("baseline")))).first()
-    log.info("%s: %s for the model, %s for the baseline", metric, model_error, baseline_error)
+    log.warning("%s: %s for the model, %s for the baseline", metric, model_error, baseline_error)
     return Backtest(predictions, metric, model_error, baseline_error)

@@ -55,6 +55,9 @@ def _scored(situations: DataFrame, examples: DataFrame) -> DataFrame:
     shrunk = (F.zeroifnull("n_empty") + F.col("risk") * _PRIOR_WEIGHT) / (F.zeroifnull("n") + _PRIOR_WEIGHT)
     for level in _LEVELS:
         observed = tallies.groupBy(*level).agg(F.sum("n").alias("n"), F.sum("n_empty").alias("n_empty"))
+        if "station_id" not in level:
+            # Both stocks are capped, so these levels have at most 11 and 66 rows.
+            observed = F.broadcast(observed)
         scored = lookup(scored, observed, level).withColumn("risk", shrunk).drop("n", "n_empty")
     return scored
 

@@ -15,8 +15,8 @@ from spokehouse.functions.times import is_weekend
 from spokehouse.scratch import materialize
 
 _HOURS_PER_DAY = 24
-_SETTLED_SHARE = 0.002
-_MAX_PASSES = 100
+# The share of stations that may still change cluster when the search ends by itself, and when its passes run out.
+_SETTLED_SHARE, _TOLERATED_SHARE = 0.002, 0.05
 
 Means = dict[int, list[float]]
 
@@ -38,18 +38,24 @@ def occupancy_shapes(records: DataFrame, min_hours: int = 12) -> DataFrame:
     )
 
 
-def usage_clusters(records: DataFrame, n_clusters: int = 4) -> DataFrame:
-    """Each station's ``cluster_id`` and the Euclidean ``distance`` of its shape from the cluster's mean."""
+def usage_clusters(records: DataFrame, n_clusters: int = 4, max_passes: int = 100) -> DataFrame:
+    """Each station's ``cluster_id`` and the Euclidean ``distance`` of its shape from the cluster's mean.
+
+    If ``max_passes`` leave more than 5 percent of the stations nearer to another mean, that is a ``RuntimeError``.
+    """
     shapes = materialize(occupancy_shapes(records))
     peak_hour = F.array_position("shape", F.array_max("shape")) - 1
     cluster = F.floor(peak_hour * n_clusters / _HOURS_PER_DAY).cast("int")
     means, _ = _summarise(shapes, cluster, cluster)
 
-    for _ in range(_MAX_PASSES if means else 0):
+    for _ in range(max_passes if means else 0):
         previous, cluster = cluster, _nearest(_with_empty_clusters_seeded(shapes, means, n_clusters))["cluster"]
         means, moved_share = _summarise(shapes, cluster, previous)
         if moved_share <= _SETTLED_SHARE:
             break
+    else:
+        if means and (misplaced := _summarise(shapes, _nearest(means)["cluster"], cluster)[1]) > _TOLERATED_SHARE:
+            raise RuntimeError(f"after {max_passes} passes, {misplaced:.1%} of the stations have not settled")
 
     distance = F.lit(None).cast("double")
     for number, mean in means.items():

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
+import re
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.catalog import QUERIES
 from spokehouse.models.forecast import forecast_bikes, forecast_next_day
 from spokehouse.models.stockout import current_risk, stockout_risk
 from spokehouse.models.usage_types import usage_clusters
@@ -155,3 +157,14 @@ def test_four_types_are_found_even_if_all_peak_in_the_same_part_of_the_day(spark
     rows = [(h, f"{kind}-{n}", at(hours=h), bikes(kind, h), 10) for kind, n, h in polls]
     found = {(row.station_id[0], row.cluster_id) for row in usage_clusters(frame(spark, RECORDS, rows)).collect()}
     assert len(found) == len({cluster for _, cluster in found}) == 4
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="have not settled"):
+        usage_clusters(Dataset(spark, sample_dir).network_records(PARIS), max_passes=0)
+
+
+@pytest.mark.parametrize(("name", "metric"), [("bike_forecast", "absolute"), ("stockout_risk", "squared")])
+def test_a_model_query_reports_both_errors_without_any_logging_set_up(spark, sample_dir, caplog, name, metric):
+    QUERIES[name](spark, sample_dir)
+    assert re.search(rf"mean {metric} error: [\d.]+ for the model, [\d.]+ for the baseline", caplog.text)
