@@ -10,6 +10,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import groupby
 
 import pyarrow as pa
@@ -41,8 +42,9 @@ def write_city_maps(stations: DataFrame, folder: str) -> int:
     """Write each city's stations as Point features in the order of their ids, and return the number of documents.
 
     ``stations`` has ``city_code``, ``station_id``, ``name``, ``bikes``, ``longitude`` and ``latitude``. The export
-    replaces any earlier one: a city that has lost all its stations keeps its address, with an empty collection. A
-    document's ``name`` is its city's code; a code that cannot be a file name is filed under its hash.
+    replaces any earlier one and leaves the folder as a first export would. The last document of a city that has lost
+    all its stations is kept in ``<folder>.withdrawn``. A document's ``name`` is its city's code; a code that cannot be
+    a file name is filed under its hash.
 
     Sorting and rendering are spread over many tasks even for the largest city. A single file has a single writer,
     but that one only appends finished blocks of text.
@@ -59,7 +61,7 @@ def write_city_maps(stations: DataFrame, folder: str) -> int:
         .groupBy("city_code", F.ceil(F.col("number") / _FEATURES_PER_BLOCK).alias("block"))
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("number", line)))["line"], ",\n").alias("text"))
     )
-    exported_before = _headers(_lines(spark, folder)).select("city_code")
+    exported_before = materialize(_headers(_lines(spark, folder)).select("city_code"))
     code = F.col("city_code")
     stem = F.when(code.rlike(r"\A[0-9A-Za-z]{1,32}\z"), code).otherwise(F.sha2(code, 256))
     return (
@@ -79,11 +81,17 @@ def _document_writer(folder_uri: str) -> Callable[[Batches], Batches]:
         file_system.create_dir(folder)
         rows = (row for batch in batches for row in batch.to_pylist())
         for (stem, city_code), blocks in groupby(rows, key=lambda row: (row["stem"], row["city_code"])):
+            texts = (block["text"] for block in blocks if block["text"])
+            if (first := next(texts, None)) is None:
+                file_system.create_dir(archive := f"{folder}.withdrawn")
+                with suppress(FileNotFoundError):
+                    file_system.move(f"{folder}/{stem}.geojson", f"{archive}/{stem}.{uuid.uuid4().hex}.geojson")
+                continue
             draft = f"{folder}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft) as document:
-                document.write(f"{_HEADER_START}{json.dumps(city_code)}{_HEADER_END}".encode())
-                for index, text in enumerate(block["text"] for block in blocks if block["text"]):
-                    document.write(((",\n" if index else "\n") + text).encode())
+                document.write(f"{_HEADER_START}{json.dumps(city_code)}{_HEADER_END}\n{first}".encode())
+                for text in texts:
+                    document.write(f",\n{text}".encode())
                 document.write(f"\n{_FOOTER}\n".encode())
             file_system.move(draft, f"{folder}/{stem}.geojson")
             yield pa.record_batch({"city_code": [city_code]})

@@ -158,10 +158,9 @@ def test_city_maps_are_valid_ordered_geojson_and_a_second_export_replaces_them(s
     written_ids = [feature["properties"]["station_id"] for feature in documents()["big.geojson"]["features"]]
     assert written_ids == [row[1] for row in big]
 
-    write_city_maps(features.where(F.col("city_code") == "odd"), str(folder))
+    assert write_city_maps(features.where(F.col("city_code") == "odd"), str(folder)) == 1
     point = {"type": "Point", "coordinates": [-1.5, 47.0]}
     feature = {"type": "Feature", "geometry": point, "properties": {"station_id": "S-x", "name": odd[2], "bikes": None}}
-    assert documents() == {
-        "big.geojson": {"type": "FeatureCollection", "name": "big", "features": []},
-        "odd.geojson": {"type": "FeatureCollection", "name": "odd", "features": [feature]},
-    }
+    assert documents() == {"odd.geojson": {"type": "FeatureCollection", "name": "odd", "features": [feature]}}
+    (withdrawn,) = (tmp_path / f"{folder.name}.withdrawn").iterdir()
+    assert len(json.loads(withdrawn.read_bytes())["features"]) == len(big)
