@@ -15,6 +15,7 @@ from spokehouse.catalog import QUERIES, purpose
 from spokehouse.functions.times import today
 from spokehouse.operators.constraints import BatchRejected
 from spokehouse.plans.daily import run_daily_load
+from spokehouse.plans.rollback import roll_back
 from spokehouse.plans.star import backfill_star
 from spokehouse.plans.summaries import FactRetention
 from spokehouse.schemas import HISTORY_TABLES, WAREHOUSE_TABLES, ddl
@@ -45,8 +46,8 @@ def _responses(spark: SparkSession, options: Options) -> DataFrame | None:
 
 
 def _create(options: Options) -> None:
-    """Create the tables that are absent. The other commands do so too, but cannot choose buckets."""
-    Warehouse(build_session(), options.tables, buckets=options.buckets).create_tables()
+    """Create the tables that are absent. The other commands do so too, but cannot choose buckets or shards."""
+    Warehouse(build_session(), options.tables, buckets=options.buckets, shards=options.shards).create_tables()
 
 
 def _load(options: Options) -> int:
@@ -85,6 +86,11 @@ def _roll_up(options: Options) -> None:
     print(f"rolled up {len(FactRetention(_warehouse(options)).roll_up(options.keep_days))} day(s)")
 
 
+def _roll_back(options: Options) -> None:
+    """Undo all loads after a day, in the history, the facts and the dimensions."""
+    roll_back(_warehouse(options), options.to)
+
+
 def _report(options: Options) -> None:
     """Print free docks per city and mean bikes per station."""
     for title, rows in standard_reports(_warehouse(options), options.cities).items():
@@ -128,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("create", _create, tables).add_argument("--buckets", type=int, help="bucket the tables by id")
+    create = command("create", _create, tables)
+    create.add_argument("--buckets", type=int, help="bucket the tables by id, for joins without a shuffle")
+    create.add_argument("--shards", type=int, help="partition each day by id, for small and frequent batches")
     load = command("load", _load, tables)
     load.add_argument("--raw", required=True, help="folder of the raw payloads")
     source = load.add_mutually_exclusive_group()
@@ -145,6 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, tables)
     backfill.add_argument("--since", type=dt.date.fromisoformat, default=dt.date.min, help="first day (default: all)")
     command("roll-up", _roll_up, tables).add_argument("--keep-days", type=int, default=28)
+    rolling_back = command("roll-back", _roll_back, tables)
+    rolling_back.add_argument("--to", type=dt.date.fromisoformat, required=True, help="last day to keep")
     command("report", _report, tables, rows).add_argument("--cities", nargs="+", default=DEFAULT_CITY_NAMES)
     command("sql", _sql, tables, rows, output).add_argument("text")
     command("list", _list)

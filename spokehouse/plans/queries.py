@@ -11,6 +11,8 @@ from spokehouse.functions.times import snapshot_label
 from spokehouse.operators.keyed import lookup, union_all
 from spokehouse.operators.snapshots import newest_day
 from spokehouse.plans import daily, history, star
+from spokehouse.plans.guarded import GuardedFacts
+from spokehouse.plans.rollback import roll_back
 from spokehouse.plans.summaries import FactRetention, StationMeans
 from spokehouse.schemas import (
     CITY_DIM,
@@ -164,6 +166,57 @@ def roll_up_old_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.read()
 
 
+def guarded_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each city and day's facts, offered under both foreign keys and retried on fresh dimensions."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch_copy(data, CITY_DIM, STATION_DIM)
+    guard, batch = GuardedFacts(warehouse), list(GuardedFacts.BATCH)
+    first = guard.offer(data["station_facts"]).withColumnRenamed("n_orphans", "orphans_before")
+    side_by_side(
+        spark,
+        lambda: star.refresh_dimension(warehouse.table(CITY_DIM), data.newest("city_history")),
+        lambda: star.refresh_dimension(warehouse.table(STATION_DIM), data.newest("station_history")),
+    )
+    second = guard.retry().drop("n_facts")
+
+    orphans_after = F.zeroifnull("n_orphans")
+    outcome = F.when(F.col("orphans_before") == 0, "loaded").when(orphans_after == 0, "retried").otherwise("held")
+    report = first.join(second, batch, "left").withColumns({"orphans_after": orphans_after, "outcome": outcome})
+    for name, table in (("n_stored", guard.facts), ("n_held", guard.held)):
+        counted = report.join(table.read().groupBy(*batch).agg(F.count("*").alias(name)), batch, "left")
+        report = counted.withColumn(name, F.zeroifnull(name))
+    return report.drop("n_orphans")
+
+
+def roll_back_loads(spark: SparkSession, data_dir: str, cut_off: dt.date | None = None) -> DataFrame:
+    """What each table holds of each station or city after the last week of loads has been undone.
+
+    The star is first caught up with the history. ``cut_off`` is the last day to keep.
+    """
+    warehouse = Warehouse.scratch_copy(Dataset(spark, data_dir), *WAREHOUSE_TABLES)
+    stations = warehouse.table(STATION_HISTORY)
+    histories = (warehouse.table(spec).read() for spec in (STATEMENT_HISTORY, STATION_HISTORY, CITY_HISTORY))
+    star.backfill_star(warehouse, *histories)
+    if cut_off or stations.days():
+        roll_back(warehouse, cut_off or stations.days()[-1] - dt.timedelta(days=7))
+    return union_all(_entity_totals(warehouse, spec) for spec in WAREHOUSE_TABLES)
+
+
+def _entity_totals(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    rows = warehouse.table(spec).read()
+    return rows.groupBy(F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("entity_id")).agg(
+        F.count("*").alias("n_rows"),
+        F.max(spec.day_column or F.lit(None).cast("date")).alias("last_date"),
+        (F.lit(None).cast("string") if spec.day_column else F.max("name")).alias("name"),
+        F.sum(_measure(spec)).alias("total"),
+    )
+
+
+def _measure(spec: TableSpec) -> str:
+    (measure,) = spec.columns.keys() & {"nb_inhabitants", "capacitty", "bicycle_available"}
+    return measure
+
+
 def _land_beside_copies(data: Dataset, responses: DataFrame, *specs: TableSpec) -> tuple[LandingZone, Warehouse]:
     zone, warehouse = side_by_side(
         data.spark, lambda: LandingZone.scratch_landing(responses), lambda: Warehouse.scratch_copy(data, *specs)
@@ -212,9 +265,8 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _control_totals(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    (measure,) = spec.columns.keys() & {"nb_inhabitants", "capacitty", "bicycle_available"}
     rows = warehouse.table(spec).read()
-    totals = F.count("*").alias("n_rows"), F.sum(measure).alias("total")
+    totals = F.count("*").alias("n_rows"), F.sum(_measure(spec)).alias("total")
     if spec.day_column:
         summary = rows.groupBy(spec.day_column).agg(*totals).withColumn("snapshot", snapshot_label(spec.day_column))
     else:

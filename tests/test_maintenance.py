@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics import changes
 from spokehouse.plans import history, queries, star
+from spokehouse.plans.guarded import GuardedFacts
+from spokehouse.plans.rollback import roll_back
 from spokehouse.plans.summaries import FactRetention, StationMeans
-from spokehouse.schemas import CITY_DIM, STATION_DIM, STATION_FACTS
+from spokehouse.schemas import CITY_DIM, CITY_HISTORY, STATION_DIM, STATION_FACTS
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import PARIS
 from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, run_duckdb
@@ -39,6 +41,75 @@ def test_station_means_survive_replacements_repeats_and_a_stop(spark, warehouse,
     assert_same_rows(means.read(), expected)
 
 
+@pytest.mark.parametrize("facts_were_written", [False, True])
+def test_station_means_are_right_after_a_stop_and_a_different_batch(spark, warehouse, monkeypatch, facts_were_written):
+    means = StationMeans(warehouse)
+    means.load(facts(spark, ("a", 0, 10)))
+    merge = means.facts.merge
+
+    def fresh_means():
+        bikes = F.col("bicycle_available")
+        return means.facts.read().groupBy("station_id").agg(F.count("*"), F.count(bikes), F.sum(bikes), F.avg(bikes))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(means.facts, "merge", lambda batch: stop(facts_were_written and merge(batch)))
+        means.load(facts(spark, ("a", 0, 11), ("a", 1, 20), ("b", 1, 5)))
+    assert_same_rows(means.read(), fresh_means())
+    means.load(facts(spark, ("a", 1, 22)))
+    assert_same_rows(means.read(), fresh_means())
+
+
+def test_a_batch_with_an_orphan_is_held_whole_until_the_dimensions_know_it(spark, warehouse):
+    def add_members(spec, *ids):
+        warehouse.table(spec).upsert(frame(spark, spec.columns, [{"id": member} for member in ids]))
+
+    guard = GuardedFacts(warehouse)
+    add_members(STATION_DIM, "a")
+    add_members(CITY_DIM, "c")
+    elsewhere = facts(spark, ("x", 0, 1)).withColumn("city_id", F.lit("C"))
+    offered = facts(spark, ("a", 0, None), ("a", 1, 2), ("b", 1, 3)).union(elsewhere)
+    for _ in range(2):
+        assert_same_rows(guard.offer(offered), [("c", day(0), 1, 0), ("c", day(1), 2, 1), ("C", day(0), 1, 1)])
+    assert_same_rows(guard.facts.read(), facts(spark, ("a", 0, None)))
+    reason = "unknown station_id"
+    reasons = [("a", reason), ("b", reason), ("x", f"{reason} and unknown city_id")]
+    assert_same_rows(guard.held.read().select("station_id", "reason"), reasons)
+
+    add_members(STATION_DIM, "b", "x")
+    assert_same_rows(guard.retry(), [("c", day(1), 2, 0), ("C", day(0), 1, 1)])
+    assert_same_rows(guard.facts.read(), offered.subtract(elsewhere))
+    assert_same_rows(guard.held.read().select("station_id", "reason"), [("x", "unknown city_id")])
+
+
+def test_a_rollback_restores_deletes_or_keeps_each_member(spark, warehouse, monkeypatch):
+    listed = [("old", "First", 0), ("old", None, 1), ("now", "Good", 2), ("gone", "Listed", 0)]
+    listed += [(city, "Bad", 3) for city in ("old", "now", "new", "c")]
+    cities, dimension = warehouse.table(CITY_HISTORY), warehouse.table(CITY_DIM)
+    cities.upsert(frame(spark, CITY_HISTORY.columns, [(city, name, n, day(n)) for city, name, n in listed]))
+    dimension.upsert(frame(spark, CITY_DIM.columns, [(city, "Bad", 3) for city in ("old", "now", "new", "c", "gone")]))
+    means = StationMeans(warehouse)
+    means.load(facts(spark, ("a", 2, 1), ("a", 3, 99)))
+    untouched = {path: cell for path, cell in cities.data_files().items() if cell.day <= day(2)}
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(cities, "drop_days", stop)
+        roll_back(warehouse, day(2))
+    for _ in range(2):
+        roll_back(warehouse, day(2))
+        assert_same_rows(dimension.read(), [("old", None, 1), ("now", "Good", 2), ("c", "Bad", 3), ("gone", "Bad", 3)])
+    assert cities.data_files() == untouched
+    assert means.read().collect() == [("a", 1, 1, 1, 1.0)]
+
+
+def test_folded_days_cannot_be_rolled_back(spark, warehouse):
+    retention = FactRetention(warehouse)
+    retention.facts.upsert(facts(spark, ("a", 2, 1), ("a", 40, 1)))
+    retention.roll_up()
+    with pytest.raises(ValueError, match=f"up to {day(2)}"):
+        roll_back(warehouse, day(1))
+    assert retention.facts.days() == [day(40)]
+
+
 def test_rolling_up_counts_each_fact_once(spark, warehouse, monkeypatch):
     retention = FactRetention(warehouse)
     retention.facts.upsert(facts(spark, ("a", 0, 1), ("a", 1, None), ("a", 3, 4), ("a", 30, 8)))
@@ -84,9 +155,11 @@ def test_a_backfill_gives_each_dimension_member_its_newest_attributes(spark, war
 
 
 def test_versions_kept_up_day_by_day_equal_those_of_the_whole_history(spark, warehouse, odd_dir):
-    stations, versions = Dataset(spark, odd_dir)["station_history"], warehouse.table(changes.STATION_VERSIONS)
+    stations, versions = Dataset(spark, odd_dir)["station_history"], changes.StoredVersions(warehouse)
     last_days = sorted(listed for (listed,) in stations.select("created_date").distinct().collect())[-3:]
-    versions.replace_partitions(changes.station_versions(stations.where(F.col("created_date") < last_days[0])))
+    versions.build(stations.where(F.col("created_date") < last_days[0]))
+    closed_before = versions.closed.data_files().keys()
     for listed in [*last_days, last_days[-1], last_days[0]]:
-        versions.upsert(changes.version_updates(versions.read(), stations.where(F.col("created_date") == listed)))
+        versions.update(stations.where(F.col("created_date") == listed))
     assert_same_rows(versions.read(), changes.station_versions(stations))
+    assert closed_before and closed_before <= versions.closed.data_files().keys()
