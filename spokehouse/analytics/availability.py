@@ -23,12 +23,15 @@ def sum_docks_by_city(facts: DataFrame) -> DataFrame:
     return facts.groupBy("city_id").agg(F.sum("bicycle_docks_available").alias("sum_bicycle_docks_available"))
 
 
+def cities_named(city_dim: DataFrame, city_names: Sequence[str]) -> DataFrame:
+    return city_dim.where(name_key("name").isin([name.lower() for name in city_names]))
+
+
 def docks_available_by_city(
     day_facts: DataFrame, city_dim: DataFrame, city_names: Sequence[str] = DEFAULT_CITY_NAMES
 ) -> DataFrame:
     """The free docks in one day's facts for the cities with these names, in any case. Namesakes stay apart."""
-    chosen = city_dim.where(name_key("name").isin([name.lower() for name in city_names]))
-    totals = sum_docks_by_city(day_facts).join(chosen, F.col("city_id") == F.col("id"))
+    totals = sum_docks_by_city(day_facts).join(cities_named(city_dim, city_names), F.col("city_id") == F.col("id"))
     return totals.select("name", "sum_bicycle_docks_available")
 
 
@@ -74,13 +77,12 @@ def live_docks_by_city(station_feeds: Sequence[DataFrame], city_records: DataFra
     return city_board(stations, register)
 
 
-def city_board(stations: DataFrame, cities: DataFrame, *more_totals: Column) -> DataFrame:
+def city_board(stations: DataFrame, cities: DataFrame) -> DataFrame:
     """Totals over one row per station, for each city of a snapshot that a station's ``city_code`` names."""
     totals = stations.groupBy(F.col("city_code").alias("city_id")).agg(
         F.count("*").alias("n_stations"),
         F.sum("bicycle_docks_available").alias("free_docks"),
         F.sum("bicycle_available").alias("bikes"),
-        *more_totals,
     )
     return cities.where(is_valid_city_code("id")).select(F.col("id").alias("city_id"), "name").join(totals, "city_id")
 

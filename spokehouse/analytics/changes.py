@@ -5,11 +5,15 @@ The history has one row per id and day, so a window over an id is bounded by the
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.snapshots import snapshot_days, with_snapshot_in_force
 from spokehouse.schemas import STATION_HISTORY, TableSpec
+from spokehouse.scratch import materialize
+from spokehouse.sources.tables import Database
 
 VERSIONED_ATTRIBUTES = ("name", "city_code", "address", "longitude", "latitude", "status", "capacitty")
 LOGGED_ATTRIBUTES = tuple(sorted((*VERSIONED_ATTRIBUTES, "city_name")))
@@ -30,6 +34,8 @@ STATION_VERSIONS = TableSpec(
     },
     key=("id", "version_number"),
 )
+CURRENT_VERSIONS = replace(STATION_VERSIONS, name="current_versions", key=("id",), bucket_column="id")
+CLOSED_VERSIONS = replace(STATION_VERSIONS, name="closed_versions", key=("id", "valid_to"), day_column="valid_to")
 
 
 def _by_day() -> Window:
@@ -86,6 +92,30 @@ def version_updates(versions: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+class StoredVersions:
+    """The versioned dimension in two tables, so that an update rewrites the current versions and appends the closed."""
+
+    def __init__(self, database: Database):
+        self.current = database.table(CURRENT_VERSIONS)
+        self.closed = database.table(CLOSED_VERSIONS)
+
+    def build(self, station_history: DataFrame) -> None:
+        """Fill the empty tables from a whole history."""
+        self._store(station_versions(station_history))
+
+    def update(self, snapshot: DataFrame) -> None:
+        """Apply one further snapshot. An update that stops is completed by repeating it."""
+        self._store(version_updates(self.current.read(), snapshot))
+
+    def read(self) -> DataFrame:
+        return self.closed.read().unionByName(self.current.read())
+
+    def _store(self, versions: DataFrame) -> None:
+        versions = materialize(versions)
+        self.closed.insert_missing(versions.where(F.isnotnull("valid_to")))
+        self.current.upsert(versions.where(F.isnull("valid_to")))
+
+
 def station_changes(station_history: DataFrame) -> DataFrame:
     """The stations that 'appeared', 'vanished' or 'changed' between each snapshot and the one before.
 
@@ -163,3 +193,41 @@ def station_lifecycle(station_history: DataFrame) -> DataFrame:
             F.isnull("last.next_date").alias("is_current"),
         )
     )
+
+
+def explain_dock_changes(facts: DataFrame) -> DataFrame:
+    """Split the change in each city's free docks between each two consecutive loads into five parts that add up to it.
+
+    A station that is in the city both times counts ``by_usage``, or ``by_null_counts`` if either count is null. One
+    that is there once counts ``by_city_change`` if it is in another city the other time, else ``by_added`` or
+    ``by_removed``. Null and absent counts are 0.
+    """
+    # The calendar has one row per day. It gives each fact its two roles: later side of one step, earlier of the next.
+    step = ["created_date", "previous_date"]
+    roles = snapshot_days(facts).select(*step).dropna().withColumn("day", F.explode(F.array(*step)))
+    sides = facts.withColumnRenamed("created_date", "day").join(F.broadcast(roles), "day")
+
+    is_later, count = F.col("day") == F.col("created_date"), "bicycle_docks_available"
+    stays = (
+        sides.repartition("station_id", "created_date")
+        .groupBy("station_id", "city_id", *step)
+        .agg(
+            F.bool_or(~is_later).alias("was_here"),
+            F.bool_or(is_later).alias("is_here"),
+            F.sum(F.when(~is_later, F.col(count))).alias("previous_docks"),
+            F.sum(F.when(is_later, F.col(count))).alias("docks"),
+        )
+    )
+    in_any_city = Window.partitionBy("station_id", "created_date")
+    cause = (
+        F.when(F.isnotnull("previous_docks") & F.isnotnull("docks"), "by_usage")
+        .when(F.col("was_here") & F.col("is_here"), "by_null_counts")
+        .when(F.max("was_here").over(in_any_city) & F.max("is_here").over(in_any_city), "by_city_change")
+        .when(F.col("is_here"), "by_added")
+        .otherwise("by_removed")
+    )
+    change = F.zeroifnull("docks") - F.zeroifnull("previous_docks")
+    causes = ("by_usage", "by_null_counts", "by_city_change", "by_added", "by_removed")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("previous_docks", "docks"))
+    parts = (F.sum(F.when(F.col("cause") == name, change).otherwise(0)).alias(name) for name in causes)
+    return stays.withColumn("cause", cause).groupBy("city_id", *step).agg(*totals, *parts)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.analytics.intraday import has_plausible_occupancy, readings
 from spokehouse.functions import geo
 from spokehouse.functions.text import is_valid_city_code
+from spokehouse.functions.times import day_of, week_start
 from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.keyed import lookup, never_broadcast
 from spokehouse.operators.nearest import located, nearest
@@ -164,3 +166,59 @@ def identity_chains(station_history: DataFrame, max_gap_days: int = 7) -> DataFr
         F.coalesce("root", "node").alias("site_id"),
         F.zeroifnull("depth").alias("generation"),
     )
+
+
+def neighbour_correlation(
+    stations: DataFrame, records: DataFrame, radius_m: int = 500, min_hours: int = 24
+) -> DataFrame:
+    """How the bikes of every two stations of a snapshot within ``radius_m`` move together, hour by hour.
+
+    A station's value for a clock hour is its last plausible reading in it. A pair needs ``min_hours`` in which both
+    have one. Over those, ``n_one_empty`` counts the hours in which riders could have been sent next door, and
+    ``n_both_empty`` those in which they could not. ``correlation`` is Pearson's, from exact sums; it is null if either
+    station never changes.
+
+    Values travel as one array per station and week, so a pair costs one joined row per week and not one per hour.
+    """
+    kept = readings(records, "bikes", "capacity").where(has_plausible_occupancy()).rows()
+    day = day_of("fetched_at")
+    hourly = kept.groupBy(
+        "station_id", week_start(day).alias("week"), (F.weekday(day) * 24 + F.hour("fetched_at")).alias("hour")
+    ).agg(F.max_by("bikes", "fetched_at").alias("bikes"))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "bikes"))).alias("by_hour")
+    values = F.transform(F.sequence(F.lit(0), F.lit(7 * 24 - 1)), lambda hour: F.col("by_hour")[hour])
+    weeks = materialize(hourly.groupBy("station_id", "week").agg(by_hour).withColumn("by_hour", values))
+
+    paired = (
+        _pairs_within(stations, radius_m)
+        .join(never_broadcast(weeks.toDF("station_b", "week", "b")), "station_b")
+        .join(never_broadcast(weeks.toDF("station_a", "week", "a")), ["station_a", "week"])
+    )
+    common = paired.select("station_a", "station_b", "distance_m", F.inline(F.arrays_zip("a", "b"))).dropna()
+    a, b = F.col("a").cast("bigint"), F.col("b").cast("bigint")
+
+    def scaled_covariance(x: Column, y: Column) -> Column:
+        sum_xy, sum_x, sum_y = F.sum((x * y).cast("decimal(19,0)")), F.sum(x).cast("decimal(19,0)"), F.sum(y)
+        return (sum_xy * F.count("*") - sum_x * sum_y).cast("double")
+
+    pearson = F.try_divide(scaled_covariance(a, b), F.sqrt(scaled_covariance(a, a) * scaled_covariance(b, b)))
+    pairs = common.groupBy("station_a", "station_b", "distance_m").agg(
+        F.count("*").alias("n_hours"),
+        F.count_if((a == 0) != (b == 0)).alias("n_one_empty"),
+        F.count_if((a == 0) & (b == 0)).alias("n_both_empty"),
+        F.when(F.abs(pearson) < 1e-12, 0.0).otherwise(pearson).alias("correlation"),
+    )
+    return pairs.where(F.col("n_hours") >= min_hours)
+
+
+def _pairs_within(stations: DataFrame, radius_m: int) -> DataFrame:
+    """Each two stations at most ``radius_m`` apart, the smaller id as ``station_a``. Spark splits a crowded cell."""
+    side, point = 2.0 * (radius_m + 1), F.col("point")
+    first = located(stations).select(F.col("id").alias("station_a"), point.alias("origin"))
+    probes = first.withColumn("cell", F.explode(geo.cell_keys_around(F.col("origin"), side)))
+    second = located(stations).select(F.col("id").alias("station_b"), point, geo.cell_key(point, side).alias("cell"))
+    return (
+        lookup(never_broadcast(probes), second, ["cell"], "inner")
+        .select("station_a", "station_b", geo.distance_m(F.col("origin"), point).alias("distance_m"))
+        .where((F.col("station_a") < F.col("station_b")) & (F.col("distance_m") <= radius_m))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics import availability, changes, demand, geography, intraday, rebalancing, sketches, trends
-from spokehouse.operators.keyed import merge_rows
+from spokehouse.operators.keyed import latest_per_key, merge_rows
 from spokehouse.operators.snapshots import newest_day, newest_snapshot
 from spokehouse.plans import history, star
 from spokehouse.schemas import CITY_DIM
@@ -16,7 +16,7 @@ from spokehouse.scratch import scratch_folder
 from spokehouse.sources import geojson
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.feeds import PARIS
-from spokehouse.sources.tables import Database, StoredTable
+from spokehouse.sources.tables import Database
 
 
 def docks_available_by_city(
@@ -24,16 +24,19 @@ def docks_available_by_city(
 ) -> DataFrame:
     """Free docks in the chosen cities on the newest day, from the star as a refresh would leave it.
 
-    Only that day's facts are read and merged, and nothing is written.
+    The cities are resolved first, so only their stations and their facts of that day are joined. Nothing is written.
     """
     data = Dataset(spark, data_dir)
     station_history, cities = data["station_history"], data.newest("city_history")
-    new_facts = star.snapshot_facts(
-        data.newest("statement_history"), newest_snapshot(station_history), cities, newest_day(station_history)
-    )
-    stored_facts = newest_snapshot(data["station_facts"], of=station_history)
-    day_facts = merge_rows(stored_facts, new_facts, ["station_id", "city_id"])
     city_dim = merge_rows(data["city_dim"], cities.select(*CITY_DIM.columns), CITY_DIM.key)
+    chosen = availability.cities_named(city_dim, city_names)
+
+    stations = newest_snapshot(station_history).join(chosen.select(F.col("id").alias("city_code")), "city_code", "semi")
+    new_facts = star.snapshot_facts(data.newest("statement_history"), stations, cities, newest_day(station_history))
+    stored_facts = newest_snapshot(data["station_facts"], of=station_history)
+    stored_facts = stored_facts.join(chosen.select(F.col("id").alias("city_id")), "city_id", "semi")
+    both = stored_facts.withColumn("is_new", F.lit(False)).unionByName(new_facts.withColumn("is_new", F.lit(True)))
+    day_facts = latest_per_key(both, ["station_id", "city_id"], ["is_new"])
     return availability.docks_available_by_city(day_facts, city_dim, city_names)
 
 
@@ -82,10 +85,10 @@ def emptiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.emptiest_stations(data["station_facts"], data["station_dim"])
 
 
-def _stored_versions(station_history: DataFrame) -> StoredTable:
-    table = Database.in_scratch(station_history.sparkSession).table(changes.STATION_VERSIONS)
-    table.replace_partitions(changes.station_versions(station_history))
-    return table
+def _stored_versions(station_history: DataFrame) -> changes.StoredVersions:
+    versions = changes.StoredVersions(Database.in_scratch(station_history.sparkSession))
+    versions.build(station_history)
+    return versions
 
 
 def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +99,9 @@ def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned dimension as of the day before, brought up to date from the newest snapshot alone."""
     station_history = Dataset(spark, data_dir)["station_history"]
-    table = _stored_versions(station_history.where(F.col("created_date") < newest_day(station_history)))
-    table.upsert(changes.version_updates(table.read(), newest_snapshot(station_history)))
-    return table.read()
+    versions = _stored_versions(station_history.where(F.col("created_date") < newest_day(station_history)))
+    versions.update(newest_snapshot(station_history))
+    return versions.read()
 
 
 def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +115,11 @@ def city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.city_changes(data["city_history"], data["station_history"])
 
 
+def explain_dock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each city's free docks changed between loads: use, missing counts, or stations that came, went or moved."""
+    return changes.explain_dock_changes(Dataset(spark, data_dir)["station_facts"])
+
+
 def station_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's life: when it was listed, missing or closed, and whether it still exists."""
     return changes.station_lifecycle(Dataset(spark, data_dir)["station_history"])
@@ -193,6 +201,12 @@ def nearest_available_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.nearest_available_bike(data["statement_history"], data["station_history"])
 
 
+def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations within 500 metres of each other run empty together, and which offset each other."""
+    data = Dataset(spark, data_dir)
+    return geography.neighbour_correlation(data.newest("station_history"), data.station_records())
+
+
 def availability_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map grid of mean bikes and stock-outs over the whole history."""
     data = Dataset(spark, data_dir)

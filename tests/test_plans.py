@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.analytics import queries as analytics
 from spokehouse.analytics.availability import standard_reports
 from spokehouse.catalog import QUERIES
+from spokehouse.operators.constraints import flag_orphans
 from spokehouse.operators.keyed import lookup
 from spokehouse.plans.star import snapshot_facts
 from spokehouse.schemas import HISTORY_TABLES, STATION_DIM, STATION_FACTS, STATION_HISTORY
@@ -48,6 +49,21 @@ def test_the_docks_report_reads_one_partition_of_the_facts(spark, warehouse, odd
     assert re.search(r"station_facts.*\(1 paths\).*PartitionFilters: \[.*created_date#\d+ = 2025-03-29", plan)
 
 
+def test_the_docks_query_picks_its_cities_before_its_only_join_of_statements(spark, odd_dir):
+    plan = analytics.docks_available_by_city(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    (station_join,) = re.finditer(r"(?m)^(\W*)Join Inner, \(station_id#\d+ = station_id#\d+\).*\n", plan)
+    below = re.match(rf"(?:\W{{{len(station_join[1]) + 1},}}\w.*\n)*", plan[station_join.end() :])[0]
+    assert "Join LeftSemi" in below and "IN (paris,nantes,vincennes)" in below
+
+
+def test_a_bucketed_warehouse_checks_station_references_without_a_shuffle(spark, tmp_path, odd_dir, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
+    warehouse.copy_from(Dataset(spark, odd_dir), [STATION_DIM, STATION_FACTS])
+    facts, stations = warehouse.table(STATION_FACTS).read(), warehouse.table(STATION_DIM).read()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(flag_orphans(facts, "station_id", stations, "orphan", may_be_hot=False))
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(spark, odd_dir, plan_of):
     read_schemas = set(re.findall(r"ReadSchema: struct<(.*)>", plan_of(analytics.station_flows(spark, odd_dir))))
     assert read_schemas == {
