@@ -9,33 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import day_of, hours
+from spokehouse.operators.constraints import Cell
+from spokehouse.operators.keyed import lookup, union_all
 from spokehouse.operators.timelines import Timelines
 from spokehouse.schemas import TableSpec
 from spokehouse.scratch import cached
 from spokehouse.sources.tables import Database
-from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.job import SHARDS, StreamJob
 
 RAISED, WATCHED, WITHDRAWN = "raised", "watched", "withdrawn"
 STILL_OPEN = dt.date(9999, 12, 31)
+_BY_STATION = {"bucket_column": "station_id", "shards": SHARDS, "bucketed": False}
 
 
 def _timeline_table(name: str, **values: str) -> TableSpec:
     columns = {"station_id": "string", "fetched_at": "timestamp_ntz", "record_id": "bigint", **values, "day": "date"}
-    return TableSpec(name, columns, key=("station_id", "record_id", "day"), day_column="day")
+    return TableSpec(name, columns, key=("station_id", "record_id", "day"), day_column="day", **_BY_STATION)
 
 
 def _stretch_table(name: str, start: str, **values: str) -> TableSpec:
     columns = {"station_id": "string", start: "timestamp_ntz", **values, "status": "string", "closed_on": "date"}
-    return TableSpec(name, columns, key=("station_id", start, "closed_on"), day_column="closed_on")
+    return TableSpec(name, columns, key=("station_id", start, "closed_on"), day_column="closed_on", **_BY_STATION)
 
 
 class _TimelineAlerts(StreamJob):
     """Keeps a table of stretches in step with a log of records, in which a repeated record does no harm.
 
-    Stretches are filed under the day on which they ended. A micro-batch can only change those that end on or after
-    its earliest day, so just these are recomputed. The stretches that reach back before that day stand in for all
-    older readings; for that purpose the table also has 'watched' ones, which are no alert. The work per micro-batch
-    thus depends on how late its records are, not on the length of the history.
+    Stretches are filed under the day on which they ended. A micro-batch can only change those of its own stations that
+    end on or after each one's earliest new day, so just these are recomputed. The stretches that reach back before
+    that day stand in for all older readings; for that purpose the table also has 'watched' ones, which are no alert.
+    A late record thus costs a scan of its own shard and a sort of its own station.
 
     A stretch that no longer exists under its day stays as 'withdrawn' until that day is next recomputed.
     """
@@ -55,7 +58,7 @@ class _TimelineAlerts(StreamJob):
 
     @abstractmethod
     def _opening_readings(self, stretches: DataFrame) -> DataFrame:
-        """The first readings of stored stretches, as many as are needed to detect them again."""
+        """The first readings of stored stretches, as many as are needed to detect them again, with ``since``."""
 
     def prepare(self, records: DataFrame) -> DataFrame:
         known = records.dropna(subset="station_id").withColumnRenamed("bicycle_available", "bikes")
@@ -66,11 +69,24 @@ class _TimelineAlerts(StreamJob):
         if not arrived.n_rows:
             return
         self.timeline.log(arrived)
-        since = arrived.days[0]
-        outdated = self.stretches.read().where((F.col("closed_on") >= since) & (F.col("status") != WITHDRAWN))
+        first_days = {cell.shard: cell.day for cell in sorted(arrived.sizes, reverse=True)}
+
+        def is_affected(cell: Cell) -> bool:
+            return cell.shard in first_days and cell.day >= first_days[cell.shard]
+
+        with cached(arrived.rows.groupBy("station_id").agg(F.min("day").alias("since"))) as stations:
+            stored = self.stretches.read_cells(is_affected).where(F.col("status") != WITHDRAWN)
+            logged = lookup(self.timeline.read_cells(is_affected), stations, ["station_id"], "inner")
+            self._recompute(lookup(stored, stations, ["station_id"]), logged)
+
+    def _recompute(self, stored: DataFrame, logged: DataFrame) -> None:
+        """Renew the stretches of some partitions from each station's day ``since`` on, where it has one."""
+        since, columns = F.col("since"), self.stretch_spec.columns
+        is_outdated = (F.col("closed_on") >= since).eqNullSafe(True)
+        outdated = stored.where(is_outdated)
         earlier = self._opening_readings(outdated).where(day_of("fetched_at") < since)
-        recent = self.timeline.read().where(F.col("day") >= since).drop("day")
-        records = recent.unionByName(earlier, allowMissingColumns=True)
+        recent = logged.where(F.col("day") >= since).drop("day")
+        records = recent.unionByName(earlier, allowMissingColumns=True).drop("since")
         readings = Timelines.of(records, key=["station_id"], order=["fetched_at"]).last_by("record_id")
         current = self._detect(readings).withColumns(
             {
@@ -78,9 +94,10 @@ class _TimelineAlerts(StreamJob):
                 "closed_on": F.coalesce(day_of("ended_at"), F.lit(STILL_OPEN)),
             }
         )
-        with cached(current.select(*self.stretch_spec.columns)) as found:
-            gone = outdated.join(found, list(self.stretch_spec.key), "left_anti")
-            self.stretches.replace_partitions(found.unionByName(gone.withColumn("status", F.lit(WITHDRAWN))))
+        with cached(current.select(*columns)) as found:
+            gone = outdated.join(found, list(self.stretch_spec.key), "left_anti").withColumn("status", F.lit(WITHDRAWN))
+            parts = (found, gone, stored.where(~is_outdated))
+            self.stretches.replace_partitions(union_all(part.select(*columns) for part in parts))
 
     def _raised(self) -> DataFrame:
         return self.stretches.read().where(F.col("status") == RAISED)
@@ -114,7 +131,8 @@ class EmptyAlerts(_TimelineAlerts):
         )
 
     def _opening_readings(self, stretches: DataFrame) -> DataFrame:
-        return stretches.select("station_id", F.explode("first_polls").alias("fetched_at"), F.lit(0).alias("bikes"))
+        polls = stretches.select("station_id", "since", F.explode("first_polls").alias("fetched_at"))
+        return polls.withColumn("bikes", F.lit(0))
 
     def result(self) -> DataFrame:
         return self._raised().select("station_id", "empty_since", "alerted_at", "cleared_at")
@@ -123,7 +141,8 @@ class EmptyAlerts(_TimelineAlerts):
 class SilentStations(_TimelineAlerts):
     """One alert when a station is absent from its feed for more than ``max_silence_hours``, until it is back.
 
-    A silence that has not ended is measured against the latest sighting of any station.
+    A silence that has not ended is measured against the latest sighting of any station. That happens when it is read,
+    so a micro-batch need not touch the stations that it lacks.
     """
 
     name = "silent_stations"
@@ -133,20 +152,22 @@ class SilentStations(_TimelineAlerts):
 
     def _detect(self, readings: Timelines) -> DataFrame:
         seen_at, resumed_at = F.col("fetched_at"), F.col("next.fetched_at")
-        latest_sighting = self.timeline.newest_snapshot().agg(F.max("fetched_at")).scalar()
         sightings = readings.with_adjacent().rows()
         gaps = sightings.withColumns(
             {
                 "last_seen_at": seen_at,
                 "resumed_at": resumed_at,
                 "ended_at": resumed_at,
-                "is_alert": F.coalesce(resumed_at, latest_sighting) > seen_at + hours(self.max_silence_hours),
+                "is_alert": resumed_at > seen_at + hours(self.max_silence_hours),
             }
         )
         return gaps.where(F.col("is_alert") | ~day_of(resumed_at).eqNullSafe(day_of(seen_at)))
 
     def _opening_readings(self, stretches: DataFrame) -> DataFrame:
-        return stretches.select("station_id", F.col("last_seen_at").alias("fetched_at"))
+        return stretches.select("station_id", "since", F.col("last_seen_at").alias("fetched_at"))
 
     def result(self) -> DataFrame:
-        return self._raised().select("station_id", "last_seen_at", "resumed_at")
+        latest_sighting = self.timeline.newest_snapshot().agg(F.max("fetched_at")).scalar()
+        is_overdue = latest_sighting > F.col("last_seen_at") + hours(self.max_silence_hours)
+        ongoing = self.stretches.read([STILL_OPEN]).where((F.col("status") != WITHDRAWN) & is_overdue)
+        return self._raised().unionByName(ongoing).select("station_id", "last_seen_at", "resumed_at")

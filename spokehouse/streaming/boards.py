@@ -3,32 +3,50 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.availability import city_board
+from spokehouse.functions.text import is_valid_city_code
 from spokehouse.functions.times import day_of, hour_start, hours, is_one_of, utc_instant
-from spokehouse.operators.keyed import latest_per_key
+from spokehouse.operators.keyed import latest_per_key, lookup, merge_rows
 from spokehouse.plans.history import POLL_ORDER, city_names, with_city_code
 from spokehouse.schemas import TableSpec
-from spokehouse.scratch import materialize
+from spokehouse.scratch import discard, materialize
 from spokehouse.session import side_by_side
 from spokehouse.sources.tables import Database
-from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.job import SHARDS, StreamJob
 
-CITY_BOARD = TableSpec(
-    "city_board",
+_CITY_TOTALS = {"n_stations": "bigint", "free_docks": "bigint", "bikes": "bigint", "updated_at": "timestamp_ntz"}
+
+STATION_STATES = TableSpec(
+    "station_states",
     {
+        "station_id": "string",
         "city_id": "string",
-        "name": "string",
-        "n_stations": "bigint",
-        "free_docks": "bigint",
-        "bikes": "bigint",
+        "free_docks": "int",
+        "bikes": "int",
         "updated_at": "timestamp_ntz",
+        "record_id": "bigint",
     },
+    key=("station_id",),
+    bucket_column="station_id",
+    shards=SHARDS,
+)
+CITY_SUBTOTALS = TableSpec(
+    "city_subtotals",
+    {"city_id": "string", "station_shard": "int", **_CITY_TOTALS},
+    key=("city_id", "station_shard"),
+    bucket_column="city_id",
+    shards=SHARDS,
+)
+CITY_BOARD = TableSpec(
+    "city_board",
+    {"city_id": "string", "name": "string", **_CITY_TOTALS},
     key=("city_id",),
+    bucket_column="city_id",
+    shards=SHARDS,
 )
 TIMELY_REPORTS = TableSpec(
     "timely_reports",
@@ -67,26 +85,40 @@ CITY_WINDOWS = TableSpec(
 class CityBoard(StreamJob):
     """Free docks and bikes per city, from the newest record of every station of a feed with city codes.
 
-    A poll renews nearly every station, so the board is recomputed from all stations' states. That also takes a
-    station that has moved out of its former city.
+    Each city has a subtotal per shard of stations. A micro-batch recomputes those of its own shards, which also takes
+    a station that has moved out of its former city, and rewrites only the cities whose subtotals differ. The board is
+    written before the subtotals, so a repeated micro-batch finds the same differences.
     """
 
     name = "city_board"
-    output_mode = "complete"
+    cache_batches = False
 
     def __init__(self, database: Database, cities: DataFrame):
         super().__init__(database)
-        self.cities = cities
+        self.cities = cities.where(is_valid_city_code("id")).select(F.col("id").alias("city_id"), "name")
+        self.states = database.table(STATION_STATES)
+        self.subtotals = database.table(CITY_SUBTOTALS)
         self.board = database.table(CITY_BOARD)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         states = records.select("station_id", "city_code", "bicycle_docks_available", "bicycle_available", *POLL_ORDER)
-        return latest_per_key(states.dropna(subset="station_id"), ["station_id"], POLL_ORDER)
+        return states.toDF(*STATION_STATES.columns).dropna(subset="station_id")
 
     def apply(self, batch: DataFrame) -> None:
-        served = city_board(batch, self.cities, F.max("fetched_at").alias("updated_at"))
-        deserted = self.result().join(served, "city_id", "left_anti").select("city_id", "name")
-        self.board.upsert(served.unionByName(deserted.withColumn("n_stations", F.lit(0)), allowMissingColumns=True))
+        arrived, key = self.states.upsert_newest(batch, ["updated_at", "record_id"]), CITY_SUBTOTALS.key
+        states = self.states.rivals(arrived).dropna(subset="city_id")
+        fresh = _totals(states.withColumns({"station_shard": self.states.shard(), "n_stations": F.lit(1)}), key)
+        stored = self.subtotals.read().where(F.col("station_shard").isin([cell.shard for cell in arrived.sizes]))
+        deserted = stored.select(*key).join(fresh, list(key), "left_anti").withColumn("n_stations", F.lit(0))
+        current = fresh.unionByName(deserted, allowMissingColumns=True)
+        differences = materialize(current.subtract(stored))
+        changed = self.subtotals.checked(differences)
+
+        cities = lookup(self.cities, changed.rows.select("city_id").distinct(), ["city_id"], "left_semi")
+        subtotals = merge_rows(self.subtotals.rivals(changed), changed.rows, key)
+        self.board.upsert(cities.join(_totals(subtotals, ["city_id"]), "city_id"))
+        self.subtotals.merge(changed)
+        discard(differences)
 
     def result(self) -> DataFrame:
         return self.board.read().where(F.col("n_stations") > 0)
@@ -158,5 +190,10 @@ class CityWindows(StreamJob):
         self.windows.replace_partitions(windows.where(is_one_of("day", window_days)))
 
 
+def _totals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_stations", "free_docks", "bikes"))
+    return rows.groupBy(*key).agg(*sums, F.max("updated_at").alias("updated_at"))
+
+
 def _widened(days: Iterable[dt.date], step: int) -> list[dt.date]:
     return sorted({day + dt.timedelta(days=offset) for day in days for offset in (0, step)})

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 Feeds deliver late without any bound, so no job has a watermark that would drop rows. What grows with time is kept in
-tables partitioned by day, of which a micro-batch reads only the days it touches. Spark's state store holds only
-what is bounded by the number of stations.
+tables partitioned by day, and what is rewritten in tables sharded by station or city. A micro-batch reads and writes
+only the days and shards that it touches.
 
 The checkpoint makes Spark repeat an interrupted micro-batch, and every write is idempotent. So a job can be stopped
 at any point and started again without losing or repeating a row.
@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.sources.tables import Database
 
+SHARDS = 8
+"""The shards of a job's own tables, unless its database sets another number."""
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint live under one database's folder."""

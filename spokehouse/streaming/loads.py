@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import replace
@@ -21,12 +20,16 @@ from spokehouse.sources.feeds import DEFAULT_NETWORKS, Network
 from spokehouse.sources.raw import PAYLOAD_COLUMNS
 from spokehouse.sources.responses import REFUSED_RESPONSES, is_accepted, with_verdict
 from spokehouse.sources.tables import Database
-from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.job import SHARDS, StreamJob
 
 _ORIGIN = {"fetched_at": "timestamp_ntz", "response_id": "bigint", "element_index": "int"}
 
 STATEMENT_ORIGINS = replace(
-    STATEMENT_HISTORY, name="statement_origins", columns={**STATEMENT_HISTORY.columns, **_ORIGIN}, alias=None
+    STATEMENT_HISTORY,
+    name="statement_origins",
+    columns={**STATEMENT_HISTORY.columns, **_ORIGIN},
+    shards=SHARDS,
+    alias=None,
 )
 RECORDS_WITHOUT_CODE = TableSpec(
     "records_without_code",
@@ -38,6 +41,7 @@ LIVE_STATION_DIM = replace(
     STATION_DIM,
     name="live_station_dim",
     columns={**STATION_DIM.columns, "updated_at": "timestamp_ntz", "record_id": "bigint"},
+    shards=SHARDS,
     alias=None,
 )
 UNPAIRED_ROWS = TableSpec(
@@ -48,9 +52,9 @@ UNPAIRED_ROWS = TableSpec(
 )
 STATION_REPORTS = TableSpec(
     "station_reports",
-    {"station_id": "string", "reported_at": "timestamp_ntz", "bikes": "int", "report_date": "date"},
-    key=("station_id", "reported_at", "bikes", "report_date"),
-    day_column="report_date",
+    {"station_id": "string", "reported_at": "timestamp_ntz", "bikes": "int", "day_of_year": "date"},
+    key=("station_id", "reported_at", "bikes", "day_of_year"),
+    day_column="day_of_year",
 )
 
 
@@ -58,7 +62,8 @@ class StatementLoad(StreamJob):
     """Gates and parses a stream of responses, and upserts their statements into the statement history.
 
     ``statement_origins`` remembers which record won each station and day, so a late response cannot displace a
-    newer one. Refused responses and records without code are quarantined.
+    newer one. Refused responses and records without code are quarantined. Create the database with ``shards``, so that
+    a micro-batch rewrites only its own part of the history's day.
     """
 
     name = "statement_load"
@@ -78,10 +83,10 @@ class StatementLoad(StreamJob):
         groups = feeds.by_layout(self.networks)
         with ExitStack() as caches:
             parsed = [caches.enter_context(cached(self._parse(batch, group))) for group in groups]
-            days = self._note_winners(list(map(feeds.normalise_stations, parsed, groups)))
+            winners = self._note_winners(list(map(feeds.normalise_stations, parsed, groups)))
             side_by_side(
                 self.spark,
-                lambda: self.history.upsert(self.origins.read(days)),
+                lambda: self.history.upsert(winners),
                 lambda: self.refused.insert_missing(batch.where(~is_accepted())),
                 lambda: self.without_code.insert_missing(union_all(map(self._lacking_code, parsed, groups))),
             )
@@ -89,10 +94,12 @@ class StatementLoad(StreamJob):
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _note_winners(self, records: Sequence[DataFrame]) -> list[dt.date]:
+    def _note_winners(self, records: Sequence[DataFrame]) -> DataFrame:
+        """Store and return the winning record of each station and day that some records mention."""
         order = list(_ORIGIN)
         statements = union_all(history.statement_rows(feed.dropna(subset="code"), keep=order) for feed in records)
-        return self.origins.upsert_newest(statements, order)
+        batch = self.origins.upsert_newest(statements, order)
+        return self.origins.rivals(batch).join(batch.rows, list(STATEMENT_ORIGINS.key), "left_semi")
 
     @staticmethod
     def _parse(batch: DataFrame, group: Sequence[Network]) -> DataFrame:
@@ -172,7 +179,11 @@ class FactJoin(StreamJob):
 
 
 class DistinctReports(StreamJob):
-    """Appends each distinct report of a station once, however many polls repeat it and however far apart."""
+    """Appends each distinct report of a station once, however many polls repeat it and however far apart.
+
+    A feed can claim any report time. Reports are therefore filed under their day of the year, written as a date in the
+    leap year 2000, which bounds the partitions at 366 and still confines a micro-batch to a few.
+    """
 
     name = "distinct_reports"
 
@@ -185,7 +196,9 @@ class DistinctReports(StreamJob):
         return records.select("station_id", reported_at, F.col("bicycle_available").alias("bikes"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.reports.insert_missing(batch.dropna().withColumn("report_date", day_of("reported_at")))
+        day = day_of("reported_at")
+        day_of_year = F.make_date(F.lit(2000), F.month(day), F.dayofmonth(day))
+        self.reports.insert_missing(batch.dropna().withColumn("day_of_year", day_of_year))
 
     def result(self) -> DataFrame:
-        return self.reports.read().drop("report_date")
+        return self.reports.read().drop("day_of_year")

@@ -10,6 +10,7 @@ from spokehouse.sources.feeds import NANTES, PARIS
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.alerts import EmptyAlerts, SilentStations
 from spokehouse.streaming.boards import CityBoard, CityWindows
+from spokehouse.streaming.job import SHARDS
 from spokehouse.streaming.loads import DistinctReports, FactJoin, StatementLoad, StationDimLoad
 
 
@@ -20,7 +21,9 @@ def _static_and_streamed(spark: SparkSession, data_dir: str) -> tuple[Dataset, D
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement history after a stream of responses has been gated, parsed and upserted into it."""
     data, streams = _static_and_streamed(spark, data_dir)
-    return StatementLoad(Warehouse.scratch_copy(data, STATEMENT_HISTORY)).catch_up(streams["feed_responses"])
+    warehouse = Warehouse.in_scratch(spark, shards=SHARDS)
+    warehouse.copy_from(data, [STATEMENT_HISTORY])
+    return StatementLoad(warehouse).catch_up(streams["feed_responses"])
 
 
 def stream_station_dim(spark: SparkSession, data_dir: str) -> DataFrame:

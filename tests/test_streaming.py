@@ -1,6 +1,8 @@
 """However the input is split, ordered and interrupted, a streaming job must end with the batch result."""
 
+import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,7 @@ from spokehouse.streaming import queries
 from spokehouse.streaming.alerts import EmptyAlerts, SilentStations
 from spokehouse.streaming.boards import CityBoard, CityWindows
 from spokehouse.streaming.loads import DistinctReports, FactJoin, StatementLoad, StationDimLoad
-from tests.helpers import DAY, assert_matches_sql, assert_same_rows, at, run_ahead, write_dataset
+from tests.helpers import DAY, assert_matches_sql, assert_same_rows, at, day, run_ahead, write_dataset
 from tests.odd_tables import odd_tables
 
 
@@ -158,6 +160,57 @@ def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, warehouse, deli
     assert_same_rows(job.result(), [("PARIS-1", at(), 0), ("PARIS-1", at(), 1)])
 
 
+def test_any_report_time_is_stored_once_in_a_bounded_number_of_partitions(warehouse, deliver):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00", *(f"{day(n)}T00:00:00Z" for n in range(10_000))]
+    records = [paris_record(number, 0, 1, duedate=text) for number, text in enumerate(times)]
+    for delivery in (records, records[:3]):
+        job = DistinctReports(warehouse)
+        reports = job.catch_up(deliver(paris_records=delivery).station_records())
+    extremes = reports.selectExpr("count(*)", "string(min(reported_at))", "string(max(reported_at))").first()
+    assert extremes == (len(times), "0000-12-31 23:00:00", "+10000-01-01 00:59:59")
+    assert len(job.reports.days()) == 366
+
+
+@pytest.mark.parametrize(
+    ("set_up", "tables"),
+    [
+        (statement_load, ["origins", "history"]),
+        (station_dim_load, ["dimension"]),
+        (city_board, ["states", "subtotals", "board"]),
+        (on_both_feeds(EmptyAlerts), ["stretches"]),
+        (on_both_feeds(SilentStations), ["stretches"]),
+    ],
+    ids=["statements", "dimension", "board", "empty", "silent"],
+)
+def test_a_batch_of_one_station_rewrites_one_shard(spark, tmp_path, deliver, set_up, tables):
+    def poll(number, codes):
+        fields = [{"stationcode": str(code), "code_insee_commune": str(code)} for code in codes]
+        records = [paris_record(100 * number + code, number, 0, **more) for code, more in zip(codes, fields)]
+        response = (number, "paris", 1, at(hours=number), 200, json.dumps(fields))
+        job, streams = set_up(warehouse, data, deliver(paris_records=records, feed_responses=[response]))
+        job.catch_up(*streams)
+        return [getattr(job, name).data_files() for name in tables]
+
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), shards=4)
+    data = Dataset(spark, deliver(city_history=[(str(code), "Ville", 1, DAY) for code in range(1, 30)]).folder)
+    for before, after in zip(poll(1, range(1, 30)), poll(2, [7]), strict=True):
+        assert len(set(before.values())) == 4
+        assert len({cell for path, cell in before.items() if path not in after}) == 1
+
+
+def test_a_late_record_recomputes_no_other_station(warehouse, deliver):
+    job, days = SilentStations(warehouse), range(5)
+    records = [paris_record(10 * code + n, 24 * n, 0, stationcode=str(code)) for code in range(20) for n in days]
+    job.catch_up(deliver(paris_records=records).station_records())
+
+    detect, seen = job._detect, []
+    job._detect = lambda readings: seen.extend(readings.rows().collect()) or detect(readings)
+    late, timely = paris_record(900, 1, 0), paris_record(901, 97, 0, stationcode="2")
+    silences = job.catch_up(deliver(paris_records=[late, timely]).station_records())
+    assert Counter(row.station_id for row in seen) == {"PARIS-1": 6, "PARIS-2": 3}
+    assert silences.count() == 20 * 4
+
+
 def test_a_city_leaves_the_board_with_its_last_station(spark, warehouse, deliver):
     cities = [("7", "Sept", 1, DAY)]
     streams = deliver(paris_records=[paris_record(1, 1, 4, code_insee_commune="7")], city_history=cities)
