@@ -25,7 +25,7 @@ from spokehouse.llm.edit_distance import within_edits
 from spokehouse.llm.hashing import buckets, long_literal, pigeonhole_masks
 from spokehouse.operators.graphs import connected_components
 from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key, union_all
-from spokehouse.scratch import materialize
+from spokehouse.scratch import discard, materialize, prompt_shuffle_cleanup
 
 _NORMAL_WORD = r"[\p{L}\p{M}\p{N}]+"
 _LINE = ["line_hash", "fingerprint"]
@@ -90,12 +90,15 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
     ``kept_doc_id`` and ``kept_line_no`` say where the first is. Occurrences are ordered by those three columns, with a
     null id first. Lines without a letter or digit are never listed.
     """
-    occurrences = materialize(line_fingerprints(documents))
     place = F.struct(*IDENTITY, "line_no")
-    lines = materialize(occurrences.groupBy(*_LINE).agg(F.count("*").alias("copies"), F.min(place).alias("first")))
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        occurrences = materialize(line_fingerprints(documents))
+        lines = materialize(occurrences.groupBy(*_LINE).agg(F.count("*").alias("copies"), F.min(place).alias("first")))
+        crowded = materialize(_with_close_neighbour(lines, matching))
+        texts = materialize(_with_text(crowded, documents))
+        grouped = _group(crowded, texts, matching)
+        discard(texts)
 
-    suspects = materialize(_with_text(_with_close_neighbour(lines, matching), documents))
-    grouped = _group(suspects, matching)
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
     similar = lookup(grouped.drop("first"), firsts, ["group"]).select(*_LINE, "first")
     only_equal = lines.where(F.col("copies") > 1).join(grouped, _LINE, "left_anti").select(*_LINE, "first")
@@ -190,9 +193,9 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return found.select(F.inline_outer("lines")).distinct()
 
 
-def _group(suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """The suspects without their text, and with their ``group``. Each pass tries only pairs that are still apart."""
-    grouped = suspects.drop("text").withColumn("group", F.col("line_hash"))
+def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add each line's ``group``. Each pass tries only pairs that are still apart."""
+    grouped = lines.withColumn("group", F.col("line_hash"))
     tried = []
     for propose in (_with_best_leader, _with_every_leader, _with_other_groups):
         members = matching.in_buckets(grouped).select("bucket", F.struct("copies", *_LINE, "group").alias("line"))
@@ -208,7 +211,7 @@ def _group(suspects: DataFrame, matching: LineMatching) -> DataFrame:
         pairs = materialize(pairs)
         if pairs.isEmpty():
             continue
-        tried.append(materialize(_verified(pairs, suspects, matching)))
+        tried.append(materialize(_verified(pairs, texts, matching)))
         merged = lookup(grouped, connected_components(tried[-1].where("is_link")).toDF("group", "merged"), ["group"])
         grouped = materialize(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
     return grouped
@@ -238,9 +241,9 @@ def _with_other_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
     return members.join(others, "bucket").where(_worth_trying(matching))
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     with_texts = pairs
     for end in "ab":
-        texts = suspects.select(F.col("line_hash").alias(f"line_{end}"), F.col("text").alias(f"text_{end}"))
-        with_texts = lookup(with_texts, texts, [f"line_{end}"])
+        of_end = texts.select(F.col("line_hash").alias(f"line_{end}"), F.col("text").alias(f"text_{end}"))
+        with_texts = lookup(with_texts, of_end, [f"line_{end}"])
     return with_texts.select(*pairs.columns, matching.are_similar(F.col("text_a"), F.col("text_b")).alias("is_link"))
