@@ -94,6 +94,7 @@ def test_values_keep_their_text_and_numbers_are_typed_strictly(spark):
         '""': ("", None, None),
         "true": ("true", None, None),
         '{"k":["5~",1.0]}': ('{"k":["5~",1.0]}', None, None),
+        '{"a":["]"],"s":1.5}': ('{"a":["]"],"s":1.5}', None, None),
         "null": (None, None, None),
     }
     body = "[" + ",".join(f'{{"s": {value}, "i": {value}, "d": {value}, "S": 1}}' for value in cases) + "]"
