@@ -7,6 +7,8 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FILES_MEASURED_DIRECTLY = 200
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
@@ -58,3 +60,13 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
     file_system.mkdirs(target.getParent())
     if not file_system.rename(locate(spark, path)[1], target):
         raise OSError(f"{path} could not be moved to {new_path}")
+
+
+def has_empty_file(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any file that matches a glob pattern has no bytes. Many files are measured by a Spark job."""
+    glob = f"{literal(folder)}/{pattern}"
+    file_system, hadoop_path = locate(spark, glob)
+    statuses = file_system.globStatus(hadoop_path) or ()
+    if len(statuses) <= _FILES_MEASURED_DIRECTLY:
+        return not all(status.getLen() for status in statuses)
+    return spark.read.format("binaryFile").load(glob).where("length > 0").count() < len(statuses)
