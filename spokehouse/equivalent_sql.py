@@ -13,7 +13,9 @@ from importlib.resources import files
 
 def equivalent_sql(query: Callable) -> str | None:
     """The SQL for a query function, or ``None`` if its result cannot be stated exactly."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_subqueries(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
