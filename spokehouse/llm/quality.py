@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.corpus import unused_name
-from spokehouse.llm.text import array_sum, windows, worded_lines, words
+from spokehouse.llm.text import array_sum, worded_lines, words
 
 # The most frequent function words of each language.
 STOP_WORDS = {
@@ -98,10 +98,11 @@ def _verdict(documents: DataFrame, rules: Sequence[Rule], stop_words: Mapping[st
     """One struct of signals and verdict. It splits the text once, even where Spark moves it into a filter."""
     text = F.col("text")
     unlisted = ~F.col("lang").isin(list(stop_words)) if "lang" in documents.columns else F.lit(False)
-    stop_list = sorted({word for listed in stop_words.values() for word in listed})
+    spellings = (str.lower, str.title, str.upper)
+    stop_list = sorted({spelt(word) for listed in stop_words.values() for word in listed for spelt in spellings})
 
     def count(tokens: Column, lines: Column) -> Column:
-        stops = F.filter(tokens, lambda word: F.lower(word).isin(stop_list))
+        stops = F.filter(tokens, lambda word: word.isin(stop_list))
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
@@ -142,7 +143,7 @@ def _repeat_words(tokens: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -150,10 +151,21 @@ def _repeat_words(tokens: Column) -> Column:
         reaches = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return array_sum(reaches)
 
-    def of_windows(texts: Column) -> Column:
-        ordered = F.sort_array(F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("start"))))
+    def of_windows(hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
         repeats = evaluated_once(evaluated_once(ordered, starts_of_repeats), covered)
-        return F.when(F.size(F.array_distinct(texts)) == F.size(texts), 0).otherwise(repeats)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(repeats)
 
     n_full_windows = F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0))
-    return evaluated_once(F.slice(windows(tokens, REPEAT_WINDOW), 1, n_full_windows), of_windows)
+    return evaluated_once(F.slice(_window_hashes(tokens, REPEAT_WINDOW), 1, n_full_windows), of_windows)
+
+
+def _window_hashes(tokens: Column, width: int) -> Column:
+    """A 64-bit hash of the window at each token, made from those of its halves. ``width`` is a power of two."""
+    if width == 1:
+        return tokens
+
+    def joined(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, width // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return evaluated_once(_window_hashes(tokens, width // 2), joined)
