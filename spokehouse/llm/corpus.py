@@ -60,11 +60,6 @@ def with_results(
     return joined.withColumns(dict(columns(result))).drop(hash_name, result_name)
 
 
-def only_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of the documents whose ``IDENTITY`` is in ``listed``."""
-    return with_results(documents, listed.select(*IDENTITY), lambda _: {}, "left_semi")
-
-
 def without_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of the documents whose ``IDENTITY`` is not in ``listed``."""
     return with_results(documents, listed.select(*IDENTITY), lambda _: {}, "left_anti")

@@ -21,18 +21,15 @@ from spokehouse.llm.text import replace_spans
 from spokehouse.operators.keyed import lookup, union_all
 from spokehouse.scratch import materialize
 
-# A character is redrawn from the alphabet of the first class that it is in. Vowels stay vowels.
+# A character is redrawn in the first script that it is in. The two alphabets take turns, so that words can be spoken.
 ALPHABETS = {
-    r"\p{N}": "0123456789",
-    "[aeiouà-æè-ïò-öø-ü]": "aeiou",
-    "[аеёиоуыэюя]": "аеиоу",
-    r"\p{IsCyrillic}": "бвгдзклмнпрстфхш",
-    "[αεηιουωάέήίόύώ]": "αεηιο",
-    r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
-    r"\p{IsArabic}": "بتجحدرسعفقكلمنهوي",
-    r"\p{IsHebrew}": "אבגדהוזחטילמנסרשת",
-    r"\p{IsHan}": "王李张刘陈杨黄赵周吴明华文安林海",
-    r"\p{L}": "bcdfghjklmnprstvz",
+    r"\p{N}": ("0123456789", "0123456789"),
+    r"\p{IsCyrillic}": ("бвгдзклмнпрстфхш", "аеиоу"),
+    r"\p{IsGreek}": ("βγδζθκλμνπρτφχ", "αεηιο"),
+    r"\p{IsArabic}": ("بتجحدرسعفقكلمنه", "اوي"),
+    r"\p{IsHebrew}": ("בגדזחטלמנסרשת", "אהוי"),
+    r"\p{IsHan}": ("王李张刘陈杨黄赵周吴", "明华文安林海"),
+    r"\p{L}": ("bcdfghjklmnprstvz", "aeiou"),
 }
 # Surname endings that tell a gender: Russian, Greek, Polish, Czech and Icelandic.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης η ας α ski ska ová son dóttir".split()
@@ -121,7 +118,8 @@ def _draw(seed: Column, attempt: int) -> Column:
         return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % bound
 
     def character(old: Column, place: Column) -> Column:
-        alphabet = F.coalesce(*(F.when(old.rlike(pattern), letters) for pattern, letters in ALPHABETS.items()), old)
+        in_turn = (F.when(old.rlike(script), F.lit(list(pair))[place % 2]) for script, pair in ALPHABETS.items())
+        alphabet = F.coalesce(*in_turn, old)
         return evaluated_once(_characters(alphabet), lambda letters: letters[below(F.size(letters), place)])
 
     def octet(old: Column, place: Column) -> Column:
