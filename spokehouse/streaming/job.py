@@ -27,7 +27,6 @@ class StreamJob(ABC):
     """A job whose tables and checkpoint live under one database's folder."""
 
     name: str
-    output_mode = "append"
     cache_batches = True
     """Off for a job that reads a micro-batch only once, or whose few plain columns are cheaper to scan again."""
 
@@ -49,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to Spark, as in ``processingTime="1 minute"``."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.database.location}/_checkpoints/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
