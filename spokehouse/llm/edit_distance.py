@@ -7,32 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.text import array_sum, windows
 
+_LOOKAHEAD_WORDS = 4
 _ANCHOR_WORDS = 3
 
 
 def within_edits(first: Column, second: Column, max_edits: Column) -> Column:
     """Whether two texts of space-separated words have a Levenshtein distance of at most ``max_edits`` characters.
 
-    Their common first and last words are removed, which changes no distance. Cheap bounds are tried on the rest.
+    Two upper bounds of linear cost come first: one for scattered edits, and one for passages that came or went.
     """
 
-    def of_middles(a: Column, b: Column) -> Column:
-        a_text, b_text = _spelt_out(a), _spelt_out(b)
+    def of_words(a: Column, b: Column) -> Column:
         return (
-            F.when(F.greatest(F.length(a_text), F.length(b_text)) <= max_edits, True)
-            .when(F.length(a_text) + F.length(b_text) - 2 * _common_characters(a, b) <= max_edits, True)
-            .otherwise(F.call_function("levenshtein", a_text, b_text, max_edits) >= 0)
+            F.when(_greedy_edits(a, b) <= max_edits, True)
+            .when(_characters(a) + _characters(b) - 2 * _common_characters(a, b) <= max_edits, True)
+            .otherwise(F.call_function("levenshtein", first, second, max_edits) >= 0)
         )
 
-    def of_tails(a: Column, b: Column) -> Column:
-        return _without_common_start(
-            F.reverse(a), F.reverse(b), lambda x, y: _both(F.reverse(x), F.reverse(y), of_middles)
-        )
-
-    compared = _without_common_start(F.split(first, " "), F.split(second, " "), of_tails)
+    compared = _both(F.split(first, " "), F.split(second, " "), of_words)
     return F.when(F.abs(F.length(first) - F.length(second)) > max_edits, False).otherwise(compared)
 
 
@@ -41,28 +35,44 @@ def _both(first: Column, second: Column, use: Callable[[Column, Column], Column]
     return F.zip_with(F.array(first), F.array(second), use)[0]
 
 
-def _without_common_start(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
-    def trimmed(a: Column, b: Column) -> Column:
-        agreement = F.concat(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.array(F.lit(False)))
-        return evaluated_once(
-            F.array_position(agreement, False).cast("int"),
-            lambda start: _both(F.slice(a, start, F.size(a)), F.slice(b, start, F.size(b)), use),
-        )
+def _characters(words: Column) -> Column:
+    """The length of words that are each followed by a space. A space after both texts changes no distance."""
+    return array_sum(F.transform(words, lambda word: F.length(word) + 1))
+
+
+def _greedy_edits(first: Column, second: Column) -> Column:
+    """The cost of one alignment, found by walking both texts and looking a few words ahead where they part.
+
+    Between two matched words, the longer of the two unmatched stretches is paid for.
+    """
+
+    def state(place: Column, unmatched: Column, cost: Column) -> Column:
+        return F.struct(place.alias("place"), unmatched.alias("unmatched"), cost.alias("cost"))
 
-    return _both(first, second, trimmed)
+    def step(walk: Column, at: Column) -> Column:
+        place, unmatched, cost = walk["place"], walk["unmatched"], walk["cost"]
+        moves = F.when(first[at] == F.get(second, place), state(place + 1, F.lit(0), cost + unmatched))
+        skipped = F.lit(0)
+        for ahead in range(1, _LOOKAHEAD_WORDS + 1):
+            skipped += F.length(second[place + (ahead - 1)]) + 1
+            then_agree = F.get(first, at + 1).eqNullSafe(F.get(second, place + (ahead + 1)))
+            rejoined = state(place + (ahead + 1), F.lit(0), cost + F.greatest(unmatched, skipped))
+            moves = moves.when((first[at] == F.get(second, place + ahead)) & then_agree, rejoined)
+        return moves.otherwise(state(place, unmatched + F.length(first[at]) + 1, cost))
 
+    def total(walk: Column) -> Column:
+        rest = F.slice(second, walk["place"] + 1, F.size(second))
+        return walk["cost"] + F.greatest(walk["unmatched"], _characters(rest))
 
-def _spelt_out(words: Column) -> Column:
-    """Each word followed by a space."""
-    return F.concat_ws(" ", words, F.lit(""))
+    return F.aggregate(F.sequence(F.lit(0), F.size(first) - 1), state(*[F.lit(0)] * 3), step, total)
 
 
 def _common_characters(first: Column, second: Column) -> Column:
     """The length of some common subsequence: the words that start shared word triples, if these come in one order."""
 
     def length(in_first_order: Column, in_second_order: Column) -> Column:
-        lengths = F.transform(in_first_order, lambda anchor: F.length(F.substring_index(anchor, " ", 1)) + 1)
-        return F.when(in_first_order == in_second_order, array_sum(lengths)).otherwise(0)
+        words = F.transform(in_first_order, lambda anchor: F.substring_index(anchor, " ", 1))
+        return F.when(in_first_order == in_second_order, _characters(words)).otherwise(0)
 
     return _both(
         windows(first, _ANCHOR_WORDS),
