@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.text import array_sum, windows
 
 _LOOKAHEAD_WORDS = 4
@@ -16,15 +17,23 @@ _ANCHOR_WORDS = 3
 def within_edits(first: Column, second: Column, max_edits: Column) -> Column:
     """Whether two texts of space-separated words have a Levenshtein distance of at most ``max_edits`` characters.
 
-    Two upper bounds of linear cost come first: one for scattered edits, and one for passages that came or went.
+    Two upper bounds of linear cost come first: one for scattered edits, and one for passages that came or went. The
+    second, and the exact table, leave out the common first and last words, which changes no distance.
     """
 
+    def of_middles(a: Column, b: Column) -> Column:
+        exact = F.call_function("levenshtein", *(F.concat_ws(" ", words, F.lit("")) for words in (a, b)), max_edits)
+        bound = _characters(a) + _characters(b) - 2 * _common_characters(a, b)
+        return F.when(bound <= max_edits, True).otherwise(exact >= 0)
+
+    def of_reversed_middles(a: Column, b: Column) -> Column:
+        return _both(F.reverse(a), F.reverse(b), of_middles)
+
+    def of_tails(a: Column, b: Column) -> Column:
+        return _without_common_start(F.reverse(a), F.reverse(b), of_reversed_middles)
+
     def of_words(a: Column, b: Column) -> Column:
-        return (
-            F.when(_greedy_edits(a, b) <= max_edits, True)
-            .when(_characters(a) + _characters(b) - 2 * _common_characters(a, b) <= max_edits, True)
-            .otherwise(F.call_function("levenshtein", first, second, max_edits) >= 0)
-        )
+        return F.when(_greedy_edits(a, b) <= max_edits, True).otherwise(_without_common_start(a, b, of_tails))
 
     compared = _both(F.split(first, " "), F.split(second, " "), of_words)
     return F.when(F.abs(F.length(first) - F.length(second)) > max_edits, False).otherwise(compared)
@@ -35,6 +44,17 @@ def _both(first: Column, second: Column, use: Callable[[Column, Column], Column]
     return F.zip_with(F.array(first), F.array(second), use)[0]
 
 
+def _without_common_start(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
+    def trimmed(a: Column, b: Column) -> Column:
+        agreement = F.concat(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.array(F.lit(False)))
+        return evaluated_once(
+            F.array_position(agreement, False).cast("int"),
+            lambda start: _both(F.slice(a, start, F.size(a)), F.slice(b, start, F.size(b)), use),
+        )
+
+    return _both(first, second, trimmed)
+
+
 def _characters(words: Column) -> Column:
     """The length of words that are each followed by a space. A space after both texts changes no distance."""
     return array_sum(F.transform(words, lambda word: F.length(word) + 1))
