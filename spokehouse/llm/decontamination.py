@@ -11,7 +11,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +44,19 @@ OPENERS = frozenset(
     given find compute calculate solve suppose let write explain does do did can will question answer""".split()
 ).union(*STOP_WORDS.values())
 
-# A token's code is a hash of its case-folded text, with its kind in the lowest bits.
-_KIND_MASK = 7
+# A token's code is a hash of its case-folded text, with its kind in the lowest byte.
+_KIND_MASK = 0xFF
 _LITERAL, _PRONOUN, _NUMBER, _UNIT, _NAME = range(5)
+_LISTED = {
+    **{word: (_LITERAL, word) for word in OPENERS},
+    **{word: (_PRONOUN, word) for word in PRONOUNS},
+    **{word: (_NUMBER, word) for word in NUMBER_WORDS},
+    **{word: (_UNIT, unit) for unit in UNITS for word in (unit, f"{unit}s")},
+}
 # A number, a run of letters, or one character of a script that is written without spaces.
 _TOKEN = re.compile(r"([^\W\d_\u3040-\u9fff]+|\d+(?:[.,]\d+)*|[\u3040-\u9fff])(?:['’][sS]\b)?")
 
-_CACHED_TOKENS = 1 << 18
+_CACHED_WORDS = 1 << 20
 _TEXTS_AT_ONCE = 256
 
 
@@ -180,18 +186,17 @@ def _consistency(tokens: Column) -> Column:
 def _templates(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """One row per row and ``width``, with token ``codes`` and the hashes of its ``windows`` in place of ``text``."""
     schema = f"{texts.drop('text').schema.toDDL()}, width int, codes array<bigint>, windows array<bigint>"
-    valid = texts.withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(partial(_canonicalise, widths=tuple(widths)), schema)
+    return texts.mapInArrow(partial(_canonicalise, widths=tuple(widths)), schema)
 
 
 def _canonicalise(batches: Iterator[pa.RecordBatch], widths: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    code_of = lru_cache(_CACHED_TOKENS)(_token_code)
+    codes_of = _WordCodes().__getitem__
     longs = pa.list_(pa.int64())
     for batch in batches:
         for start in range(0, len(batch), _TEXTS_AT_ONCE):
             rows = batch.slice(start, _TEXTS_AT_ONCE)
-            texts = (unicodedata.normalize("NFKC", text or "") for text in rows["text"].to_pylist())
-            codes = [np.fromiter(map(code_of, _TOKEN.findall(text)), np.int64) for text in texts]
+            texts = rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+            codes = [np.frombuffer(b"".join(map(codes_of, text.split())), "<i8") for text in texts]
             for width in widths:
                 yield (
                     rows.drop_columns("text")
@@ -201,19 +206,26 @@ def _canonicalise(batches: Iterator[pa.RecordBatch], widths: Sequence[int]) -> I
                 )
 
 
-def _token_code(token: str) -> int:
+class _WordCodes(dict[bytes, bytes]):
+    """The packed token codes of each stretch between white space. Most recur, so up to a bound they are kept."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        tokens = _TOKEN.findall(unicodedata.normalize("NFKC", word.decode("utf-8", "replace")))
+        self[word] = codes = b"".join(map(_token_code, tokens))
+        return codes
+
+
+def _token_code(token: str) -> bytes:
     folded = token.casefold()
-    if token[0].isdecimal() or folded in NUMBER_WORDS:
-        kind = _NUMBER
-    elif folded in UNITS or folded.removesuffix("s") in UNITS:
-        kind, folded = _UNIT, folded.removesuffix("s")
-    elif folded in PRONOUNS:
-        kind = _PRONOUN
-    elif token[0].isupper() and not token.isupper() and folded not in OPENERS:
-        kind = _NAME
-    else:
+    if folded in _LISTED:
+        kind, folded = _LISTED[folded]
+    elif token.islower() or token.isupper():
         kind = _LITERAL
-    return xxhash.xxh64_intdigest(folded.encode()) >> 1 & ~_KIND_MASK | kind
+    else:
+        kind = _NUMBER if token[0].isdecimal() else _NAME if token[0].isupper() else _LITERAL
+    return kind.to_bytes() + xxhash.xxh64_digest(folded.encode())[1:]
 
 
 def _window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
