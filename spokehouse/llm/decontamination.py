@@ -58,6 +58,7 @@ _TOKEN = re.compile(r"([^\W\d_\u3040-\u9fff]+|\d+(?:[.,]\d+)*|[\u3040-\u9fff])(?
 
 _CACHED_WORDS = 1 << 20
 _TEXTS_AT_ONCE = 256
+_BLOOM_ADDRESS_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ class Matching:
     is below 1 because two parameters of a question can have the same value by chance.
 
     An item shorter than ``window`` must match whole. One shorter than ``min_item_tokens`` is no evidence of a leak.
-    The benchmark's windows are broadcast if they number at most ``max_broadcast_windows``, and are shuffled otherwise.
+    The benchmark's windows are broadcast if they number at most ``max_broadcast_windows``. Otherwise the join is
+    shuffled, after a Bloom filter of bounded size has removed most windows of the documents.
     """
 
     window: int = 8
@@ -77,7 +79,7 @@ class Matching:
     min_coverage: float = 0.6
     min_tokens: int = 13
     min_consistency: float = 0.8
-    max_broadcast_windows: int = 2_000_000
+    max_broadcast_windows: int = 500_000
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -89,10 +91,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """
     index = materialize(_benchmark_windows(benchmark, matching))
     n_windows_by_width = dict(index.groupBy("width").count().collect())
-    is_small = sum(n_windows_by_width.values()) <= matching.max_broadcast_windows
 
-    templates = _templates(documents.select(*identity(), "text"), sorted(n_windows_by_width))
-    hits = _windows(templates).join(F.broadcast(index) if is_small else never_broadcast(index), ["window", "width"])
+    windows = _windows(_templates(documents.select(*identity(), "text"), sorted(n_windows_by_width)))
+    if sum(n_windows_by_width.values()) <= matching.max_broadcast_windows:
+        hits = windows.join(F.broadcast(index), ["window", "width"])
+    else:
+        hits = _screened(windows, index).join(never_broadcast(index), ["window", "width"])
 
     template = [*IDENTITY, "item_id", "item_hash", "item_tokens"]
     tokens = F.transform(
@@ -170,6 +174,18 @@ def _windows(templates: DataFrame) -> DataFrame:
     return exploded.withColumn("codes", F.slice("codes", F.col("at") + 1, F.col("width")))
 
 
+def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that may be in the index. Each sets three bits in one long of a filter with at most 2 ** 21."""
+    window = F.col("window")
+    address = F.shiftrightunsigned(F.xxhash64(window), 64 - _BLOOM_ADDRESS_BITS)
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, F.hash(window, F.lit(k))) for k in range(3))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = index.groupBy(address.alias("address")).agg(F.bit_or(bits).alias("bits"))
+    may_be_listed = (address == F.col("address")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return windows.join(F.broadcast(bloom), may_be_listed, "left_semi")
+
+
 def _consistency(tokens: Column) -> Column:
     """1, less a slot's share for each value that became two, and for each two names that became one."""
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ def test_several_variants_in_one_document_do_not_contradict_each_other(spark, be
     assert (leak.item_id, leak.coverage, leak.changed_slots) == (1, 1.0, 10)
 
 
-def test_a_large_benchmark_is_not_broadcast(spark, benchmark):
+def test_of_a_large_benchmark_only_a_filter_is_broadcast(spark, benchmark):
     leaks = find_leaks(documents(spark, [(1, "a")]), benchmark, Matching(max_broadcast_windows=10))
-    assert "Broadcast" not in plan_of(leaks)
+    assert re.findall(r"(?s)BroadcastExchange.*?functions=\[(\w+)", plan_of(leaks)) == ["bit_or"]
+    assert plan_of(leaks).count("BroadcastExchange") == 1
 
 
 def test_odd_rows_and_columns(spark, benchmark):
