@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from spokehouse.operators.keyed import lookup
 from spokehouse.scratch import discard, materialize
 
+_PASSES_PER_RANKING = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges ``(a, b)``: one row per ``node``, with some node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Each node merges into the neighbour that a hash ranks first, which shrinks the graph by a constant factor per pass.
+    Each node merges into the neighbour that a hash ranks first. A fresh ranking shrinks any graph by a constant factor,
+    but only halves a star, the usual shape of a group of copies. Under one ranking, any star collapses in two passes,
+    so each is kept for a few.
     """
     edges = materialize(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+        leaders = materialize(_leaders(edges, seed=len(merges) // _PASSES_PER_RANKING))
         merges.append(leaders)
         merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         remaining = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -2,10 +2,12 @@
 
 import random
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators import graphs
 from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.running import with_max_before, with_total_before
 from spokehouse.operators.similarity import candidate_pairs, similar_names
@@ -160,6 +162,15 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == [list(range(300)), list(range(1000, 1100)), [2000, 2001], [7777]]
 
 
+def test_stars_of_any_size_take_two_passes(spark):
+    edges = spark.range(20, 20_000).select((F.col("id") % 20).alias("a"), F.col("id").alias("b"))
+    with patch.object(graphs, "_leaders", wraps=graphs._leaders) as passes:
+        labels = connected_components(edges)
+    assert passes.call_count == 2
+    stars = labels.groupBy("component").agg(F.count("*"), F.count_distinct(F.col("node") % 20))
+    assert_same_rows(stars.drop("component"), [(1000, 1)] * 20)
+
+
 def test_roots_of_a_deep_and_a_wide_tree(spark):
     links = [(node, node - 1) for node in range(1, 34)] + [(node, 100) for node in range(101, 150)]
     expected = [(node, 0, node) for node in range(1, 34)] + [(node, 100, 1) for node in range(101, 150)]
