@@ -165,13 +165,14 @@ def _normal_words(line: Column) -> Column:
 
 def _with_close_neighbour(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that share a bucket with a close one. The semi-join stops at a fingerprint's first neighbour."""
-    fingerprint, other = F.col("fingerprint"), F.col("other")
-    fingerprints = lines.groupBy(fingerprint).count()
-    placed = matching.in_buckets(fingerprints.select(fingerprint))
-    meet = (F.col("bucket") == F.col("other_bucket")) & (fingerprint != other) & matching.are_close(fingerprint, other)
-    close = placed.join(never_broadcast(placed.toDF("other", "other_bucket")), meet, "left_semi")
+    own, other = F.col("own.fingerprint"), F.col("other.fingerprint")
+    fingerprints = lines.groupBy("fingerprint").count()
+    placed = never_broadcast(matching.in_buckets(fingerprints.select("fingerprint")))
+    meet = (F.col("own.bucket") == F.col("other.bucket")) & (own != other) & matching.are_close(own, other)
+    # Sides that differ only by an alias share one shuffle. With renamed columns, each would get its own.
+    close = placed.alias("own").join(placed.alias("other"), meet, "left_semi")
     shared = fingerprints.where(F.col("count") > 1)
-    crowded = union_all([close.select(fingerprint), shared.select(fingerprint)])
+    crowded = union_all([close.select("fingerprint"), shared.select("fingerprint")])
     return lookup(lines, crowded, ["fingerprint"], "left_semi")
 
 
