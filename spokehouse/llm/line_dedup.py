@@ -15,6 +15,7 @@ import operator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from spokehouse.operators.graphs import connected_components
 from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key, union_all
 from spokehouse.scratch import discard, materialize, prompt_shuffle_cleanup
 
-_NORMAL_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Letters, digits and spaces. The commonest are listed first, which spares them the lookup of their Unicode category.
+_PHRASE = f"(?:[{ascii_lowercase} ]+|" + r"[\p{L}\p{M}\p{N}])++"
 _LINE = ["line_hash", "fingerprint"]
 # The most votes that a four-bit counter holds.
 _WORDS_PER_BALLOT = 15
@@ -160,7 +162,9 @@ def _unsigned_sum(first: Column, *others: Column) -> Column:
 
 
 def _normal_words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_NORMAL_WORD), 0)
+    """The lower-cased runs of letters and digits. Matching phrases and splitting them is cheaper than matching each."""
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
+    return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
 
 
 def _with_close_neighbour(lines: DataFrame, matching: LineMatching) -> DataFrame:

@@ -6,9 +6,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from spokehouse.llm.edit_distance import within_edits
-from spokehouse.llm.line_dedup import LineMatching, drop_repeated_lines, line_fingerprints
+from spokehouse.llm.line_dedup import LineMatching, _with_close_neighbour, drop_repeated_lines, line_fingerprints
+from spokehouse.scratch import materialize
 from tests.helpers import edit_distance
-from tests.llm.helpers import assert_native, components, documents, edited, prose
+from tests.llm.helpers import assert_native, components, documents, edited, plan_of, prose
 
 
 def normal_words(line):
@@ -50,6 +51,22 @@ def test_fingerprints_equal_a_plain_simhash(spark):
     assert_native(result)
 
 
+def test_words_are_found_in_any_script_and_between_any_separators(spark):
+    rng = random.Random(1)
+    lines = ["x" + "".join(rng.choices("abZ7 \t\r.-_éЖ字\u0301\u00a0𐐀😀", k=40)) for _ in range(200)]
+    lines += ["  padded  line  ", "é ж " * 100_000]
+    result = line_fingerprints(documents(spark, enumerate(lines)))
+    found = {row.doc_id: row.fingerprint % (1 << 64) for row in result.collect()}
+    assert found == {n: plain_simhash(normal_words(line)) for n, line in enumerate(lines)}
+
+
+def test_the_search_for_neighbours_shuffles_the_buckets_once(spark):
+    lines = materialize(spark.createDataFrame([(0b0,), (0b111,), (-1,)], "fingerprint bigint"))
+    crowded = _with_close_neighbour(lines, LineMatching())
+    assert sorted(crowded.collect()) == [(0b0,), (0b111,)]
+    assert regex.search(r"ReusedExchange .* hashpartitioning\(bucket", plan_of(crowded))
+
+
 def test_the_bounded_edit_test_is_exact(spark):
     rng = random.Random(2)
     pairs = [(text, edited(text, n, n % 5)) for n in range(60) for text in [prose(n, 10 + n)]]
