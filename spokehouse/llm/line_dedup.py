@@ -120,15 +120,12 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
     """
     line = [*IDENTITY, "line_no", "line_hash"]
     lines = documents.select(*identity(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.withColumn("words", _normal_words(F.col("line"))).select(
+    worded = lines.withColumn("words", _word_hashes(F.col("line"))).select(
         *IDENTITY, "line_no", F.xxhash64("words").alias("line_hash"), F.array_distinct("words").alias("words")
     )
     n_words, at = F.size("words"), F.col("at")
     starts = F.sequence(F.lit(0), n_words, F.lit(_WORDS_PER_BALLOT))
-    hashes = {
-        f"hash_{k}": F.when(at + k < n_words, F.xxhash64(F.get("words", at + k))).otherwise(0)
-        for k in range(_WORDS_PER_BALLOT)
-    }
+    hashes = {f"hash_{k}": F.zeroifnull(F.get("words", at + k)) for k in range(_WORDS_PER_BALLOT)}
     counters = {
         f"counters_{k}": _unsigned_sum(*(F.shiftrightunsigned(h, k).bitwiseAND(0x1111_1111_1111_1111) for h in hashes))
         for k in range(4)
@@ -161,10 +158,19 @@ def _unsigned_sum(first: Column, *others: Column) -> Column:
     return sum(others, first.bitwiseOR(least)).bitwiseXOR(least)
 
 
-def _normal_words(line: Column) -> Column:
+def _words_and_blanks(line: Column) -> Column:
     """The lower-cased runs of letters and digits. Matching phrases and splitting them is cheaper than matching each."""
-    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
-    return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
+    return F.split(F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)), " ")
+
+
+def _normal_words(line: Column) -> Column:
+    return F.array_remove(_words_and_blanks(line), "")
+
+
+def _word_hashes(line: Column) -> Column:
+    """The hash of each normal word. Spark's array functions are several times faster on longs than on texts."""
+    hashes = F.transform(_words_and_blanks(line), lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def _with_close_neighbour(lines: DataFrame, matching: LineMatching) -> DataFrame:
