@@ -119,7 +119,9 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
     by side within longs: those of fifteen words in four-bit counters, and their sums in 32-bit counters.
     """
     line = [*IDENTITY, "line_no", "line_hash"]
-    lines = documents.select(*identity(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Beside the explode, the whole text would be hashed again for each of its lines.
+    identified = documents.select(*identity(), "text")
+    lines = identified.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.withColumn("words", _word_hashes(F.col("line"))).select(
         *IDENTITY, "line_no", F.xxhash64("words").alias("line_hash"), F.array_distinct("words").alias("words")
     )

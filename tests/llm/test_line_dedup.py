@@ -60,6 +60,13 @@ def test_words_are_found_in_any_script_and_between_any_separators(spark):
     assert found == {n: plain_simhash(normal_words(line)) for n, line in enumerate(lines)}
 
 
+def test_a_text_is_hashed_before_it_is_split_into_lines(spark):
+    plan = plan_of(line_fingerprints(materialize(documents(spark, [(1, "a\nb")]))))
+    per_line, _, per_document = plan.partition("Generate posexplode")
+    assert "text#" not in per_line
+    assert "AS doc_hash" in per_document
+
+
 def test_the_search_for_neighbours_shuffles_the_buckets_once(spark):
     lines = materialize(spark.createDataFrame([(0b0,), (0b111,), (-1,)], "fingerprint bigint"))
     crowded = _with_close_neighbour(lines, LineMatching())
