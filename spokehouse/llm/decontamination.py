@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.corpus import IDENTITY, identity, with_results, without_listed
+from spokehouse.llm.hashing import bloom_screened
 from spokehouse.llm.quality import STOP_WORDS
 from spokehouse.operators.keyed import never_broadcast
 from spokehouse.scratch import materialize
@@ -58,7 +59,6 @@ _TOKEN = re.compile(r"([^\W\d_\u3040-\u9fff]+|\d+(?:[.,]\d+)*|[\u3040-\u9fff])(?
 
 _CACHED_WORDS = 1 << 20
 _TEXTS_AT_ONCE = 256
-_BLOOM_ADDRESS_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     if sum(n_windows_by_width.values()) <= matching.max_broadcast_windows:
         hits = windows.join(F.broadcast(index), ["window", "width"])
     else:
-        hits = _screened(windows, index).join(never_broadcast(index), ["window", "width"])
+        hits = bloom_screened(windows, index, "window").join(never_broadcast(index), ["window", "width"])
 
     template = [*IDENTITY, "item_id", "item_hash", "item_tokens"]
     tokens = F.transform(
@@ -174,18 +174,6 @@ def _windows(templates: DataFrame) -> DataFrame:
     return exploded.withColumn("codes", F.slice("codes", F.col("at") + 1, F.col("width")))
 
 
-def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The windows that may be in the index. Each sets three bits in one long of a filter with at most 2 ** 21."""
-    window = F.col("window")
-    address = F.shiftrightunsigned(F.xxhash64(window), 64 - _BLOOM_ADDRESS_BITS)
-    one = F.lit(1).cast("long")
-    first, second, third = (F.call_function("shiftleft", one, F.hash(window, F.lit(k))) for k in range(3))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = index.groupBy(address.alias("address")).agg(F.bit_or(bits).alias("bits"))
-    may_be_listed = (address == F.col("address")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(bloom), may_be_listed, "left_semi")
-
-
 def _consistency(tokens: Column) -> Column:
     """1, less a slot's share for each value that became two, and for each two names that became one."""
 

@@ -1,13 +1,15 @@
-"""Reproducible random draws, and the bit masks by which 64-bit codes are sorted into buckets."""
+"""Reproducible random draws, the bit masks by which 64-bit codes are sorted into buckets, and a Bloom filter."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BLOOM_ADDRESS_BITS = 21
+
 
 def long_literal(bits: int) -> Column:
     """The signed long with an unsigned 64-bit pattern."""
@@ -39,3 +41,18 @@ def pigeonhole_masks(n_blocks: int, max_changes: int, field_bits: int = 1) -> li
 def buckets(code: Column, masks: Sequence[int]) -> Column:
     """For each mask, a key that the codes share which are equal under it."""
     return F.array(*(F.xxhash64(long_literal(mask), code.bitwiseAND(long_literal(mask))) for mask in masks))
+
+
+def bloom_screened(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key``, null included, is in ``listed``, and a few others. The rows are not shuffled.
+
+    Each key sets three bits in one of at most 2 ** 21 longs, which bounds the broadcast. Beyond some twenty million
+    keys, ever more other rows pass.
+    """
+    address = F.shiftrightunsigned(F.xxhash64(key), 64 - _BLOOM_ADDRESS_BITS)
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, F.hash(key, F.lit(k))) for k in range(3))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = listed.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_listed = (address == F.col("_address")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_be_listed, "left_semi")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.corpus import IDENTITY, identity, with_results
 from spokehouse.llm.edit_distance import within_edits
-from spokehouse.llm.hashing import buckets, long_literal, pigeonhole_masks
+from spokehouse.llm.hashing import bloom_screened, buckets, long_literal, pigeonhole_masks
 from spokehouse.operators.graphs import connected_components
 from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key, union_all
 from spokehouse.scratch import discard, materialize, prompt_shuffle_cleanup
@@ -189,7 +189,7 @@ def _with_close_neighbour(lines: DataFrame, matching: LineMatching) -> DataFrame
 
 
 def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add each line's normalised ``text``, read from its first occurrence."""
+    """Add each line's normalised ``text``, read from its first occurrence. Few other documents are shuffled."""
     by_document = lines.groupBy("first.doc_id", "first.doc_hash")
     wanted = by_document.agg(F.collect_list(F.struct(*lines.columns)).alias("lines"))
 
@@ -202,7 +202,8 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
 
         return {"lines": evaluated_once(F.split("text", "\n"), with_texts)}
 
-    found = with_results(never_broadcast(documents.select("doc_id", "text")), wanted, read, "inner")
+    holders = bloom_screened(documents.select("doc_id", "text"), lines.select("first.doc_id"), "doc_id")
+    found = with_results(never_broadcast(holders), wanted, read, "inner")
     return found.select(F.inline_outer("lines")).distinct()
 
 
