@@ -1,8 +1,8 @@
 """Fuzzy line deduplication across a corpus, in built-in functions only.
 
 A line is normalised to its lower-cased runs of letters and digits, and gets a SimHash of its different words. Lines
-whose fingerprints agree on enough pigeonhole blocks are linked if their edit similarity is high enough. Of each
-connected group, only the first occurrence stays.
+meet if their fingerprints agree on enough pigeonhole blocks, or in the buckets of :mod:`spokehouse.llm.line_overlap`,
+and are linked if their edit similarity is high enough. Of each connected group, only the first occurrence stays.
 
 Equal lines are reduced to one row at once, and text is fetched only for the few lines that have a close neighbour.
 A crowd of similar lines is never compared pair by pair: lines are first tried against the leaders of their buckets,
@@ -12,6 +12,7 @@ and only those that this leaves outside a bucket's main group meet its other mem
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -24,24 +25,34 @@ from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.corpus import IDENTITY, identity, with_results
 from spokehouse.llm.edit_distance import within_edits
 from spokehouse.llm.hashing import bloom_screened, buckets, long_literal, pigeonhole_masks
+from spokehouse.llm.line_overlap import SHORT_CHARS, SKETCH, by_passage, by_remainder, line_sketches, share_most_words
 from spokehouse.operators.graphs import connected_components
 from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key, union_all
 from spokehouse.scratch import discard, materialize, prompt_shuffle_cleanup
 
+_LETTER = r"[\p{L}\p{M}\p{N}]"
 # Letters, digits and spaces. The commonest are listed first, which spares them the lookup of their Unicode category.
-_PHRASE = f"(?:[{ascii_lowercase} ]+|" + r"[\p{L}\p{M}\p{N}])++"
+_PHRASE = f"(?:[{ascii_lowercase} ]+|{_LETTER})++"
 _LINE = ["line_hash", "fingerprint"]
 # The most votes that a four-bit counter holds.
 _WORDS_PER_BALLOT = 15
+# Up to this length, the table of edit distances is cheaper than any bound on it.
+_TABLE_CHARS = 64
+# What the lines of a bucket have in common.
+_BLOCKS, _PASSAGE, _REMAINDER = range(3)
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two different normalised lines are linked.
 
-    Their fingerprints must agree in all but ``sure_distance`` of ``n_blocks`` blocks, as all do that differ in no more
-    bits than that. They must differ in at most ``max_distance`` bits. And one minus their Levenshtein distance over the
-    longer one's length must reach ``min_similarity``.
+    One minus their Levenshtein distance over the longer one's length must reach ``min_similarity``. That is tested for
+    the pairs that any of three searches finds:
+
+    * Their fingerprints differ in at most ``max_distance`` bits, and agree in all but ``sure_distance`` of ``n_blocks``
+      blocks, as all do that differ in no more bits than that.
+    * They share a passage and most of their words.
+    * Both are short. This search misses no pair, while the others can miss lines in which many words differ slightly.
 
     Five blocks keep chance meetings rare up to some hundred million different lines. Take six for ten billion and
     eight for a trillion.
@@ -59,10 +70,27 @@ class LineMatching:
     def are_close(self, first: Column, second: Column) -> Column:
         return F.bit_count(first.bitwiseXOR(second)) <= self.max_distance
 
+    @property
+    def slack(self) -> Fraction:
+        return 1 - Fraction(self.min_similarity).limit_denominator(10**6)
+
+    def max_edits(self, length: Column) -> Column:
+        return F.floor(length.cast("long") * self.slack.numerator / self.slack.denominator).cast("int")
+
+    def fit_in_length(self, first: Column, second: Column) -> Column:
+        longer = F.greatest(first["length"], second["length"])
+        return F.abs(first["length"] - second["length"]) <= self.max_edits(longer)
+
+    def overlap(self, first: Column, second: Column) -> Column:
+        """Whether two sketched lines that share a passage are worth a test. Short pairs are left to the remainders."""
+        is_long = F.greatest(first["length"], second["length"]) > SHORT_CHARS
+        return is_long & self.fit_in_length(first, second) & share_most_words(first, second)
+
     def are_similar(self, first: Column, second: Column) -> Column:
-        slack = 1 - Fraction(self.min_similarity).limit_denominator(10**6)
-        longer = F.greatest(F.length(first), F.length(second)).cast("long")
-        return within_edits(first, second, F.floor(longer * slack.numerator / slack.denominator).cast("int"))
+        longer = F.greatest(F.length(first), F.length(second))
+        edits = self.max_edits(longer)
+        by_table = F.levenshtein(first, second) <= edits
+        return F.when(longer <= _TABLE_CHARS, by_table).otherwise(within_edits(first, second, edits))
 
 
 def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -96,10 +124,15 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
     with prompt_shuffle_cleanup(documents.sparkSession):
         occurrences = materialize(line_fingerprints(documents))
         lines = materialize(occurrences.groupBy(*_LINE).agg(F.count("*").alias("copies"), F.min(place).alias("first")))
-        crowded = materialize(_with_close_neighbour(lines, matching))
-        texts = materialize(_with_text(crowded, documents))
-        grouped = _group(crowded, texts, matching)
+        sketches = materialize(line_sketches(_normal_lines(documents)))
+        places = materialize(_places(lines, sketches, matching))
+        placed = sketches.select("line_hash", *SKETCH).join(places.select("line_hash").distinct(), "line_hash")
+        crowded = materialize(never_broadcast(lines).join(placed, "line_hash"))
+        discard(sketches)
+        texts = materialize(_with_text(crowded.select("line_hash", "first"), documents))
+        grouped = _group(crowded, places, texts, matching)
         discard(texts)
+        discard(places)
 
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
     similar = lookup(grouped.drop("first"), firsts, ["group"]).select(*_LINE, "first")
@@ -175,6 +208,36 @@ def _word_hashes(line: Column) -> Column:
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
+def _normal_lines(documents: DataFrame) -> DataFrame:
+    """Each line with a word: its ``line_hash``, its normal ``text`` and the hashes of its ``words``."""
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
+    worded = lines.where(F.col("line").rlike(_LETTER)).select(_normal_words(F.col("line")).alias("words"))
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    normal = worded.select(F.concat_ws(" ", "words").alias("text"), hashes.alias("words"))
+    return normal.withColumn("line_hash", F.xxhash64("words"))
+
+
+def _places(lines: DataFrame, sketches: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``bucket``, with its ``kind``, in which a ``line_hash`` may meet a similar line."""
+    by_kind = {
+        _BLOCKS: matching.in_buckets(_with_close_neighbour(lines, matching)),
+        _PASSAGE: _with_partner(by_passage(sketches), matching.overlap),
+        _REMAINDER: _with_partner(by_remainder(sketches, matching.slack), matching.fit_in_length),
+    }
+    return union_all(rows.select("line_hash", "bucket", F.lit(kind).alias("kind")) for kind, rows in by_kind.items())
+
+
+def _with_partner(placed: DataFrame, fit: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each ``line_hash`` and ``bucket`` with another line that fits. Of lone lines, only the bucket is shuffled."""
+    shared = placed.groupBy("bucket").count().where(F.col("count") > 1)
+    line = F.struct(*placed.drop("bucket").columns).alias("line")
+    members = never_broadcast(materialize(bloom_screened(placed, shared, "bucket").select("bucket", line)))
+    own, other = F.col("own.line"), F.col("other.line")
+    meet = (F.col("own.bucket") == F.col("other.bucket")) & (own["line_hash"] != other["line_hash"]) & fit(own, other)
+    partnered = members.alias("own").join(members.alias("other"), meet, "left_semi")
+    return partnered.select("line.line_hash", "bucket")
+
+
 def _with_close_neighbour(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that share a bucket with a close one. The semi-join stops at a fingerprint's first neighbour."""
     own, other = F.col("own.fingerprint"), F.col("other.fingerprint")
@@ -207,12 +270,13 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return found.select(F.inline_outer("lines")).distinct()
 
 
-def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def _group(lines: DataFrame, places: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Add each line's ``group``. Each pass tries only pairs that are still apart."""
     grouped = lines.withColumn("group", F.col("line_hash"))
     tried = []
     for propose in (_with_best_leader, _with_every_leader, _with_other_groups):
-        members = matching.in_buckets(grouped).select("bucket", F.struct("copies", *_LINE, "group").alias("line"))
+        packed = grouped.select("line_hash", F.struct("copies", *_LINE, "group", *SKETCH).alias("line"))
+        members = lookup(places, packed, ["line_hash"], "inner").drop("line_hash")
         pairs = (
             propose(members, matching)
             .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
@@ -233,7 +297,11 @@ def _group(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFr
 
 def _worth_trying(matching: LineMatching) -> Column:
     line, other = F.col("line"), F.col("other")
-    return (line["group"] != other["group"]) & matching.are_close(line["fingerprint"], other["fingerprint"])
+    return (line["group"] != other["group"]) & (
+        F.when(F.col("kind") == _BLOCKS, matching.are_close(line["fingerprint"], other["fingerprint"]))
+        .when(F.col("kind") == _PASSAGE, matching.overlap(line, other))
+        .otherwise(matching.fit_in_length(line, other))
+    )
 
 
 def _with_every_leader(members: DataFrame, matching: LineMatching) -> DataFrame:

@@ -21,18 +21,14 @@ def plain_simhash(words):
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def plain_dedup(texts, matching):
-    prints = {" ".join(w): plain_simhash(w) for text in texts for line in text.split("\n") if (w := normal_words(line))}
-
-    def are_linked(a, b):
-        bits = [bit for bit in range(64) if (prints[a] ^ prints[b]) >> bit & 1]
-        return (
-            len(bits) <= matching.max_distance
-            and len({bit % matching.n_blocks for bit in bits}) <= matching.sure_distance
-            and edit_distance(a, b) <= round((1 - matching.min_similarity) * max(len(a), len(b)), 6)
-        )
-
-    groups, seen = components(prints, are_linked), set()
+def plain_dedup(spark, texts, matching):
+    """Every pair of lines is tested, by edit similarity alone."""
+    lines = {" ".join(words) for text in texts for line in text.split("\n") if (words := normal_words(line))}
+    table = spark.createDataFrame([(line,) for line in lines], "a string")
+    pairs = table.crossJoin(F.broadcast(table.toDF("b"))).where("a < b").select("a", "b", F.levenshtein("a", "b"))
+    slack = 1 - matching.min_similarity
+    links = {(a, b) for a, b, edits in pairs.collect() if edits <= round(slack * max(len(a), len(b)), 6)}
+    groups, seen = components(lines, lambda a, b: (a, b) in links or (b, a) in links), set()
 
     def is_first(line):
         group = groups.get(" ".join(normal_words(line)))
@@ -95,11 +91,39 @@ def test_the_result_equals_brute_force(spark, matching):
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
     result = drop_repeated_lines(documents(spark, enumerate(texts)), matching)
     rows = sorted(result.collect())
-    assert [row.text for row in rows] == plain_dedup(texts, matching)
+    assert [row.text for row in rows] == plain_dedup(spark, texts, matching)
     assert sum(row.n_removed_lines for row in rows) > len(lines) - len(set(lines)) + 10
     assert_native(result)
 
 
+def assert_equals_brute_force(spark, lines, n_removed_at_least):
+    expected = plain_dedup(spark, lines, LineMatching())
+    assert expected.count("") >= n_removed_at_least
+    assert [row.text for row in sorted(drop_repeated_lines(documents(spark, enumerate(lines))).collect())] == expected
+
+
+def test_lone_near_copies_are_found_however_far_apart_their_fingerprints_lie(spark):
+    # The lines and their corrupted copies are made up for the test.
+    originals = [prose(seed, n_words) for seed, n_words in enumerate([5, 7, 10, 15, 25, 55] * 12 + [150] * 3)]
+    copies = [edited(line, seed, 1 + line.count(" ") // 8) for seed, line in enumerate(originals)]
+    distances = [(plain_simhash(a.split()) ^ plain_simhash(b.split())).bit_count() for a, b in zip(originals, copies)]
+    assert sum(distance > LineMatching().max_distance for distance in distances) > 10
+    assert_equals_brute_force(spark, originals + copies, 60)
+
+
+def test_short_and_unspaced_lines_need_no_word_in_common(spark):
+    # The lines and their misspellings are made up for the test.
+    rng, lines = random.Random(4), ["甲乙丙丁戊己庚辛壬癸" * 3, "甲乙丙丁戊己庚辛壬癸" * 2 + "甲乙丙丁子己庚辛壬癸"]
+    for length in [*range(1, 20)] * 6:
+        letters = rng.choices("abcdefgé字", k=length)
+        lines.append("".join(letters))
+        for _ in range(length // 5):
+            at = rng.randrange(len(letters))
+            letters[at : at + 1] = rng.choice([[], ["x"], [" "]])
+        lines.append("".join(letters))
+    assert_equals_brute_force(spark, list(dict.fromkeys(lines)), 80)
+
+
 def test_odd_rows_and_columns(spark):
     long_line = prose(1, 40_000)
     rows = [(None, "a b\nc", None, None), (1, None), (2, ""), (3, "A, b"), (4, "d\nc\nd"), (4, "d\nc\nd")]
