@@ -74,12 +74,14 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's shard and slot, a digest of its text, and where it would go if there were one more shard."""
+    """Every document's shard and slot, a digest of its text as sharded, and its shard if there were one more."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    digests = read_table(spark, sf_dir, "documents").select(
+    return with_shards(read_table(spark, sf_dir, "documents"), N_SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), N_SHARDS + 1).alias("grown_shard"),
     )
-    return with_shards(digests, N_SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), N_SHARDS + 1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.queries import document_shards
 from spokehouse.llm.sharding import moved_records, shard_of, with_shards, write_shards
-from tests.llm.helpers import documents, prose
+from tests.llm.helpers import documents, plan_of, prose
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,12 @@ def test_odd_rows_and_columns(spark):
         shard_of(F.col("doc_id"), {0: 0})
 
 
+def test_the_query_digests_the_texts_after_they_have_moved(spark, tmp_path):
+    documents(spark, [(1, prose(1))]).write.parquet(str(tmp_path / "documents.parquet"))
+    after, shuffle, before = plan_of(document_shards(spark, str(tmp_path))).partition("Exchange hashpartitioning")
+    assert shuffle and "crc32(" in after and "crc32(" not in before
+
+
 def test_the_query_digests_every_text(spark, tmp_path):
     texts = [None, "", "é😀", *(prose(n, 3) for n in range(200))]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
