@@ -66,8 +66,9 @@ class Matching:
     """When a document counts as holding a benchmark item.
 
     Its alignments must cover ``min_coverage`` of the item's tokens, or leave ``min_tokens`` unchanged. Each one must
-    leave at least half of its tokens unchanged, and fill ``min_consistency`` of its slots without contradiction. That
-    is below 1 because two parameters of a question can have the same value by chance.
+    leave at least half of its tokens unchanged or, however many slots changed, hold ``min_literal_tokens`` that are no
+    slots. It must also fill ``min_consistency`` of its slots without contradiction. That is below 1 because two
+    parameters of a question can have the same value by chance.
 
     An item shorter than ``window`` must match whole. One shorter than ``min_item_tokens`` is no evidence of a leak.
     The benchmark's windows are broadcast if they number at most ``max_broadcast_windows``. Otherwise the join is
@@ -80,6 +81,7 @@ class Matching:
     min_tokens: int = 13
     min_consistency: float = 0.8
     max_broadcast_windows: int = 500_000
+    min_literal_tokens: int = 3
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -104,11 +106,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
         lambda code, k: F.struct((F.col("item_at") + k).alias("at"), code.alias("old"), F.col("codes")[k].alias("new")),
     )
     unchanged = F.filter("tokens", lambda token: token["old"] == token["new"])
+    literals = F.filter("tokens", lambda token: token["old"].bitwiseAND(_KIND_MASK) == _LITERAL)
     alignments = (
         hits.select(*template, (F.col("at") - F.col("item_at")).alias("shift"), F.explode(tokens).alias("token"))
         .groupBy(*template, "shift")
         .agg(F.collect_set("token").alias("tokens"))
-        .where(2 * F.size(unchanged) >= F.size("tokens"))
+        .where((2 * F.size(unchanged) >= F.size("tokens")) | (F.size(literals) >= matching.min_literal_tokens))
         .where(_consistency(F.col("tokens")) >= matching.min_consistency)
     )
     token = F.col("token")

@@ -51,6 +51,19 @@ def test_several_variants_in_one_document_do_not_contradict_each_other(spark, be
     assert (leak.item_id, leak.coverage, leak.changed_slots) == (1, 1.0, 10)
 
 
+def test_a_question_of_mostly_numbers_is_found_with_all_of_them_changed(spark):
+    # These questions are made up for the test.
+    item = "What is the mean of 3, 7, 12, 15, 21, 30 and 44?"
+    texts = [
+        "What is the mean of 4, 8, 13, 16, 22, 31 and 45?",
+        "What is the median of 4, 8, 13, 16, 22, 31 and 45?",
+        "See pages 4, 8, 13, 16, 22, 31 and 45.",
+    ]
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    assert [(leak.doc_id, leak.coverage, leak.changed_slots) for leak in leaks] == [(0, 1.0, 7)]
+
+
 def test_of_a_large_benchmark_only_a_filter_is_broadcast(spark, benchmark):
     leaks = find_leaks(documents(spark, [(1, "a")]), benchmark, Matching(max_broadcast_windows=10))
     assert re.findall(r"(?s)BroadcastExchange.*?functions=\[(\w+)", plan_of(leaks)) == ["bit_or"]
