@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import spread
-from spokehouse.operators.running import with_rank
 from spokehouse.schemas import ddl
 from spokehouse.scratch import materialize
 from spokehouse.sources.responses import RESPONSE_COLUMNS
@@ -39,12 +38,20 @@ def fetch_responses(requests: DataFrame, timeout_s: float = 30, attempts: int =
                 now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 yield pd.DataFrame([{**request, "fetched_at": now, "status": status, "body": body}])
 
+    return materialize(spread(_with_response_ids(requests)).mapInPandas(fetch, ddl(RESPONSE_COLUMNS)))
+
+
+def _with_response_ids(requests: DataFrame) -> DataFrame:
+    """Give each request an id from its own place in its partition, without sorting the requests."""
+    place = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    placed = materialize(requests.select(*REQUEST_COLUMNS).withColumns(place))
     # Ids count on from the clock's nanoseconds, which no run can outpace.
-    this_run = requests.withColumn("first_id", F.lit(time_ns()))
-    numbered = with_rank(this_run, ["first_id"], ["feed", "zone_id"], "number").select(
-        (F.col("first_id") + F.col("number")).alias("response_id"), *REQUEST_COLUMNS
-    )
-    return materialize(spread(numbered).mapInPandas(fetch, ddl(RESPONSE_COLUMNS)))
+    next_id, shifts = time_ns(), []
+    for part, first_serial, n_requests in sorted(placed.groupBy("part").agg(F.min("serial"), F.count("*")).collect()):
+        shifts.append((part, next_id - first_serial))
+        next_id += n_requests
+    shifted = placed.join(F.broadcast(requests.sparkSession.createDataFrame(shifts, "part int, shift bigint")), "part")
+    return shifted.select((F.col("serial") + F.col("shift")).alias("response_id"), *REQUEST_COLUMNS)
 
 
 def downloader(timeout_s: float, attempts: int, pause_s: float) -> Callable[[str], Answer]:

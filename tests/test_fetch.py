@@ -29,6 +29,14 @@ def test_every_request_gives_one_response_that_is_never_fetched_again(spark, tmp
     assert responses[0].fetched_at < responses[2].fetched_at
 
 
+def test_ids_follow_the_places_of_the_requests_and_not_their_ranks(spark, tmp_path):
+    zones = [2**62, 7, 7, None, -1, *range(20, 0, -1)]
+    requests = frame(spark, REQUEST_COLUMNS, [("communes", zone, (tmp_path / "absent").as_uri()) for zone in zones])
+    responses = sorted(fetch_responses(requests, pause_s=0).collect())
+    assert [(row.response_id - responses[0].response_id, row.zone_id) for row in responses] == list(enumerate(zones))
+    assert fetch_responses(requests.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("statuses", "expected", "pauses"),
     [
