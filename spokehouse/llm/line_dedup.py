@@ -25,9 +25,17 @@ from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.corpus import IDENTITY, identity, with_results
 from spokehouse.llm.edit_distance import within_edits
 from spokehouse.llm.hashing import bloom_screened, buckets, long_literal, pigeonhole_masks
-from spokehouse.llm.line_overlap import SHORT_CHARS, SKETCH, by_passage, by_remainder, line_sketches, share_most_words
+from spokehouse.llm.line_overlap import (
+    SHORT_CHARS,
+    SKETCH,
+    by_passage,
+    by_remainder,
+    line_sketches,
+    needs_text,
+    share_most_words,
+)
 from spokehouse.operators.graphs import connected_components
-from spokehouse.operators.keyed import lookup, never_broadcast, top_per_key, union_all
+from spokehouse.operators.keyed import lookup, never_broadcast, spread, top_per_key, union_all
 from spokehouse.scratch import discard, materialize, prompt_shuffle_cleanup
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -125,7 +133,9 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
         occurrences = materialize(line_fingerprints(documents))
         lines = materialize(occurrences.groupBy(*_LINE).agg(F.count("*").alias("copies"), F.min(place).alias("first")))
         sketches = materialize(line_sketches(_normal_lines(documents)))
-        places = materialize(_places(lines, sketches, matching))
+        all_places = materialize(_places(lines, sketches, matching))
+        places = materialize(_without_equal_buckets(all_places))
+        discard(all_places)
         placed = sketches.select("line_hash", *SKETCH).join(places.select("line_hash").distinct(), "line_hash")
         crowded = materialize(never_broadcast(lines).join(placed, "line_hash"))
         discard(sketches)
@@ -155,7 +165,7 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
     # Beside the explode, the whole text would be hashed again for each of its lines.
     identified = documents.select(*identity(), "text")
     lines = identified.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.withColumn("words", _word_hashes(F.col("line"))).select(
+    worded = lines.withColumn("words", _word_hashes(_words_and_blanks(F.col("line")))).select(
         *IDENTITY, "line_no", F.xxhash64("words").alias("line_hash"), F.array_distinct("words").alias("words")
     )
     n_words, at = F.size("words"), F.col("at")
@@ -193,28 +203,36 @@ def _unsigned_sum(first: Column, *others: Column) -> Column:
     return sum(others, first.bitwiseOR(least)).bitwiseXOR(least)
 
 
+def _phrases(line: Column) -> Column:
+    """The lower-cased runs of letters and digits, with one or more spaces between them."""
+    return F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0))
+
+
 def _words_and_blanks(line: Column) -> Column:
-    """The lower-cased runs of letters and digits. Matching phrases and splitting them is cheaper than matching each."""
-    return F.split(F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)), " ")
+    """Matching phrases and splitting them is cheaper than matching each word."""
+    return F.split(_phrases(line), " ")
 
 
 def _normal_words(line: Column) -> Column:
     return F.array_remove(_words_and_blanks(line), "")
 
 
-def _word_hashes(line: Column) -> Column:
+def _word_hashes(words_and_blanks: Column) -> Column:
     """The hash of each normal word. Spark's array functions are several times faster on longs than on texts."""
-    hashes = F.transform(_words_and_blanks(line), lambda word: F.xxhash64(word))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+    return F.array_remove(F.transform(words_and_blanks, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
 
 
 def _normal_lines(documents: DataFrame) -> DataFrame:
-    """Each line with a word: its ``line_hash``, its normal ``text`` and the hashes of its ``words``."""
+    """Each line with a word: its ``line_hash``, the hashes of its ``words``, and its normal ``length`` and ``text``.
+
+    The text is null where the sketch can do without it.
+    """
     lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
-    worded = lines.where(F.col("line").rlike(_LETTER)).select(_normal_words(F.col("line")).alias("words"))
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    normal = worded.select(F.concat_ws(" ", "words").alias("text"), hashes.alias("words"))
-    return normal.withColumn("line_hash", F.xxhash64("words"))
+    phrased = lines.where(F.col("line").rlike(_LETTER)).select(_phrases(F.col("line")).alias("phrases"))
+    worded = phrased.withColumn("parts", F.split("phrases", " ")).withColumn("words", _word_hashes(F.col("parts")))
+    length = F.length("phrases") - (F.size("parts") - F.size("words"))
+    text = F.when(needs_text(length, F.size("words")), F.concat_ws(" ", F.array_remove("parts", "")))
+    return worded.select(F.xxhash64("words").alias("line_hash"), "words", length.alias("length"), text.alias("text"))
 
 
 def _places(lines: DataFrame, sketches: DataFrame, matching: LineMatching) -> DataFrame:
@@ -227,6 +245,18 @@ def _places(lines: DataFrame, sketches: DataFrame, matching: LineMatching) -> Da
     return union_all(rows.select("line_hash", "bucket", F.lit(kind).alias("kind")) for kind, rows in by_kind.items())
 
 
+def _without_equal_buckets(places: DataFrame) -> DataFrame:
+    """Keep one of the buckets of a kind that hold the same two or more lines. Near copies share most of theirs.
+
+    Buckets are told apart by the sums of their lines' hashes, taken in halves so that they do not overflow.
+    """
+    halves = {"high": F.shiftright("line_hash", 32), "low": F.shiftright(F.shiftleft("line_hash", 32), 32)}
+    sums = (F.sum(half).alias(name) for name, half in halves.items())
+    contents = places.groupBy("kind", "bucket").agg(F.count("*").alias("n_lines"), *sums).where(F.col("n_lines") > 1)
+    kept = contents.groupBy("kind", *halves).agg(F.min("bucket").alias("bucket"))
+    return lookup(places, kept.select("kind", "bucket"), ["kind", "bucket"], "left_semi")
+
+
 def _with_partner(placed: DataFrame, fit: Callable[[Column, Column], Column]) -> DataFrame:
     """Each ``line_hash`` and ``bucket`` with another line that fits. Of lone lines, only the bucket is shuffled."""
     shared = placed.groupBy("bucket").count().where(F.col("count") > 1)
@@ -324,7 +354,7 @@ def _with_other_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    with_texts = pairs
+    with_texts = spread(pairs)
     for end in "ab":
         of_end = texts.select(F.col("line_hash").alias(f"line_{end}"), F.col("text").alias(f"text_{end}"))
         with_texts = lookup(with_texts, of_end, [f"line_{end}"])

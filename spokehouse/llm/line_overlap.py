@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.arrays import evaluated_once
 from spokehouse.operators.keyed import spread
 
 SHORT_CHARS = 19
@@ -29,29 +29,49 @@ SKETCH = ["length", *_WORD_BITS]
 
 _PASSAGES_PER_LINE = 16
 _SKETCHED_WORDS = 64
+_WORDS_PER_ROW = 16
+_FEW_WORDS = 3
 
 
 def line_sketches(lines: DataFrame) -> DataFrame:
     """One row per ``line_hash`` with its ``SKETCH``, its ``passages`` and, if it is short, its ``text``.
 
-    ``lines`` have their normal ``text`` and the hashes of its ``words``. The smallest hashes each set one of 256 bits.
+    ``lines`` have their normal ``length``, the hashes of their ``words`` and, if :func:`needs_text`, their ``text``.
+    The smallest hashes each set one of 256 bits. The aggregate that merges equal lines sets them, because Spark
+    compiles it, unlike a lambda over an array.
     """
+    words, at = F.col("words"), F.col("at")
+    last = F.size("sketched") - 1
+    # The last word fills up the last row, which sets no further bit.
+    in_row = {f"word_{k}": F.zeroifnull(F.get("sketched", F.least(at + k, last))) for k in range(_WORDS_PER_ROW)}
 
     def word_bits(k: int) -> Column:
-        def with_word(bits: Column, word: Column) -> Column:
+        def bit_of(word: Column) -> Column:
             belongs = F.shiftright(word, 6).bitwiseAND(len(_WORD_BITS) - 1) == k
-            return bits.bitwiseOR(F.call_function("shiftleft", belongs.cast("long"), word.bitwiseAND(63).cast("int")))
+            return F.call_function("shiftleft", belongs.cast("long"), word.bitwiseAND(63).cast("int"))
 
-        return F.aggregate("sketched", F.lit(0).cast("long"), with_word)
+        return F.bit_or(reduce(lambda bits, bit: bits.bitwiseOR(bit), (bit_of(F.col(name)) for name in in_row)))
 
-    sketches = lines.withColumn("sketched", _smallest(F.col("words"), _SKETCHED_WORDS)).select(
+    # A zero marks where the line ends and starts again.
+    ring = F.concat(words, F.array(F.lit(0).cast("long")), F.slice(words, 1, 3))
+    described = lines.withColumn("ring", ring).select(
         "line_hash",
-        F.length("text").alias("length"),
-        *(word_bits(k).alias(name) for k, name in enumerate(_WORD_BITS)),
-        _passages(F.col("words"), F.col("text")).alias("passages"),
-        F.when(F.length("text") <= SHORT_CHARS, F.col("text")).alias("text"),
+        "length",
+        _smallest(words, _SKETCHED_WORDS).alias("sketched"),
+        _passages(F.col("ring"), F.size(words), F.col("text")).alias("passages"),
+        F.when(F.col("length") <= SHORT_CHARS, F.col("text")).alias("text"),
+    )
+    return (
+        described.withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(_WORDS_PER_ROW))))
+        .withColumns(in_row)
+        .groupBy("line_hash", "length", "passages", "text")
+        .agg(*(word_bits(k).alias(name) for k, name in enumerate(_WORD_BITS)))
     )
-    return sketches.distinct()
+
+
+def needs_text(length: Column, n_words: Column) -> Column:
+    """Whether a line's sketch depends on more than the hashes of its words."""
+    return (length <= SHORT_CHARS) | (n_words <= _FEW_WORDS)
 
 
 def by_passage(sketches: DataFrame) -> DataFrame:
@@ -79,21 +99,15 @@ def share_most_words(first: Column, second: Column) -> Column:
     return (5 * shared >= 3 * most) | (shared + 1 >= most)
 
 
-def _passages(words: Column, text: Column) -> Column:
-    n_words = F.size(words)
+def _passages(ring: Column, n_words: Column, text: Column) -> Column:
+    def runs(width: int) -> Column:
+        shifted = (F.slice(ring, k + 1, n_words + 1) for k in range(width))
+        return F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
 
-    def of_ring(ring: Column) -> Column:
-        def runs(width: int) -> Column:
-            starts = F.sequence(F.lit(0), n_words)
-            return F.transform(starts, lambda at: F.xxhash64(*(F.get(ring, at + k) for k in range(width))))
-
-        # One edit can change every word of a line that has hardly any spaces, but not both of its ends.
-        ends = F.array(*(F.xxhash64(F.lit(start), F.substring(text, start, 9)) for start in (1, -9)))
-        shorter = F.when(n_words <= 3, F.concat(runs(3), runs(2), ends)).when(n_words <= 12, runs(3))
-        return F.array_union(_smallest(runs(4), _PASSAGES_PER_LINE), F.coalesce(shorter, F.array()))
-
-    # A zero marks where the line ends and starts again.
-    return evaluated_once(F.concat(words, F.array(F.lit(0).cast("long")), F.slice(words, 1, 3)), of_ring)
+    # One edit can change every word of a line that has hardly any spaces, but not both of its ends.
+    ends = F.array(*(F.xxhash64(F.lit(start), F.substring(text, start, 9)) for start in (1, -9)))
+    shorter = F.when(n_words <= _FEW_WORDS, F.concat(runs(3), runs(2), ends)).when(n_words <= 12, runs(3))
+    return F.array_union(_smallest(runs(4), _PASSAGES_PER_LINE), F.coalesce(shorter, F.array()))
 
 
 def _smallest(hashes: Column, count: int) -> Column:

@@ -1,12 +1,15 @@
 import random
+from unittest.mock import patch
 
 import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from spokehouse.llm import line_dedup
 from spokehouse.llm.edit_distance import within_edits
 from spokehouse.llm.line_dedup import LineMatching, _with_close_neighbour, drop_repeated_lines, line_fingerprints
+from spokehouse.llm.line_overlap import line_sketches
 from spokehouse.scratch import materialize
 from tests.helpers import edit_distance
 from tests.llm.helpers import assert_native, components, documents, edited, plan_of, prose
@@ -70,6 +73,37 @@ def test_the_search_for_neighbours_shuffles_the_buckets_once(spark):
     assert regex.search(r"ReusedExchange .* hashpartitioning\(bucket", plan_of(crowded))
 
 
+def test_sketches_hold_the_plain_word_bits_without_a_loop_over_the_words(spark):
+    lines = [", ".join(f"w{k}" for k in range(n)) for n in (1, 3, 15, 16, 17, 64, 65, 300)] + ["  É,  é! b_c "]
+    table = materialize(documents(spark, enumerate(lines * 2)))
+    sketches = line_sketches(line_dedup._normal_lines(table))
+
+    def plain_bits(words):
+        hashes = {xxhash.xxh64_intdigest(word.encode(), 42) for word in words}
+        return sum({1 << value % 256 for value in sorted(hashes, key=lambda value: value ^ 1 << 63)[:64]})
+
+    def bits(row):
+        return sum(row[f"word_bits_{k}"] % (1 << 64) << 64 * k for k in range(4))
+
+    expected = [(len(" ".join(words)), plain_bits(words)) for words in map(normal_words, lines)]
+    assert sorted((row.length, bits(row)) for row in sketches.collect()) == sorted(expected)
+    assert "aggregate(" not in plan_of(sketches)
+
+
+def test_two_near_copies_are_grouped_through_one_bucket_of_a_kind(spark):
+    # The line and its corrupted copy are made up for the test.
+    lines, kinds, group = [prose(1), edited(prose(1), 1)], [], line_dedup._group
+
+    def watched(crowded, places, *others):
+        kinds.extend(row.kind for row in places.select("kind", "bucket").distinct().collect())
+        return group(crowded, places, *others)
+
+    with patch.object(line_dedup, "_group", watched):
+        result = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert [row.text for row in sorted(result.collect())] == [lines[0], ""]
+    assert len(kinds) == len(set(kinds)) > 0
+
+
 def test_the_bounded_edit_test_is_exact(spark):
     rng = random.Random(2)
     pairs = [(text, edited(text, n, n % 5)) for n in range(60) for text in [prose(n, 10 + n)]]
