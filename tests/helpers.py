@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from spokehouse.equivalent_sql import equivalent_sql, with_shared_subqueries
 from spokehouse.schemas import STATION_HISTORY, ddl
@@ -140,3 +141,8 @@ def edit_distance(first, second):
             current.append(min(previous[j] + 1, current[-1] + 1, previous[j - 1] + (char != other)))
         previous = current
     return previous[-1]
+
+
+def task_sizes(rows):
+    """The number of rows in each partition that has any."""
+    return Counter(task for (task, *_) in rows.select(F.spark_partition_id(), "*").collect()).values()

@@ -3,8 +3,9 @@
 import pytest
 
 from spokehouse.analytics import demand
+from spokehouse.operators.skew import HOT_KEY_ROWS, TASK_ROWS
 from spokehouse.quality import feed_health
-from tests.helpers import DAY, assert_same_rows, at, day, frame
+from tests.helpers import DAY, assert_same_rows, at, day, frame, settings, task_sizes
 
 RECORDS = {
     "record_id": "bigint",
@@ -50,6 +51,15 @@ def test_lost_pickups_come_from_the_same_hour_of_like_days(polled):
     )
 
 
+@pytest.mark.parametrize("n_stations", [200, 800])
+def test_the_tasks_of_lost_pickups_do_not_grow_with_the_network(spark, polled, n_stations):
+    records = polled(**{f"s{n}": {8: 10, 9: 4, 32: 0, 33: 0} for n in range(n_stations)})
+    with settings(spark, {TASK_ROWS: "160", HOT_KEY_ROWS: "50"}):
+        lost = demand.lost_pickups(records)
+    assert max(task_sizes(lost)) <= 40
+    assert_same_rows(lost, [(f"NET-s{n}", day(1), 0, 3600, 0, 6.0) for n in range(n_stations)])
+
+
 def test_dock_advice(polled):
     advised = demand.dock_sizing(polled(enlarge=[0, 20], rebalance=[0, 12], shrink=[3, 10], keep=[3, 11]))
     assert all(row.station_id == f"NET-{row.advice}" for row in advised.collect())

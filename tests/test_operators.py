@@ -11,9 +11,9 @@ from spokehouse.operators import graphs
 from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.running import with_max_before, with_total_before
 from spokehouse.operators.similarity import candidate_pairs, similar_names
-from spokehouse.operators.skew import HOT_KEY_ROWS, in_slices, split_hot_keys
+from spokehouse.operators.skew import HOT_KEY_ROWS, TASK_ROWS, in_slices, split_hot_keys
 from spokehouse.operators.timelines import Timelines
-from tests.helpers import assert_same_rows, at, edit_distance, frame, settings
+from tests.helpers import assert_same_rows, at, edit_distance, frame, settings, task_sizes
 
 TIMELINE = {"key": "string", "time": "timestamp_ntz", "state": "int"}
 
@@ -175,3 +175,12 @@ def test_roots_of_a_deep_and_a_wide_tree(spark):
     links = [(node, node - 1) for node in range(1, 34)] + [(node, 100) for node in range(101, 150)]
     expected = [(node, 0, node) for node in range(1, 34)] + [(node, 100, 1) for node in range(101, 150)]
     assert_same_rows(tree_roots(frame(spark, {"node": "int", "parent": "int"}, links)), expected)
+
+
+def test_ordinary_keys_come_in_bounded_tasks_beside_a_hot_one(spark):
+    rows = spark.range(30_000, numPartitions=1).withColumn("key", F.least(F.col("id"), F.lit(20_000)))
+    with settings(spark, {HOT_KEY_ROWS: "1000", TASK_ROWS: "500"}):
+        ordinary, hot = split_hot_keys(rows, ["key"])
+    sizes = task_sizes(ordinary.rows)
+    assert (sum(sizes), hot.rows.count()) == (20_000, 10_000)
+    assert max(sizes) < 750
