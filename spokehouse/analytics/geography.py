@@ -14,6 +14,7 @@ from spokehouse.functions.times import day_of, week_start
 from spokehouse.operators.graphs import connected_components, tree_roots
 from spokehouse.operators.keyed import lookup, never_broadcast
 from spokehouse.operators.nearest import located, nearest
+from spokehouse.operators.skew import in_bounded_tasks
 from spokehouse.plans.history import with_station_of_the_day
 from spokehouse.scratch import materialize
 
@@ -189,11 +190,7 @@ def neighbour_correlation(
     values = F.transform(F.sequence(F.lit(0), F.lit(7 * 24 - 1)), lambda hour: F.col("by_hour")[hour])
     weeks = materialize(hourly.groupBy("station_id", "week").agg(by_hour).withColumn("by_hour", values))
 
-    paired = (
-        _pairs_within(stations, radius_m)
-        .join(never_broadcast(weeks.toDF("station_b", "week", "b")), "station_b")
-        .join(never_broadcast(weeks.toDF("station_a", "week", "a")), ["station_a", "week"])
-    )
+    paired = _with_both_weeks(materialize(_pairs_within(stations, radius_m)), weeks)
     common = paired.select("station_a", "station_b", "distance_m", F.inline(F.arrays_zip("a", "b"))).dropna()
     a, b = F.col("a").cast("bigint"), F.col("b").cast("bigint")
 
@@ -211,6 +208,21 @@ def neighbour_correlation(
     return pairs.where(F.col("n_hours") >= min_hours)
 
 
+def _with_both_weeks(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
+    """One row per pair and ``week`` that both stations have, with their values as ``a`` and ``b``.
+
+    The arrays shrink far in a shuffle but not in a sort, so the joins are sized by the rows that they can have.
+    """
+    n_station_weeks, n_weeks = weeks.agg(F.count("*"), F.count_distinct("week")).first()
+    n_rows = max(n_station_weeks, pairs.count() * n_weeks)
+
+    def joined(rows: DataFrame, values: DataFrame, key: list[str]) -> DataFrame:
+        return in_bounded_tasks(rows, key, n_rows).join(never_broadcast(in_bounded_tasks(values, key, n_rows)), key)
+
+    with_b = joined(pairs, weeks.toDF("station_b", "week", "b"), ["station_b"])
+    return joined(with_b, weeks.toDF("station_a", "week", "a"), ["station_a", "week"])
+
+
 def _pairs_within(stations: DataFrame, radius_m: int) -> DataFrame:
     """Each two stations at most ``radius_m`` apart, the smaller id as ``station_a``. Spark splits a crowded cell."""
     side, point = 2.0 * (radius_m + 1), F.col("point")

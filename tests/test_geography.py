@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import unicodedata
 
 import pytest
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from spokehouse.analytics import geography
 from spokehouse.functions import geo
 from spokehouse.operators.nearest import located, nearest
-from spokehouse.operators.skew import HOT_KEY_ROWS
+from spokehouse.operators.skew import HOT_KEY_ROWS, TASK_ROWS
 from spokehouse.quality import matching
 from spokehouse.schemas import CITY_HISTORY
 from spokehouse.sources.geojson import read_city_maps, write_city_maps
-from tests.helpers import assert_same_rows, day, edit_distance, frame, haversine_m, settings, station_frame
+from tests.helpers import assert_same_rows, at, day, edit_distance, frame, haversine_m, settings, station_frame
 
 UNUSABLE = [
     {"id": f"PARIS-unusable-{index}", "name": "gare", "longitude": longitude, "latitude": latitude}
@@ -164,3 +165,20 @@ def test_city_maps_are_valid_ordered_geojson_and_a_second_export_replaces_them(s
     assert documents() == {"odd.geojson": {"type": "FeatureCollection", "name": "odd", "features": [feature]}}
     (withdrawn,) = (tmp_path / f"{folder.name}.withdrawn").iterdir()
     assert len(json.loads(withdrawn.read_bytes())["features"]) == len(big)
+
+
+@pytest.mark.parametrize("n_stations", [20, 40])
+def test_the_joins_of_neighbours_take_more_tasks_as_the_pairs_grow(spark, capsys, n_stations):
+    ids = [f"PARIS-{n:02}" for n in range(n_stations)]
+    crowd = station_frame(spark, [{"id": name, "longitude": 2.35, "latitude": 48.85} for name in ids])
+    columns = {"record_id": "bigint", "station_id": "string", "fetched_at": "timestamp_ntz"}
+    columns |= {"bicycle_available": "int", "capacitty": "int"}
+    polls = [(name, at(hours=hour), hour % 2, 9) for name in ids for hour in range(24)]
+    records = frame(spark, columns, [(number, *poll) for number, poll in enumerate(polls)])
+    expected = [(a, b, 0, 24, 0, 12, 1.0) for a in ids for b in ids if a < b]
+    with settings(spark, {TASK_ROWS: "20"}):
+        result = geography.neighbour_correlation(crowd, records)
+    result.explain()
+    n_tasks = re.findall(r"hashpartitioning\(station_.#\d+, (?:week#\d+, )?(\d+)\)", capsys.readouterr().out)
+    assert len(n_tasks) == 4 and min(map(int, n_tasks)) >= len(expected) / 20
+    assert_same_rows(result, expected)
