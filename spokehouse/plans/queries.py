@@ -43,29 +43,34 @@ def city_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paris_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Paris record in the common station schema."""
-    return history.station_rows(Dataset(spark, data_dir).network_records(PARIS), keep=["record_id"]).distinct()
+    rows = history.station_rows(Dataset(spark, data_dir).network_records(PARIS), keep=["record_id"])
+    return history.without_redeliveries(rows)
 
 
 def nantes_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Nantes record in the common station schema, with its city found by name."""
     data = Dataset(spark, data_dir)
     records = history.located_records([data.network_records(NANTES)], data["city_history"])
-    return history.station_rows(records, keep=["record_id"]).distinct()
+    rows = history.station_rows(records, keep=["record_id"])
+    return history.without_redeliveries(rows)
 
 
 def paris_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Paris record in the common statement schema."""
-    return history.statement_rows(Dataset(spark, data_dir).network_records(PARIS), keep=["record_id"]).distinct()
+    rows = history.statement_rows(Dataset(spark, data_dir).network_records(PARIS), keep=["record_id"])
+    return history.without_redeliveries(rows)
 
 
 def nantes_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Nantes record in the common statement schema."""
-    return history.statement_rows(Dataset(spark, data_dir).network_records(NANTES), keep=["record_id"]).distinct()
+    rows = history.statement_rows(Dataset(spark, data_dir).network_records(NANTES), keep=["record_id"])
+    return history.without_redeliveries(rows)
 
 
 def union_feed_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of both networks in the common statement schema."""
-    return history.statement_rows(Dataset(spark, data_dir).station_records(), keep=["feed", "record_id"]).distinct()
+    rows = history.statement_rows(Dataset(spark, data_dir).station_records(), keep=["feed", "record_id"])
+    return history.without_redeliveries(rows)
 
 
 def preview_stations(spark: SparkSession, data_dir: str) -> DataFrame:

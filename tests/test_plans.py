@@ -10,11 +10,12 @@ from spokehouse.analytics.availability import standard_reports
 from spokehouse.catalog import QUERIES
 from spokehouse.operators.constraints import flag_orphans
 from spokehouse.operators.keyed import lookup
+from spokehouse.operators.skew import TASK_ROWS
 from spokehouse.plans.star import snapshot_facts
 from spokehouse.schemas import HISTORY_TABLES, STATION_DIM, STATION_FACTS, STATION_HISTORY
 from spokehouse.sources.datasets import Dataset
 from spokehouse.sources.warehouse import Warehouse
-from tests.helpers import DAY, assert_matches_sql, settings
+from tests.helpers import DAY, assert_matches_sql, at, settings, task_sizes, write_dataset
 
 
 @pytest.fixture
@@ -83,6 +84,20 @@ def test_without_hot_stations_a_timeline_report_shuffles_once(spark, odd_dir, pl
     assert plan_of(QUERIES[name](spark, odd_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["paris_stations", "nantes_stations", "paris_statements", "nantes_statements", "union_feed_statements"]
+)
+def test_redeliveries_are_dropped_in_tasks_of_bounded_size(spark, tmp_path, plan_of, name):
+    records = [{"record_id": n, "fetched_at": at(), "stationcode": str(n), "number": str(n)} for n in range(1000)]
+    folder = write_dataset(tmp_path, dict.fromkeys(["paris_records", "nantes_records"], records + records[:100]))
+    with settings(spark, {TASK_ROWS: "50"}):
+        result = QUERIES[name](spark, folder)
+    _, shuffle, before_shuffle = plan_of(result).partition("Exchange hashpartitioning")
+    assert shuffle and "Aggregate" not in before_shuffle
+    assert max(task_sizes(result)) <= 100
+    assert_matches_sql(result, QUERIES[name], folder)
+
+
 def test_exploded_rows_are_not_broadcast(spark, odd_dir, plan_of):
     assert "Broadcast" not in plan_of(analytics.nearest_stations(spark, odd_dir))
 
