@@ -10,33 +10,49 @@ from pyspark.sql import functions as F
 from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.text import array_sum, windows
 
+TABLE_CHARS = 200
+"""Up to this length, the table of edit distances is cheaper than any bound on it."""
+
 _LOOKAHEAD_WORDS = 4
 _ANCHOR_WORDS = 3
+# What a Java string does not hold as one unit per character: broken UTF-8, and all beyond the basic plane.
+_NOT_ONE_UNIT = r"[\x{FFFD}-\x{10FFFF}]"
 
 
-def within_edits(first: Column, second: Column, max_edits: Column) -> Column:
+def within_edits(first: Column, second: Column, max_edits: Column, table_chars: int = TABLE_CHARS) -> Column:
     """Whether two texts of space-separated words have a Levenshtein distance of at most ``max_edits`` characters.
 
-    Two upper bounds of linear cost come first: one for scattered edits, and one for passages that came or went. The
-    second, and the exact table, leave out the common first and last words, which changes no distance.
+    Their common start and end are left out, which changes no distance. If more than ``table_chars`` remain, two upper
+    bounds of linear cost come before the exact table: one for scattered edits, and one for passages that came or went.
+    They can only confirm a pair, so raise ``table_chars`` where few are similar. It changes no result.
     """
 
+    def bounded(a: Column, b: Column) -> Column:
+        by_passages = _characters(a) + _characters(b) - 2 * _common_characters(a, b)
+        return (_greedy_edits(a, b) <= max_edits) | (by_passages <= max_edits)
+
     def of_middles(a: Column, b: Column) -> Column:
-        exact = F.call_function("levenshtein", *(F.concat_ws(" ", words, F.lit("")) for words in (a, b)), max_edits)
-        bound = _characters(a) + _characters(b) - 2 * _common_characters(a, b)
-        return F.when(bound <= max_edits, True).otherwise(exact >= 0)
+        longer = F.greatest(F.length(a), F.length(b))
+        by_bounds = (longer > table_chars) & _both(F.split(a, " "), F.split(b, " "), bounded)
+        return F.when((longer <= max_edits) | by_bounds, True).otherwise(_by_table(a, b, max_edits))
 
-    def of_reversed_middles(a: Column, b: Column) -> Column:
-        return _both(F.reverse(a), F.reverse(b), of_middles)
+    def of_reversed_heads(a: Column, b: Column) -> Column:
+        return _without_common_start(F.reverse(a), F.reverse(b), of_middles)
 
-    def of_tails(a: Column, b: Column) -> Column:
-        return _without_common_start(F.reverse(a), F.reverse(b), of_reversed_middles)
+    compared = _without_common_start(F.reverse(first), F.reverse(second), of_reversed_heads)
+    gap = F.abs(F.length(first) - F.length(second))
+    return F.when(gap > max_edits, False).when(gap <= max_edits, compared)
 
-    def of_words(a: Column, b: Column) -> Column:
-        return F.when(_greedy_edits(a, b) <= max_edits, True).otherwise(_without_common_start(a, b, of_tails))
 
-    compared = _both(F.split(first, " "), F.split(second, " "), of_words)
-    return F.when(F.abs(F.length(first) - F.length(second)) > max_edits, False).otherwise(compared)
+def _by_table(first: Column, second: Column, max_edits: Column) -> Column:
+    """The exact test. Commons Lang, which comes with Spark, fills the table in under half the time of ``levenshtein``.
+
+    It counts UTF-16 units, and so serves only where these are the characters.
+    """
+    method = F.lit("org.apache.commons.lang3.StringUtils"), F.lit("getLevenshteinDistance")
+    in_units = F.java_method(*method, first, second, max_edits).cast("int")
+    in_characters = F.call_function("levenshtein", first, second, max_edits)
+    return F.when(F.concat(first, second).rlike(_NOT_ONE_UNIT), in_characters).otherwise(in_units) >= 0
 
 
 def _both(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
@@ -45,12 +61,18 @@ def _both(first: Column, second: Column, use: Callable[[Column, Column], Column]
 
 
 def _without_common_start(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of two texts from the first character in which they differ, which is found by bisection."""
+
     def trimmed(a: Column, b: Column) -> Column:
-        agreement = F.concat(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.array(F.lit(False)))
-        return evaluated_once(
-            F.array_position(agreement, False).cast("int"),
-            lambda start: _both(F.slice(a, start, F.size(a)), F.slice(b, start, F.size(b)), use),
-        )
+        def extended(shared: Column, power: Column) -> Column:
+            more = shared + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.substring(a, 1, more) == F.substring(b, 1, more), more).otherwise(shared)
+
+        def rest(shared: Column) -> Column:
+            return _both(F.substr(a, shared + 1), F.substr(b, shared + 1), use)
+
+        powers = F.sequence(F.length(F.bin(F.octet_length(a))) - 1, F.lit(0))
+        return F.aggregate(powers, F.lit(0), extended, rest)
 
     return _both(first, second, trimmed)
 

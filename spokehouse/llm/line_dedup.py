@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.arrays import evaluated_once
 from spokehouse.llm.corpus import IDENTITY, identity, with_results
-from spokehouse.llm.edit_distance import within_edits
+from spokehouse.llm.edit_distance import TABLE_CHARS, within_edits
 from spokehouse.llm.hashing import bloom_screened, buckets, long_literal, pigeonhole_masks
 from spokehouse.llm.line_overlap import (
     SHORT_CHARS,
@@ -44,8 +44,8 @@ _PHRASE = f"(?:[{ascii_lowercase} ]+|{_LETTER})++"
 _LINE = ["line_hash", "fingerprint"]
 # The most votes that a four-bit counter holds.
 _WORDS_PER_BALLOT = 15
-# Up to this length, the table of edit distances is cheaper than any bound on it.
-_TABLE_CHARS = 64
+# Few lines that no leader has joined are similar. Bounds that can only confirm a link pay off on the longest alone.
+_STRAY_TABLE_CHARS = 4000
 # What the lines of a bucket have in common.
 _BLOCKS, _PASSAGE, _REMAINDER = range(3)
 
@@ -94,11 +94,8 @@ class LineMatching:
         is_long = F.greatest(first["length"], second["length"]) > SHORT_CHARS
         return is_long & self.fit_in_length(first, second) & share_most_words(first, second)
 
-    def are_similar(self, first: Column, second: Column) -> Column:
-        longer = F.greatest(F.length(first), F.length(second))
-        edits = self.max_edits(longer)
-        by_table = F.levenshtein(first, second) <= edits
-        return F.when(longer <= _TABLE_CHARS, by_table).otherwise(within_edits(first, second, edits))
+    def are_similar(self, first: Column, second: Column, table_chars: int = TABLE_CHARS) -> Column:
+        return within_edits(first, second, self.max_edits(F.greatest(F.length(first), F.length(second))), table_chars)
 
 
 def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -304,7 +301,8 @@ def _group(lines: DataFrame, places: DataFrame, texts: DataFrame, matching: Line
     """Add each line's ``group``. Each pass tries only pairs that are still apart."""
     grouped = lines.withColumn("group", F.col("line_hash"))
     tried = []
-    for propose in (_with_best_leader, _with_every_leader, _with_other_groups):
+    passes = {_with_best_leader: TABLE_CHARS, _with_every_leader: TABLE_CHARS, _with_other_groups: _STRAY_TABLE_CHARS}
+    for propose, table_chars in passes.items():
         packed = grouped.select("line_hash", F.struct("copies", *_LINE, "group", *SKETCH).alias("line"))
         members = lookup(places, packed, ["line_hash"], "inner").drop("line_hash")
         pairs = (
@@ -319,7 +317,7 @@ def _group(lines: DataFrame, places: DataFrame, texts: DataFrame, matching: Line
         pairs = materialize(pairs)
         if pairs.isEmpty():
             continue
-        tried.append(materialize(_verified(pairs, texts, matching)))
+        tried.append(materialize(_verified(pairs, texts, matching, table_chars)))
         merged = lookup(grouped, connected_components(tried[-1].where("is_link")).toDF("group", "merged"), ["group"])
         grouped = materialize(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
     return grouped
@@ -353,9 +351,10 @@ def _with_other_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
     return members.join(others, "bucket").where(_worth_trying(matching))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching, table_chars: int) -> DataFrame:
     with_texts = spread(pairs)
     for end in "ab":
         of_end = texts.select(F.col("line_hash").alias(f"line_{end}"), F.col("text").alias(f"text_{end}"))
         with_texts = lookup(with_texts, of_end, [f"line_{end}"])
-    return with_texts.select(*pairs.columns, matching.are_similar(F.col("text_a"), F.col("text_b")).alias("is_link"))
+    is_link = matching.are_similar(F.col("text_a"), F.col("text_b"), table_chars)
+    return with_texts.select(*pairs.columns, is_link.alias("is_link"))

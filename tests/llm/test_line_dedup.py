@@ -1,4 +1,5 @@
 import random
+import threading
 from unittest.mock import patch
 
 import pytest
@@ -114,6 +115,33 @@ def test_the_bounded_edit_test_is_exact(spark):
     assert table.where(within_edits(F.col("a"), F.col("b"), F.col("edits")) != F.col("expected")).collect() == []
 
 
+@pytest.mark.parametrize("table_chars", [0, 10_000])
+def test_the_edit_test_counts_characters_of_any_plane_with_and_without_bounds(spark, table_chars):
+    # The texts and their corrupted copies are made up for the test.
+    rng, pairs = random.Random(5), [("", ""), ("", "a"), ("aa", "aaa"), ("ab ab", "ab ab"), ("a𐐀b", "axb")]
+    for alphabet in ["ab ", "aé字 ", "a𐐀𐐁𠀀 "] * 100:
+        head, first, second, tail = ("".join(rng.choices(alphabet, k=rng.randint(0, 20))) for _ in range(4))
+        pairs.append((head + first + tail, head + second + tail))
+    distances = [(a, b, edit_distance(a, b)) for a, b in pairs]
+    rows = [(a, b, limit, limit >= n) for a, b, n in distances for limit in (n - 1, n, n + 1)]
+    rows += [(None, "a", 1, None), ("a", "b", None, None)]
+    table = spark.createDataFrame(rows, "a string, b string, edits int, expected boolean")
+    found = within_edits(F.col("a"), F.col("b"), F.col("edits"), table_chars)
+    assert table.where(~found.eqNullSafe(F.col("expected"))).collect() == []
+
+
+def test_the_common_ends_of_long_unspaced_lines_need_no_table(spark):
+    # The line and its corrupted copy are made up for the test. Their whole table would take many minutes.
+    half = "".join(random.Random(6).choices("甲乙丙丁戊己庚辛壬癸", k=200_000))
+    pair = spark.createDataFrame([(f"{half}子{half}", f"{half}丑{half}")], "a string, b string")
+    deadline = threading.Timer(30, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        assert pair.select(LineMatching().are_similar(F.col("a"), F.col("b"))).collect() == [(True,)]
+    finally:
+        deadline.cancel()
+
+
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(min_similarity=0.95, n_blocks=4, max_distance=7)])
 def test_the_result_equals_brute_force(spark, matching):
     rng = random.Random(3)
