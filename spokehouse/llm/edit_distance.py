@@ -13,6 +13,7 @@ from spokehouse.llm.text import array_sum, windows
 TABLE_CHARS = 200
 """Up to this length, the table of edit distances is cheaper than any bound on it."""
 
+_START, _END = range(2)
 _LOOKAHEAD_WORDS = 4
 _ANCHOR_WORDS = 3
 # What a Java string does not hold as one unit per character: broken UTF-8, and all beyond the basic plane.
@@ -36,10 +37,7 @@ def within_edits(first: Column, second: Column, max_edits: Column, table_chars:
         by_bounds = (longer > table_chars) & _both(F.split(a, " "), F.split(b, " "), bounded)
         return F.when((longer <= max_edits) | by_bounds, True).otherwise(_by_table(a, b, max_edits))
 
-    def of_reversed_heads(a: Column, b: Column) -> Column:
-        return _without_common_start(F.reverse(a), F.reverse(b), of_middles)
-
-    compared = _without_common_start(F.reverse(first), F.reverse(second), of_reversed_heads)
+    compared = _without_common(first, second, _END, lambda a, b: _without_common(a, b, _START, of_middles))
     gap = F.abs(F.length(first) - F.length(second))
     return F.when(gap > max_edits, False).when(gap <= max_edits, compared)
 
@@ -47,12 +45,16 @@ def within_edits(first: Column, second: Column, max_edits: Column, table_chars:
 def _by_table(first: Column, second: Column, max_edits: Column) -> Column:
     """The exact test. Commons Lang, which comes with Spark, fills the table in under half the time of ``levenshtein``.
 
-    It counts UTF-16 units, and so serves only where these are the characters.
+    It counts UTF-16 units, and so serves only where these are the characters. Its whole table is quicker than a band
+    that covers most of it.
     """
     method = F.lit("org.apache.commons.lang3.StringUtils"), F.lit("getLevenshteinDistance")
-    in_units = F.java_method(*method, first, second, max_edits).cast("int")
     in_characters = F.call_function("levenshtein", first, second, max_edits)
-    return F.when(F.concat(first, second).rlike(_NOT_ONE_UNIT), in_characters).otherwise(in_units) >= 0
+    return (
+        F.when(F.concat(first, second).rlike(_NOT_ONE_UNIT), in_characters >= 0)
+        .when(F.length(first) / 3 <= max_edits, F.java_method(*method, first, second).cast("int") <= max_edits)
+        .otherwise(F.java_method(*method, first, second, max_edits).cast("int") >= 0)
+    )
 
 
 def _both(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
@@ -60,19 +62,30 @@ def _both(first: Column, second: Column, use: Callable[[Column, Column], Column]
     return F.zip_with(F.array(first), F.array(second), use)[0]
 
 
-def _without_common_start(first: Column, second: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use`` of two texts from the first character in which they differ, which is found by bisection."""
+def _without_common(first: Column, second: Column, side: int, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of two texts without what they share at one ``side``, but for up to three characters.
+
+    That is found by bisection over bytes, because Spark can seek to a byte, while it has to walk to a character.
+    """
+
+    def outer_bytes(text: Column, count: Column) -> Column:
+        return F.substr(text.cast("binary"), F.lit(1) if side == _START else -count, count)
+
+    def without(text: Column, count: Column) -> Column:
+        return F.substr(text, count + 1) if side == _START else F.left(text, F.length(text) - count)
 
     def trimmed(a: Column, b: Column) -> Column:
         def extended(shared: Column, power: Column) -> Column:
             more = shared + F.call_function("shiftleft", F.lit(1), power)
-            return F.when(F.substring(a, 1, more) == F.substring(b, 1, more), more).otherwise(shared)
+            return F.when(outer_bytes(a, more) == outer_bytes(b, more), more).otherwise(shared)
 
-        def rest(shared: Column) -> Column:
-            return _both(F.substr(a, shared + 1), F.substr(b, shared + 1), use)
+        def whole_characters(shared: Column) -> Column:
+            # The shared bytes of a character that differs are counted as up to three characters.
+            return F.greatest(F.length(outer_bytes(a, shared).cast("string")) - 3, F.lit(0))
 
         powers = F.sequence(F.length(F.bin(F.octet_length(a))) - 1, F.lit(0))
-        return F.aggregate(powers, F.lit(0), extended, rest)
+        n_shared = F.aggregate(powers, F.lit(0), extended, whole_characters)
+        return evaluated_once(n_shared, lambda count: _both(without(a, count), without(b, count), use))
 
     return _both(first, second, trimmed)
 

@@ -7,6 +7,8 @@ and are linked if their edit similarity is high enough. Of each connected group,
 Equal lines are reduced to one row at once, and text is fetched only for the few lines that have a close neighbour.
 A crowd of similar lines is never compared pair by pair: lines are first tried against the leaders of their buckets,
 and only those that this leaves outside a bucket's main group meet its other members. No link is lost that way.
+The time for those last pairs grows with the square of a crowd that is alike but not similar, such as lines that quote
+one passage. They are tested where they meet, in tiles that many tasks share, and only their links are stored.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from fractions import Fraction
 from functools import reduce
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arrays import evaluated_once
@@ -35,7 +37,7 @@ from spokehouse.llm.line_overlap import (
     share_most_words,
 )
 from spokehouse.operators.graphs import connected_components
-from spokehouse.operators.keyed import lookup, never_broadcast, spread, top_per_key, union_all
+from spokehouse.operators.keyed import lookup, never_broadcast, spread, union_all
 from spokehouse.scratch import discard, materialize, prompt_shuffle_cleanup
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -46,6 +48,12 @@ _LINE = ["line_hash", "fingerprint"]
 _WORDS_PER_BALLOT = 15
 # Few lines that no leader has joined are similar. Bounds that can only confirm a link pay off on the longest alone.
 _STRAY_TABLE_CHARS = 4000
+_TILE = ["bucket", "tile_row", "tile_column"]
+# The most lines a side for which a bucket is a single tile, when sketches are compared and when texts are.
+_SKETCH_TILE_LINES = 1024
+_TEXT_TILE_LINES = 64
+# A short line can have a thousand buckets. A pair whose shared ones lie further apart than this is tested again.
+_RECALLED_BUCKETS = 32
 # What the lines of a bucket have in common.
 _BLOCKS, _PASSAGE, _REMAINDER = range(3)
 
@@ -300,27 +308,35 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
 def _group(lines: DataFrame, places: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Add each line's ``group``. Each pass tries only pairs that are still apart."""
     grouped = lines.withColumn("group", F.col("line_hash"))
-    tried = []
-    passes = {_with_best_leader: TABLE_CHARS, _with_every_leader: TABLE_CHARS, _with_other_groups: _STRAY_TABLE_CHARS}
-    for propose, table_chars in passes.items():
-        packed = grouped.select("line_hash", F.struct("copies", *_LINE, "group", *SKETCH).alias("line"))
-        members = lookup(places, packed, ["line_hash"], "inner").drop("line_hash")
+    tried = None
+    for propose in (_with_best_leader, _with_every_leader):
         pairs = (
-            propose(members, matching)
+            propose(_members(places, grouped), matching)
             .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
             .select("a.line_hash", "b.line_hash", "a.group", "b.group")
             .toDF("line_a", "line_b", "a", "b")
             .distinct()
         )
-        if tried:
-            pairs = pairs.join(union_all(tried).where(~F.col("is_link")), ["line_a", "line_b"], "left_anti")
+        if tried is not None:
+            pairs = pairs.join(tried.where(~F.col("is_link")), ["line_a", "line_b"], "left_anti")
         pairs = materialize(pairs)
         if pairs.isEmpty():
             continue
-        tried.append(materialize(_verified(pairs, texts, matching, table_chars)))
-        merged = lookup(grouped, connected_components(tried[-1].where("is_link")).toDF("group", "merged"), ["group"])
-        grouped = materialize(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
-    return grouped
+        tried = materialize(_verified(pairs, texts, matching))
+        grouped = _merged(grouped, tried.where("is_link"))
+    return _merged(grouped, materialize(_links_of_strays(_members(places, grouped), texts, matching)))
+
+
+def _members(places: DataFrame, grouped: DataFrame) -> DataFrame:
+    packed = grouped.select("line_hash", F.struct("copies", *_LINE, "group", *SKETCH).alias("line"))
+    return lookup(places, packed, ["line_hash"], "inner").drop("line_hash")
+
+
+def _merged(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    if links.isEmpty():
+        return grouped
+    merged = lookup(grouped, connected_components(links).toDF("group", "merged"), ["group"])
+    return materialize(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
 
 
 def _worth_trying(matching: LineMatching) -> Column:
@@ -342,19 +358,84 @@ def _with_best_leader(members: DataFrame, matching: LineMatching) -> DataFrame:
     return _with_every_leader(members, matching).groupBy("line").agg(F.max("other").alias("other"))
 
 
-def _with_other_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
-    """All pairs that are left. At least one line of each lies outside the largest group of their bucket."""
-    sizes = members.groupBy("bucket", "line.group").count()
-    largest = top_per_key(sizes, ["bucket"], [F.desc("count"), "group"], 1).select("bucket", "group")
-    strays = lookup(never_broadcast(members), largest, ["bucket"], "inner").where(F.col("line.group") != F.col("group"))
-    others = never_broadcast(strays.select("bucket", F.col("line").alias("other")))
-    return members.join(others, "bucket").where(_worth_trying(matching))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching, table_chars: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     with_texts = spread(pairs)
     for end in "ab":
         of_end = texts.select(F.col("line_hash").alias(f"line_{end}"), F.col("text").alias(f"text_{end}"))
         with_texts = lookup(with_texts, of_end, [f"line_{end}"])
-    is_link = matching.are_similar(F.col("text_a"), F.col("text_b"), table_chars)
-    return with_texts.select(*pairs.columns, is_link.alias("is_link"))
+    return with_texts.select(*pairs.columns, matching.are_similar(F.col("text_a"), F.col("text_b")).alias("is_link"))
+
+
+def _links_of_strays(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The groups ``a`` and ``b`` of all similar pairs that the leaders have left apart.
+
+    At least one line of each is a stray. A pair is due in the first bucket of a kind that it shares, and a text goes
+    only to the buckets in which its line has a pair due.
+    """
+    line, other = F.col("line"), F.col("other")
+    is_due = (
+        reduce(operator.and_, (F.col(f"lines.{key}") == F.col(f"others.{key}") for key in _TILE))
+        & (~line["is_stray"] | (line["line_hash"] < other["line_hash"]))
+        & ~_share_any(line["earlier"], other["earlier"])
+        & _worth_trying(matching)
+    )
+
+    def with_texts(rows: DataFrame, partners: DataFrame, side: str) -> DataFrame:
+        due = rows.join(partners, is_due, "left_semi").drop(*_TILE[1:]).distinct()
+        keyed = due.withColumn("line_hash", F.col(side)["line_hash"])
+        found = lookup(keyed, texts.select("line_hash", "text"), ["line_hash"], "inner")
+        return materialize(found.withColumn(side, F.col(side).withField("text", F.col("text"))).select(*due.columns))
+
+    contested = materialize(_contested(members))
+    strays = contested.where(line["is_stray"]).select("bucket", line.alias("other"))
+    lines, others = _in_tiles(contested, strays, _SKETCH_TILE_LINES)
+    lines, others = _in_tiles(with_texts(lines, others, "line"), with_texts(others, lines, "other"), _TEXT_TILE_LINES)
+    discard(contested)
+    links = lines.join(others, is_due).where(matching.are_similar(line["text"], other["text"], _STRAY_TABLE_CHARS))
+    return links.select(line["group"].alias("a"), other["group"].alias("b")).distinct()
+
+
+def _share_any(first: Column, second: Column) -> Column:
+    """Most lines of a crowd start with the same bucket, which spares the hash set that ``arrays_overlap`` builds."""
+    return (F.get(first, 0) == F.get(second, 0)).eqNullSafe(True) | F.arrays_overlap(first, second)
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, without the leaders, whom all have met.
+
+    Each ``line`` gains ``is_stray``, if it lies outside the bucket's largest group, and its ``earlier`` such buckets.
+    """
+    groups = members.groupBy("bucket", "line.group").agg(F.count("*").alias("size"), F.max("line").alias("leader"))
+    divided = groups.groupBy("bucket").agg(
+        F.count("*").alias("n_groups"),
+        F.max(F.struct("size", "group"))["group"].alias("largest"),
+        F.max("leader")["line_hash"].alias("leader"),
+    )
+    line = F.col("line")
+    before = Window.partitionBy("line.line_hash", "kind").orderBy("bucket").rowsBetween(-_RECALLED_BUCKETS, -1)
+    described = line.withField("is_stray", line["group"] != F.col("largest")).withField("earlier", F.col("earlier"))
+    return (
+        lookup(never_broadcast(members), divided.where(F.col("n_groups") > 1), ["bucket"], "inner")
+        .withColumn("earlier", F.collect_list("bucket").over(before))
+        .where(line["line_hash"] != F.col("leader"))
+        .select("bucket", "kind", described.alias("line"))
+    )
+
+
+def _in_tiles(lines: DataFrame, others: DataFrame, tile_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Copy the rows of both sides into tiles, so that each ``line`` and ``other`` of a bucket share exactly one.
+
+    A side of more than ``tile_lines`` is cut into blocks, whose number and size grow with the square root of its own.
+    """
+
+    def n_blocks(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy("bucket").agg(F.ceil(F.sqrt(F.count("*") / tile_lines)).alias(f"n_{axis}s"))
+
+    def dealt(rows: DataFrame, side: str, own: str, across: str) -> DataFrame:
+        block = F.pmod(F.col(side)["line_hash"], F.col(f"n_{own}s")).alias(own)
+        every_block = F.explode(F.sequence(F.lit(0), F.col(f"n_{across}s") - 1)).alias(across)
+        copies = lookup(rows, grids, ["bucket"], "inner").select(*rows.columns, block, every_block)
+        return never_broadcast(spread(copies, _TILE)).alias(f"{side}s")
+
+    grids = n_blocks(lines, "tile_row").join(n_blocks(others, "tile_column"), "bucket")
+    return dealt(lines, "line", "tile_row", "tile_column"), dealt(others, "other", "tile_column", "tile_row")

@@ -186,6 +186,33 @@ def test_short_and_unspaced_lines_need_no_word_in_common(spark):
     assert_equals_brute_force(spark, list(dict.fromkeys(lines)), 80)
 
 
+def test_the_pairs_of_lines_that_quote_one_passage_are_tested_but_not_stored(spark):
+    # The lines and their passage are made up for the test. The repeated line leads, and ten others have near copies.
+    passage, stored = prose(0, 22), []
+    lines = [f"{prose(seed, 12)} {passage}" for seed in range(1, 201)]
+    lines += [lines[0], *(f"{edited(prose(seed, 12), seed)} {passage}" for seed in range(191, 201))]
+
+    def counted(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    with patch.object(line_dedup, "materialize", counted):
+        assert_equals_brute_force(spark, lines, 11)
+    assert max(stored) <= 26 * len(lines)
+
+
+def test_a_crowded_bucket_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
+    def side(name, n_crowded):
+        bucket = (F.col("id") >= n_crowded).cast("long").alias("bucket")
+        return spark.range(n_crowded + 3).select(bucket, F.struct(F.col("id").alias("line_hash")).alias(name))
+
+    lines, others = line_dedup._in_tiles(side("line", 100), side("other", 36), 4)
+    pairs = lines.join(others, line_dedup._TILE)
+    assert pairs.count() == pairs.select("line", "other").distinct().count() == 100 * 36 + 3 * 3
+    assert sorted(row["count"] for row in pairs.groupBy(*line_dedup._TILE).count().collect()) == [9] + [20 * 12] * 15
+
+
 def test_odd_rows_and_columns(spark):
     long_line = prose(1, 40_000)
     rows = [(None, "a b\nc", None, None), (1, None), (2, ""), (3, "A, b"), (4, "d\nc\nd"), (4, "d\nc\nd")]
